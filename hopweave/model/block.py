@@ -2,8 +2,8 @@
 
 A node's *signal* is the row it sends along its out-edges: a source term per head, a destination
 term per head, then its value vector. In the backward pass a destination's *reply* is, per head,
-its log-normaliser, the dot product of its pooled vector with that vector's gradient, and then
-the gradient itself. Per-edge numbers are laid out heads x edges.
+its softmax's peak and mass, the dot product of its pooled vector with that vector's gradient, and
+then the gradient itself. Per-edge numbers are laid out heads x edges.
 """
 
 from __future__ import annotations
@@ -20,24 +20,32 @@ _GATHER_SIZE = 1 << 17
 
 
 class Pooled(NamedTuple):
-    """Per destination and head: the attention-weighted values, and ln of the sum of exp(score)."""
+    """Per destination and head: the attention-weighted values, and the softmax's normaliser.
+
+    The normaliser is the largest score, ``peak``, and the sum ``mass`` of ``exp(score - peak)``.
+    Folding the two into one logarithm would cost digits when scores run into the thousands.
+    """
 
     values: np.ndarray
-    log_norm: np.ndarray
+    peak: np.ndarray
+    mass: np.ndarray
 
     @classmethod
     def from_rows(cls, rows: np.ndarray, n_heads: int) -> Pooled:
-        return cls(rows[:, n_heads:].reshape(len(rows), n_heads, -1), rows[:, :n_heads])
+        peak, mass, values = np.split(rows, [n_heads, 2 * n_heads], axis=1)
+        return cls(values.reshape(len(rows), n_heads, -1), peak, mass)
 
     def to_rows(self) -> np.ndarray:
-        return np.hstack([self.log_norm, self.values.reshape(len(self.values), -1)])
+        return np.hstack([self.peak, self.mass, self.values.reshape(len(self.values), -1)])
 
     def merge(self, starts: np.ndarray) -> Pooled:
         """Combine the runs of rows beginning at ``starts``, each covering part of a node's edges."""
         sizes = np.diff(starts, append=len(self.values))
-        log_norm = np.logaddexp.reduceat(self.log_norm, starts)
-        shares = np.exp(self.log_norm - np.repeat(log_norm, sizes, axis=0))
-        return Pooled(_weighted_sums(sizes, np.arange(len(shares)), shares.T, self.values), log_norm)
+        peak = np.maximum.reduceat(self.peak, starts)
+        masses = self.mass * np.exp(self.peak - np.repeat(peak, sizes, axis=0))
+        mass = np.add.reduceat(masses, starts)
+        shares = masses / np.repeat(mass, sizes, axis=0)
+        return Pooled(_weighted_sums(sizes, np.arange(len(shares)), shares.T, self.values), peak, mass)
 
 
 class Block:
@@ -66,7 +74,7 @@ class Block:
         mass = np.add.reduceat(weights, self.starts, axis=1)
         attention = weights * keep / mass.take(self.dst, axis=1)
         values = _weighted_sums(self.degrees, self.src, attention, _values(shape, signal))
-        return Pooled(values, (peak + np.log(mass)).T)
+        return Pooled(values, peak.T, mass.T)
 
     def attend_backward(
         self,
@@ -79,11 +87,12 @@ class Block:
     ) -> np.ndarray:
         """What these edges add to the gradient of each node's signal, or of its terms alone."""
         reply = reply.reshape(len(reply), shape.n_heads, -1)
-        log_norm, centre, pooled_gradient = reply[:, :, 0].T, reply[:, :, 1].T, reply[:, :, 2:]
+        peak, mass, centre = reply[:, :, :3].T.take(self.dst, axis=2)
+        pooled_gradient = reply[:, :, 3:]
         scores, slopes = self._scores(shape, slope, signal)
-        attention = np.exp(scores - log_norm.take(self.dst, axis=1)) * self.copies
+        attention = np.exp(scores - peak) * self.copies / mass
         dots = _edge_dots(self.degrees, self.src, pooled_gradient, _values(shape, signal))
-        by_edge = attention * (dots * keep - centre.take(self.dst, axis=1)) * slopes
+        by_edge = attention * (dots * keep - centre) * slopes
         terms = [np.bincount(end, head, len(signal)) for end in (self.src, self.dst) for head in by_edge]
         gradient = np.stack(terms, axis=1, dtype=signal.dtype)
         if terms_only:

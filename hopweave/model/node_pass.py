@@ -96,7 +96,7 @@ class BackwardPass:
         if layer.shape.pools_inputs:
             gradient = _per_head(gradient, _split(layer, layer.w_src).swapaxes(1, 2))
         centre = np.einsum("nhd,nhd->nh", gradient, pooled.values)
-        return np.concatenate([pooled.log_norm[..., None], centre[..., None], gradient], axis=2)
+        return np.dstack([pooled.peak, pooled.mass, centre, gradient])
 
     def receive(self, by_signal: np.ndarray) -> None:
         layer, gradient = self.forward.network.layers[self.index], self.gradient.layers[self.index]
