@@ -6,4 +6,7 @@ DST = "dst_node_id"
 SPLITS = ("train", "val", "test")
 MASKS = tuple(f"{split}_mask" for split in SPLITS)
 
+# Stands in for the label of a node that training must not learn from.
+NO_LABEL = -1
+
 NODE_COLUMNS = ("node_id", "features", "label", *MASKS)

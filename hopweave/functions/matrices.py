@@ -1,7 +1,8 @@
 """Conversions between Arrow columns of equally long vectors and NumPy matrices.
 
-Vectors that only pass from one Python stage to the next are packed as ``binary``, which Spark
-copies in one piece instead of element by element.
+Vectors that only pass from one Python stage to the next are packed as ``binary``. Spark copies
+that in one piece, whereas it converts lists element by element, and a run of null lists in
+quadratic time.
 """
 
 from __future__ import annotations

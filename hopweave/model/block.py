@@ -92,8 +92,12 @@ class Block:
         scores, slopes = self._scores(shape, slope, signal)
         attention = np.exp(scores - peak) * self.copies / mass
         dots = _edge_dots(self.degrees, self.src, pooled_gradient, _values(shape, signal))
-        by_edge = attention * (dots * keep - centre) * slopes
-        terms = [np.bincount(end, head, len(signal)) for end in (self.src, self.dst) for head in by_edge]
+        by_score = attention * (dots * keep - centre)
+        # These add up to zero per destination, so its term matters only where an edge's slope
+        # differs from the peak's. Saying so keeps a zero gradient free of cancellation noise.
+        relative_slopes = slopes - np.array([slope, 1.0], signal.dtype).take(peak > 0)
+        terms = [np.bincount(self.src, head, len(signal)) for head in by_score * slopes]
+        terms += [np.bincount(self.dst, head, len(signal)) for head in by_score * relative_slopes]
         gradient = np.stack(terms, axis=1, dtype=signal.dtype)
         if terms_only:
             return gradient

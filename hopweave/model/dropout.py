@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+from hopweave.functions.randomness import random_flags, random_words
 from hopweave.model.block import Block
 
-# The increment and the two multipliers of the SplitMix64 generator (Steele et al., OOPSLA 2014).
-_INCREMENT = np.uint64(0x9E3779B97F4A7C15)
-_FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
-_SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
-
 _INPUT_SITE, _ATTENTION_SITE = 0, 1
 
 
@@ -25,6 +22,16 @@ class DropoutRates:
     attention: float = 0.0
 
 
+class Mask(NamedTuple):
+    """Which elements stay, and the chance that each had."""
+
+    flags: np.ndarray
+    chance: float
+
+    def factors(self, rows: slice = slice(None)) -> np.ndarray:
+        return self.flags[rows] * np.float32(1 / self.chance)
+
+
 @dataclass(frozen=True)
 class DropoutMasks:
     """The masks of one mini-batch, named by ``key``, for the nodes in local order."""
@@ -33,43 +40,22 @@ class DropoutMasks:
     key: tuple[int, ...]
     node_ids: np.ndarray
 
-    def for_inputs(self, layer: int, n_nodes: int, width: int) -> np.ndarray | None:
-        """Factors for a layer's inputs. Hidden and feature dropout in a row act as one mask."""
-        kept = (1 - self.rates.feature) * (1 - self.rates.hidden if layer else 1)
-        if kept == 1:
+    def for_inputs(self, layer: int, n_nodes: int, width: int) -> Mask | None:
+        """The mask of a layer's inputs. Hidden and feature dropout in a row act as one."""
+        chance = (1 - self.rates.feature) * (1 - self.rates.hidden if layer else 1)
+        if chance == 1:
             return None
-        return _factors(self._row_keys(layer, _INPUT_SITE, n_nodes), width, kept)
+        return Mask(random_flags(self._node_keys(layer, _INPUT_SITE, n_nodes), width, chance), chance)
 
     def for_attention(self, layer: int, block: Block, n_heads: int) -> np.ndarray | float:
         """Factors for a block's attention weights, heads x edges."""
-        if not self.rates.attention:
+        chance = 1 - self.rates.attention
+        if chance == 1:
             return 1.0
-        place = (np.arange(len(block.dst)) - block.starts[block.dst]).astype(np.uint64)
-        by_node = self._row_keys(layer, _ATTENTION_SITE, len(block.degrees))
-        return _factors(_mix(by_node[block.dst] + place), n_heads, 1 - self.rates.attention).T
+        by_node = self._node_keys(layer, _ATTENTION_SITE, len(block.degrees))
+        by_edge = random_words(by_node[block.dst], np.arange(len(block.dst)) - block.starts[block.dst])
+        return Mask(random_flags(by_edge, n_heads, chance).T, chance).factors()
 
-    def _row_keys(self, layer: int, site: int, n_nodes: int) -> np.ndarray:
+    def _node_keys(self, layer: int, site: int, n_nodes: int) -> np.ndarray:
         stream = np.random.SeedSequence([*self.key, layer, site]).generate_state(1, np.uint64)
-        return _mix(self.node_ids[:n_nodes].view(np.uint64) * _INCREMENT + stream)
-
-
-def _factors(row_keys: np.ndarray, width: int, kept: float) -> np.ndarray:
-    """A rows x width matrix holding ``1 / kept`` with chance ``kept`` and 0 otherwise."""
-    bits = 1 if kept == 0.5 else 16
-    steps = np.arange(1, -(-width * bits // 64) + 1, dtype=np.uint64) * _INCREMENT
-    words = _mix(row_keys[:, None] + steps)
-    if bits == 1:
-        flags = np.unpackbits(words.view(np.uint8), axis=1)
-    else:
-        flags = words.view(np.uint16) < round(kept * 2**16)
-    return flags[:, :width] * np.float32(1 / kept)
-
-
-def _mix(words: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit words in place."""
-    words ^= words >> 30
-    words *= _FIRST_MULTIPLIER
-    words ^= words >> 27
-    words *= _SECOND_MULTIPLIER
-    words ^= words >> 31
-    return words
+        return random_words(stream, self.node_ids[:n_nodes])

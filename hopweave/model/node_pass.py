@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
+from hopweave.columns import NO_LABEL
 from hopweave.model.block import Pooled
-from hopweave.model.dropout import DropoutMasks
+from hopweave.model.dropout import DropoutMasks, Mask
 from hopweave.model.network import Architecture, Layer, Network
 
-NO_LABEL = -1
+# Element-wise steps work on this many numbers at a time, which keeps them in the processor's cache.
+_CACHED_NUMBERS = 1 << 15
 
 
 class ForwardPass:
@@ -18,13 +22,13 @@ class ForwardPass:
     back through ``receive``. Only the leading nodes, those that receive something, go on.
     """
 
-    def __init__(self, network: Network, features: np.ndarray, masks: DropoutMasks | None = None):
+    def __init__(self, network: Network, features: np.ndarray, dropout: DropoutMasks | None = None):
         self.network = network
-        self.masks = masks
+        self.dropout = dropout
         self.inputs: list[np.ndarray] = []
-        self.input_slopes: list[np.ndarray | None] = []
+        self.masks: list[Mask | None] = []
         self.pooled: list[Pooled] = []
-        self._enter(features.astype(network.values.dtype), None)
+        self._enter(features.astype(network.values.dtype))
 
     def signal(self, index: int) -> np.ndarray:
         layer, inputs = self.network.layers[index], self.inputs[index]
@@ -34,20 +38,27 @@ class ForwardPass:
     def receive(self, pooled: Pooled) -> None:
         layer, own = self.network.layers[len(self.pooled)], self.inputs[-1][: len(pooled.values)]
         self.pooled.append(pooled)
-        self._outputs = own @ layer.w_res
-        self._outputs += self.messages().reshape(len(own), -1)
-        self._outputs += layer.bias.ravel()
+        if layer.shape.pools_inputs:
+            # Message, residual and bias in a single product per head.
+            matrix = np.vstack([layer.w_src, layer.w_res, layer.bias.ravel()])
+            outputs = _per_head(_with_own(pooled, own), _split(layer, matrix)).reshape(len(own), -1)
+        else:
+            outputs = own @ layer.w_res
+            outputs += pooled.values.reshape(len(own), -1)
+            outputs += layer.bias.ravel()
         if len(self.pooled) < len(self.network.layers):
-            self._enter(*_elu(self._outputs))
+            self._enter(_elu(outputs))
+        else:
+            self._outputs = outputs
 
     def messages(self) -> np.ndarray:
-        """The latest layer's attention-weighted projections, nodes x heads x width."""
-        layer, values = self.network.layers[len(self.pooled) - 1], self.pooled[-1].values
+        """The last layer's attention-weighted projections, nodes x heads x width."""
+        layer, values = self.network.layers[-1], self.pooled[-1].values
         return _per_head(values, _split(layer, layer.w_src)) if layer.shape.pools_inputs else values
 
     def states(self) -> np.ndarray:
         """The last layer's outputs treated as a hidden layer's: heads side by side, activated."""
-        return _elu(self._outputs.copy())[0]
+        return _elu(self._outputs.copy())
 
     def scores(self) -> np.ndarray:
         """The last layer's outputs averaged over the heads: one score per class."""
@@ -59,14 +70,13 @@ class ForwardPass:
         shifted -= shifted.max(axis=1, keepdims=True)
         return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
-    def _enter(self, inputs: np.ndarray, slopes: np.ndarray | None) -> None:
-        factors = self.masks.for_inputs(len(self.inputs), *inputs.shape) if self.masks else None
-        if factors is not None:
-            inputs *= factors
-            if slopes is not None:
-                slopes *= factors
+    def _enter(self, inputs: np.ndarray) -> None:
+        mask = self.dropout.for_inputs(len(self.inputs), *inputs.shape) if self.dropout else None
+        if mask:
+            for rows in _cache_sized_rows(inputs):
+                inputs[rows] *= mask.factors(rows)
         self.inputs.append(inputs)
-        self.input_slopes.append(slopes)
+        self.masks.append(mask)
 
 
 class BackwardPass:
@@ -106,24 +116,23 @@ class BackwardPass:
         by_projected = by_signal[:, : matrix.shape[1]]
         by_matrix = inputs.T @ by_projected
 
-        gradient.bias.flat = by_output.sum(axis=0)
-        gradient.w_res[:] = inputs[:n_dst].T @ by_output
-        by_src_term, by_dst_term = by_matrix[:, :n_heads], by_matrix[:, n_heads : 2 * n_heads]
-        gradient.w_src[:], gradient.a_src[:] = _term_gradients(layer.w_src, layer.a_src, by_src_term)
-        gradient.w_dst[:], gradient.a_dst[:] = _term_gradients(layer.w_dst, layer.a_dst, by_dst_term)
+        by_src, by_dst, by_values = np.split(by_matrix, [n_heads, 2 * n_heads], axis=1)
+        gradient.w_src[:], gradient.a_src[:] = _term_gradients(layer.w_src, layer.a_src, by_src)
+        gradient.w_dst[:], gradient.a_dst[:] = _term_gradients(layer.w_dst, layer.a_dst, by_dst)
         if layer.shape.pools_inputs:
-            pooled = self.forward.pooled[self.index].values.transpose(1, 2, 0)
-            _split(layer, gradient.w_src)[:] += pooled @ _split(layer, by_output)
+            factors = _with_own(self.forward.pooled[self.index], inputs[:n_dst])
+            stacked = np.hstack(factors.transpose(1, 2, 0) @ _split(layer, by_output))
+            by_values, gradient.w_res[:], gradient.bias.flat = np.split(stacked, [len(matrix), -1])
         else:
-            gradient.w_src[:] += by_matrix[:, 2 * n_heads :]
+            gradient.w_res[:], gradient.bias.flat = inputs[:n_dst].T @ by_output, by_output.sum(axis=0)
+        gradient.w_src[:] += by_values
 
         if self.index:
             by_input = by_projected @ matrix.T
             if layer.shape.pools_inputs:
                 by_input += by_signal[:, 2 * n_heads :]
             by_input[:n_dst] += by_output @ layer.w_res.T
-            by_input *= self.forward.input_slopes[self.index]
-            self._by_output = by_input
+            self._by_output = _before_activation(by_input, inputs, self.forward.masks[self.index])
         self.index -= 1
 
 
@@ -163,8 +172,28 @@ def _per_head(vectors: np.ndarray, matrices: np.ndarray) -> np.ndarray:
     return result
 
 
-def _elu(outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The exponential linear unit, in place, and its derivative."""
-    slopes = np.minimum(outputs, 0)
-    np.exp(slopes, out=slopes)
-    return np.maximum(outputs, slopes - 1, out=outputs), slopes
+def _with_own(pooled: Pooled, own: np.ndarray) -> np.ndarray:
+    """Per node and head: the pooled inputs, the node's own inputs, and a 1 for the bias."""
+    n_nodes, n_heads, width = pooled.values.shape
+    joined = np.empty((n_nodes, n_heads, 2 * width + 1), own.dtype)
+    joined[:, :, :width], joined[:, :, width:-1], joined[:, :, -1] = pooled.values, own[:, None], 1
+    return joined
+
+
+def _cache_sized_rows(matrix: np.ndarray) -> Iterator[slice]:
+    step = max(1, _CACHED_NUMBERS // matrix.shape[1])
+    return (slice(first, first + step) for first in range(0, len(matrix), step))
+
+
+def _elu(outputs: np.ndarray) -> np.ndarray:
+    """The exponential linear unit, in place."""
+    for rows in _cache_sized_rows(outputs):
+        np.maximum(outputs[rows], np.exp(np.minimum(outputs[rows], 0)) - 1, out=outputs[rows])
+    return outputs
+
+
+def _before_activation(gradient: np.ndarray, states: np.ndarray, mask: Mask | None) -> np.ndarray:
+    """Take a gradient back through dropout and ELU, in place. Both slopes can be read off the states."""
+    for rows in _cache_sized_rows(gradient):
+        gradient[rows] *= np.minimum(states[rows], 0) + (mask.factors(rows) if mask else 1)
+    return gradient

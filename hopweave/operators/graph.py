@@ -8,17 +8,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.columns import DST, MASKS, SPLITS, SRC
+from hopweave.columns import DST, MASKS, NO_LABEL, SPLITS, SRC
 from hopweave.functions.vectors import all_finite, is_class, is_finite_vector, is_set
 from hopweave.limits import HOT_KEY_ROWS
 from hopweave.operators.skew import ROW_OVERHEAD_BYTES, HotKeys, fits_broadcast, sized
+from hopweave.session import in_parallel
 
 # Other names under which node tables hold their features and labels.
 ALIASES = {"feat": "features", "labels": "label"}
 
 
 class GraphProfile:
-    """Upper bounds on a graph's size, and its hubs. Each is measured once, when first needed.
+    """Upper bounds on a graph's size, and its hubs. They are measured once, when first needed.
 
     It is taken from the tables as given and so holds for every graph filtered out of them.
     """
@@ -27,26 +28,27 @@ class GraphProfile:
         self._nodes = nodes
         self._edges = edges
 
-    @cached_property
-    def _counts(self) -> tuple[int, int]:
-        rows = self._nodes.selectExpr("true AS is_node").union(self._edges.selectExpr("false"))
-        return tuple(rows.selectExpr("count_if(is_node)", "count(*)").collect()[0])
-
     @property
     def max_nodes(self) -> int:
-        return self._counts[0]
+        return self._measured[0]["n_nodes"]
 
     @property
     def max_edges(self) -> int:
         """The given edges and one self-loop per node."""
-        return self._counts[1]
+        return self._measured[0]["n_rows"]
 
-    @cached_property
+    @property
     def hubs(self) -> HotKeys:
         """The nodes that are an end of too many edges for one task."""
-        if self.max_edges <= HOT_KEY_ROWS.of(self._edges.sparkSession):
-            return HotKeys()
-        return HotKeys.find(self._edges, SRC, DST)
+        return self._measured[1]
+
+    @cached_property
+    def _measured(self) -> list:
+        rows = self._nodes.selectExpr("true AS is_node").union(self._edges.selectExpr("false"))
+        counts = rows.selectExpr("count_if(is_node) AS n_nodes", "count(*) AS n_rows")
+        return in_parallel(
+            rows.sparkSession, lambda: counts.collect()[0], lambda: HotKeys.find(self._edges, SRC, DST)
+        )
 
     def per_node(self, table: DataFrame, value_bytes: int) -> DataFrame:
         """Mark a table with at most one row per node for a join whose other side has no hot key."""
@@ -156,6 +158,11 @@ def split_members(nodes: DataFrame, split: str, n_classes: int) -> DataFrame:
     return nodes.where(f"{is_set(f'{split}_mask')} AND {is_class('label', n_classes)}")
 
 
+def training_label(n_classes: int) -> str:
+    """SQL for the label of a train member in the standard columns, and ``NO_LABEL`` for other nodes."""
+    return f"if(train_mask AND {is_class('label', n_classes)}, label, {NO_LABEL})"
+
+
 def by_split(nodes: DataFrame) -> DataFrame:
     """Each row once for every split that its masks put it in, named in ``split``."""
     names = ", ".join(f"if({is_set(mask)}, '{split}', NULL)" for split, mask in zip(SPLITS, MASKS))

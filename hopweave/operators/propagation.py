@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hopweave.functions.matrices import from_lists, from_packed, to_lists, to_packed
-from hopweave.functions.vectors import is_class
 from hopweave.model.block import Pooled, sum_runs
 from hopweave.model.network import Network
-from hopweave.model.node_pass import NO_LABEL, BackwardPass, ForwardPass, needs_terms_only
+from hopweave.model.node_pass import BackwardPass, ForwardPass, needs_terms_only
+from hopweave.operators.graph import training_label
 from hopweave.operators.parameters import VECTOR_SCHEMA, SharedNetwork, sum_vectors, vector_row
 from hopweave.operators.tiles import EdgeStep, NodeStep, Tiles
 
@@ -79,8 +79,8 @@ def propagate(
 
 def loss_gradient(tiles: Tiles, nodes: DataFrame, network: Network) -> LossGradient | None:
     """Loss and gradient over all training nodes at once; ``None`` if there are none."""
-    trained = f"train_mask AND {is_class('label', network.architecture.n_classes)}"
-    rows = nodes.selectExpr("node_id", "features", f"if({trained}, label, {NO_LABEL}) AS label")
+    label = f"{training_label(network.architecture.n_classes)} AS label"
+    rows = nodes.selectExpr("node_id", "features", label)
     shared = SharedNetwork(nodes.sparkSession, network)
 
     def send_reply(_: int, rows: pa.Table) -> pa.Table:
@@ -115,9 +115,12 @@ def _forward(
         return rows.append_column("signal", to_packed(forward.signal(len(forward.pooled))))
 
     def first_signals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (send_signal(0, batch) for batch in batches if len(batch))
+        for batch in filter(len, batches):
+            features = to_packed(from_lists(batch["features"]))
+            yield send_signal(0, batch.drop_columns("features").append_column("features", features))
 
-    rows = nodes.mapInArrow(first_signals, f"{nodes.schema.toNullable().toDDL()}, signal binary")
+    others = nodes.drop("features").schema.toNullable().toDDL()
+    rows = nodes.mapInArrow(first_signals, f"{others}, features binary, signal binary")
     for index, tiles in enumerate(tilings):
         then = finish if index == len(tilings) - 1 else NodeStep("*, signal binary", send_signal)
         rows = tiles.exchange(rows, _forward_step(shared, index), then)
@@ -149,7 +152,8 @@ def _backward_step(shared: SharedNetwork, index: int) -> EdgeStep:
 
 def _replay_forward(network: Network, rows: pa.Table) -> ForwardPass:
     """The rows' forward pass, as far as the exchanges so far allow."""
-    forward = ForwardPass(network, from_lists(rows["features"]))
+    item_size = len(rows["features"][0].as_py()) // network.architecture.n_inputs
+    forward = ForwardPass(network, from_packed(rows["features"], np.dtype(f"f{item_size}")))
     for index, shape in enumerate(network.architecture.shapes):
         if f"pooled_{index}" in rows.column_names:
             pooled = from_packed(rows[f"pooled_{index}"], network.values.dtype)

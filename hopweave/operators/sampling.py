@@ -11,10 +11,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.columns import DST, SRC
+from hopweave.functions.randomness import random_subsets
 from hopweave.operators.graph import Graph
 from hopweave.operators.skew import ROW_OVERHEAD_BYTES, sized
 from hopweave.operators.topology import adjacency_lists
@@ -24,6 +27,20 @@ ALL_NEIGHBORS = -1
 
 _CHUNK_SIZE = 256
 
+# The entries of a chunk at the drawn positions that fall into it. No positions mean all of them.
+_PICKED = f"""CASE
+    WHEN size(positions) = 0 THEN neighbors
+    WHEN in_degree <= {_CHUNK_SIZE} THEN transform(positions, p -> neighbors[p])
+    ELSE transform(filter(positions, p -> p DIV {_CHUNK_SIZE} = chunk_no), p -> neighbors[p % {_CHUNK_SIZE}])
+    END"""
+
+# The chunks in which the drawn positions lie.
+_WANTED_CHUNKS = f"""CASE
+    WHEN in_degree <= {_CHUNK_SIZE} THEN array(0)
+    WHEN size(positions) = 0 THEN sequence(0, int((in_degree - 1) DIV {_CHUNK_SIZE}))
+    ELSE array_distinct(transform(positions, p -> int(p DIV {_CHUNK_SIZE})))
+    END"""
+
 
 @dataclass(frozen=True)
 class NeighborSampler:
@@ -51,7 +68,7 @@ class NeighborSampler:
         drawn = self._draw_for_all(fan_out, 0).groupBy("node_id", "in_degree")
         return drawn.agg(F.expr("sort_array(flatten(collect_list(sources))) AS sources"))
 
-    def draw_blocks(self, seeds: DataFrame, fan_outs: Sequence[int]) -> DataFrame:
+    def draw_blocks(self, seeds: DataFrame, fan_outs: Sequence[int], n_tasks: int) -> DataFrame:
         """Draw every layer's edges for all batches at once, from the seeds outward.
 
         ``seeds`` has ``epoch``, ``batch_id`` and ``node_id``. Any other column divides a batch
@@ -61,24 +78,22 @@ class NeighborSampler:
         group = [name for name in seeds.columns if name != "node_id"]
         blocks, frontier = [], seeds
         for layer in reversed(range(len(fan_outs))):
-            drawn = self._draw(frontier, fan_outs[layer], ["bigint(epoch)", "batch_id", str(layer)])
+            # One shuffle by node serves both the deduplication and the join with the degrees.
+            requests = frontier.repartition(n_tasks, "node_id").distinct()
+            drawn = self._draw(requests, fan_outs[layer], ["bigint(epoch)", "batch_id", str(layer)])
             blocks.append(drawn.selectExpr(f"{layer} AS layer", "*"))
             reached = "explode(concat(sources, array(node_id))) AS node_id"
-            frontier = drawn.selectExpr(*group, reached).distinct()
+            frontier = drawn.selectExpr(*group, reached)
         return reduce(DataFrame.unionByName, blocks)
 
     def _draw(self, requests: DataFrame, fan_out: int, keys: Sequence[str]) -> DataFrame:
         profile = self.graph.profile
         n_chunks = profile.max_nodes + profile.max_edges // _CHUNK_SIZE
         chunks = sized(self.lists.drop("degree"), 8 * profile.max_edges + ROW_OVERHEAD_BYTES * n_chunks)
-        wanted = f"""CASE
-            WHEN in_degree <= {_CHUNK_SIZE} THEN array(0)
-            WHEN positions IS NULL THEN sequence(0, int((in_degree - 1) DIV {_CHUNK_SIZE}))
-            ELSE array_distinct(transform(positions, p -> int(p DIV {_CHUNK_SIZE}))) END"""
         requests_with_degree = requests.join(profile.per_node(self.in_degrees(), 8), "node_id")
         return (
             self._with_positions(requests_with_degree, fan_out, keys)
-            .selectExpr("*", f"explode({wanted}) AS chunk_no")
+            .selectExpr("*", f"explode({_WANTED_CHUNKS}) AS chunk_no")
             .join(chunks, ["node_id", "chunk_no"])
             .selectExpr(*requests.columns, "chunk_no", f"{_PICKED} AS sources")
         )
@@ -90,22 +105,21 @@ class NeighborSampler:
         return drawn.selectExpr("node_id", "in_degree", f"nullif({_PICKED}, array()) AS sources")
 
     def _with_positions(self, rows: DataFrame, fan_out: int, keys: Sequence[str]) -> DataFrame:
-        """Add ``positions``, drawn by Floyd's algorithm, or null where all edges are kept."""
+        """Add the ascending ``positions`` of the drawn edges; none where all edges are kept."""
         if fan_out == ALL_NEIGHBORS:
-            return rows.selectExpr("*", "CAST(NULL AS array<bigint>) AS positions")
+            return rows.selectExpr("*", "CAST(array() AS array<bigint>) AS positions")
         if fan_out < 1:
             raise ValueError(f"a fan-out must be positive or ALL_NEIGHBORS, not {fan_out}")
-        pick = f"pmod(xxhash64({self.seed}L, {', '.join(keys)}, node_id, top), top + 1)"
-        positions = f"""aggregate(
-            sequence(in_degree - {fan_out}, in_degree - 1),
-            CAST(array() AS array<bigint>),
-            (taken, top) -> array_append(taken, if(array_contains(taken, {pick}), top, {pick})))"""
-        return rows.selectExpr("*", f"if(in_degree > {fan_out}, {positions}, NULL) AS positions")
 
+        # Vectorised, this is several times faster than the same loop as a higher-order function.
+        @F.arrow_udf("array<bigint>")
+        def positions(key: pa.Array, in_degree: pa.Array) -> pa.Array:
+            draws = in_degree.to_numpy() > fan_out
+            chosen = random_subsets(key.to_numpy()[draws], in_degree.to_numpy()[draws], fan_out)
+            return pa.ListArray.from_arrays(np.append(0, np.cumsum(draws)) * fan_out, chosen.ravel())
 
-# The entries of a chunk at the drawn positions that fall into it.
-_PICKED = f"""if(positions IS NULL, neighbors, sort_array(transform(
-    filter(positions, p -> p DIV {_CHUNK_SIZE} = chunk_no), p -> neighbors[int(p % {_CHUNK_SIZE})])))"""
+        key = F.expr(f"xxhash64({self.seed}L, {', '.join(keys)}, node_id)")
+        return rows.withColumn("positions", positions(key, "in_degree"))
 
 
 def collect_blocks(drawn: DataFrame) -> DataFrame:

@@ -15,10 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hopweave.columns import DST, SRC
-from hopweave.functions.matrices import contiguous, from_packed, to_lists, to_packed
+from hopweave.functions.matrices import from_packed, to_lists, to_packed
 from hopweave.limits import TASK_BYTES, ceil_div
 from hopweave.model.block import Block, number_locally
 from hopweave.model.network import Network
@@ -103,19 +102,20 @@ class Tiles:
         backward pass, a packed ``reply`` that only the node's own in-edges see.
         """
         backward = "reply" in nodes.columns
-        carried = [name for name in nodes.columns if name not in ("signal", "reply")]
+        carried = nodes.drop("signal", "reply").schema.toNullable()
         home = _tile("node_id", "0", self.n_tiles)
-        mail = nodes.join(self.routes, "node_id").selectExpr(
-            "tile",
-            "slot",
-            "node_id",
-            "signal",
-            f"if(is_dst AND tile = {home}, struct({', '.join(carried)}), NULL) AS carried",
-            *(["if(is_dst, reply, NULL) AS reply"] if backward else []),
+        mail = (
+            nodes.join(self.routes, "node_id")
+            .selectExpr("*", f"is_dst AND tile = {home} AS is_home")
+            .selectExpr(
+                *("tile", "slot", "is_home", "node_id", "signal"),
+                *(["if(is_dst, reply, NULL) AS reply"] if backward else []),
+                *(f"if(is_home, {name}, NULL) AS {name}" for name in carried.names if name != "node_id"),
+            )
         )
         tiles = _by_tile(self.edges, self.n_tasks).cogroup(_by_tile(mail, self.n_tasks))
-        carried_type = StructType([nodes.schema[name] for name in carried]).toNullable()
-        schema = at_nodes.schema.replace("*", f"{carried_type.toDDL()}, {over_edges.result} binary")
+        gathered = f"{carried.toDDL()}, {over_edges.result} binary"
+        schema = at_nodes.schema.replace("*", gathered)
 
         def in_tile(edges: pa.Table, letters: pa.Table) -> pa.Table:
             return _run_edges(over_edges, edges, letters)
@@ -126,9 +126,7 @@ class Tiles:
         if not backward and not self.splits_hubs:
             # Every destination's edges lie in its home tile, so no second shuffle is needed.
             return tiles.applyInArrow(lambda left, right: at_home(in_tile(left, right)), schema)
-        partials = tiles.applyInArrow(
-            in_tile, f"tile int, node_id long, carried {carried_type.simpleString()}, result binary"
-        )
+        partials = tiles.applyInArrow(in_tile, f"tile int, is_home boolean, {gathered}")
         homes = _by_tile(partials.withColumn("tile", F.expr(home)), self.n_tasks)
         return homes.applyInArrow(at_home, schema)
 
@@ -181,16 +179,16 @@ def _run_edges(step: EdgeStep, edges: pa.Table, mail: pa.Table) -> pa.Table:
     if "reply" in mail.column_names:
         replies = from_packed(mail["reply"].take(order[: len(degrees)]), step.dtype)
     results = step.apply(block, from_packed(mail["signal"].take(order), step.dtype), replies)
-    owners = mail.select(["tile", "node_id", "carried"]).take(order[: len(results)])
-    return owners.append_column("result", to_packed(results))
+    kept = [name for name in mail.column_names if name not in ("slot", "signal", "reply")]
+    return mail.select(kept).take(order[: len(results)]).append_column(step.result, to_packed(results))
 
 
 def _gather(step: EdgeStep, partials: pa.Table) -> pa.Table:
     """One row per node. Only the partial result from its home tile has the carried columns."""
-    results = partials["result"]
-    if partials["carried"].null_count:
-        partials = partials.sort_by("node_id")
-        _, starts = np.unique(partials["node_id"], return_index=True)
-        results = to_packed(step.merge(from_packed(partials["result"], step.dtype), starts))
-    nodes = pa.Table.from_struct_array(contiguous(partials["carried"]).drop_null())
-    return nodes.append_column(step.result, results)
+    if not pc.all(partials["is_home"]).as_py():
+        order = pc.sort_indices(partials["node_id"])
+        _, starts = np.unique(partials["node_id"].take(order), return_index=True)
+        results = step.merge(from_packed(partials[step.result].take(order), step.dtype), starts)
+        homes = partials.drop_columns(step.result).take(order.filter(partials["is_home"].take(order)))
+        partials = homes.append_column(step.result, to_packed(results))
+    return partials.drop_columns(["tile", "is_home"])

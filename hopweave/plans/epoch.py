@@ -21,7 +21,7 @@ from hopweave.operators.minibatches import (
     PartLayout,
     assemble_parts,
     count_tasks,
-    index_parts,
+    index_batches,
     map_parts,
 )
 from hopweave.operators.neighborhoods import gather_features
@@ -123,11 +123,11 @@ class SampledEpoch:
         """Write self-contained batches for any trainer, and return a manifest of what was written.
 
         ``batches`` has a row per batch: ``labels`` of the seeds, input ``node_ids`` in local order
-        and the ``blocks`` of ``index_parts``. ``inputs`` has a row per batch and ``local_id`` with
+        and the ``blocks`` of ``index_batches``. ``inputs`` has a row per batch and ``local_id`` with
         the node's ``features``. ``read_exported_batch`` fetches one batch alone.
         """
         labels = pack_batches(self._seeds, ["batch_id"], {"labels": "label"}).drop("n_rows")
-        indexed = index_parts(self._draws(), self._n_tasks).drop("epoch", "part")
+        indexed = index_batches(self._draws(), self._n_tasks)
         batches = _write_by_batch(indexed.join(labels.hint("merge"), "batch_id"), f"{output}/batches")
         inputs = batches.selectExpr("batch_id", "posexplode(node_ids) AS (local_id, node_id)")
         inputs = gather_features(self._graph, inputs).repartition(self._n_tasks, "batch_id")
@@ -143,8 +143,8 @@ class SampledEpoch:
         )
 
     def _draws(self) -> DataFrame:
-        seeds = self._seeds.selectExpr("epoch", "batch_id", "0 AS part", "node_id")
-        return self._sampler.draw_blocks(seeds.repartition(self._n_tasks, "batch_id"), self._fan_outs)
+        seeds = self._seeds.select("epoch", "batch_id", "node_id")
+        return self._sampler.draw_blocks(seeds, self._fan_outs, self._n_tasks)
 
     def _parts(self, network: Network) -> DataFrame:
         layout = PartLayout.of(self._graph, network.architecture, self._batch_size, self._fan_outs)

@@ -36,13 +36,13 @@ def test_pooling_a_node_in_pieces_equals_pooling_it_at_once(pieces, scale):
 @pytest.mark.parametrize("rate", [0.1, 0.5])
 def test_dropout_keeps_the_right_share_and_follows_the_node(rate):
     ids, rates = np.arange(-1000, 1000), DropoutRates(hidden=rate)
-    factors = DropoutMasks(rates, (42, 1, 0), ids).for_inputs(1, len(ids), 100)
+    factors = DropoutMasks(rates, (42, 1, 0), ids).for_inputs(1, len(ids), 100).factors()
     np.testing.assert_allclose(np.unique(factors), [0, 1 / (1 - rate)], rtol=1e-6)
     assert abs((factors == 0).mean(axis=0) - rate).max() < 0.05
     assert abs(np.corrcoef(factors.T) - np.eye(100)).max() < 0.12
     reordered = DropoutMasks(rates, (42, 1, 0), ids[::-1].copy()).for_inputs(1, len(ids), 100)
-    assert (reordered[::-1] == factors).all()
-    assert (DropoutMasks(rates, (42, 2, 0), ids).for_inputs(1, len(ids), 100) != factors).any()
+    assert (reordered.factors()[::-1] == factors).all()
+    assert (DropoutMasks(rates, (42, 2, 0), ids).for_inputs(1, len(ids), 100).factors() != factors).any()
 
 
 def test_hidden_dropout_leaves_the_features_alone():
