@@ -40,8 +40,8 @@ def is_finite_vector(vector: str, width: int) -> str:
 
 
 def is_finite_matrix(matrix: str, n_rows: int, width: int) -> str:
-    every_row = f"forall({matrix}, _row -> {is_finite_vector('_row', width)})"
-    return f"(array_size({matrix}) <=> {n_rows} AND {every_row})"
+    widths = " AND ".join(f"array_size(get({matrix}, {row})) <=> {width}" for row in range(n_rows))
+    return f"(array_size({matrix}) <=> {n_rows} AND {widths} AND {all_finite(f'flatten({matrix})')})"
 
 
 def leaky_relu(number: str, negative_slope: float) -> str:
@@ -64,22 +64,18 @@ def concat_heads(heads: str) -> str:
     return f"flatten({heads})"
 
 
-def mean_heads(heads: str) -> str:
+def mean_heads(heads: str, n_heads: int, width: int) -> str:
     """The element-wise mean of the heads' vectors in double precision, as the last layer has it."""
-    return f"""aggregate(
-        {heads},
-        array_repeat(0D, array_size(get({heads}, 0))),
-        (_sums, _head) -> zip_with(_sums, _head, (_a, _b) -> _a + _b),
-        _sums -> transform(_sums, _sum -> _sum / array_size({heads})))"""
+    sums = (" + ".join(f"double(get(get({heads}, {k}), {d}))" for k in range(n_heads)) for d in range(width))
+    return f"array({', '.join(f'({total}) / {n_heads}' for total in sums)})"
 
 
-def log_softmax(scores: str) -> str:
+def log_softmax(scores: str, width: int) -> str:
     """Log-probabilities. The largest score is taken off first, so large scores stay finite."""
-    return f"""aggregate(
-        {scores},
-        named_struct('peak', double(array_max({scores})), 'mass', 0D),
-        (_s, _y) -> named_struct('peak', _s.peak, 'mass', _s.mass + exp(_y - _s.peak)),
-        _s -> transform({scores}, _y -> _y - _s.peak - ln(_s.mass)))"""
+    shifted = [f"get({scores}, {place}) - _peak" for place in range(width)]
+    log_mass = f"ln({' + '.join(f'exp({score})' for score in shifted)})"
+    result = f"array({', '.join(f'{score} - _log_mass' for score in shifted)})"
+    return _let("_peak", f"double(array_max({scores}))", _let("_log_mass", log_mass, result))
 
 
 def argmax(scores: str) -> str:
@@ -100,3 +96,8 @@ def dropout_flags(vector: str, rate: float, keys: Sequence[object]) -> str:
 def apply_dropout(vector: str, flags: str, rate: float) -> str:
     """Zero where the flag is false; elsewhere scaled up so that the expectation is unchanged."""
     return f"zip_with({vector}, {flags}, (_x, _kept) -> if(_kept, _x / {1 - rate}D, 0D))"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """The body with ``name`` standing for a value that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

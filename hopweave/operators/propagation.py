@@ -57,6 +57,33 @@ class LossGradient:
     gradient: Network
 
 
+@dataclass(frozen=True)
+class _Replay:
+    """Rebuilds, inside a task, the passes of some nodes as far as the exchanges so far allow."""
+
+    shared: SharedNetwork
+    feature_type: type
+
+    @classmethod
+    def of(cls, nodes: DataFrame, network: Network) -> _Replay:
+        feature_type = {"array<float>": np.float32, "array<double>": np.float64}[dict(nodes.dtypes)["features"]]
+        return cls(SharedNetwork(nodes.sparkSession, network), feature_type)
+
+    def forward(self, rows: pa.Table) -> ForwardPass:
+        forward = ForwardPass(self.shared.get(), from_packed(rows["features"], self.feature_type))
+        for index, shape in enumerate(self.shared.architecture.shapes):
+            if f"pooled_{index}" in rows.column_names:
+                pooled = from_packed(rows[f"pooled_{index}"], self.shared.dtype)
+                forward.receive(Pooled.from_rows(pooled, shape.n_heads))
+        return forward
+
+    def backward(self, rows: pa.Table) -> BackwardPass:
+        back = BackwardPass(self.forward(rows), rows["label"].to_numpy())
+        while f"gradient_{back.index}" in rows.column_names:
+            back.receive(from_packed(rows[f"gradient_{back.index}"], self.shared.dtype))
+        return back
+
+
 def propagate(
     tiles: Tiles | Sequence[Tiles], nodes: DataFrame, network: Network, readout: Readout
 ) -> DataFrame:
@@ -66,39 +93,35 @@ def propagate(
     ends must be destinations of the layer before; the last layer's destinations come out.
     """
     tilings = [tiles] * len(network.layers) if isinstance(tiles, Tiles) else tiles
-    shared = SharedNetwork(nodes.sparkSession, network)
-    kept = nodes.drop("features").schema.toNullable()
+    replay, kept = _Replay.of(nodes, network), nodes.drop("features").schema.toNullable()
 
     def read_out(_: int, rows: pa.Table) -> pa.Table:
-        columns = readout.columns(_replay_forward(shared.get(), rows))
-        return pa.table({**{name: rows[name] for name in kept.names}, **columns})
+        return pa.table({**{name: rows[name] for name in kept.names}, **readout.columns(replay.forward(rows))})
 
-    finish = NodeStep(f"{kept.toDDL()}, {readout.schema}", read_out)
-    return _forward(tilings, nodes, shared, finish)
+    return _forward(tilings, nodes, replay, NodeStep(f"{kept.toDDL()}, {readout.schema}", read_out))
 
 
 def loss_gradient(tiles: Tiles, nodes: DataFrame, network: Network) -> LossGradient | None:
     """Loss and gradient over all training nodes at once; ``None`` if there are none."""
     label = f"{training_label(network.architecture.n_classes)} AS label"
-    rows = nodes.selectExpr("node_id", "features", label)
-    shared = SharedNetwork(nodes.sparkSession, network)
+    rows, replay = nodes.selectExpr("node_id", "features", label), _Replay.of(nodes, network)
 
     def send_reply(_: int, rows: pa.Table) -> pa.Table:
-        back = _replay_backward(shared.get(), rows)
+        back = replay.backward(rows)
         rows = rows.append_column("signal", to_packed(back.forward.signal(back.index)))
         return rows.append_column("reply", to_packed(back.reply()))
 
     def add_up(tile: int, rows: pa.Table) -> pa.Table:
-        back = _replay_backward(shared.get(), rows)
+        back = replay.backward(rows)
         counts = [back.n_labelled, back.n_correct, back.loss_sum]
         return vector_row(tile, np.append(back.gradient.values, counts))
 
     replying = NodeStep("*, signal binary, reply binary", send_reply)
-    with shared:
-        rows = _forward([tiles] * len(network.layers), rows, shared, replying)
+    with replay.shared:
+        rows = _forward([tiles] * len(network.layers), rows, replay, replying)
         for index in reversed(range(len(network.layers))):
             then = replying if index else NodeStep(VECTOR_SCHEMA, add_up)
-            rows = tiles.exchange(rows, _backward_step(shared, index), then)
+            rows = tiles.exchange(rows, _backward_step(replay.shared, index), then)
         sums = sum_vectors(rows, tiles.n_tiles, len(network.values) + 3, np.float64)
     n_nodes, n_correct, loss_sum = sums[-3:].tolist()
     if not n_nodes:
@@ -107,23 +130,22 @@ def loss_gradient(tiles: Tiles, nodes: DataFrame, network: Network) -> LossGradi
     return LossGradient(int(n_nodes), int(n_correct), loss_sum / n_nodes, gradient)
 
 
-def _forward(
-    tilings: Sequence[Tiles], nodes: DataFrame, shared: SharedNetwork, finish: NodeStep
-) -> DataFrame:
-    def send_signal(_: int, rows: pa.Table) -> pa.Table:
-        forward = _replay_forward(shared.get(), rows)
+def _forward(tilings: Sequence[Tiles], nodes: DataFrame, replay: _Replay, finish: NodeStep) -> DataFrame:
+    def with_signal(rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
+        forward = replay.forward(rows)
         return rows.append_column("signal", to_packed(forward.signal(len(forward.pooled))))
 
     def first_signals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             features = to_packed(from_lists(batch["features"]))
-            yield send_signal(0, batch.drop_columns("features").append_column("features", features))
+            yield with_signal(batch.drop_columns("features").append_column("features", features))
 
     others = nodes.drop("features").schema.toNullable().toDDL()
     rows = nodes.mapInArrow(first_signals, f"{others}, features binary, signal binary")
+    sending = NodeStep("*, signal binary", lambda _, gathered: with_signal(gathered))
     for index, tiles in enumerate(tilings):
-        then = finish if index == len(tilings) - 1 else NodeStep("*, signal binary", send_signal)
-        rows = tiles.exchange(rows, _forward_step(shared, index), then)
+        then = finish if index == len(tilings) - 1 else sending
+        rows = tiles.exchange(rows, _forward_step(replay.shared, index), then)
     return rows
 
 
@@ -148,21 +170,3 @@ def _backward_step(shared: SharedNetwork, index: int) -> EdgeStep:
         ),
         sum_runs,
     )
-
-
-def _replay_forward(network: Network, rows: pa.Table) -> ForwardPass:
-    """The rows' forward pass, as far as the exchanges so far allow."""
-    item_size = len(rows["features"][0].as_py()) // network.architecture.n_inputs
-    forward = ForwardPass(network, from_packed(rows["features"], np.dtype(f"f{item_size}")))
-    for index, shape in enumerate(network.architecture.shapes):
-        if f"pooled_{index}" in rows.column_names:
-            pooled = from_packed(rows[f"pooled_{index}"], network.values.dtype)
-            forward.receive(Pooled.from_rows(pooled, shape.n_heads))
-    return forward
-
-
-def _replay_backward(network: Network, rows: pa.Table) -> BackwardPass:
-    back = BackwardPass(_replay_forward(network, rows), rows["label"].to_numpy())
-    while f"gradient_{back.index}" in rows.column_names:
-        back.receive(from_packed(rows[f"gradient_{back.index}"], network.values.dtype))
-    return back

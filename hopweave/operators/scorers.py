@@ -29,14 +29,13 @@ class HeadScores:
     def merged(self) -> DataFrame:
         """Each sound row's heads ``concatenated`` and ``averaged``."""
         once = self.sound().rows.dropDuplicates(KEY)
-        return once.selectExpr(
-            *KEY, f"{concat_heads('heads')} AS concatenated", f"{mean_heads('heads')} AS averaged"
-        )
+        return once.selectExpr(*KEY, f"{concat_heads('heads')} AS concatenated", f"{self._means} AS averaged")
 
     def decoded(self) -> DataFrame:
         """``log_probs`` and ``pred`` for every row, copies included; null where it is unsound."""
-        means = self.rows.selectExpr(*KEY, f"if({self._is_sound}, {mean_heads('heads')}, NULL) AS means")
-        return means.selectExpr(*KEY, f"{log_softmax('means')} AS log_probs", f"{argmax('means')} AS pred")
+        means = self.rows.selectExpr(*KEY, f"if({self._is_sound}, {self._means}, NULL) AS means")
+        log_probs = f"nvl2(means, {log_softmax('means', self.n_classes)}, NULL) AS log_probs"
+        return means.selectExpr(*KEY, log_probs, f"{argmax('means')} AS pred")
 
     def predictions(self) -> DataFrame:
         """``log_probs`` and ``pred`` of the sound rows, once per scorer and node."""
@@ -70,6 +69,10 @@ class HeadScores:
     def _is_sound(self) -> str:
         return is_finite_matrix("heads", self.n_heads, self.n_classes)
 
+    @property
+    def _means(self) -> str:
+        return mean_heads("heads", self.n_heads, self.n_classes)
+
     def _with_labels(self, nodes: DataFrame) -> DataFrame:
         """Keeps unsound rows and unlabelled nodes as nulls, so that no scorer disappears."""
         once = self.decoded().dropDuplicates(KEY)

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from hopweave.columns import DST, SRC
 from hopweave.functions.matrices import from_packed, to_lists, to_packed
-from hopweave.limits import TASK_BYTES, ceil_div
+from hopweave.limits import HOT_KEY_ROWS, TASK_BYTES, ceil_div
 from hopweave.model.block import Block, number_locally
 from hopweave.model.network import Network
 from hopweave.operators.graph import Graph
-from hopweave.operators.skew import ROW_OVERHEAD_BYTES, sized
+from hopweave.operators.skew import ROW_OVERHEAD_BYTES, HotKeys, sized
 from hopweave.sources.storage import checkpoint
 
 _TILE_SCHEMA = "tile int, node_ids array<bigint>, n_dst int, src binary, degrees binary, copies binary"
@@ -71,20 +71,23 @@ class Tiles:
     routes: DataFrame
     n_tiles: int
     n_tasks: int
-    splits_hubs: bool
+    hubs: HotKeys
 
     @classmethod
     def of(cls, graph: Graph, *networks: Network, split_hubs: bool = True) -> Tiles:
-        """Tile the edges finely enough for the widest layer of the given networks."""
+        """Tile the edges finely enough for the widest layer of the given networks.
+
+        ``split_hubs`` can be turned off for sampled edges, whose in-degrees are bounded.
+        """
         for network in networks:
             network.architecture.require_inputs(graph.feature_width)
         spark, profile = graph.spark, graph.profile
         n_tiles = _count_tiles(graph, networks)
         n_tasks = min(n_tiles, 16 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        splits_hubs = split_hubs and bool(profile.hubs)
-        if splits_hubs:
+        hubs = profile.hubs if split_hubs else HotKeys()
+        if hubs:
             # Parallel edges are counted first. The self-loop stays in piece 0, the home tile.
-            edges = profile.hubs.with_piece(graph.pairs, DST, f"if({SRC} = {DST}, 0, hash({SRC}))")
+            edges = hubs.with_piece(graph.pairs, DST, f"if({SRC} = {DST}, 0, hash({SRC}))")
         else:
             edges = graph.edges.selectExpr(SRC, DST, "1L AS n_edges", "0L AS piece")
         edges = edges.selectExpr(SRC, DST, "n_edges", f"{_tile(DST, 'piece', n_tiles)} AS tile")
@@ -93,7 +96,7 @@ class Tiles:
         routes = routes.selectExpr("node_id", "tile", "slot", "slot < n_dst AS is_dst")
         max_routes = min(profile.max_nodes * n_tiles, 2 * profile.max_edges)
         routes = sized(routes, max_routes * (ROW_OVERHEAD_BYTES + 16))
-        return cls(packed.drop("node_ids"), routes, n_tiles, n_tasks, splits_hubs)
+        return cls(packed.drop("node_ids"), routes, n_tiles, n_tasks, hubs)
 
     def exchange(self, nodes: DataFrame, over_edges: EdgeStep, at_nodes: NodeStep) -> DataFrame:
         """Send the nodes' vectors over the edges, and bring the results back to the nodes.
@@ -120,13 +123,23 @@ class Tiles:
         def in_tile(edges: pa.Table, letters: pa.Table) -> pa.Table:
             return _run_edges(over_edges, edges, letters)
 
+        def merge(partials: pa.Table) -> pa.Table:
+            return _merge_partials(over_edges, partials)
+
         def at_home(partials: pa.Table) -> pa.Table:
-            return at_nodes.apply(partials["tile"][0].as_py(), _gather(over_edges, partials))
+            return at_nodes.apply(partials["tile"][0].as_py(), merge(partials).drop(["tile", "is_home"]))
 
-        if not backward and not self.splits_hubs:
+        if not backward and not self.hubs:
             # Every destination's edges lie in its home tile, so no second shuffle is needed.
             return tiles.applyInArrow(lambda left, right: at_home(in_tile(left, right)), schema)
-        partials = tiles.applyInArrow(in_tile, f"tile int, is_home boolean, {gathered}")
+        partial_schema = f"tile int, is_home boolean, {gathered}"
+        partials = tiles.applyInArrow(in_tile, partial_schema)
+        run = HOT_KEY_ROWS.of(nodes.sparkSession)
+        if self.n_tiles > run:
+            # A hub can hear from every tile, so its partial results are first merged in runs.
+            runs = self.hubs.with_piece(partials, "node_id", f"tile DIV {run}")
+            runs = runs.withColumn("tile", F.expr(_tile("node_id", "piece", self.n_tiles))).drop("piece")
+            partials = _by_tile(runs, self.n_tasks).applyInArrow(merge, partial_schema)
         homes = _by_tile(partials.withColumn("tile", F.expr(home)), self.n_tasks)
         return homes.applyInArrow(at_home, schema)
 
@@ -183,12 +196,12 @@ def _run_edges(step: EdgeStep, edges: pa.Table, mail: pa.Table) -> pa.Table:
     return mail.select(kept).take(order[: len(results)]).append_column(step.result, to_packed(results))
 
 
-def _gather(step: EdgeStep, partials: pa.Table) -> pa.Table:
-    """One row per node. Only the partial result from its home tile has the carried columns."""
-    if not pc.all(partials["is_home"]).as_py():
-        order = pc.sort_indices(partials["node_id"])
-        _, starts = np.unique(partials["node_id"].take(order), return_index=True)
-        results = step.merge(from_packed(partials[step.result].take(order), step.dtype), starts)
-        homes = partials.drop_columns(step.result).take(order.filter(partials["is_home"].take(order)))
-        partials = homes.append_column(step.result, to_packed(results))
-    return partials.drop_columns(["tile", "is_home"])
+def _merge_partials(step: EdgeStep, partials: pa.Table) -> pa.Table:
+    """One row per node. Its row from the home tile, which has the carried columns, is the one kept."""
+    if pc.all(partials["is_home"]).as_py():
+        return partials
+    node_ids = partials["node_id"].to_numpy()
+    order = np.lexsort((~partials["is_home"].to_numpy(), node_ids))
+    _, starts = np.unique(node_ids[order], return_index=True)
+    results = step.merge(from_packed(partials[step.result].take(order), step.dtype), starts)
+    return partials.drop(step.result).take(order[starts]).append_column(step.result, to_packed(results))

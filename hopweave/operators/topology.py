@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,10 +50,8 @@ def adjacency_lists(
     An ordinary node's list is sorted in one piece. A hub's entries are numbered across many
     tasks, and only ever collected a chunk at a time.
     """
-    entries = reduce(
-        DataFrame.union,
-        (graph.edges.selectExpr(f"'{direction}'", *_ENDS[direction]) for direction in directions),
-    ).toDF("direction", "node_id", "neighbor")
+    rows = ", ".join(f"'{direction}', {', '.join(_ENDS[direction])}" for direction in directions)
+    entries = graph.edges.selectExpr(f"stack({len(directions)}, {rows}) AS (direction, node_id, neighbor)")
     if not graph.profile.hubs:
         return _chunk_short_lists(entries, chunk_size)
     ordinary, hot = graph.profile.hubs.divide(entries, "node_id")
@@ -84,7 +81,7 @@ def renumber_edges(graph: Graph, indexes: DataFrame) -> DataFrame:
 
 def _chunk_short_lists(entries: DataFrame, size: int) -> DataFrame:
     # Collecting before the shuffle would not make the data smaller, only sort it twice.
-    lists = entries.repartition("direction", "node_id").groupBy("direction", "node_id")
+    lists = entries.repartition("node_id").groupBy("node_id", "direction")
     return (
         lists.agg(F.expr("sort_array(collect_list(neighbor)) AS whole"))
         .selectExpr("*", f"posexplode(sequence(1, size(whole), {size})) AS (chunk_no, first)")

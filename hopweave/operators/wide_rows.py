@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
@@ -17,6 +18,9 @@ from hopweave.operators.graph import usable_nodes
 # The column types that have a tensor counterpart.
 NUMERIC_TYPES = ("double", "float", "bigint", "int", "tinyint", "boolean")
 
+# The smallest magnitude that becomes infinite as a 32-bit float.
+_FLOAT_OVERFLOW = 2.0**128 - 2.0**103
+
 
 def feature_columns(wide: DataFrame) -> list[str]:
     """The ``feat_<n>`` columns in numeric order, so that ``feat_2`` comes before ``feat_10``."""
@@ -75,7 +79,7 @@ def _conversions(rows: DataFrame, types: Mapping[str, str]) -> dict[str, tuple[s
 
 def _convert(value: str, given: str, wanted: str) -> str:
     if (given, wanted) == ("double", "float"):
-        overflows = f"abs(float({value})) = {INFINITY} AND abs({value}) < {INFINITY}"
+        overflows = f"abs({value}) >= {_FLOAT_OVERFLOW}D AND abs({value}) <= {sys.float_info.max}D"
         return f"if({overflows}, NULL, float({value}))"
     return f"try_cast({value} AS {wanted})"
 

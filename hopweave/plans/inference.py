@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -18,7 +19,7 @@ from hopweave.operators.tiles import Tiles
 from hopweave.operators.topology import with_in_degree
 from hopweave.session import in_parallel
 from hopweave.sources.storage import checkpoint
-from hopweave.sources.tables import read_table, table_exists, write_table
+from hopweave.sources.tables import read_table, table_exists, table_version, write_table
 
 
 def apply_network(graph: Graph, network: Network, readout: Readout) -> DataFrame:
@@ -62,15 +63,17 @@ def predict_sampled(graph: Graph, network: Network, fan_outs: Sequence[int], see
     return scored.join(graph.profile.per_node(sampler.in_degrees(), 8), "node_id")
 
 
-def predict_layer_by_layer(graph: Graph, network: Network, folder: str) -> DataFrame:
-    """``node_id``, ``log_probs`` and ``pred``, with the states stored after each hidden layer.
+def score_layer_by_layer(graph: Graph, network: Network, output: str, graph_version: str = "") -> DataFrame:
+    """Write all nodes' states after each hidden layer, then ``predictions``, which is returned.
 
-    A run that was stopped goes on from the last layer it finished. States are filed under the
-    fingerprint of the layers that made them; give each version of a graph a folder of its own.
+    A run that follows a stopped one goes on from the last layer finished, provided that network
+    and ``graph_version`` are the same. A run that follows a complete one starts afresh.
     """
-    spark, last = graph.spark, len(network.layers) - 1
-    paths = [f"{folder}/states_{i}_{network.slice(0, i + 1).fingerprint()}" for i in range(last)]
-    n_done = max((i + 1 for i, path in enumerate(paths) if table_exists(spark, path)), default=0)
+    spark, last, predictions = graph.spark, len(network.layers) - 1, f"{output}/predictions"
+    run = f"{table_version(spark, predictions)} {network.fingerprint()} {graph_version}"
+    folder = f"{output}/states-{hashlib.sha256(run.encode()).hexdigest()[:16]}"
+    paths = [f"{folder}/layer_{layer}" for layer in range(last)]
+    n_done = max((layer + 1 for layer, path in enumerate(paths) if table_exists(spark, path)), default=0)
     states = read_table(spark, paths[n_done - 1]) if n_done else graph.nodes.select("node_id", "features")
     tiles = Tiles.of(graph, network)
 
@@ -79,7 +82,7 @@ def predict_layer_by_layer(graph: Graph, network: Network, folder: str) -> DataF
 
     for layer in range(n_done, last):
         states = write_table(through(layer, states, STATES), paths[layer])
-    return through(last, states, PREDICTIONS)
+    return write_table(through(last, states, PREDICTIONS), predictions)
 
 
 def score_to_table(graph: Graph, network: Network, path: str) -> DataFrame:

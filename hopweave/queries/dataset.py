@@ -11,7 +11,7 @@ from hopweave.model.network import Network
 from hopweave.operators.graph import Graph, build_graph, usable_nodes
 from hopweave.session import in_parallel
 from hopweave.sources.landing import write_lines
-from hopweave.sources.storage import new_folder, shared_folder
+from hopweave.sources.storage import change_mark, new_folder, shared_folder
 from hopweave.sources.weights import load_network
 
 # Features and classes of the stored graph and of the CSV export, and the heads of outside scorers.
@@ -52,7 +52,7 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        return reader.parquet(self._path(name))
 
     def usable_nodes(self) -> DataFrame:
         return usable_nodes(self.table("graph_nodes"), N_FEATURES)
@@ -60,6 +60,10 @@ class Dataset:
     def graph(self) -> Graph:
         return build_graph(self.table("graph_nodes"), self.table("graph_edges"), N_FEATURES, N_CLASSES)
 
+    def graph_version(self) -> str:
+        """Changes whenever the stored graph's files do."""
+        return " ".join(change_mark(self.spark, self._path(name)) for name in ("graph_nodes", "graph_edges"))
+
     def network(self, model: str) -> Network:
         return load_network(self.table("model_weights"), model)
 
@@ -77,3 +81,6 @@ class Dataset:
         """The folder for a job's tables. It is the same in every run, so a rerun replaces them."""
         dataset = hashlib.sha256(str(self.folder).encode()).hexdigest()[:12]
         return f"{shared_folder(self.spark)}/hopweave/output-{dataset}/{job}"
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -16,7 +16,7 @@ from hopweave.operators.updates import accepted_updates, apply_updates
 from hopweave.plans import inference, rescoring
 from hopweave.queries.dataset import N_CLASSES, N_FEATURES, Dataset
 from hopweave.session import in_parallel
-from hopweave.sources.storage import checkpoint, new_folder
+from hopweave.sources.storage import checkpoint
 
 
 def project_heads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +65,18 @@ def score_all_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.score_to_table(*data.graph_and_network("base"), path)
 
 
-def deep_inference(spark: SparkSession, data_dir: str, state_folder: str | None = None) -> DataFrame:
-    """Score every node with the three layers of ``deep``, storing the states between layers.
+def score_validation_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ``base`` predicts for the validation nodes, from just the part of the graph they depend on."""
+    graph, network = Dataset(spark, data_dir).graph_and_network("base")
+    scored = inference.predict_targets(graph, network, graph.nodes.where("val_mask"))
+    return scored.select("node_id", "log_probs", "pred")
+
 
-    A run that is given the ``state_folder`` of a stopped one skips the layers finished there.
-    """
-    graph, network = Dataset(spark, data_dir).graph_and_network("deep")
-    return inference.predict_layer_by_layer(graph, network, state_folder or new_folder(spark, "states"))
+def deep_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every node with the three layers of ``deep``. After a stop, a rerun skips finished layers."""
+    data = Dataset(spark, data_dir)
+    graph, network = data.graph_and_network("deep")
+    return inference.score_layer_by_layer(graph, network, data.output("deep_inference"), data.graph_version())
 
 
 def evaluate_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:

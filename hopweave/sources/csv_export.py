@@ -51,15 +51,16 @@ def name_columns(rows: DataFrame) -> DataFrame:
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``file_name`` and ``raw_line`` of every line below a path, as a batch or a stream.
-
-    A folder named ``file_name=<name>`` stands for one large file that was written in parts.
-    """
+    """``file_path`` and ``raw_line`` of every line below a path, as a batch or a stream."""
     lines = reader.option("recursiveFileLookup", "true").text(path)
-    folder = "nullif(regexp_extract(_metadata.file_path, '/file_name=([^/]*)/[^/]*$'), '')"
-    # The name was escaped once as a partition value and once more as part of a URI.
-    name = f"nvl({_unescape(_unescape(folder))}, {_unescape('_metadata.file_name')})"
-    return lines.selectExpr(f"{name} AS file_name", "value AS raw_line")
+    return lines.selectExpr("_metadata.file_path", "value AS raw_line")
+
+
+def file_name(file_path: str) -> str:
+    """SQL for the name of a file. A folder ``file_name=<name>`` stands for one file in parts."""
+    folder = f"nullif(regexp_extract({file_path}, '/file_name=([^/]*)/[^/]*$'), '')"
+    # Such a name was escaped once as a partition value and once more as part of a URI.
+    return _unescape(f"nvl({_unescape(folder)}, substring_index({file_path}, '/', -1))")
 
 
 def parse_node_lines(lines: DataFrame, n_features: int = DEFAULT_N_FEATURES) -> DataFrame:
@@ -114,9 +115,13 @@ def well_formed(parsed: DataFrame) -> DataFrame:
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
-    """The rejected lines, as a quarantine table holds them."""
-    rejected = parsed.where(f"status NOT IN ('{OK}', '{BLANK}')")
-    return rejected.selectExpr("file_name", "status AS reason", "raw_line")
+    """The lines that are neither well-formed nor blank, as a quarantine table holds them."""
+    return quarantined(parsed.where(f"status NOT IN ('{OK}', '{BLANK}')"), "status")
+
+
+def quarantined(lines: DataFrame, reason: str) -> DataFrame:
+    """``file_name``, the SQL ``reason`` and ``raw_line``."""
+    return lines.selectExpr(f"{file_name('file_path')} AS file_name", f"{reason} AS reason", "raw_line")
 
 
 def count_statuses(parsed: DataFrame) -> DataFrame:

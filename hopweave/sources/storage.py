@@ -74,6 +74,13 @@ def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def change_mark(spark: SparkSession, location: str) -> str:
+    """A text that differs once a file, or the set of files in a folder, has been rewritten."""
+    file_system, path = _resolve(spark, location)
+    modified = file_system.getFileStatus(path).getModificationTime()
+    return f"{location} {modified} {file_system.getContentSummary(path).getLength()}"
+
+
 def move_into(spark: SparkSession, source: str, folder: str) -> None:
     """Move a file or folder into another folder of the same file system."""
     file_system, path = _resolve(spark, source)

@@ -21,8 +21,7 @@ from hopweave.sources.storage import list_paths
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with the rows, and return them as read back from it."""
     spark = rows.sparkSession
-    number = max(finished_folders(spark, path, "version"), default=0) + 1
-    folder = write_folder(rows, path, "version", number, partition_by)
+    folder = write_folder(rows, path, "version", table_version(spark, path) + 1, partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -36,8 +35,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(table_location(spark, path))
 
 
+def table_version(spark: SparkSession, path: str) -> int:
+    """How often the table has been written; 0 if never."""
+    return max(finished_folders(spark, path, "version"), default=0)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return bool(finished_folders(spark, path, "version"))
+    return table_version(spark, path) > 0
 
 
 def table_location(spark: SparkSession, path: str) -> str:

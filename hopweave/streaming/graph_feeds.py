@@ -28,7 +28,7 @@ def node_ingest(lines: DataFrame, folder: str, n_features: int = DEFAULT_N_FEATU
     """
     parsed = parse_node_lines(lines, n_features).selectExpr(
         "unhex(sha2(raw_line, 256)) AS digest",
-        f"if(status = '{OK}', '', file_name) AS file_name",
+        f"if(status = '{OK}', '', file_path) AS file_path",
         f"if(status = '{OK}', NULL, raw_line) AS raw_line",
         "status",
         *NODE_COLUMNS,
@@ -37,7 +37,7 @@ def node_ingest(lines: DataFrame, folder: str, n_features: int = DEFAULT_N_FEATU
         "nodes": AppendTable(lambda batch: well_formed(batch).select(*NODE_COLUMNS)),
         "rejected_lines": AppendTable(malformed),
     }
-    return StreamJob(first_arrivals(parsed, ["digest", "file_name"]), folder, tables)
+    return StreamJob(first_arrivals(parsed, ["digest", "file_path"]), folder, tables)
 
 
 def edge_ingest(lines: DataFrame, folder: str) -> StreamJob:

@@ -5,7 +5,7 @@ import pytest
 from hopweave.operators.wide_rows import assemble_features, cast_numeric
 from hopweave.plans.ingest import ingest_graph
 from hopweave.queries.dataset import Dataset
-from hopweave.sources.csv_export import name_columns, read_lines
+from hopweave.sources.csv_export import file_name, name_columns, read_lines
 from hopweave.sources.tables import read_table
 from tests.comparison import assert_same_rows
 
@@ -48,6 +48,7 @@ def test_every_line_that_is_left_out_is_quarantined_with_file_and_reason(spark,
 def test_archived_lines_come_back_from_their_files_with_their_names(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     reread = read_lines(spark.read, data.csv_files("node_lines")).where("raw_line <> ''")
+    reread = reread.selectExpr(f"{file_name('file_path')} AS file_name", "raw_line")
     archived = data.table("node_lines").drop("line_no").where("raw_line <> ''")
     assert_same_rows(reread.toArrow(), archived.toArrow())
 

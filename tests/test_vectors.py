@@ -18,7 +18,7 @@ def test_only_complete_finite_vectors_pass(spark):
 
 def test_log_softmax_stays_finite_for_large_scores(spark):
     expected = [-math.log(2), -math.log(2), -6000 - math.log(2)]
-    assert value(spark, vectors.log_softmax("array(3000D, 3000D, -3000D)")) == pytest.approx(expected)
+    assert value(spark, vectors.log_softmax("array(3000D, 3000D, -3000D)", 3)) == pytest.approx(expected)
 
 
 def test_argmax_gives_the_first_of_equals(spark):
@@ -28,7 +28,7 @@ def test_argmax_gives_the_first_of_equals(spark):
 def test_heads_are_concatenated_or_averaged(spark):
     heads = "array(array(1F, 2F), array(3F, 6F))"
     assert value(spark, vectors.concat_heads(heads)) == [1, 2, 3, 6]
-    assert value(spark, vectors.mean_heads(heads)) == [2, 4]
+    assert value(spark, vectors.mean_heads(heads, 2, 2)) == [2, 4]
 
 
 def test_only_a_hidden_layer_is_activated(spark):
