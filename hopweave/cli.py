@@ -45,8 +45,8 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    settings = TrainingSettings(**{field.name: getattr(options, field.name) for field in fields(TrainingSettings)})
-    loaded = _load_graph(spark, options)
+    chosen = {field.name: getattr(options, field.name) for field in fields(TrainingSettings)}
+    settings, loaded = TrainingSettings(**chosen), _load_graph(spark, options)
     state = f"{options.output}/state" if options.resumable else None
     model = experiments.fit_and_save(loaded, settings, options.output, state)
     write_table(model.history, f"{options.output}/history")
@@ -87,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     forms.add_argument("--parquet", nargs=2, metavar=("NODES", "EDGES"), help="node and edge tables")
     forms.add_argument("--prepared", metavar="FOLDER", help="the output of the prepare command")
 
-    prepare = commands.add_parser("prepare", parents=[tables], help="clean and store a graph of Parquet tables")
+    prepare = commands.add_parser("prepare", parents=[tables], help="clean and store a Parquet graph")
     prepare.add_argument("nodes")
     prepare.add_argument("edges")
     prepare.set_defaults(run=_prepare)

@@ -66,8 +66,8 @@ class _Replay:
 
     @classmethod
     def of(cls, nodes: DataFrame, network: Network) -> _Replay:
-        feature_type = {"array<float>": np.float32, "array<double>": np.float64}[dict(nodes.dtypes)["features"]]
-        return cls(SharedNetwork(nodes.sparkSession, network), feature_type)
+        types = {"array<float>": np.float32, "array<double>": np.float64}
+        return cls(SharedNetwork(nodes.sparkSession, network), types[dict(nodes.dtypes)["features"]])
 
     def forward(self, rows: pa.Table) -> ForwardPass:
         forward = ForwardPass(self.shared.get(), from_packed(rows["features"], self.feature_type))
@@ -96,7 +96,7 @@ def propagate(
     replay, kept = _Replay.of(nodes, network), nodes.drop("features").schema.toNullable()
 
     def read_out(_: int, rows: pa.Table) -> pa.Table:
-        return pa.table({**{name: rows[name] for name in kept.names}, **readout.columns(replay.forward(rows))})
+        return pa.table({name: rows[name] for name in kept.names} | readout.columns(replay.forward(rows)))
 
     return _forward(tilings, nodes, replay, NodeStep(f"{kept.toDDL()}, {readout.schema}", read_out))
 

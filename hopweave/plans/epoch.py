@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +14,18 @@ from hopweave.limits import ceil_div
 from hopweave.model.dropout import DropoutRates
 from hopweave.model.network import Network
 from hopweave.operators.graph import Graph
-from hopweave.operators.minibatches import (
-    Part,
-    PartLayout,
-    assemble_parts,
-    count_tasks,
-    index_batches,
-    map_parts,
-)
+from hopweave.operators.minibatches import BatchSampler, PartLayout
 from hopweave.operators.neighborhoods import gather_features
-from hopweave.operators.ordering import batch_length, cut_batches
+from hopweave.operators.ordering import batch_length
 from hopweave.operators.parameters import SharedNetwork
-from hopweave.operators.sampling import NeighborSampler, collect_blocks
+from hopweave.operators.parts import Part, map_parts
+from hopweave.operators.sampling import collect_blocks
 from hopweave.operators.shards import pack_batches
-from hopweave.session import in_parallel
 from hopweave.sources.tables import read_table, write_table
 
-# An export keeps this many consecutive batches in each folder.
-_BATCHES_PER_FOLDER = 256
+# How many consecutive batches an export keeps together.
+_MAX_BATCHES_PER_FILE = 16
+_BATCHES_PER_FOLDER = 4096
 
 
 class SampledEpoch:
@@ -47,24 +39,15 @@ class SampledEpoch:
         seed: int = 42,
         epoch: int = 1,
     ):
-        if min(fan_outs) < 1:
-            raise ValueError(f"a batch fits into a row only with positive fan-outs, not {fan_outs}")
-        self._graph, self._batch_size, self._fan_outs = graph, batch_size, fan_outs
-        members = graph.members("train").select("node_id", "label")
-        self._sampler, (seeds, self._n_seeds) = in_parallel(
-            graph.spark,
-            partial(NeighborSampler.of, graph, seed),
-            partial(cut_batches, members, ["node_id"], batch_size),
-        )
-        self._seeds = seeds.selectExpr(f"{epoch} AS epoch", "*")
-        self._n_batches = ceil_div(self._n_seeds, batch_size)
-        id_bytes = 8 * batch_size * math.prod(fan_out + 1 for fan_out in fan_outs)
-        self._n_tasks = count_tasks(graph, self._n_batches, id_bytes)
+        self._graph, self._epoch = graph, epoch
+        self._batches = BatchSampler(graph, batch_size, fan_outs, seed)
 
     def blocks(self) -> DataFrame:
         """One row per batch and layer, with the drawn edges as aligned ``src_ids`` and ``dst_ids``."""
-        n_seeds = f"{batch_length(self._n_seeds, self._batch_size)} AS n_seeds"
-        blocks = collect_blocks(self._draws())
+        batches = self._batches
+        layout = PartLayout.ids_only(batches.batch_size, batches.fan_outs)
+        blocks = collect_blocks(batches.draws(batches.turns(self._epoch), layout))
+        n_seeds = f"{batch_length(batches.n_seeds, batches.batch_size)} AS n_seeds"
         return blocks.selectExpr("batch_id", "layer", n_seeds, "n_dst", "src_ids", "dst_ids")
 
     def forward(self, network: Network) -> DataFrame:
@@ -94,7 +77,7 @@ class SampledEpoch:
             "node_id bigint, batch_id bigint, sources array<bigint>, own_sources array<bigint>, "
             "hop_sources array<array<bigint>>, log_probs array<double>"
         )
-        return map_parts(self._parts(network), seed_rows, schema)
+        return self._map_parts(network, seed_rows, schema)
 
     def gradients(self, network: Network) -> DataFrame:
         """Per batch, the seeds' mean ``loss`` without dropout and its flat ``gradient``."""
@@ -111,7 +94,7 @@ class SampledEpoch:
             (total, part) -> zip_with(total, part, (a, b) -> a + b))"""
         schema = "batch_id bigint, n bigint, loss double, sums array<double>"
         return (
-            map_parts(self._parts(network), part_sums, schema)
+            self._map_parts(network, part_sums, schema)
             .groupBy("batch_id")
             .agg(F.expr("sum(n) AS n"), F.expr("sum(loss) AS loss"), F.expr(f"{total} AS sums"))
             .selectExpr(
@@ -122,17 +105,16 @@ class SampledEpoch:
     def export(self, output: str) -> DataFrame:
         """Write self-contained batches for any trainer, and return a manifest of what was written.
 
-        ``batches`` has a row per batch: ``labels`` of the seeds, input ``node_ids`` in local order
-        and the ``blocks`` of ``index_batches``. ``inputs`` has a row per batch and ``local_id`` with
-        the node's ``features``. ``read_exported_batch`` fetches one batch alone.
+        ``batches`` has a row per batch: the seeds' ``labels``, and the ``node_ids`` and ``blocks`` of
+        ``BatchSampler.indexed``. ``inputs`` has a row per batch and ``local_id`` with the node's
+        ``features``. ``read_exported_batch`` fetches one batch alone.
         """
-        labels = pack_batches(self._seeds, ["batch_id"], {"labels": "label"}).drop("n_rows")
-        indexed = index_batches(self._draws(), self._n_tasks)
-        batches = _write_by_batch(indexed.join(labels.hint("merge"), "batch_id"), f"{output}/batches")
+        labels = pack_batches(self._batches.seeds, ["batch_id"], {"labels": "label"}).drop("n_rows")
+        batches = self._batches.indexed(self._epoch).join(labels.hint("merge"), "batch_id")
+        batches = self._write_by_batch(batches, f"{output}/batches")
         inputs = batches.selectExpr("batch_id", "posexplode(node_ids) AS (local_id, node_id)")
-        inputs = gather_features(self._graph, inputs).repartition(self._n_tasks, "batch_id")
-        _write_by_batch(inputs, f"{output}/inputs", "local_id")
-        layers = range(len(self._fan_outs))
+        self._write_by_batch(gather_features(self._graph, inputs), f"{output}/inputs", "local_id")
+        layers = range(len(self._batches.fan_outs))
         return batches.selectExpr(
             "batch_id",
             "slice(node_ids, 1, size(labels)) AS seed_ids",
@@ -142,13 +124,22 @@ class SampledEpoch:
             "size(node_ids) AS n_inputs",
         )
 
-    def _draws(self) -> DataFrame:
-        seeds = self._seeds.select("epoch", "batch_id", "node_id")
-        return self._sampler.draw_blocks(seeds, self._fan_outs, self._n_tasks)
+    def _write_by_batch(self, rows: DataFrame, path: str, *order: str) -> DataFrame:
+        """Each file gets a run of consecutive batches, so a reader can skip all the other files."""
+        n_batches, cores = max(1, self._batches.n_batches), rows.sparkSession.sparkContext.defaultParallelism
+        run = min(_MAX_BATCHES_PER_FILE, ceil_div(n_batches, cores))
+        arranged = (
+            rows.selectExpr("*", f"batch_id DIV {_BATCHES_PER_FOLDER} AS batch_group")
+            .repartitionById(ceil_div(n_batches, run), F.expr(f"int(batch_id DIV {run})"))
+            .sortWithinPartitions("batch_group", "batch_id", *order)
+        )
+        return write_table(arranged, path, ["batch_group"])
 
-    def _parts(self, network: Network) -> DataFrame:
-        layout = PartLayout.of(self._graph, network.architecture, self._batch_size, self._fan_outs)
-        return assemble_parts(self._sampler, self._seeds, self._n_batches, self._fan_outs, layout)
+    def _map_parts(self, network: Network, apply: Callable[[Part], pa.Table], schema: str) -> DataFrame:
+        batches = self._batches
+        layout = PartLayout.of(self._graph, network.architecture, batches.batch_size, batches.fan_outs)
+        parts = batches.parts(batches.turns(self._epoch), layout)
+        return map_parts(parts, self._graph.feature_width, apply, schema)
 
 
 def read_exported_batch(spark: SparkSession, output: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
@@ -156,8 +147,3 @@ def read_exported_batch(spark: SparkSession, output: str, batch_id: int) -> tupl
     chosen = f"batch_group = {batch_id // _BATCHES_PER_FOLDER} AND batch_id = {batch_id}"
     batch, inputs = (read_table(spark, f"{output}/{name}").where(chosen) for name in ("batches", "inputs"))
     return batch.drop("batch_group"), inputs.drop("batch_group")
-
-
-def _write_by_batch(rows: DataFrame, path: str, *order: str) -> DataFrame:
-    grouped = rows.selectExpr("*", f"batch_id DIV {_BATCHES_PER_FOLDER} AS batch_group")
-    return write_table(grouped.sortWithinPartitions("batch_group", "batch_id", *order), path, ["batch_group"])

@@ -50,7 +50,9 @@ FROM weights QUALIFY place <= 3"""
 
 SCORE_ALL_NODES = f"WITH {_BASE} SELECT * FROM base"
 
-SCORE_VALIDATION_NODES = f"WITH {_BASE} SELECT base.* FROM base JOIN nodes USING (node_id) WHERE val_mask <> 0"
+SCORE_VALIDATION_NODES = f"""
+WITH {_BASE}
+SELECT base.* FROM base JOIN nodes USING (node_id) WHERE val_mask <> 0"""
 
 DEEP_INFERENCE = f"WITH {GRAPH}, {network('deep', 3)} SELECT * FROM deep"
 

@@ -22,6 +22,9 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Replace the table at ``path`` with the rows, and return them as read back from it."""
     spark = rows.sparkSession
     folder = write_folder(rows, path, "version", table_version(spark, path) + 1, partition_by)
+    if partition_by and not list_paths(spark, folder, "*=*"):
+        # Without rows, a partitioned write leaves no file from which readers could learn the schema.
+        rows.limit(0).write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

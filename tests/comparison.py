@@ -21,7 +21,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Only doubles may differ, by the tolerance."""
     assert actual.column_names == expected.column_names
-    assert [_plain(field.type) for field in actual.schema] == [_plain(field.type) for field in expected.schema]
+    assert list(map(_plain, actual.schema.types)) == list(map(_plain, expected.schema.types))
     assert len(actual) == len(expected)
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
@@ -35,10 +35,9 @@ def _plain(data_type: pa.DataType) -> str:
 def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by every column that is compared exactly."""
     keys = {}
-    for field in table.schema:
-        if "double" not in _plain(field.type):
-            is_list = pa.types.is_list(field.type)
-            keys[field.name] = list(map(_text, table[field.name].to_pylist())) if is_list else table[field.name]
+    for name, column in zip(table.column_names, table.columns):
+        if "double" not in _plain(column.type):
+            keys[name] = list(map(_text, column.to_pylist())) if pa.types.is_list(column.type) else column
     if not len(table):
         return table
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))

@@ -20,6 +20,7 @@ _MASKS = ("train_mask", "val_mask", "test_mask")
 _NODE_ROW = {"feat": _VECTOR, "label": pa.int32(), **dict.fromkeys(_MASKS, pa.int8())}
 _BAD_VECTORS = [None, [], [1.0] * 31, [1.0] * 33, *([1.0] * 31 + [bad] for bad in (None, NAN, INF, -INF))]
 _UNUSABLE = list(range(3000, 3000 + len(_BAD_VECTORS)))
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _START = datetime(2024, 3, 30, 23, 0)
 
 
@@ -81,7 +82,7 @@ def node_lines(random):
         "a.csv": sound + [sound[0]] * 30,
         "b 50%+c=d.csv": [*odd, sound[3]],
         "_typed.csv": [line(2**40, "7", "", "true,0,"), line(500, "-8", "", "False,2147483648,")],
-        "marked.csv": ["﻿" + line(501)],
+        "marked.csv": [_BYTE_ORDER_MARK + line(501)],
         "short.csv": ["1,2,3"],
     }
     return _lines(random, files)
@@ -91,7 +92,7 @@ def edge_lines(random):
     sound = [f"{random.integers(24)},{_pick(random, [HUB, HUB, *range(4)])}" for _ in range(1100)]
     odd = ["", "  ", " 4 , 5 ", "+4,005", f"{LOWEST},{HIGHEST}", f"4,{HIGHEST + 1}", "4,5,", "4,5,6", "4"]
     odd += ["4,", ",5", ",", "4.0,5", "4;5", "4\t5", "4,\t5", "4,５", "src,dst", "4,5\u0085", "- 4,5", "6,6"]
-    return _lines(random, {"a.csv": sound, "b.csv": odd + ["4,5"] * 600, "c.csv": ["﻿4,5"]})
+    return _lines(random, {"a.csv": sound, "b.csv": odd + ["4,5"] * 600, "c.csv": [_BYTE_ORDER_MARK + "4,5"]})
 
 
 def wide_nodes(random):
@@ -102,7 +103,8 @@ def wide_nodes(random):
     rows += [row(None), row(9), row(HIGHEST), row(10, label=None), row(10, label=255), *[row(11)] * 2]
     rows += [row(12, label=-128, masks=(None, 2, -1)), row(13, label=-129, masks=(256, 127, 128))]
     features = {f"feat_{number}": pa.float64() for number in range(1, 603)}
-    return _table(random, rows, node_id=pa.int64(), **features, **dict.fromkeys(("label", *_MASKS), pa.int32()))
+    others = dict.fromkeys(("label", *_MASKS), pa.int32())
+    return _table(random, rows, node_id=pa.int64(), **features, **others)
 
 
 def node_updates(random):
@@ -112,7 +114,7 @@ def node_updates(random):
         for i, node in enumerate(nodes)
     ]
     late = _START + timedelta(days=9)
-    rows += [(100 + i, _pick(random, [HUB, 4001]), late, bad, 1, 1, 0, 0) for i, bad in enumerate(_BAD_VECTORS)]
+    rows += [(100 + i, (HUB, 4001)[i % 2], late, bad, 1, 1, 0, 0) for i, bad in enumerate(_BAD_VECTORS)]
     types = {"update_id": pa.int64(), "node_id": pa.int64(), "changed_at": pa.timestamp("us")}
     return _table(random, rows + rows[::3] + [rows[0]] * 20, **types, **_NODE_ROW)
 

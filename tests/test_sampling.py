@@ -58,8 +58,8 @@ def test_every_node_draws_its_own_edges_fairly(spark, medium_dir, local):
 def test_each_subset_of_a_small_node_and_each_edge_of_a_hub_is_equally_likely(spark, at_any_size):
     edges = [(src, 0) for src in range(1, 1000)] + [(src, 1) for src in range(2, 6)]
     sampler = NeighborSampler.of(make_graph(spark, plain_nodes(range(1000)), edges))
-    seeds = spark.range(20_000).selectExpr("1 AS epoch", "id AS batch_id", "explode(array(0L, 1L)) AS node_id")
-    rows = sampler.draw_blocks(seeds, [2], n_tasks=4).collect()
+    seeds = spark.sql("SELECT 1 epoch, id batch_id, explode(array(0L, 1L)) node_id FROM range(20000)")
+    rows = sampler.draw_blocks(seeds, [2]).collect()
     subsets = Counter(tuple(row.sources) for row in rows if row.node_id == 1)
     hub_edges = Counter(src for row in rows if row.node_id == 0 for src in row.sources)
     for counts, n_cells in ((subsets, 10), (hub_edges, 1000)):

@@ -19,7 +19,7 @@ def assert_places(table, n_shards=3, batch_size=1024):
     places = sorted(zip(*(table[name].to_pylist() for name in shards.PLACE)))
     sizes = Counter(shard for shard, _, _ in places)
     assert all(abs(sizes[shard] - len(table) / n_shards) < 1 for shard in range(n_shards))
-    assert places == [(shard, *divmod(i, batch_size)) for shard in range(n_shards) for i in range(sizes[shard])]
+    assert places == [(s, *divmod(i, batch_size)) for s in range(n_shards) for i in range(sizes[s])]
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
@@ -70,6 +70,11 @@ def test_equal_rows_in_uneven_partitions_are_dealt_evenly_and_a_rerun_replaces_t
     assert [row[:2] for row in first] == [(0, 0), (1, 0), (2, 0), (3, 0), (0, 1)]
 
 
+def test_a_dataset_without_rows_can_be_read(spark, tmp_path):
+    shards.write_shards(spark.range(0), str(tmp_path))
+    assert shards.read_shards(spark, str(tmp_path), [1]).collect() == []
+
+
 def test_column_vectors_line_up_with_the_rows_of_their_batch(spark, tmp_path):
     (tmp_path / "in.csv").write_text(f"{2**63 - 1},0.5,1.5,,1,0,true\n4,2,3,9,0,2,\n")
     vectors = ingest_node_batches(spark, str(tmp_path / "in.csv"), str(tmp_path), n_features=2, n_shards=1)

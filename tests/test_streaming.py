@@ -57,8 +57,8 @@ def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
     job = graph_feeds.node_ingest(read_lines(spark.readStream, f"{tmp_path}/in"), f"{tmp_path}/out", 1)
     query = job.start()
     try:
-        for name, text, n_nodes in (("a", "1,2,3,1,0,0\n1,2\n", 1), ("b", "1,2,3,1,0,0\n1,2,4,1,0,0\n1,2\n", 2)):
-            (tmp_path / name).write_text(text)
+        for name, new_line, n_nodes in (("a", "", 1), ("b", "1,2,4,1,0,0", 2)):
+            (tmp_path / name).write_text(f"1,2,3,1,0,0\n1,2\n{new_line}\n")
             (tmp_path / name).rename(tmp_path / "in" / name)
             query.processAllAvailable()
             assert job.read("nodes").count() == n_nodes
@@ -86,7 +86,7 @@ def test_early_late_and_parallel_edges_have_the_same_chance(spark, tmp_path):
     edges = spark.readStream.schema(SCHEMAS["graph_edges"]).parquet(f"{tmp_path}/in")
     job = graph_feeds.neighbor_sample(edges, f"{tmp_path}/out", size=1)
     for sources in ("-1L, -2L", "-1L, -1L, -3L"):
-        delivery = spark.range(5000).selectExpr(f"explode(array({sources})) AS src_node_id", "id AS dst_node_id")
+        delivery = spark.sql(f"SELECT explode(array({sources})) src_node_id, id dst_node_id FROM range(5000)")
         delivery.write.mode("append").parquet(f"{tmp_path}/in")
         job.catch_up()
     drawn = Counter(row.sources[0] for row in graph_feeds.sampled_sources(job.read("samples")).collect())
