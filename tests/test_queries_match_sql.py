@@ -1,16 +1,21 @@
-"""Every query whose result SQL can state, against that SQL in DuckDB."""
+"""Every query whose result SQL can state, against that SQL in DuckDB.
+
+Each runs on the sample data, on empty tables, and on odd rows as if they were huge.
+"""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
+from tests.conftest import CLUSTER_SETTINGS
 
 # Plan nodes that pair every row with every other, or call Python once per row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def _cases():
+def cases():
     for area in ("graph", "batches", "csv_files", "scoring", "metrics", "streams"):
         queries = importlib.import_module(f"hopweave.queries.{area}")
         for name, sql in vars(importlib.import_module(f"hopweave.queries.{area}_sql")).items():
@@ -19,17 +24,32 @@ def _cases():
                 yield pytest.param(query, sql, id=query.__name__)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_cases()))
-class TestQuery:
-    def test_on_the_sample_data(self, spark, medium_dir, query, sql, capsys):
-        result = query(spark, medium_dir)
-        assert_same_rows(result.toArrow(), run_sql(sql, medium_dir))
-        result.explain()
-        plan = capsys.readouterr().out
-        assert not [node for node in UNSCALABLE if node in plan]
+def run(query, session, data_dir):
+    result = query(session, data_dir)
+    return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, medium_dir, odd_dir, empty_dir):
+    cluster = spark.newSession()
+    for name, value in CLUSTER_SETTINGS.items():
+        cluster.conf.set(name, str(value))
+    return {"sample": (spark, medium_dir), "odd": (cluster, odd_dir), "empty": (spark, empty_dir)}
+
+
+@pytest.fixture(scope="module")
+def running(request, inputs):
+    """Starts the selected cases a few at a time, since one alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    keys = [(case["query"], case["data"]) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(query, data): pool.submit(run, query, *inputs[data]) for query, data in keys}
+    pool.shutdown(cancel_futures=True)
 
-    def test_on_odd_rows_as_on_a_cluster(self, spark, odd_dir, as_on_a_cluster, query, sql):
-        assert_same_rows(query(spark, odd_dir).toArrow(), run_sql(sql, odd_dir))
 
-    def test_on_empty_tables(self, spark, empty_dir, query, sql):
-        assert_same_rows(query(spark, empty_dir).toArrow(), run_sql(sql, empty_dir))
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+@pytest.mark.parametrize(("query", "sql"), list(cases()))
+def test_query_matches_its_sql(inputs, running, query, sql, data):
+    rows, plan = running.pop((query, data)).result()
+    assert_same_rows(rows, run_sql(sql, inputs[data][1]))
+    assert not [node for node in UNSCALABLE if node in plan]
