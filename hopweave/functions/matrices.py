@@ -44,10 +44,3 @@ def to_packed(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int64) * matrix[0].nbytes
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix)]
     return pa.Array.from_buffers(pa.large_binary(), len(matrix), buffers).cast(pa.binary())
-
-
-def local_order(local_ids: pa.ChunkedArray) -> np.ndarray:
-    """The row numbers by ascending local id, where a join has supplied one row for each id from 0."""
-    if (np.bincount(local_ids) != 1).any():
-        raise ValueError("node ids must be unique, and every end of an edge must be a node")
-    return np.argsort(local_ids.to_numpy())

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hopweave.columns import DST, SRC
-from hopweave.functions.matrices import from_packed, local_order, to_lists, to_packed
+from hopweave.functions.matrices import from_packed, to_lists, to_packed
 from hopweave.limits import HOT_KEY_ROWS, TASK_BYTES, ceil_div
 from hopweave.model.block import Block, number_locally
 from hopweave.model.network import Network
-from hopweave.operators.graph import Graph
+from hopweave.operators.graph import UNSOUND_GRAPH, Graph
 from hopweave.operators.skew import ROW_OVERHEAD_BYTES, HotKeys, sized
 from hopweave.sources.storage import checkpoint
 
@@ -187,7 +187,9 @@ def _pack(edges: pa.Table) -> pa.Table:
 def _run_edges(step: EdgeStep, edges: pa.Table, mail: pa.Table) -> pa.Table:
     src, degrees = (from_packed(edges[name], np.int32)[0] for name in ("src", "degrees"))
     block = Block(src, degrees, from_packed(edges["copies"], np.int64)[0].astype(step.dtype))
-    order = local_order(mail["slot"])
+    if (np.bincount(mail["slot"]) != 1).any():
+        raise ValueError(UNSOUND_GRAPH)
+    order = pc.sort_indices(mail["slot"])
     replies = None
     if "reply" in mail.column_names:
         replies = from_packed(mail["reply"].take(order[: len(degrees)]), step.dtype)
