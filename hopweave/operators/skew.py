@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.limits import BROADCAST_BYTES, HOT_KEY_ROWS
-from hopweave.sources.storage import checkpoint_measured
+from hopweave.sources.storage import checkpoint, checkpoint_measured
 
 # What a row costs in a join's hash table on top of its values.
 ROW_OVERHEAD_BYTES = 48
@@ -16,6 +16,10 @@ ROW_OVERHEAD_BYTES = 48
 # Key sizes are estimated so finely that a key at the limit is seen this many times.
 _SIGHTINGS_AT_LIMIT = 200
 
+# This bounds the broadcast list. A key left off it holds under a millionth of the rows, and is
+# handled like any ordinary key.
+_MAX_HOT_KEYS = 2_000_000
+
 
 def fits_broadcast(table: DataFrame, max_bytes: int) -> bool:
     return max_bytes <= BROADCAST_BYTES.of(table.sparkSession)
@@ -43,7 +47,6 @@ class HotKeys:
     """
 
     table: DataFrame | None = None
-    count: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
@@ -58,10 +61,12 @@ class HotKeys:
             .where("_n_pieces > 1")
         )
         table, measured = checkpoint_measured(hot, count="count(*)")
-        return cls(table, measured["count"])
+        if measured["count"] > _MAX_HOT_KEYS:
+            table = checkpoint(table.orderBy(F.desc("_n_pieces")).limit(_MAX_HOT_KEYS))
+        return cls(table if measured["count"] else None)
 
     def __bool__(self) -> bool:
-        return self.count > 0
+        return self.table is not None
 
     def with_piece(self, rows: DataFrame, key: str, salt: str) -> DataFrame:
         """Add ``piece``: 0 for an ordinary key, the integer ``salt`` folded for a hot one."""
@@ -92,5 +97,5 @@ class HotKeys:
     def _with_piece_count(self, rows: DataFrame, key: str) -> DataFrame:
         if not self:
             return rows.selectExpr("*", "1L AS _n_pieces")
-        table = sized(self.table.toDF(key, "_n_pieces"), self.count * ROW_OVERHEAD_BYTES)
+        table = self.table.toDF(key, "_n_pieces").hint("broadcast")
         return rows.join(table, key, "left").fillna(1, "_n_pieces")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.columns import DST, SRC
@@ -33,6 +33,9 @@ _EDGE_BYTES = 96
 # A smaller share of the task limit than this is not worth a task of its own.
 _SMALLEST_TILE_SHARE = 1 / 32
 
+# The session's shuffles are sized for rows of ids; rows of vectors are many times as wide.
+_MAX_TASKS_PER_SHUFFLE_PARTITION = 16
+
 
 @dataclass(frozen=True)
 class EdgeStep:
@@ -74,16 +77,22 @@ class Tiles:
     hubs: HotKeys
 
     @classmethod
-    def of(cls, graph: Graph, *networks: Network, split_hubs: bool = True) -> Tiles:
+    def of(
+        cls, graph: Graph, *networks: Network, max_edges: int | None = None, split_hubs: bool = True
+    ) -> Tiles:
         """Tile the edges finely enough for the widest layer of the given networks.
 
-        ``split_hubs`` can be turned off for sampled edges, whose in-degrees are bounded.
+        For a subset of the edges, ``max_edges`` can give a tighter bound than the graph's profile,
+        and ``split_hubs`` can be turned off if the in-degrees are bounded.
         """
         for network in networks:
             network.architecture.require_inputs(graph.feature_width)
-        spark, profile = graph.spark, graph.profile
-        n_tiles = _count_tiles(graph, networks)
-        n_tasks = min(n_tiles, 16 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        profile = graph.profile
+        n_edges = profile.max_edges if max_edges is None else min(max_edges, profile.max_edges)
+        n_nodes = min(profile.max_nodes, 2 * n_edges)
+        n_tiles = _count_tiles(graph.spark, networks, n_nodes, n_edges)
+        n_partitions = int(graph.spark.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = min(n_tiles, _MAX_TASKS_PER_SHUFFLE_PARTITION * n_partitions)
         hubs = profile.hubs if split_hubs else HotKeys()
         if hubs:
             # Parallel edges are counted first. The self-loop stays in piece 0, the home tile.
@@ -94,8 +103,7 @@ class Tiles:
         packed = checkpoint(_by_tile(edges, n_tasks).applyInArrow(_pack, _TILE_SCHEMA))
         routes = packed.selectExpr("tile", "n_dst", "posexplode(node_ids) AS (slot, node_id)")
         routes = routes.selectExpr("node_id", "tile", "slot", "slot < n_dst AS is_dst")
-        max_routes = min(profile.max_nodes * n_tiles, 2 * profile.max_edges)
-        routes = sized(routes, max_routes * (ROW_OVERHEAD_BYTES + 16))
+        routes = sized(routes, min(n_nodes * n_tiles, 2 * n_edges) * (ROW_OVERHEAD_BYTES + 16))
         return cls(packed.drop("node_ids"), routes, n_tiles, n_tasks, hubs)
 
     def exchange(self, nodes: DataFrame, over_edges: EdgeStep, at_nodes: NodeStep) -> DataFrame:
@@ -111,7 +119,11 @@ class Tiles:
             nodes.join(self.routes, "node_id")
             .selectExpr("*", f"is_dst AND tile = {home} AS is_home")
             .selectExpr(
-                *("tile", "slot", "is_home", "node_id", "signal"),
+                "tile",
+                "slot",
+                "is_home",
+                "node_id",
+                "signal",
                 *(["if(is_dst, reply, NULL) AS reply"] if backward else []),
                 *(f"if(is_home, {name}, NULL) AS {name}" for name in carried.names if name != "node_id"),
             )
@@ -144,17 +156,18 @@ class Tiles:
         return homes.applyInArrow(at_home, schema)
 
 
-def _count_tiles(graph: Graph, networks: Sequence[Network]) -> int:
-    """Enough tiles for each to fit a task, and for a mid-sized graph to use all cores."""
-    limit, profile = TASK_BYTES.of(graph.spark), graph.profile
+def _count_tiles(spark: SparkSession, networks: Sequence[Network], n_nodes: int, n_edges: int) -> int:
+    """Enough tiles for each to fit a task, and to keep all cores busy unless the graph is tiny."""
+    limit, cores = TASK_BYTES.of(spark), spark.sparkContext.defaultParallelism
     layers = [(shape, net.values.itemsize) for net in networks for shape in net.architecture.shapes]
     signal_bytes = max(shape.signal_width * size for shape, size in layers)
     state_bytes = max((shape.n_inputs + shape.n_outputs) * size for shape, size in layers)
-    total = profile.max_edges * _EDGE_BYTES + profile.max_nodes * state_bytes
-    if profile.max_nodes * signal_bytes > limit:
-        total += profile.max_edges * signal_bytes
-    worth_a_task = int(total / (limit * _SMALLEST_TILE_SHARE))
-    return max(1, ceil_div(total, limit), min(graph.spark.sparkContext.defaultParallelism, worth_a_task))
+    total = n_edges * _EDGE_BYTES + n_nodes * state_bytes
+    if n_nodes * signal_bytes > limit:
+        # A task cannot take all signals, and at worst each edge brings one of its own.
+        total += n_edges * signal_bytes
+    whole_waves = cores * ceil_div(total, limit * cores)
+    return max(1, min(whole_waves, int(total / (limit * _SMALLEST_TILE_SHARE))))
 
 
 def _tile(node: str, piece: str, n_tiles: int) -> str:

@@ -18,7 +18,7 @@ from hopweave.operators.sampling import ALL_NEIGHBORS, NeighborSampler
 from hopweave.operators.tiles import Tiles
 from hopweave.operators.topology import with_in_degree
 from hopweave.session import in_parallel
-from hopweave.sources.storage import checkpoint
+from hopweave.sources.storage import checkpoint, checkpoint_measured
 from hopweave.sources.tables import read_table, table_exists, table_version, write_table
 
 
@@ -41,8 +41,8 @@ def predict_targets(graph: Graph, network: Network, targets: DataFrame) -> DataF
     """``predict`` for some distinct nodes only. Vectors travel just along the edges they depend on."""
     tilings: list[Tiles] = []
     for _ in network.layers:
-        edges = checkpoint(edges_into(graph, targets))
-        tilings.insert(0, Tiles.of(graph.with_edges(edges), network))
+        edges, measured = checkpoint_measured(edges_into(graph, targets), count="count(*)")
+        tilings.insert(0, Tiles.of(graph.with_edges(edges), network, max_edges=measured["count"]))
         targets = edges.selectExpr(f"{SRC} AS node_id").distinct()
     inputs = graph.nodes.join(graph.profile.per_node(targets, 0), "node_id", "left_semi")
     return propagate(tilings, inputs, network, PREDICTIONS)
@@ -55,8 +55,11 @@ def predict_sampled(graph: Graph, network: Network, fan_outs: Sequence[int], see
     sampler = NeighborSampler.of(graph, seed)
 
     def tile(layer: int) -> Tiles:
-        sample = graph.with_edges(sampler.sample_edges(fan_outs[layer], layer))
-        return Tiles.of(sample, network, split_hubs=fan_outs[layer] == ALL_NEIGHBORS)
+        fan_out = fan_outs[layer]
+        if fan_out == ALL_NEIGHBORS:
+            return Tiles.of(graph, network)
+        sample = graph.with_edges(sampler.sample_edges(fan_out, layer))
+        return Tiles.of(sample, network, max_edges=fan_out * graph.profile.max_nodes, split_hubs=False)
 
     tilings = in_parallel(graph.spark, *(partial(tile, layer) for layer in range(len(fan_outs))))
     scored = propagate(tilings, graph.nodes, network, PREDICTIONS)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +14,7 @@ from hopweave.model.network import Network
 from hopweave.operators.graph import Graph, build_graph, usable_nodes
 from hopweave.session import in_parallel
 from hopweave.sources.landing import write_lines
-from hopweave.sources.storage import change_mark, new_folder, shared_folder
+from hopweave.sources.storage import change_mark, scratch_folder, shared_folder
 from hopweave.sources.weights import load_network
 
 # Features and classes of the stored graph and of the CSV export, and the heads of outside scorers.
@@ -71,11 +74,13 @@ class Dataset:
         graph, network = in_parallel(self.spark, self.graph, lambda: self.network(model))
         return graph, network
 
-    def csv_files(self, name: str) -> str:
-        """Lay out a table of archived lines as the CSV files it records, and return their folder."""
-        folder = new_folder(self.spark, name)
-        write_lines(self.table(name), folder)
-        return folder
+    @contextmanager
+    def csv_files(self, *names: str) -> Iterator[list[str]]:
+        """For the length of the block, a folder per table with the CSV files whose lines it archives."""
+        with scratch_folder(self.spark, "csv") as folder:
+            paths = {name: f"{folder}/{name}" for name in names}
+            in_parallel(self.spark, *(partial(write_lines, self.table(name), paths[name]) for name in names))
+            yield list(paths.values())
 
     def output(self, job: str) -> str:
         """The folder for a job's tables. It is the same in every run, so a rerun replaces them."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hopweave.columns import MASKS
 from hopweave.operators.scorers import HeadScores
 from hopweave.queries.dataset import EXPORT_FEATURES, FAN_OUTS, N_CLASSES, N_FEATURES, SCORER_HEADS, Dataset
-from hopweave.sources.landing import Replay
+from hopweave.sources.landing import Replay, replay_lines, replay_rows
 from hopweave.sources.storage import new_folder
 from hopweave.streaming import graph_feeds, monitors
 from hopweave.streaming.job import StreamJob
@@ -21,47 +21,47 @@ N_DELIVERIES = 2
 
 def stream_node_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node table that grows as node files land, with each distinct sound line once."""
-    replay = Replay.of_lines(Dataset(spark, data_dir).table("node_lines"), N_DELIVERIES)
-    job = graph_feeds.node_ingest(replay.stream, new_folder(spark, "node_ingest"), EXPORT_FEATURES)
-    return _backfill(replay, job).read("nodes")
+    with replay_lines(Dataset(spark, data_dir).table("node_lines"), N_DELIVERIES) as replay:
+        job = graph_feeds.node_ingest(replay.stream, new_folder(spark, "node_ingest"), EXPORT_FEATURES)
+        return _backfill(replay, job).read("nodes")
 
 
 def stream_edge_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node's degrees, kept current while edge files land and are appended."""
-    replay = Replay.of_lines(Dataset(spark, data_dir).table("edge_lines"), N_DELIVERIES)
-    job = graph_feeds.edge_ingest(replay.stream, new_folder(spark, "edge_ingest"))
-    return _backfill(replay, job).read("degrees")
+    with replay_lines(Dataset(spark, data_dir).table("edge_lines"), N_DELIVERIES) as replay:
+        job = graph_feeds.edge_ingest(replay.stream, new_folder(spark, "edge_ingest"))
+        return _backfill(replay, job).read("degrees")
 
 
 def stream_node_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every updated node, from updates that come late and repeated."""
-    replay = Replay.of_rows(Dataset(spark, data_dir).table("node_updates"), N_DELIVERIES)
-    job = graph_feeds.node_upsert(replay.stream, new_folder(spark, "node_upsert"), N_FEATURES)
-    nodes = _backfill(replay, job).read("nodes")
-    return nodes.select("node_id", "update_id", "feat", "label", *MASKS, "n_updates")
+    with replay_rows(Dataset(spark, data_dir).table("node_updates"), N_DELIVERIES) as replay:
+        job = graph_feeds.node_upsert(replay.stream, new_folder(spark, "node_upsert"), N_FEATURES)
+        nodes = _backfill(replay, job).read("nodes")
+        return nodes.select("node_id", "update_id", "feat", "label", *MASKS, "n_updates")
 
 
 def stream_neighbor_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform sample of at most 25 in-edges per node, kept up while the edges arrive."""
-    replay = Replay.of_rows(Dataset(spark, data_dir).table("graph_edges"), N_DELIVERIES)
-    job = graph_feeds.neighbor_sample(replay.stream, new_folder(spark, "samples"), FAN_OUTS[-1])
-    return graph_feeds.sampled_sources(_backfill(replay, job).read("samples"))
+    with replay_rows(Dataset(spark, data_dir).table("graph_edges"), N_DELIVERIES) as replay:
+        job = graph_feeds.neighbor_sample(replay.stream, new_folder(spark, "samples"), FAN_OUTS[-1])
+        return graph_feeds.sampled_sources(_backfill(replay, job).read("samples"))
 
 
 def stream_split_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's accuracy by split, kept current while its scores arrive."""
     data = Dataset(spark, data_dir)
-    replay = Replay.of_rows(data.table("head_scores"), N_DELIVERIES)
-    scores = HeadScores(replay.stream, SCORER_HEADS, N_CLASSES)
-    job = monitors.split_accuracy(scores, data.table("graph_nodes"), new_folder(spark, "accuracy"))
-    return _backfill(replay, job).read("accuracy")
+    with replay_rows(data.table("head_scores"), N_DELIVERIES) as replay:
+        scores = HeadScores(replay.stream, SCORER_HEADS, N_CLASSES)
+        job = monitors.split_accuracy(scores, data.table("graph_nodes"), new_folder(spark, "accuracy"))
+        return _backfill(replay, job).read("accuracy")
 
 
 def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample-weighted loss and accuracy per run and hour, kept current from the workers' reports."""
-    replay = Replay.of_rows(Dataset(spark, data_dir).table("step_reports"), N_DELIVERIES)
-    job = monitors.hourly_metrics(replay.stream, new_folder(spark, "hourly_metrics"))
-    return monitors.hourly_means(_backfill(replay, job).read("hours"))
+    with replay_rows(Dataset(spark, data_dir).table("step_reports"), N_DELIVERIES) as replay:
+        job = monitors.hourly_metrics(replay.stream, new_folder(spark, "hourly_metrics"))
+        return monitors.hourly_means(_backfill(replay, job).read("hours"))
 
 
 def _backfill(replay: Replay, job: StreamJob) -> StreamJob:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from hopweave.sources.csv_export import read_lines
-from hopweave.sources.storage import list_paths, make_folder, move_into, new_folder
+from hopweave.sources.storage import list_paths, make_folder, move_into, scratch_folder
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -31,23 +32,6 @@ class Replay:
     folder: str
     n_deliveries: int
 
-    @classmethod
-    def of_lines(cls, lines: DataFrame, n_deliveries: int) -> Replay:
-        """Archived lines as the text files they came from."""
-        folder = _with_empty_landing(lines)
-        write_lines(lines, f"{folder}/waiting")
-        stream = read_lines(lines.sparkSession.readStream, f"{folder}/landed")
-        return cls(stream, folder, n_deliveries)
-
-    @classmethod
-    def of_rows(cls, rows: DataFrame, n_deliveries: int) -> Replay:
-        """Any table as Parquet files. Rows are dealt out in turn, so they arrive out of order."""
-        folder = _with_empty_landing(rows)
-        turn = f"pmod(monotonically_increasing_id(), {n_deliveries}) AS delivery"
-        rows.selectExpr("*", turn).write.partitionBy("delivery").parquet(f"{folder}/waiting")
-        reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-        return cls(reader.parquet(f"{folder}/landed"), folder, n_deliveries)
-
     def deliveries(self) -> Iterator[int]:
         """Land the next share of the files at each iteration, until all have landed."""
         spark = self.stream.sparkSession
@@ -58,7 +42,23 @@ class Replay:
             yield delivery
 
 
-def _with_empty_landing(rows: DataFrame) -> str:
-    folder = new_folder(rows.sparkSession, "replay")
-    make_folder(rows.sparkSession, f"{folder}/landed")
-    return folder
+@contextmanager
+def replay_lines(lines: DataFrame, n_deliveries: int) -> Iterator[Replay]:
+    """Archived lines as the text files they came from, which exist for the length of the block."""
+    spark = lines.sparkSession
+    with scratch_folder(spark, "replay") as folder:
+        write_lines(lines, f"{folder}/waiting")
+        make_folder(spark, f"{folder}/landed")
+        yield Replay(read_lines(spark.readStream, f"{folder}/landed"), folder, n_deliveries)
+
+
+@contextmanager
+def replay_rows(rows: DataFrame, n_deliveries: int) -> Iterator[Replay]:
+    """Any table as Parquet files, likewise. Rows are dealt out in turn, so they arrive out of order."""
+    spark = rows.sparkSession
+    with scratch_folder(spark, "replay") as folder:
+        turn = f"pmod(monotonically_increasing_id(), {n_deliveries}) AS delivery"
+        rows.selectExpr("*", turn).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+        make_folder(spark, f"{folder}/landed")
+        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+        yield Replay(reader.parquet(f"{folder}/landed"), folder, n_deliveries)

@@ -47,10 +47,11 @@ def test_every_line_that_is_left_out_is_quarantined_with_file_and_reason(spark,
 
 def test_archived_lines_come_back_from_their_files_with_their_names(spark, odd_dir):
     data = Dataset(spark, odd_dir)
-    reread = read_lines(spark.read, data.csv_files("node_lines")).where("raw_line <> ''")
-    reread = reread.selectExpr(f"{file_name('file_path')} AS file_name", "raw_line")
     archived = data.table("node_lines").drop("line_no").where("raw_line <> ''")
-    assert_same_rows(reread.toArrow(), archived.toArrow())
+    with data.csv_files("node_lines") as files:
+        reread = read_lines(spark.read, *files).where("raw_line <> ''")
+        reread = reread.selectExpr(f"{file_name('file_path')} AS file_name", "raw_line")
+        assert_same_rows(reread.toArrow(), archived.toArrow())
 
 
 def test_columns_from_sparks_own_csv_reader_can_be_named_and_assembled(spark, tmp_path):

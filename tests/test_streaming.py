@@ -11,7 +11,7 @@ from hopweave.queries import streams, streams_sql
 from hopweave.queries.csv_files_sql import INGEST_EDGE_CSV
 from hopweave.queries.dataset import SCHEMAS, Dataset
 from hopweave.sources.csv_export import read_lines
-from hopweave.sources.landing import Replay
+from hopweave.sources.landing import replay_lines, replay_rows
 from hopweave.streaming import graph_feeds
 from hopweave.streaming.job import StreamJob
 from tests.brute_force import LocalGraph, group_sources
@@ -36,8 +36,8 @@ def run_with_crashes(replay, job, merged):
 
 
 def test_a_repeated_batch_doubles_no_edge(spark, odd_dir, tmp_path):
-    replay = Replay.of_lines(Dataset(spark, odd_dir).table("edge_lines"), 3)
-    job = run_with_crashes(replay, graph_feeds.edge_ingest(replay.stream, str(tmp_path)), "degrees")
+    with replay_lines(Dataset(spark, odd_dir).table("edge_lines"), 3) as replay:
+        job = run_with_crashes(replay, graph_feeds.edge_ingest(replay.stream, str(tmp_path)), "degrees")
     assert list(tmp_path.glob("degrees/snapshot-*"))
     assert_same_rows(job.read("degrees").toArrow(), run_sql(streams_sql.STREAM_EDGE_INGEST, odd_dir))
     assert_same_rows(job.read("edges").toArrow(), run_sql(INGEST_EDGE_CSV, odd_dir))
@@ -45,8 +45,8 @@ def test_a_repeated_batch_doubles_no_edge(spark, odd_dir, tmp_path):
 
 
 def test_a_repeated_batch_neither_loses_nor_doubles_an_update(spark, odd_dir, tmp_path):
-    replay = Replay.of_rows(Dataset(spark, odd_dir).table("node_updates"), 3)
-    job = run_with_crashes(replay, graph_feeds.node_upsert(replay.stream, str(tmp_path), 32), "nodes")
+    with replay_rows(Dataset(spark, odd_dir).table("node_updates"), 3) as replay:
+        job = run_with_crashes(replay, graph_feeds.node_upsert(replay.stream, str(tmp_path), 32), "nodes")
     expected = run_sql(streams_sql.STREAM_NODE_UPSERT, odd_dir)
     assert_same_rows(job.read("nodes").select(*expected.column_names).toArrow(), expected)
     assert sorted(row.update_id for row in job.read("rejected_updates").collect()) == list(range(100, 108))
