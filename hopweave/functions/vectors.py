@@ -66,15 +66,14 @@ def concat_heads(heads: str) -> str:
 
 def mean_heads(heads: str, n_heads: int, width: int) -> str:
     """The element-wise mean of the heads' vectors in double precision, as the last layer has it."""
-    sums = (" + ".join(f"double(get(get({heads}, {k}), {d}))" for k in range(n_heads)) for d in range(width))
-    return f"array({', '.join(f'({total}) / {n_heads}' for total in sums)})"
+    total = " + ".join(f"double(get(get({heads}, {head}), _place))" for head in range(n_heads))
+    return f"transform(sequence(0, {width - 1}), _place -> ({total}) / {n_heads})"
 
 
-def log_softmax(scores: str, width: int) -> str:
+def log_softmax(scores: str) -> str:
     """Log-probabilities. The largest score is taken off first, so large scores stay finite."""
-    shifted = [f"get({scores}, {place}) - _peak" for place in range(width)]
-    log_mass = f"ln({' + '.join(f'exp({score})' for score in shifted)})"
-    result = f"array({', '.join(f'{score} - _log_mass' for score in shifted)})"
+    log_mass = f"ln(aggregate({scores}, 0D, (_mass, _y) -> _mass + exp(_y - _peak)))"
+    result = f"transform({scores}, _y -> _y - _peak - _log_mass)"
     return _let("_peak", f"double(array_max({scores}))", _let("_log_mass", log_mass, result))
 
 

@@ -11,12 +11,8 @@ from pyspark.sql import SparkSession
 
 # The library works in any session. These settings only make it faster or sturdier.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -25,15 +21,19 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, Python workers are reached faster through socket files, whose paths must be short.
+LOCAL_SETTINGS = {
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.unix.domain.socket.dir": "/tmp",
+}
+
 
-def start_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, spark-submit's choice holds."""
-    builder = SparkSession.builder.appName("hopweave")
+    builder = SparkSession.builder.appName("hopweave").config(map=RECOMMENDED_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
