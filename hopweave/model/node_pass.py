@@ -84,6 +84,7 @@ class BackwardPass:
 
     For each layer, last first, the destinations' ``reply`` travels against the edges and the
     gradient of the signals comes back through ``receive``. Nodes with ``NO_LABEL`` add no loss.
+    A name ``by_x`` stands for the derivative of the loss by ``x``.
     """
 
     def __init__(self, forward: ForwardPass, labels: np.ndarray):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.limits import BROADCAST_BYTES, HOT_KEY_ROWS
-from hopweave.sources.storage import checkpoint, checkpoint_measured
+from hopweave.sources.storage import checkpoint
 
 # What a row costs in a join's hash table on top of its values.
 ROW_OVERHEAD_BYTES = 48
@@ -50,20 +50,21 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
-        """Estimate, without shuffling the rows, which values of the columns are hot."""
+        """Estimate which values of the columns are hot. The sample serves only this estimate."""
         limit = HOT_KEY_ROWS.of(rows.sparkSession)
         sightings = min(limit, _SIGHTINGS_AT_LIMIT)
-        hot = (
+        hot = checkpoint(
             rows.sample(fraction=sightings / limit, seed=0)
             .selectExpr(f"explode(array({', '.join(columns)})) AS _hot_key")
             .groupBy("_hot_key")
             .agg(F.expr(f"ceil(count(_hot_key) / {sightings}) AS _n_pieces"))
             .where("_n_pieces > 1")
         )
-        table, measured = checkpoint_measured(hot, count="count(*)")
-        if measured["count"] > _MAX_HOT_KEYS:
-            table = checkpoint(table.orderBy(F.desc("_n_pieces")).limit(_MAX_HOT_KEYS))
-        return cls(table if measured["count"] else None)
+        if hot.isEmpty():
+            return cls()
+        if hot.count() > _MAX_HOT_KEYS:
+            hot = checkpoint(hot.orderBy(F.desc("_n_pieces")).limit(_MAX_HOT_KEYS))
+        return cls(hot)
 
     def __bool__(self) -> bool:
         return self.table is not None

@@ -13,8 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,10 +50,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """``checkpoint``, which also evaluates SQL aggregates over the rows in the same pass."""
-    observation = Observation()
-    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return checkpoint(rows.observe(observation, *measures)), observation.get
+    """``checkpoint``, and the values of some named SQL aggregates over the stored rows."""
+    stored = checkpoint(rows)
+    measures = (f"{aggregate} AS {name}" for name, aggregate in aggregates.items())
+    return stored, stored.selectExpr(*measures).collect()[0].asDict()
 
 
 @contextmanager
