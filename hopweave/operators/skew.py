@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.limits import BROADCAST_BYTES, HOT_KEY_ROWS
-from hopweave.sources.storage import checkpoint
+from hopweave.sources.storage import checkpoint, checkpoint_counted
 
 # What a row costs in a join's hash table on top of its values.
 ROW_OVERHEAD_BYTES = 48
@@ -16,9 +17,9 @@ ROW_OVERHEAD_BYTES = 48
 # Key sizes are estimated so finely that a key at the limit is seen this many times.
 _SIGHTINGS_AT_LIMIT = 200
 
-# This bounds the broadcast list. A key left off it holds under a millionth of the rows, and is
-# handled like any ordinary key.
-_MAX_HOT_KEYS = 2_000_000
+# So many of the hottest keys are broadcast. Any further one holds under a millionth of the rows,
+# so the rest of the list can be shuffle-joined.
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 def fits_broadcast(table: DataFrame, max_bytes: int) -> bool:
@@ -33,6 +34,13 @@ def sized(table: DataFrame, max_bytes: int) -> DataFrame:
     return table.hint("broadcast" if fits_broadcast(table, max_bytes) else "merge")
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, max_bytes: int, how: str = "inner") -> DataFrame:
+    """Join rows, in which any key may be hot, to a table of at most ``max_bytes`` without hot keys."""
+    if fits_broadcast(table, max_bytes):
+        return rows.join(table.hint("broadcast"), key, how)
+    return HotKeys.find(rows, key).join(rows, table, key, how)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has fewer splits than that, before costly work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -47,24 +55,24 @@ class HotKeys:
     """
 
     table: DataFrame | None = None
+    overflow: DataFrame | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
         """Estimate which values of the columns are hot. The sample serves only this estimate."""
         limit = HOT_KEY_ROWS.of(rows.sparkSession)
         sightings = min(limit, _SIGHTINGS_AT_LIMIT)
-        hot = checkpoint(
+        hot, n_hot = checkpoint_counted(
             rows.sample(fraction=sightings / limit, seed=0)
             .selectExpr(f"explode(array({', '.join(columns)})) AS _hot_key")
             .groupBy("_hot_key")
             .agg(F.expr(f"ceil(count(_hot_key) / {sightings}) AS _n_pieces"))
             .where("_n_pieces > 1")
         )
-        if hot.isEmpty():
-            return cls()
-        if hot.count() > _MAX_HOT_KEYS:
-            hot = checkpoint(hot.orderBy(F.desc("_n_pieces")).limit(_MAX_HOT_KEYS))
-        return cls(hot)
+        if n_hot <= _MAX_BROADCAST_KEYS:
+            return cls(hot if n_hot else None)
+        hottest = checkpoint(hot.orderBy(F.desc("_n_pieces")).limit(_MAX_BROADCAST_KEYS))
+        return cls(hottest, checkpoint(hot.join(hottest.hint("broadcast"), "_hot_key", "left_anti")))
 
     def __bool__(self) -> bool:
         return self.table is not None
@@ -80,13 +88,15 @@ class HotKeys:
         ordinary, hot = pieces.where("_n_pieces = 1"), pieces.where("_n_pieces > 1")
         return ordinary.drop("_n_pieces"), hot.drop("_n_pieces")
 
-    def join(self, rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
-        """Shuffle-join rows to a table with one row per key, copied once per piece of a hot key.
+    def join(
+        self, rows: DataFrame, table: DataFrame, key: str, how: str, salt_by: Sequence[str] = ("*",)
+    ) -> DataFrame:
+        """Shuffle-join rows to a table with few rows per key, copied once per piece of a hot key.
 
-        The salt includes the input partition, so that even identical rows part ways. Rows with
-        a null key match nothing and are spread over all tasks.
+        The salt comes from the columns ``salt_by`` and the input partition, so that even identical
+        rows part ways. Rows with a null key match nothing and are spread over all tasks.
         """
-        salt = "xxhash64(xxhash64(*), spark_partition_id())"
+        salt = f"xxhash64(xxhash64({', '.join(salt_by)}), spark_partition_id())"
         salted = self._with_piece_count(rows, key).selectExpr(
             "*", f"pmod({salt}, if({key} IS NULL, {2**31}, _n_pieces)) AS _piece"
         )
@@ -98,5 +108,15 @@ class HotKeys:
     def _with_piece_count(self, rows: DataFrame, key: str) -> DataFrame:
         if not self:
             return rows.selectExpr("*", "1L AS _n_pieces")
-        table = self.table.toDF(key, "_n_pieces").hint("broadcast")
-        return rows.join(table, key, "left").fillna(1, "_n_pieces")
+        rows = rows.join(self.table.toDF(key, "_n_pieces").hint("broadcast"), key, "left")
+        if self.overflow is not None:
+            # Rows that need no second lookup are dealt out by their partition and match nothing.
+            settled = f"_n_pieces IS NOT NULL OR {key} IS NULL"
+            others = self.overflow.selectExpr(f"_hot_key AS {key}", "-1 AS _lane", "_n_pieces AS _n_other")
+            rows = (
+                rows.selectExpr("*", f"if({settled}, spark_partition_id(), -1) AS _lane")
+                .join(others.hint("merge"), [key, "_lane"], "left")
+                .withColumn("_n_pieces", F.coalesce("_n_pieces", "_n_other"))
+                .drop("_lane", "_n_other")
+            )
+        return rows.fillna(1, "_n_pieces")

@@ -9,12 +9,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopweave.session import changed_settings
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -56,6 +58,21 @@ def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return stored, stored.selectExpr(*measures).collect()[0].asDict()
 
 
+def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``checkpoint``, and the number of rows."""
+    stored = checkpoint(rows)
+    return stored, stored.count()
+
+
+def freeing_shuffles[T](action: Callable[[DataFrame], T], rows: DataFrame) -> T:
+    """Run an action that needs its shuffles only once, and have Spark drop their files right after.
+
+    Otherwise they take up disk until the garbage collector happens to run.
+    """
+    with changed_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        return action(rows.select("*"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for as long as the block runs."""

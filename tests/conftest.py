@@ -1,11 +1,11 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from hopweave.limits import BROADCAST_BYTES, HOT_KEY_ROWS, PREFETCH_BYTES, TASK_BYTES
-from hopweave.session import start_session
+from hopweave.session import changed_settings, start_session
 from tests import odd_tables
 
 # Limits so low that small tables take the routes of huge ones: salted joins, split hubs, many tiles.
@@ -35,22 +35,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings for the length of a block."""
-
-    @contextmanager
-    def change(settings):
-        before = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, str(value))
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return change
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture
