@@ -1,18 +1,19 @@
 """Row numbers, batches and running sums that never put a table or a group into one task.
 
 Rows are range-partitioned, sorted and checkpointed, which pins every row to a place even if an
-executor is lost. Only the totals of the ranges are then accumulated.
+executor is lost. Only the totals of the ranges are then accumulated, in a small table of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.sources.storage import checkpoint
+from hopweave.sources.storage import checkpoint, checkpoint_measured
 
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -23,10 +24,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataF
 
     Rows that tie get consecutive numbers. With an empty ``order`` nothing is shuffled.
     """
-    placed = _place(rows, order)
-    starts, totals = _range_starts(placed, {name: "1"})
-    numbered = placed.selectExpr("*", f"{starts[name]} + _place AS {name}")
-    return numbered.drop("_range", "_place"), totals[name]
+    return _numbered(_place(rows, order), name)
+
+
+def number_scanned_rows(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """``number_rows`` in any order, without storing a copy: the rows are counted, then read again.
+
+    Their partitions must keep their sizes, as those of files do. Otherwise reading the result fails.
+    """
+    return _numbered(_with_places(rows), name)
 
 
 def cut_batches(rows: DataFrame, order: Sequence[str], batch_size: int) -> tuple[DataFrame, int]:
@@ -50,13 +56,20 @@ def batch_length(n_rows: int, batch_size: int) -> str:
 def prefix_sums(rows: DataFrame, order: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
     """For each name and integer SQL amount, add the amount's sum over all earlier rows."""
     placed = _place(rows, order)
-    starts, _ = _range_starts(placed, amounts)
-    within = "PARTITION BY _range ORDER BY _place ROWS UNBOUNDED PRECEDING"
-    sums = [
-        f"{starts[name]} + sum({amount}) OVER ({within}) - ({amount}) AS {name}"
-        for name, amount in amounts.items()
-    ]
-    return placed.selectExpr("*", *sums).drop("_range", "_place")
+    ranges, _ = _range_starts(placed, amounts)
+    own = placed.join(ranges, "_range").selectExpr("*", *(f"bigint({amounts[name]}) AS {name}" for name in amounts))
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A partition is one range, already in order."""
+        so_far = {}
+        for batch in filter(len, batches):
+            for name in amounts:
+                sums = np.cumsum(np.append(so_far.get(name, batch[f"_before_{name}"][0].as_py()), batch[name]))
+                batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(sums[:-1]))
+                so_far[name] = sums[-1]
+            yield batch
+
+    return own.mapInArrow(accumulate, own.schema.toNullable()).select(*rows.columns, *amounts)
 
 
 def running_totals(
@@ -96,19 +109,28 @@ def _place(rows: DataFrame, order: Sequence[str]) -> DataFrame:
             .sortWithinPartitions(*order)
             .drop("_origin")
         )
+    return checkpoint(_with_places(rows), free_shuffles=True)
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
     place = f"monotonically_increasing_id() & {2**_PLACE_BITS - 1} AS _place"
-    return checkpoint(rows.selectExpr("*", "spark_partition_id() AS _range", place))
-
-
-def _range_starts(
-    placed: DataFrame, amounts: Mapping[str, str]
-) -> tuple[dict[str, str], dict[str, int]]:
-    """Per amount: SQL for its sum over the earlier ranges, and its total. Collects a row per range."""
-    sums = [F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()]
-    ranges = {row["_range"]: row for row in placed.groupBy("_range").agg(*sums).collect()}
-    starts, totals = {}, {}
-    for name in amounts:
-        sizes = (ranges[i][name] if i in ranges else 0 for i in range(max(ranges, default=0) + 1))
-        *before, totals[name] = accumulate(sizes, initial=0)
-        starts[name] = f"array({', '.join(f'{start}L' for start in before)})[_range]"
-    return starts, totals
+    return rows.selectExpr("*", "spark_partition_id() AS _range", place)
+
+
+def _numbered(placed: DataFrame, name: str) -> tuple[DataFrame, int]:
+    ranges, totals = _range_starts(placed, {"count": "1"})
+    number = "if(_place < _own_count, _before_count + _place, raise_error('the rows changed while being numbered'))"
+    numbered = placed.join(ranges, "_range", "left").selectExpr("*", f"{number} AS {name}")
+    return numbered.drop("_place", *ranges.columns), totals["count"]
+
+
+def _range_starts(placed: DataFrame, amounts: Mapping[str, str]) -> tuple[DataFrame, dict[str, int]]:
+    """A row per range with each amount's sum in it and before it, and the amounts' totals.
+
+    The table is broadcast: it has a few numbers per partition, less than Spark keeps to schedule one.
+    """
+    ranges = placed.groupBy("_range").agg(*(F.expr(f"sum({amounts[name]}) AS _own_{name}") for name in amounts))
+    before = (f"sum(_own_{name}) OVER (ORDER BY _range) - _own_{name} AS _before_{name}" for name in amounts)
+    totals = {name: f"nvl(sum(_own_{name}), 0)" for name in amounts}
+    ranges, found = checkpoint_measured(ranges.coalesce(1).selectExpr("*", *before), **totals)
+    return ranges.hint("broadcast"), found

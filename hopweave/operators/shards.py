@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hopweave.columns import MASKS
 from hopweave.functions.matrices import contiguous, from_lists, to_lists
-from hopweave.operators.ordering import batch_place, number_rows
+from hopweave.operators.ordering import batch_place, number_scanned_rows
 from hopweave.sources.csv_export import column_name, column_names
 from hopweave.sources.tables import read_table, write_table
 
@@ -22,12 +22,13 @@ _BATCH_KEY = PLACE[:2]
 def assign_shards(rows: DataFrame, n_shards: int = 3, batch_size: int = 1024) -> DataFrame:
     """Deal the rows out to the shards in turn, and cut each shard into batches.
 
-    Shards differ by at most one row. Nothing is shuffled, and all tasks fill every shard, so the
-    number of shards does not limit the parallelism.
+    Shards differ by at most one row. Nothing is shuffled or copied, and all tasks fill every shard,
+    so the number of shards does not limit the parallelism. The rows are read twice, first only to
+    count them; checkpoint them beforehand if they come out of a shuffle.
     """
     if n_shards < 1:
         raise ValueError(f"the number of shards must be positive, not {n_shards}")
-    numbered, _ = number_rows(rows, [], "_number")
+    numbered, _ = number_scanned_rows(rows, "_number")
     place = batch_place(f"_number DIV {n_shards}", batch_size)
     return numbered.selectExpr(f"int(_number % {n_shards}) AS shard_id", *place, "* EXCEPT (_number)")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.limits import BROADCAST_BYTES, HOT_KEY_ROWS
-from hopweave.sources.storage import checkpoint, checkpoint_counted
+from hopweave.sources.storage import checkpoint, checkpoint_by, checkpoint_counted
 
 # What a row costs in a join's hash table on top of its values.
 ROW_OVERHEAD_BYTES = 48
@@ -34,6 +34,12 @@ def sized(table: DataFrame, max_bytes: int) -> DataFrame:
     return table.hint("broadcast" if fits_broadcast(table, max_bytes) else "merge")
 
 
+def stored_for_joins(table: DataFrame, keys: Sequence[str], max_bytes: int) -> DataFrame:
+    """Compute a table once for many joins on the keys, each of which shuffles only its other side."""
+    stored = checkpoint(table) if fits_broadcast(table, max_bytes) else checkpoint_by(table, keys)
+    return sized(stored, max_bytes)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, max_bytes: int, how: str = "inner") -> DataFrame:
     """Join rows, in which any key may be hot, to a table of at most ``max_bytes`` without hot keys."""
     if fits_broadcast(table, max_bytes):
@@ -41,6 +47,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, max_bytes: int, how: str
     return HotKeys.find(rows, key).join(rows, table, key, how)
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner shuffle join in which a key may be hot on either side. That side is the one split."""
+    hot_left, hot_right = HotKeys.find(left, key), HotKeys.find(right, key)
+    (left_rest, left_partners), (right_rest, right_hot) = (hot_right.divide(side, key) for side in (left, right))
+    joined = hot_left.join(left_rest, right_rest, key, "inner")
+    return joined.unionByName(hot_right.join(right_hot, left_partners, key, "inner"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has fewer splits than that, before costly work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

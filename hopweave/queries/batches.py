@@ -25,7 +25,10 @@ def take_first_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebatch_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the edge rows as shards, then re-cut each shard to batches as long as the node table."""
+    """Store the edge rows as shards, then re-cut each shard to batches as long as the node table.
+
+    Without any node, the batches stay as they were stored.
+    """
     data = Dataset(spark, data_dir)
     path = f"{data.output('rebatch_shards')}/edge_shards"
     stored, n_nodes = in_parallel(
@@ -33,7 +36,7 @@ def rebatch_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: shards.write_shards(data.table("graph_edges"), path, batch_size=BATCH_SIZE),
         data.table("graph_nodes").count,
     )
-    recut = shards.rebatch(stored, BATCH_SIZE, max(1, n_nodes))
+    recut = shards.rebatch(stored, BATCH_SIZE, n_nodes or BATCH_SIZE)
     return recut.select(*shards.PLACE, "new_batch_id", "new_pos", SRC, DST)
 
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -17,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.session import changed_settings
 
+OUTPUT_SETTING = "spark.hopweave.outputDir"
+
+_PLANNING = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -29,6 +34,11 @@ def shared_folder(spark: SparkSession) -> str:
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def output_folder(spark: SparkSession) -> str:
+    """Where the ready-made jobs keep their tables and the state they restart from."""
+    return (spark.conf.get(OUTPUT_SETTING, None) or f"{shared_folder(spark)}/hopweave").rstrip("/")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
     return f"{shared_folder(spark)}/hopweave/{purpose}-{uuid.uuid4().hex}"
@@ -45,12 +55,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in the shared folder, in their partitions and order."""
+def checkpoint(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute the rows now and keep them in the shared folder, in their partitions and order.
+
+    With ``free_shuffles``, Spark drops the shuffle files behind the rows at once, and not when the
+    garbage collector happens to run.
+    """
     shared_folder(rows.sparkSession)
+    if free_shuffles:
+        rows = _planned_with(rows, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
     return rows.checkpoint()
 
 
+def checkpoint_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A checkpoint that is hash-partitioned and sorted by the keys, so that no join on them moves it."""
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arranged = rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
+    # A checkpoint remembers the layout of its rows only if their plan was not adaptive.
+    return checkpoint(_planned_with(arranged, {"spark.sql.adaptive.enabled": False}))
+
+
 def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """``checkpoint``, and the values of some named SQL aggregates over the stored rows."""
     stored = checkpoint(rows)
@@ -64,15 +88,6 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
-def freeing_shuffles[T](action: Callable[[DataFrame], T], rows: DataFrame) -> T:
-    """Run an action that needs its shuffles only once, and have Spark drop their files right after.
-
-    Otherwise they take up disk until the garbage collector happens to run.
-    """
-    with changed_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
-        return action(rows.select("*"))
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for as long as the block runs."""
@@ -94,7 +109,12 @@ def change_mark(spark: SparkSession, location: str) -> str:
     """A text that differs once a file, or the set of files in a folder, has been rewritten."""
     file_system, path = _resolve(spark, location)
     modified = file_system.getFileStatus(path).getModificationTime()
-    return f"{location} {modified} {file_system.getContentSummary(path).getLength()}"
+    return f"{location} {modified} {stored_bytes(spark, location)}"
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def move_into(spark: SparkSession, source: str, folder: str) -> None:
@@ -109,6 +129,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def _planned_with(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """The same rows with their plan made under other settings, which are restored before it runs."""
+    with _PLANNING, changed_settings(rows.sparkSession, settings):
+        rows = rows.select("*")
+        rows._jdf.queryExecution().executedPlan()
+    return rows
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path of a location, so that any store Spark can use works."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

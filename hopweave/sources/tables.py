@@ -2,8 +2,8 @@
 
 A table is a folder of numbered versions, and its content is the newest version that Spark
 finished writing. A rerun therefore replaces the table without a moment in which it is missing
-or half-written, and a job can merge into the very table it reads. Nothing is deleted: older
-versions are left to the owner's retention rules.
+or half-written, and a job can merge into the very table it reads. Nothing is deleted here:
+``obsolete_versions`` lists what the owner's retention job may remove.
 """
 
 from __future__ import annotations
@@ -55,13 +55,21 @@ def table_location(spark: SparkSession, path: str) -> str:
     return versions[max(versions)]
 
 
+def obsolete_versions(spark: SparkSession, path: str, keep: int = 2) -> list[str]:
+    """The folders, finished or not, that are older than the table's newest ``keep`` versions."""
+    if keep < 1:
+        raise ValueError("the newest version is the table's content and must be kept")
+    oldest_kept = min(sorted(finished_folders(spark, path, "version"))[-keep:], default=0)
+    return [folder for folder in list_paths(spark, path, "version-[0-9]*-*") if _number(folder) < oldest_kept]
+
+
 def write_folder(
-    rows: DataFrame, path: str, kind: str, number: int, partition_by: Sequence[str] = ()
+    rows: DataFrame, path: str, kind: str, number: int, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> str:
     """Write a numbered folder under ``path``. Every attempt at a number gets its own name."""
     folder = f"{path}/{kind}-{number:08d}-{uuid.uuid4().hex[:12]}"
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partition_by).parquet(folder)
+    writer.partitionBy(*partition_by).save(folder, file_format)
     return folder
 
 
@@ -69,4 +77,8 @@ def finished_folders(spark: SparkSession, path: str, kind: str) -> dict[int, str
     """One completely written folder for each number that has one."""
     markers = list_paths(spark, path, f"{kind}-[0-9]*-*/_SUCCESS")
     folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
-    return {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
+    return {_number(folder): folder for folder in folders}
+
+
+def _number(folder: str) -> int:
+    return int(folder.rsplit("-", 2)[1])
