@@ -32,7 +32,7 @@ from hopweave.llm.jaccard_cells import filter_groups, least_overlap, verify_memb
 from hopweave.llm.words import Words, sequence_hashes, window_hashes
 from hopweave.operators.components import component_labels
 from hopweave.operators.skew import ROW_OVERHEAD_BYTES, lookup
-from hopweave.sources.storage import checkpoint, checkpoint_counted, checkpoint_measured, freeing_shuffles
+from hopweave.sources.storage import checkpoint, checkpoint_counted, checkpoint_measured
 
 # The shingles in one tile. Each member counts as some more, which also bounds the number of pairs.
 _TILE_SHINGLES = 1 << 19
@@ -56,7 +56,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("a shingle needs a word, and the similarity must be above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(10_000)
-    sets = freeing_shuffles(checkpoint, _shingle_sets(docs, shingle_words, threshold))
+    sets = checkpoint(_shingle_sets(docs, shingle_words, threshold), free_shuffles=True)
     profiles, sizes = checkpoint_measured(
         _profiles(sets), n_profiles="count(*)", n_postings="coalesce(sum(size(prefix)), 0)"
     )
@@ -76,7 +76,8 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Of each component of ``jaccard_join``, the document with the smallest id, once and unchanged."""
     firsts = jaccard_join(docs, shingle_words, similarity).where("doc_id <=> component_id")
-    return with_verdicts(docs, freeing_shuffles(checkpoint, firsts.select("document").distinct()), document_key())
+    kept = checkpoint(firsts.select("document").distinct(), free_shuffles=True)
+    return with_verdicts(docs, kept, document_key())
 
 
 def _shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:

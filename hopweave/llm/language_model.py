@@ -23,7 +23,7 @@ from hopweave.llm.arrays import offsets_of, scrambled, structs
 from hopweave.llm.hash_arrays import HashTable
 from hopweave.llm.ngram_counts import VOCABULARY, Tokens, store_ngrams, store_vocabulary
 from hopweave.llm.words import slices, window_hashes
-from hopweave.sources.storage import freeing_shuffles
+from hopweave.sources.storage import checkpoint
 from hopweave.sources.tables import read_table, write_table
 
 # The discounts of the counts 0, 1, 2, and 3 or more, where a corpus is too small to estimate them.
@@ -91,7 +91,7 @@ class LanguageModel:
         words = write_table(store_vocabulary(docs, f"{folder}/arrays"), f"{folder}/vocabulary")
         vocabulary = StoredCounts.listed(folder, words.collect(), 2)
         grams = store_ngrams(docs, f"{folder}/arrays", order, vocabulary.total, vocabulary.open)
-        freeing_shuffles(lambda files: write_table(files, f"{folder}/files"), words.unionByName(grams))
+        write_table(words.unionByName(checkpoint(grams, free_shuffles=True)), f"{folder}/files")
         return cls.load(docs.sparkSession, folder)
 
     @classmethod

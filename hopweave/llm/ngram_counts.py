@@ -26,7 +26,7 @@ from hopweave.llm.blocks import piece_count
 from hopweave.llm.hash_arrays import HashTable, write_shard
 from hopweave.llm.words import Words, sequence_hashes, slices
 from hopweave.operators.ordering import number_rows
-from hopweave.sources.storage import checkpoint, freeing_shuffles
+from hopweave.sources.storage import checkpoint
 
 # The vocabulary is stored like an order of its own. Its counts are a word's count and its number.
 VOCABULARY = 0
@@ -87,7 +87,7 @@ def store_vocabulary(docs: DataFrame, folder: str) -> DataFrame:
             yield pa.record_batch({"word": hashes.view(np.int64), "n": counts})
 
     partial_counts = docs.select("text").mapInArrow(count, "word bigint, n bigint")
-    totals = freeing_shuffles(checkpoint, partial_counts.groupBy("word").agg(F.expr("-sum(n) AS rarity")))
+    totals = checkpoint(partial_counts.groupBy("word").agg(F.expr("-sum(n) AS rarity")), free_shuffles=True)
     ranked, n_words = number_rows(totals, ["rarity", "word"], "rank")
     n_shards = piece_count(docs, n_words, _SHARD_ENTRIES)
 
