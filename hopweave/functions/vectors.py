@@ -48,17 +48,6 @@ def leaky_relu(number: str, negative_slope: float) -> str:
     return f"({number}) * if(({number}) > 0, 1D, {negative_slope}D)"
 
 
-def elu(number: str) -> str:
-    return f"if(({number}) > 0, {number}, expm1({number}))"
-
-
-def residual_activate(message: str, residual: str, bias: str, hidden: bool = True) -> str:
-    """A layer's output: the three vectors added up, then ELU if the layer is a hidden one."""
-    total = elu("_a + _b") if hidden else "_a + _b"
-    partial = f"zip_with({message}, {residual}, (_a, _b) -> _a + _b)"
-    return f"zip_with({partial}, {bias}, (_a, _b) -> {total})"
-
-
 def concat_heads(heads: str) -> str:
     """The heads' vectors one after the other, as hidden layers combine them."""
     return f"flatten({heads})"

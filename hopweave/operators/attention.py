@@ -77,21 +77,22 @@ def edge_softmax(graph: Graph, scores: DataFrame, n_heads: int) -> DataFrame:
     """Replace ``scores`` by ``attention``: the weight of one of the pair's edges, per head.
 
     Each destination's largest score and sum are aggregated and joined back, since a window
-    would put all of a hub's edges into one task.
+    would put all of a hub's edges into one task. The two are kept apart: added to a large score,
+    the sum's logarithm would be lost to rounding.
     """
 
     def per_head(template: str) -> str:
         return f"array({', '.join(template.format(k=k) for k in range(n_heads))})"
 
-    def with_total(rows: DataFrame, template: str, name: str) -> DataFrame:
-        totals = rows.groupBy(DST).agg(F.expr(per_head(template))).toDF("node_id", name)
-        return graph.profile.join(scores, totals, DST, value_bytes=8 * n_heads)
+    def with_totals(rows: DataFrame, **templates: str) -> DataFrame:
+        totals = rows.groupBy(DST).agg(*(F.expr(per_head(template)) for template in templates.values()))
+        value_bytes = 8 * n_heads * len(templates)
+        return graph.profile.join(scores, totals.toDF("node_id", *templates), DST, value_bytes=value_bytes)
 
     scores = checkpoint(scores)
-    shifted = with_total(scores, "max(scores[{k}])", "peak")
-    log_norm = "max(peak[{k}]) + ln(sum(n_edges * exp(scores[{k}] - peak[{k}])))"
-    attention = per_head("exp(scores[{k}] - log_norm[{k}])")
-    normalised = with_total(shifted, log_norm, "log_norm")
+    shifted = with_totals(scores, peak="max(scores[{k}])")
+    normalised = with_totals(shifted, peak="max(peak[{k}])", mass="sum(n_edges * exp(scores[{k}] - peak[{k}]))")
+    attention = per_head("exp(scores[{k}] - peak[{k}]) / mass[{k}]")
     return normalised.selectExpr(SRC, DST, "n_edges", f"{attention} AS attention")
 
 

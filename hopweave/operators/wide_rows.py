@@ -87,7 +87,7 @@ def _convert(value: str, given: str, wanted: str) -> str:
 def _report(rows: DataFrame, names: list[str], given: str, wanted: str) -> DataFrame:
     cells = ", ".join(f"`{name}`" for name in names)
     finite = f"if({is_finite('converted')}, converted, NULL)"
-    return (
+    totals = (
         rows.selectExpr(f"posexplode(array({cells})) AS (place, cell)")
         .selectExpr("*", f"double({_convert('cell', given, wanted)}) AS converted")
         .groupBy("place")
@@ -98,9 +98,8 @@ def _report(rows: DataFrame, names: list[str], given: str, wanted: str) -> DataF
             F.expr(f"min({finite}) AS min_value"),
             F.expr(f"max({finite}) AS max_value"),
         )
-        .selectExpr(
-            f"array({', '.join(map(repr, names))})[place] AS col_name",
-            f"'{wanted}' AS col_type",
-            "* EXCEPT (place)",
-        )
     )
+    columns = rows.sparkSession.range(0, 1, 1, 1).select(
+        F.posexplode(F.lit(names)).alias("place", "col_name"), F.lit(wanted).alias("col_type")
+    )
+    return columns.join(totals, "place", "left").drop("place").fillna(0, ["n_null", "n_overflow", "n_not_finite"])

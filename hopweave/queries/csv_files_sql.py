@@ -79,14 +79,19 @@ pairs AS (
 SELECT * FROM wide"""
 
 CAST_NUMERIC_COLUMNS = """
-WITH cells AS (
-    SELECT col_name, cell,
+WITH declared AS (
+    SELECT column_name AS col_name,
            CASE WHEN col_name = 'node_id' THEN 'bigint' WHEN col_name LIKE 'feat%' THEN 'float'
-                ELSE 'tinyint' END AS col_type,
+                ELSE 'tinyint' END AS col_type
+    FROM (DESCRIBE wide_nodes)),
+cells AS (
+    SELECT col_name, col_type, given_name, cell,
            CASE col_type WHEN 'bigint' THEN cell WHEN 'float' THEN try_cast(cell AS FLOAT)::DOUBLE
                 ELSE try_cast(cell AS TINYINT) END AS converted
-    FROM (SELECT COLUMNS(*)::DOUBLE FROM wide_nodes) UNPIVOT INCLUDE NULLS (cell FOR col_name IN (*)))
-SELECT col_name, col_type, count(*) - count(cell) AS n_null,
+    FROM declared LEFT JOIN (
+        FROM (SELECT COLUMNS(*)::DOUBLE FROM wide_nodes) UNPIVOT INCLUDE NULLS (cell FOR given_name IN (*))
+    ) ON given_name = col_name)
+SELECT col_name, col_type, count(given_name) - count(cell) AS n_null,
        count(*) FILTER (isfinite(cell) AND isfinite(converted) IS NOT TRUE) AS n_overflow,
        count(*) FILTER (NOT isfinite(cell)) AS n_not_finite,
        min(converted) FILTER (isfinite(converted)) AS min_value,

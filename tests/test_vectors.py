@@ -29,9 +29,3 @@ def test_heads_are_concatenated_or_averaged(spark):
     heads = "array(array(1F, 2F), array(3F, 6F))"
     assert value(spark, vectors.concat_heads(heads)) == [1, 2, 3, 6]
     assert value(spark, vectors.mean_heads(heads, 2, 2)) == [2, 4]
-
-
-def test_only_a_hidden_layer_is_activated(spark):
-    terms = "array(1D, -1D)", "array(0.5D, -0.5D)", "array(0.5D, -0.5D)"
-    assert value(spark, vectors.residual_activate(*terms)) == pytest.approx([2, math.expm1(-2)])
-    assert value(spark, vectors.residual_activate(*terms, hidden=False)) == [2, -2]
