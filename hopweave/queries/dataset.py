@@ -14,7 +14,8 @@ from hopweave.model.network import Network
 from hopweave.operators.graph import Graph, build_graph, usable_nodes
 from hopweave.session import in_parallel
 from hopweave.sources.landing import write_lines
-from hopweave.sources.storage import change_mark, scratch_folder, shared_folder
+from hopweave.sources.storage import change_mark, output_folder, scratch_folder
+from hopweave.sources.tables import table_version, write_table
 from hopweave.sources.weights import load_network
 
 # Features and classes of the stored graph and of the CSV export, and the heads of outside scorers.
@@ -25,6 +26,8 @@ SCORER_HEADS = 4
 BATCH_SIZE = 1024
 FAN_OUTS = (10, 25)
 
+GRAPH_TABLES = ("graph_nodes", "graph_edges")
+
 _NODE_ROW = "feat array<float>, label int, train_mask tinyint, val_mask tinyint, test_mask tinyint"
 _LINES = "file_name string, line_no bigint, raw_line string"
 
@@ -63,9 +66,9 @@ class Dataset:
     def graph(self) -> Graph:
         return build_graph(self.table("graph_nodes"), self.table("graph_edges"), N_FEATURES, N_CLASSES)
 
-    def graph_version(self) -> str:
-        """Changes whenever the stored graph's files do."""
-        return " ".join(change_mark(self.spark, self._path(name)) for name in ("graph_nodes", "graph_edges"))
+    def version(self, *names: str) -> str:
+        """Changes whenever the files of one of the tables do."""
+        return " ".join(change_mark(self.spark, self._path(name)) for name in names)
 
     def network(self, model: str) -> Network:
         return load_network(self.table("model_weights"), model)
@@ -84,8 +87,25 @@ class Dataset:
 
     def output(self, job: str) -> str:
         """The folder for a job's tables. It is the same in every run, so a rerun replaces them."""
-        dataset = hashlib.sha256(str(self.folder).encode()).hexdigest()[:12]
-        return f"{shared_folder(self.spark)}/hopweave/output-{dataset}/{job}"
+        return f"{output_folder(self.spark)}/output-{_digest(str(self.folder))}/{job}"
+
+    @contextmanager
+    def restartable(self, job: str, *inputs: str) -> Iterator[str]:
+        """The folder for the state of a job's run, which lasts as long as the block.
+
+        A run that did not reach the end of the block gets the same folder again, in any session,
+        as long as its input tables are unchanged. The job's table ``last_run`` names the folder of
+        the last run that did.
+        """
+        last_run = f"{self.output(job)}/last_run"
+        number = table_version(self.spark, last_run) + 1
+        folder = f"{self.output(job)}/run-{number:08d}-{_digest(self.version(*inputs))}"
+        yield folder
+        write_table(self.spark.sql("SELECT ? AS folder", [folder]), last_run)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]

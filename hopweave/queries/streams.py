@@ -1,18 +1,21 @@
 """The streaming jobs as backfills: a table is replayed as files, and the final table is returned.
 
 The files land in two deliveries. The stream stops after the first and takes up the second from
-its checkpoint, as a job does that a scheduler starts whenever new files are due.
+its checkpoint, as a job does that a scheduler starts whenever new files are due. A backfill that is
+cut off goes on at the next call, in any session with the same output folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.columns import MASKS
 from hopweave.operators.scorers import HeadScores
 from hopweave.queries.dataset import EXPORT_FEATURES, FAN_OUTS, N_CLASSES, N_FEATURES, SCORER_HEADS, Dataset
-from hopweave.sources.landing import Replay, replay_lines, replay_rows
-from hopweave.sources.storage import new_folder
+from hopweave.sources.landing import replay_lines, replay_rows
 from hopweave.streaming import graph_feeds, monitors
 from hopweave.streaming.job import StreamJob
 
@@ -21,50 +24,53 @@ N_DELIVERIES = 2
 
 def stream_node_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node table that grows as node files land, with each distinct sound line once."""
-    with replay_lines(Dataset(spark, data_dir).table("node_lines"), N_DELIVERIES) as replay:
-        job = graph_feeds.node_ingest(replay.stream, new_folder(spark, "node_ingest"), EXPORT_FEATURES)
-        return _backfill(replay, job).read("nodes")
+    job = partial(graph_feeds.node_ingest, n_features=EXPORT_FEATURES)
+    return _backfill(Dataset(spark, data_dir), "stream_node_ingest", job, "node_lines").read("nodes")
 
 
 def stream_edge_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node's degrees, kept current while edge files land and are appended."""
-    with replay_lines(Dataset(spark, data_dir).table("edge_lines"), N_DELIVERIES) as replay:
-        job = graph_feeds.edge_ingest(replay.stream, new_folder(spark, "edge_ingest"))
-        return _backfill(replay, job).read("degrees")
+    job = graph_feeds.edge_ingest
+    return _backfill(Dataset(spark, data_dir), "stream_edge_ingest", job, "edge_lines").read("degrees")
 
 
 def stream_node_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every updated node, from updates that come late and repeated."""
-    with replay_rows(Dataset(spark, data_dir).table("node_updates"), N_DELIVERIES) as replay:
-        job = graph_feeds.node_upsert(replay.stream, new_folder(spark, "node_upsert"), N_FEATURES)
-        nodes = _backfill(replay, job).read("nodes")
-        return nodes.select("node_id", "update_id", "feat", "label", *MASKS, "n_updates")
+    job = partial(graph_feeds.node_upsert, feature_width=N_FEATURES)
+    nodes = _backfill(Dataset(spark, data_dir), "stream_node_upsert", job, "node_updates").read("nodes")
+    return nodes.select("node_id", "update_id", "feat", "label", *MASKS, "n_updates")
 
 
 def stream_neighbor_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform sample of at most 25 in-edges per node, kept up while the edges arrive."""
-    with replay_rows(Dataset(spark, data_dir).table("graph_edges"), N_DELIVERIES) as replay:
-        job = graph_feeds.neighbor_sample(replay.stream, new_folder(spark, "samples"), FAN_OUTS[-1])
-        return graph_feeds.sampled_sources(_backfill(replay, job).read("samples"))
+    job = partial(graph_feeds.neighbor_sample, size=FAN_OUTS[-1])
+    samples = _backfill(Dataset(spark, data_dir), "stream_neighbor_sample", job, "graph_edges").read("samples")
+    return graph_feeds.sampled_sources(samples)
 
 
 def stream_split_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's accuracy by split, kept current while its scores arrive."""
     data = Dataset(spark, data_dir)
-    with replay_rows(data.table("head_scores"), N_DELIVERIES) as replay:
-        scores = HeadScores(replay.stream, SCORER_HEADS, N_CLASSES)
-        job = monitors.split_accuracy(scores, data.table("graph_nodes"), new_folder(spark, "accuracy"))
-        return _backfill(replay, job).read("accuracy")
 
+    def job(scores: DataFrame, folder: str) -> StreamJob:
+        return monitors.split_accuracy(HeadScores(scores, SCORER_HEADS, N_CLASSES), data.table("graph_nodes"), folder)
 
-def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sample-weighted loss and accuracy per run and hour, kept current from the workers' reports."""
-    with replay_rows(Dataset(spark, data_dir).table("step_reports"), N_DELIVERIES) as replay:
-        job = monitors.hourly_metrics(replay.stream, new_folder(spark, "hourly_metrics"))
-        return monitors.hourly_means(_backfill(replay, job).read("hours"))
+    return _backfill(data, "stream_split_accuracy", job, "head_scores", "graph_nodes").read("accuracy")
 
 
-def _backfill(replay: Replay, job: StreamJob) -> StreamJob:
-    for _ in replay.deliveries():
-        job.catch_up()
+def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample-weighted loss and accuracy per run and hour, kept current from the workers' reports."""
+    job = _backfill(Dataset(spark, data_dir), "stream_hourly_metrics", monitors.hourly_metrics, "step_reports")
+    return monitors.hourly_means(job.read("hours"))
+
+
+def _backfill(
+    data: Dataset, name: str, make_job: Callable[[DataFrame, str], StreamJob], table: str, *other_inputs: str
+) -> StreamJob:
+    rows = data.table(table)
+    with data.restartable(name, table, *other_inputs) as folder:
+        replay = (replay_lines if "raw_line" in rows.columns else replay_rows)(rows, folder, N_DELIVERIES)
+        job = make_job(replay.stream, folder)
+        for _ in replay.deliveries():
+            job.catch_up()
     return job

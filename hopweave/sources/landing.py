@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from hopweave.sources.csv_export import read_lines
-from hopweave.sources.storage import list_paths, make_folder, move_into, scratch_folder
+from hopweave.sources.storage import list_paths, make_folder, move_into
+from hopweave.sources.tables import finished_folders, write_folder
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -19,46 +19,53 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
     Each task writes the lines it holds, so a very large file never passes through one task.
     """
-    # Readers drop a byte order mark that opens a file; a blank line in front keeps it in its line.
-    text = rf"if(startswith(raw_line, '{_BYTE_ORDER_MARK}'), concat('\n', raw_line), raw_line)"
-    lines.selectExpr("file_name", f"{text} AS raw_line").write.partitionBy("file_name").text(folder)
+    _as_text(lines).write.partitionBy("file_name").text(folder)
 
 
 @dataclass(frozen=True)
 class Replay:
-    """A table as a file ``stream`` whose files land one delivery at a time."""
+    """A table as a file ``stream`` whose files land one delivery at a time.
+
+    The files are laid out once. A replay in the same folder goes on where an earlier one stopped.
+    """
 
     stream: DataFrame
-    folder: str
+    waiting: str
+    landed: str
     n_deliveries: int
 
     def deliveries(self) -> Iterator[int]:
-        """Land the next share of the files at each iteration, until all have landed."""
+        """Land the next share of the files at each iteration, by renaming the one folder they are in."""
         spark = self.stream.sparkSession
-        waiting = list_paths(spark, f"{self.folder}/waiting", "*=*")
         for delivery in range(self.n_deliveries):
-            for path in waiting[delivery :: self.n_deliveries]:
-                move_into(spark, path, f"{self.folder}/landed")
+            for path in list_paths(spark, self.waiting, f"delivery={delivery}"):
+                move_into(spark, path, self.landed)
             yield delivery
 
 
-@contextmanager
-def replay_lines(lines: DataFrame, n_deliveries: int) -> Iterator[Replay]:
-    """Archived lines as the text files they came from, which exist for the length of the block."""
-    spark = lines.sparkSession
-    with scratch_folder(spark, "replay") as folder:
-        write_lines(lines, f"{folder}/waiting")
-        make_folder(spark, f"{folder}/landed")
-        yield Replay(read_lines(spark.readStream, f"{folder}/landed"), folder, n_deliveries)
-
-
-@contextmanager
-def replay_rows(rows: DataFrame, n_deliveries: int) -> Iterator[Replay]:
-    """Any table as Parquet files, likewise. Rows are dealt out in turn, so they arrive out of order."""
-    spark = rows.sparkSession
-    with scratch_folder(spark, "replay") as folder:
-        turn = f"pmod(monotonically_increasing_id(), {n_deliveries}) AS delivery"
-        rows.selectExpr("*", turn).write.partitionBy("delivery").parquet(f"{folder}/waiting")
-        make_folder(spark, f"{folder}/landed")
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-        yield Replay(reader.parquet(f"{folder}/landed"), folder, n_deliveries)
+def replay_lines(lines: DataFrame, folder: str, n_deliveries: int) -> Replay:
+    """Archived lines as the text files they came from. Each delivery brings a part of every file."""
+    files = _as_text(lines).selectExpr("*", f"pmod(line_no, {n_deliveries}) AS delivery")
+    waiting, landed = _lay_out(files, folder, ["delivery", "file_name"], "text")
+    return Replay(read_lines(lines.sparkSession.readStream, landed), waiting, landed, n_deliveries)
+
+
+def replay_rows(rows: DataFrame, folder: str, n_deliveries: int) -> Replay:
+    """Any table as Parquet files. Rows are dealt out in turn, so they arrive out of order."""
+    files = rows.selectExpr("*", f"pmod(monotonically_increasing_id(), {n_deliveries}) AS delivery")
+    waiting, landed = _lay_out(files, folder, ["delivery"], "parquet")
+    reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+    return Replay(reader.parquet(landed), waiting, landed, n_deliveries)
+
+
+def _lay_out(rows: DataFrame, folder: str, partition_by: list[str], file_format: str) -> tuple[str, str]:
+    spark, landed = rows.sparkSession, f"{folder}/landed"
+    make_folder(spark, landed)
+    waiting = finished_folders(spark, folder, "waiting").get(0)
+    return waiting or write_folder(rows, folder, "waiting", 0, partition_by, file_format), landed
+
+
+def _as_text(lines: DataFrame) -> DataFrame:
+    # Readers drop a byte order mark that opens a file; a blank line in front keeps it in its line.
+    text = rf"if(startswith(raw_line, '{_BYTE_ORDER_MARK}'), concat('\n', raw_line), raw_line)"
+    return lines.selectExpr("file_name", f"{text} AS raw_line")

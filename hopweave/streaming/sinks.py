@@ -3,16 +3,20 @@
 Each attempt at a micro-batch writes a folder of its own, and readers take one finished folder per
 batch number. A batch that is repeated after a failure therefore never counts twice, and one that
 was half written never counts at all.
+
+Every so many batches are compacted into one folder of the next level, and so on upwards. A reader
+therefore lists and opens a number of folders that grows only with the logarithm of the batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hopweave.sources.storage import list_paths
 from hopweave.sources.tables import finished_folders, write_folder
 
 
@@ -21,12 +25,30 @@ class AppendTable:
     """A table that grows by the rows that ``select`` takes from each micro-batch."""
 
     select: Callable[[DataFrame], DataFrame]
+    _: KW_ONLY
+    compact_every: int = 32
 
     def add(self, path: str, batch: DataFrame, batch_id: int) -> None:
-        write_folder(self.select(batch), path, "batch", batch_id)
+        spark, rows, level, number = batch.sparkSession, self.select(batch), 0, batch_id
+        while True:
+            group = f"{path}/level-{level}/{number // self.compact_every}"
+            write_folder(rows, group, "batch", number)
+            if (number + 1) % self.compact_every:
+                return
+            rows = self._combined(spark, finished_folders(spark, group, "batch").values(), rows.schema)
+            level, number = level + 1, number // self.compact_every
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        return spark.read.schema(schema).parquet(*finished_folders(spark, path, "batch").values())
+        folders, n_compacted = [], 0
+        for level in reversed(range(len(list_paths(spark, path, "level-*")))):
+            # Only the first group that the level above has not taken over matters.
+            found = finished_folders(spark, f"{path}/level-{level}/{n_compacted}", "batch")
+            folders += found.values()
+            n_compacted = n_compacted * self.compact_every + len(found)
+        return self._combined(spark, folders, schema)
+
+    def _combined(self, spark: SparkSession, folders: Iterable[str], schema: StructType) -> DataFrame:
+        return spark.read.schema(schema).parquet(*folders)
 
 
 @dataclass(frozen=True)
@@ -34,24 +56,11 @@ class MergeTable(AppendTable):
     """A table with one row per key, revised by each micro-batch.
 
     ``select`` reduces a batch to one row per key, and ``merge`` folds such rows of one key into
-    one. A batch writes only its own keys, so its cost does not grow with the table. Reading
-    merges those changes into the latest snapshot, which is renewed every so many batches.
+    one. A batch writes only its own keys, so its cost does not grow with the table. Compacting
+    and reading both merge.
     """
 
     merge: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 32
 
-    def add(self, path: str, batch: DataFrame, batch_id: int) -> None:
-        super().add(path, batch, batch_id)
-        if (batch_id + 1) % self.snapshot_every == 0:
-            current = self.read(batch.sparkSession, path, self.select(batch).schema)
-            write_folder(current, path, "snapshot", batch_id)
-
-    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        snapshots = finished_folders(spark, path, "snapshot")
-        covered = max(snapshots, default=-1)
-        batches = finished_folders(spark, path, "batch")
-        folders = [folder for number, folder in batches.items() if number > covered]
-        if snapshots:
-            folders.append(snapshots[covered])
-        return self.merge(spark.read.schema(schema).parquet(*folders))
+    def _combined(self, spark: SparkSession, folders: Iterable[str], schema: StructType) -> DataFrame:
+        return self.merge(super()._combined(spark, folders, schema))

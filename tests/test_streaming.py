@@ -12,8 +12,10 @@ from hopweave.queries.csv_files_sql import INGEST_EDGE_CSV
 from hopweave.queries.dataset import SCHEMAS, Dataset
 from hopweave.sources.csv_export import read_lines
 from hopweave.sources.landing import replay_lines, replay_rows
+from hopweave.sources.storage import OUTPUT_SETTING
 from hopweave.streaming import graph_feeds
 from hopweave.streaming.job import StreamJob
+from hopweave.streaming.sinks import AppendTable
 from tests.brute_force import LocalGraph, group_sources
 from tests.comparison import assert_same_rows, run_sql
 
@@ -26,8 +28,8 @@ class CrashingJob(StreamJob):
         raise InterruptedError
 
 
-def run_with_crashes(replay, job, merged):
-    job = replace(job, tables={**job.tables, merged: replace(job.tables[merged], snapshot_every=2)})
+def run_with_crashes(replay, job):
+    job = replace(job, tables={name: replace(table, compact_every=2) for name, table in job.tables.items()})
     for _ in replay.deliveries():
         with pytest.raises(StreamingQueryException):
             CrashingJob(job.stream, job.folder, job.tables).catch_up()
@@ -36,22 +38,52 @@ def run_with_crashes(replay, job, merged):
 
 
 def test_a_repeated_batch_doubles_no_edge(spark, odd_dir, tmp_path):
-    with replay_lines(Dataset(spark, odd_dir).table("edge_lines"), 3) as replay:
-        job = run_with_crashes(replay, graph_feeds.edge_ingest(replay.stream, str(tmp_path)), "degrees")
-    assert list(tmp_path.glob("degrees/snapshot-*"))
+    replay = replay_lines(Dataset(spark, odd_dir).table("edge_lines"), str(tmp_path), 3)
+    job = run_with_crashes(replay, graph_feeds.edge_ingest(replay.stream, str(tmp_path)))
+    assert list(tmp_path.glob("degrees/level-1/0/batch-*"))
     assert_same_rows(job.read("degrees").toArrow(), run_sql(streams_sql.STREAM_EDGE_INGEST, odd_dir))
     assert_same_rows(job.read("edges").toArrow(), run_sql(INGEST_EDGE_CSV, odd_dir))
     assert job.read("rejected_lines").where("raw_line = '4;5'").collect() == [("b.csv", "field_count", "4;5")]
 
 
 def test_a_repeated_batch_neither_loses_nor_doubles_an_update(spark, odd_dir, tmp_path):
-    with replay_rows(Dataset(spark, odd_dir).table("node_updates"), 3) as replay:
-        job = run_with_crashes(replay, graph_feeds.node_upsert(replay.stream, str(tmp_path), 32), "nodes")
+    replay = replay_rows(Dataset(spark, odd_dir).table("node_updates"), str(tmp_path), 3)
+    job = run_with_crashes(replay, graph_feeds.node_upsert(replay.stream, str(tmp_path), 32))
     expected = run_sql(streams_sql.STREAM_NODE_UPSERT, odd_dir)
     assert_same_rows(job.read("nodes").select(*expected.column_names).toArrow(), expected)
     assert sorted(row.update_id for row in job.read("rejected_updates").collect()) == list(range(100, 108))
 
 
+def test_a_backfill_that_was_cut_off_goes_on_in_another_session(spark, odd_dir, tmp_path, monkeypatch):
+    def backfill():
+        session = spark.newSession()
+        session.conf.set(OUTPUT_SETTING, str(tmp_path))
+        return streams.stream_node_upsert(session, odd_dir)
+
+    def add_first_batch_only(job, batch, batch_id, add_batch=StreamJob._add_batch):
+        if batch_id:
+            raise InterruptedError
+        add_batch(job, batch, batch_id)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StreamJob, "_add_batch", add_first_batch_only)
+        backfill()
+    assert_same_rows(backfill().toArrow(), run_sql(streams_sql.STREAM_NODE_UPSERT, odd_dir))
+    assert len(list(tmp_path.glob("*/*/run-*/nodes/level-0/0/batch-*"))) == 2
+    backfill()
+    assert len(list(tmp_path.glob("*/*/run-*"))) == 2
+
+
+def test_compaction_keeps_every_row_and_leaves_few_folders_to_read(spark, tmp_path):
+    table = AppendTable(lambda batch: batch, compact_every=3)
+    for number in range(11):
+        batch = spark.range(number, number + 1, 1, 1)
+        table.add(str(tmp_path), batch, number)
+        content = table.read(spark, str(tmp_path), batch.schema)
+        assert sorted(row.id for row in content.collect()) == list(range(number + 1))
+    assert len({path.rpartition("/")[0] for path in content.inputFiles()}) == 3
+
+
 def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
     (tmp_path / "in").mkdir()
     job = graph_feeds.node_ingest(read_lines(spark.readStream, f"{tmp_path}/in"), f"{tmp_path}/out", 1)
