@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.columns import DST, MASKS, NO_LABEL, SPLITS, SRC
+from hopweave.columns import DST, MASKS, NO_LABEL, NODE_COLUMNS, SPLITS, SRC
 from hopweave.functions.vectors import all_finite, is_class, is_finite_vector, is_set
 from hopweave.limits import HOT_KEY_ROWS
+from hopweave.operators.sizes import complete_sizes, vector_widths
 from hopweave.operators.skew import ROW_OVERHEAD_BYTES, HotKeys, fits_broadcast, sized
 from hopweave.session import in_parallel
 
@@ -57,7 +59,13 @@ class GraphProfile:
         return sized(table, self._table_bytes(value_bytes))
 
     def join(
-        self, edges: DataFrame, table: DataFrame, end: str, how: str = "inner", value_bytes: int = 8
+        self,
+        edges: DataFrame,
+        table: DataFrame,
+        end: str,
+        how: str = "inner",
+        value_bytes: int = 8,
+        salt_by: Sequence[str] = (SRC, DST),
     ) -> DataFrame:
         """Join one end of the edges to a table with at most one row per ``node_id``.
 
@@ -66,7 +74,7 @@ class GraphProfile:
         table = table.withColumnRenamed("node_id", end)
         if fits_broadcast(table, self._table_bytes(value_bytes)):
             return edges.join(table.hint("broadcast"), end, how)
-        return self.hubs.join(edges, table, end, how)
+        return self.hubs.join(edges, table, end, how, salt_by)
 
     def flag_ends(self, edges: DataFrame, nodes: DataFrame, flag: str = "true") -> DataFrame:
         """Add ``src_flag`` and ``dst_flag``: a SQL test on the end's node, null if there is none."""
@@ -84,6 +92,7 @@ class Graph:
 
     ``nodes`` has a unique ``node_id``, finite ``features``, a ``label`` and three boolean masks.
     ``edges`` has ``src_node_id`` and ``dst_node_id``, both nodes, and one self-loop per node.
+    ``unchecked_edges`` is the table that ``edges`` is filtered from at each use, if there is one.
     """
 
     nodes: DataFrame
@@ -91,6 +100,7 @@ class Graph:
     feature_width: int
     n_classes: int
     profile: GraphProfile
+    unchecked_edges: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -104,27 +114,51 @@ class Graph:
     def members(self, split: str) -> DataFrame:
         return split_members(self.nodes, split, self.n_classes)
 
+    def edges_at(self, end: str, chosen: DataFrame) -> DataFrame:
+        """The edges whose given end is one of the distinct ``node_id`` values. Only they get checked."""
+        ids = chosen.select("node_id")
+        if self.unchecked_edges is None:
+            return self.profile.join(self.edges, ids, end, "left_semi").select(SRC, DST)
+        ids = self.nodes.select("node_id").join(self.profile.per_node(ids, 0), "node_id", "left_semi")
+        return _edges_between(self.profile, self.unchecked_edges, end, ids, self.nodes)
+
     def with_edges(self, edges: DataFrame) -> Graph:
         """The same nodes with a subset of the edges."""
-        return replace(self, edges=edges)
+        return replace(self, edges=edges, unchecked_edges=None)
 
     def loops_only(self) -> Graph:
         """The same nodes, each cut off from its neighbours."""
         loops = self_loops(self.nodes)
-        return replace(self, edges=loops, profile=GraphProfile(self.nodes, loops.limit(0)))
+        return replace(self.with_edges(loops), profile=GraphProfile(self.nodes, loops.limit(0)))
+
+    def fingerprint(self) -> str:
+        """A checksum of all nodes and edges, whatever their order. It takes one pass over them."""
+        hashes = self.nodes.select(F.xxhash64(*NODE_COLUMNS)).union(self.edges.select(F.xxhash64(SRC, DST)))
+        return str(hashes.toDF("hash").selectExpr("sum(CAST(hash AS decimal(28)))").first()[0])
 
 
-def build_graph(nodes: DataFrame, edges: DataFrame, feature_width: int, n_classes: int) -> Graph:
+def build_graph(
+    nodes: DataFrame, edges: DataFrame, feature_width: int | None = None, n_classes: int | None = None
+) -> Graph:
     """Keep the usable nodes and the edges between them, and give each node exactly one self-loop.
 
-    Node ids must be unique. Building from a built graph's own tables changes nothing.
+    A size that is not stated is taken from the nodes. Node ids must be unique. Building from a
+    built graph's own tables changes nothing.
     """
-    profile = GraphProfile(nodes, edges)
-    usable = usable_nodes(nodes, feature_width)
+    feature_width, n_classes = complete_sizes(vector_widths(standard_nodes(nodes)), feature_width, n_classes)
+    profile, usable = GraphProfile(nodes, edges), usable_nodes(nodes, feature_width)
+    checked = _edges_between(profile, edges, SRC, usable, usable)
+    return Graph(usable, checked, feature_width, n_classes, profile, edges)
+
+
+def _edges_between(
+    profile: GraphProfile, edges: DataFrame, end: str, chosen: DataFrame, nodes: DataFrame
+) -> DataFrame:
+    """The edges with the given end among the chosen nodes and the other among all, with single loops."""
     links = remove_self_loops(edges.select(SRC, DST))
-    for end in (SRC, DST):
-        links = profile.join(links, usable.select("node_id"), end, "left_semi")
-    return Graph(usable, with_single_loops(links, usable), feature_width, n_classes, profile)
+    for column, allowed in ((end, chosen), (DST if end == SRC else SRC, nodes)):
+        links = profile.join(links, allowed.select("node_id"), column, "left_semi")
+    return with_single_loops(links, chosen)
 
 
 def standard_nodes(nodes: DataFrame) -> DataFrame:
@@ -191,6 +225,19 @@ def add_self_loops(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return given.unionByName(self_loops(nodes).selectExpr("*", "true AS added"))
 
 
+def add_reverse_edges(edges: DataFrame) -> DataFrame:
+    """The complete edges, and as many ``added`` ones as give any two ids equally many edges each way."""
+    surplus = F.expr(f"sum(if({SRC} < {DST}, 1, -1)) AS upward")
+    pairs = remove_self_loops(edges).groupBy(F.least(SRC, DST).alias("low"), F.greatest(SRC, DST).alias("high"))
+    missing = (
+        pairs.agg(surplus)
+        .where("upward <> 0")
+        .selectExpr(f"if(upward > 0, high, low) AS {SRC}", f"if(upward > 0, low, high) AS {DST}", "abs(upward) AS n_edges")
+    )
+    given = complete_edges(edges).selectExpr(SRC, DST, "false AS added")
+    return given.union(number_parallel_edges(missing).selectExpr(SRC, DST, "true AS added"))
+
+
 def with_single_loops(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges with their self-loops replaced by exactly one per node."""
     return self_loops(nodes).unionByName(remove_self_loops(edges))

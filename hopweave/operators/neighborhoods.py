@@ -14,16 +14,6 @@ from hopweave.sources.storage import checkpoint, checkpoint_measured
 _SKETCH_LOG_SIZE = 11
 
 
-def edges_into(graph: Graph, targets: DataFrame) -> DataFrame:
-    """Every edge that ends at one of the distinct ``node_id`` values."""
-    return graph.profile.join(graph.edges, targets.select("node_id"), DST, "left_semi").select(SRC, DST)
-
-
-def edges_out_of(graph: Graph, origins: DataFrame) -> DataFrame:
-    """Every edge that starts at one of the distinct ``node_id`` values."""
-    return graph.profile.join(graph.edges, origins.select("node_id"), SRC, "left_semi").select(SRC, DST)
-
-
 def batch_inputs(graph: Graph, batches: DataFrame) -> DataFrame:
     """Per batch, its own nodes (``is_dst``) and the distinct sources of their in-edges."""
     edges = graph.profile.join(graph.edges, batches.select("node_id", "batch_id"), DST)
@@ -31,9 +21,9 @@ def batch_inputs(graph: Graph, batches: DataFrame) -> DataFrame:
 
 
 def gather_features(graph: Graph, inputs: DataFrame) -> DataFrame:
-    """Add each input's ``features``. A node occurs once per batch, so no key is hot."""
+    """Add each input's ``features``. A hub, which is an input of every batch, is salted by batch."""
     features = graph.nodes.select("node_id", "features")
-    joined = inputs.join(graph.profile.per_node(features, 4 * graph.feature_width + 24), "node_id")
+    joined = graph.profile.join(inputs, features, "node_id", "inner", 4 * graph.feature_width + 24, ["batch_id"])
     return joined.select(*inputs.columns, "features")
 
 

@@ -1,8 +1,8 @@
-"""Shortest distances to a set of nodes, without a limit on depth.
+"""What is connected to what, without a limit on depth: components, and distances to a set of nodes.
 
-This is breadth-first search against the edges, on a table that shrinks as nodes are settled. Long
-chains would cost one pass per node, so whenever the remaining paths can be joined end to end
-within the size of the edge table, they are, and from then on every pass covers twice as many hops.
+Distances come from breadth-first search against the edges, on a table that shrinks as nodes are
+settled. Long chains would cost one pass per node, so whenever the remaining paths can be joined end to
+end within the size of the edge table, they are, and from then on every pass covers twice as many hops.
 """
 
 from __future__ import annotations
@@ -12,15 +12,27 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.columns import DST, SRC
-from hopweave.operators.graph import Graph, remove_self_loops
-from hopweave.operators.skew import ROW_OVERHEAD_BYTES, sized
-from hopweave.sources.storage import checkpoint, checkpoint_measured
+from hopweave.columns import DST, NO_LABEL, SRC
+from hopweave.operators.components import component_labels
+from hopweave.operators.graph import Graph, remove_self_loops, training_label
+from hopweave.operators.skew import ROW_OVERHEAD_BYTES, fits_broadcast, join_many_to_many, lookup
+from hopweave.sources.storage import checkpoint, checkpoint_counted, checkpoint_measured
 
 # The passes' results are folded into one table this often, which keeps the final plan small.
 _MAX_UNION_WIDTH = 32
 
 
+def node_components(graph: Graph) -> DataFrame:
+    """Per node, its component with direction ignored: the smallest id, ``n_nodes`` and ``n_train`` in it."""
+    labels = graph.profile.per_node(component_labels(graph.edges, SRC, DST), 8)
+    nodes = graph.nodes.selectExpr("node_id", f"{training_label(graph.n_classes)} <> {NO_LABEL} AS trains")
+    nodes = checkpoint(nodes.join(labels, "node_id"))
+    totals = ("min(node_id) AS component_id", "count(*) AS n_nodes", "count_if(trains) AS n_train")
+    components, n_components = checkpoint_counted(nodes.groupBy("component").agg(*map(F.expr, totals)))
+    joined = lookup(nodes, components, "component", n_components * (ROW_OVERHEAD_BYTES + 24))
+    return joined.drop("component", "trains")
+
+
 def hops_to(graph: Graph, targets: DataFrame) -> DataFrame:
     """Per node, ``hops``: the fewest edges on a path from it to a target, or null if there is none."""
     profile = graph.profile
@@ -63,6 +75,9 @@ def hops_to(graph: Graph, targets: DataFrame) -> DataFrame:
 
 
 def _join_end_to_end(first: DataFrame, n_first: int, second: DataFrame) -> DataFrame:
-    first = sized(first.selectExpr(SRC, f"{DST} AS middle"), n_first * (ROW_OVERHEAD_BYTES + 16))
-    joined = first.join(second.selectExpr(f"{SRC} AS middle", DST), "middle")
+    first, second = first.selectExpr(SRC, f"{DST} AS middle"), second.selectExpr(f"{SRC} AS middle", DST)
+    if fits_broadcast(first, n_first * (ROW_OVERHEAD_BYTES + 16)):
+        joined = first.hint("broadcast").join(second, "middle")
+    else:
+        joined = join_many_to_many(checkpoint(first), second, "middle")
     return remove_self_loops(joined.select(SRC, DST)).distinct()

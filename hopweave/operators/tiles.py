@@ -22,10 +22,12 @@ from hopweave.limits import HOT_KEY_ROWS, TASK_BYTES, ceil_div
 from hopweave.model.block import Block, number_locally
 from hopweave.model.network import Network
 from hopweave.operators.graph import UNSOUND_GRAPH, Graph
-from hopweave.operators.skew import ROW_OVERHEAD_BYTES, HotKeys, sized
+from hopweave.operators.skew import ROW_OVERHEAD_BYTES, HotKeys, fits_broadcast
 from hopweave.sources.storage import checkpoint
 
-_TILE_SCHEMA = "tile int, node_ids array<bigint>, n_dst int, src binary, degrees binary, copies binary"
+_TILE_SCHEMA = (
+    "tile int, node_ids array<bigint>, in_degrees array<bigint>, src binary, degrees binary, copies binary"
+)
 
 # A task's memory per edge: local ids and a few numbers per head.
 _EDGE_BYTES = 96
@@ -67,11 +69,13 @@ class Tiles:
     """A graph's edges, tiled once and then used by any number of layers and passes.
 
     ``edges`` has one row per tile. ``routes`` gives each node's ``slot`` in every tile it is part
-    of. A node's results come together in its *home* tile, which follows from its id.
+    of, and its ``in_degree`` there. A node's results come together in its *home* tile, which follows
+    from its id.
     """
 
     edges: DataFrame
     routes: DataFrame
+    routes_bytes: int
     n_tiles: int
     n_tasks: int
     hubs: HotKeys
@@ -101,10 +105,15 @@ class Tiles:
             edges = graph.edges.selectExpr(SRC, DST, "1L AS n_edges", "0L AS piece")
         edges = edges.selectExpr(SRC, DST, "n_edges", f"{_tile(DST, 'piece', n_tiles)} AS tile")
         packed = checkpoint(_by_tile(edges, n_tasks).applyInArrow(_pack, _TILE_SCHEMA))
-        routes = packed.selectExpr("tile", "n_dst", "posexplode(node_ids) AS (slot, node_id)")
-        routes = routes.selectExpr("node_id", "tile", "slot", "slot < n_dst AS is_dst")
-        routes = sized(routes, min(n_nodes * n_tiles, 2 * n_edges) * (ROW_OVERHEAD_BYTES + 16))
-        return cls(packed.drop("node_ids"), routes, n_tiles, n_tasks, hubs)
+        routes = packed.selectExpr("tile", "in_degrees", "posexplode(node_ids) AS (slot, node_id)").selectExpr(
+            "node_id", "tile", "slot", "slot < size(in_degrees) AS is_dst", "get(in_degrees, slot) AS in_degree"
+        )
+        routes_bytes = min(n_nodes * n_tiles, 2 * n_edges) * (ROW_OVERHEAD_BYTES + 16)
+        return cls(packed.drop("node_ids", "in_degrees"), routes, routes_bytes, n_tiles, n_tasks, hubs)
+
+    def in_degrees(self) -> DataFrame:
+        """Each destination's ``in_degree``, without another pass over the edges."""
+        return self.routes.where("is_dst").groupBy("node_id").agg(F.expr("sum(in_degree) AS in_degree"))
 
     def exchange(self, nodes: DataFrame, over_edges: EdgeStep, at_nodes: NodeStep) -> DataFrame:
         """Send the nodes' vectors over the edges, and bring the results back to the nodes.
@@ -116,7 +125,7 @@ class Tiles:
         carried = nodes.drop("signal", "reply").schema.toNullable()
         home = _tile("node_id", "0", self.n_tiles)
         mail = (
-            nodes.join(self.routes, "node_id")
+            self._routed(nodes)
             .selectExpr("*", f"is_dst AND tile = {home} AS is_home")
             .selectExpr(
                 "tile",
@@ -155,6 +164,13 @@ class Tiles:
         homes = _by_tile(partials.withColumn("tile", F.expr(home)), self.n_tasks)
         return homes.applyInArrow(at_home, schema)
 
+    def _routed(self, nodes: DataFrame) -> DataFrame:
+        """Each node once per route. A hub has a route to every tile, so its copies are made by many tasks."""
+        routes = self.routes.drop("in_degree")
+        if fits_broadcast(routes, self.routes_bytes):
+            return nodes.join(routes.hint("broadcast"), "node_id")
+        return self.hubs.join(routes, nodes, "node_id", "inner", ["tile"])
+
 
 def _count_tiles(spark: SparkSession, networks: Sequence[Network], n_nodes: int, n_edges: int) -> int:
     """Enough tiles for each to fit a task, and to keep all cores busy unless the graph is tiny."""
@@ -185,14 +201,15 @@ def _pack(edges: pa.Table) -> pa.Table:
     node_ids, src = number_locally(destinations, edges[SRC].to_numpy())
     pairs, pair = np.unique(dst * len(node_ids) + src, return_inverse=True)
     dst, src = np.divmod(pairs, len(node_ids))
+    copies = np.bincount(pair, edges["n_edges"])
     return pa.table(
         {
             "tile": edges["tile"][:1],
             "node_ids": to_lists(node_ids[None]),
-            "n_dst": np.int32([len(destinations)]),
+            "in_degrees": to_lists(np.int64([np.bincount(dst, copies)])),
             "src": to_packed(np.int32([src])),
             "degrees": to_packed(np.int32([np.bincount(dst)])),
-            "copies": to_packed(np.int64([np.bincount(pair, edges["n_edges"])])),
+            "copies": to_packed(np.int64([copies])),
         }
     )
 

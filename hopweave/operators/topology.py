@@ -19,11 +19,6 @@ def in_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(DST).count().toDF("node_id", "in_degree")
 
 
-def with_in_degree(graph: Graph, nodes: DataFrame) -> DataFrame:
-    """Add ``in_degree`` to a table with one row for each of some of the graph's nodes."""
-    return nodes.join(graph.profile.per_node(in_degrees(graph.edges), 8), "node_id")
-
-
 def degrees(edges: DataFrame) -> DataFrame:
     """``in_degree``, ``out_degree`` and ``n_loops`` of every end. A loop counts in both degrees."""
     ends = edges.selectExpr(

@@ -8,17 +8,15 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from hopweave.columns import SRC
+from hopweave.columns import DST, SRC
 from hopweave.model.network import Network
 from hopweave.operators.graph import Graph, split_members
 from hopweave.operators.metrics import accuracy, split_metrics
-from hopweave.operators.neighborhoods import edges_into
 from hopweave.operators.propagation import PREDICTIONS, STATES, Readout, propagate
 from hopweave.operators.sampling import ALL_NEIGHBORS, NeighborSampler
 from hopweave.operators.tiles import Tiles
-from hopweave.operators.topology import with_in_degree
 from hopweave.session import in_parallel
-from hopweave.sources.storage import checkpoint, checkpoint_measured
+from hopweave.sources.storage import checkpoint, checkpoint_counted
 from hopweave.sources.tables import read_table, table_exists, table_version, write_table
 
 
@@ -27,6 +25,13 @@ def apply_network(graph: Graph, network: Network, readout: Readout) -> DataFrame
     return propagate(Tiles.of(graph, network), graph.nodes, network, readout)
 
 
+def apply_with_degrees(graph: Graph, network: Network, readout: Readout) -> DataFrame:
+    """``apply_network`` with each node's ``in_degree``, from the same pass over the edges."""
+    tiles = Tiles.of(graph, network)
+    in_degrees = graph.profile.per_node(tiles.in_degrees(), 8)
+    return propagate(tiles, graph.nodes, network, readout).join(in_degrees, "node_id")
+
+
 def predict(graph: Graph, network: Network) -> DataFrame:
     """Every node with its ``log_probs`` and ``pred``, the most probable class."""
     return apply_network(graph, network, PREDICTIONS)
@@ -41,8 +46,8 @@ def predict_targets(graph: Graph, network: Network, targets: DataFrame) -> DataF
     """``predict`` for some distinct nodes only. Vectors travel just along the edges they depend on."""
     tilings: list[Tiles] = []
     for _ in network.layers:
-        edges, measured = checkpoint_measured(edges_into(graph, targets), count="count(*)")
-        tilings.insert(0, Tiles.of(graph.with_edges(edges), network, max_edges=measured["count"]))
+        edges, n_edges = checkpoint_counted(graph.edges_at(DST, targets))
+        tilings.insert(0, Tiles.of(graph.with_edges(edges), network, max_edges=n_edges))
         targets = edges.selectExpr(f"{SRC} AS node_id").distinct()
     inputs = graph.nodes.join(graph.profile.per_node(targets, 0), "node_id", "left_semi")
     return propagate(tilings, inputs, network, PREDICTIONS)
@@ -117,6 +122,6 @@ def compare(graph: Graph, networks: Mapping[str, Network]) -> DataFrame:
 
 def accuracy_by_degree(graph: Graph, network: Network, split: str = "test") -> DataFrame:
     """A split's accuracy by ``degree_from``, the largest power of two within the in-degree."""
-    members = with_in_degree(graph, split_members(predict(graph, network), split, graph.n_classes))
+    members = split_members(apply_with_degrees(graph, network, PREDICTIONS), split, graph.n_classes)
     banded = members.selectExpr("*", "shiftleft(1L, length(bin(in_degree)) - 1) AS degree_from")
     return accuracy(banded, ["degree_from"])

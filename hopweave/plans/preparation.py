@@ -16,6 +16,7 @@ from hopweave.operators.graph import (
     self_loops,
     standard_nodes,
 )
+from hopweave.operators.sizes import complete_sizes, vector_widths
 from hopweave.operators.topology import node_indexes, renumber_edges
 from hopweave.operators.updates import apply_updates, rejected_updates
 from hopweave.sources.storage import checkpoint
@@ -23,7 +24,7 @@ from hopweave.sources.tables import read_table, write_table, write_tables
 
 
 def prepare_graph(
-    nodes: DataFrame, edges: DataFrame, feature_width: int, output: str
+    nodes: DataFrame, edges: DataFrame, feature_width: int | None, output: str
 ) -> dict[str, DataFrame]:
     """Store what ``build_graph`` makes of the tables, and return the stored tables by name.
 
@@ -31,7 +32,9 @@ def prepare_graph(
     parallel edges). What was set aside is in ``rejected_nodes`` and ``rejected_edges`` with a
     reason; equal edges share a row there and are counted in ``n_edges``.
     """
-    profile, nodes, usable = GraphProfile(nodes, edges), standard_nodes(nodes), is_usable(feature_width)
+    profile, nodes = GraphProfile(nodes, edges), standard_nodes(nodes)
+    feature_width = feature_width or complete_sizes(vector_widths(nodes))[0]
+    usable = is_usable(feature_width)
     edge_reason = f"""CASE
         WHEN {SRC} IS NULL OR {DST} IS NULL THEN 'null_end'
         WHEN src_flag IS NULL OR dst_flag IS NULL THEN 'unknown_end'
@@ -49,11 +52,14 @@ def prepare_graph(
     )
 
 
-def load_prepared_graph(spark: SparkSession, folder: str, feature_width: int, n_classes: int) -> Graph:
+def load_prepared_graph(
+    spark: SparkSession, folder: str, feature_width: int | None = None, n_classes: int | None = None
+) -> Graph:
     """The graph that ``prepare_graph`` stored. Its edges need no checking against the nodes."""
     nodes = standard_nodes(read_table(spark, f"{folder}/nodes"))
     edges = read_table(spark, f"{folder}/edges").select(SRC, DST)
-    return Graph(nodes, edges, feature_width, n_classes, GraphProfile(nodes, edges))
+    sizes = complete_sizes(vector_widths(nodes), feature_width, n_classes)
+    return Graph(nodes, edges, *sizes, GraphProfile(nodes, edges))
 
 
 def merge_updates(updates: DataFrame, feature_width: int, folder: str) -> DataFrame:

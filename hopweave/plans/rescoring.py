@@ -4,28 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hopweave.columns import DST
+from hopweave.columns import DST, SRC
 from hopweave.model.network import Network
 from hopweave.operators.graph import Graph
-from hopweave.operators.neighborhoods import edges_out_of
 from hopweave.operators.updates import upsert
-from hopweave.plans.inference import predict, predict_targets
-from hopweave.sources.storage import checkpoint, checkpoint_measured
+from hopweave.plans.inference import predict_targets
+from hopweave.sources.storage import checkpoint
 from hopweave.sources.tables import read_table, write_table
 
-# Once changes have reached this share of the nodes, their neighbourhoods cover nearly the whole
-# graph, and tracing them further costs more than scoring everything.
-_WHOLE_GRAPH_SHARE = 0.05
-
 
 def rescore(graph: Graph, network: Network, changed: DataFrame) -> DataFrame:
-    """Fresh predictions for at least every node that a changed or new ``node_id`` can influence.
+    """Fresh predictions for exactly the nodes that a changed or new ``node_id`` can influence.
 
     ``graph`` is the graph after the change. A change travels one edge further with each layer.
     """
-    affected = _few_affected(graph, changed, len(network.layers))
-    scored = predict(graph, network) if affected is None else predict_targets(graph, network, affected)
-    return checkpoint(scored.select("node_id", "log_probs", "pred"))
+    affected = changed.select("node_id").distinct()
+    for _ in network.layers:
+        affected = checkpoint(graph.edges_at(SRC, affected).selectExpr(f"{DST} AS node_id").distinct())
+    return checkpoint(predict_targets(graph, network, affected).select("node_id", "log_probs", "pred"))
 
 
 def merge_predictions(fresh: DataFrame, path: str) -> DataFrame:
@@ -36,15 +32,3 @@ def merge_predictions(fresh: DataFrame, path: str) -> DataFrame:
     before = read_table(fresh.sparkSession, path)
     after = write_table(upsert(before, fresh), path)
     return after.join(before.selectExpr("node_id", "pred AS old_pred"), "node_id", "left")
-
-
-def _few_affected(graph: Graph, changed: DataFrame, n_hops: int) -> DataFrame | None:
-    """The nodes within so many edges downstream of a change, or ``None`` if they are not few."""
-    affected = changed.select("node_id")
-    for hop in range(n_hops + 1):
-        if hop:
-            affected = edges_out_of(graph, affected).selectExpr(f"{DST} AS node_id")
-        affected, measured = checkpoint_measured(affected.distinct(), count="count(*)")
-        if measured["count"] > _WHOLE_GRAPH_SHARE * graph.profile.max_nodes:
-            return None
-    return affected

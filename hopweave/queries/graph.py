@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hopweave.columns import DST, SRC
 from hopweave.operators import graph as graph_ops
 from hopweave.operators import neighborhoods, profiling, topology
-from hopweave.operators.reach import hops_to
-from hopweave.plans import preparation
+from hopweave.operators.reach import hops_to, node_components
+from hopweave.plans import partitioning, preparation
 from hopweave.queries.dataset import FAN_OUTS, N_CLASSES, N_FEATURES, Dataset
 from hopweave.sources.tables import write_table
 
@@ -54,6 +54,11 @@ def add_self_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_ops.add_self_loops(data.table("graph_edges"), data.table("graph_nodes"))
 
 
+def add_reverse_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete edge rows made symmetric, without doubling edges that already have their reverse."""
+    return graph_ops.add_reverse_edges(Dataset(spark, data_dir).table("graph_edges"))
+
+
 def prepare_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the graph and quarantine the rest; gives the stored edges, parallel ones numbered."""
     data = Dataset(spark, data_dir)
@@ -87,10 +92,21 @@ def renumber_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.export_coordinates(data.graph(), data.output("renumber_edges"))
 
 
+def partition_graph(spark: SparkSession, data_dir: str, n_parts: int = 3) -> DataFrame:
+    """Store the graph as balanced, self-contained parts; gives each part's nodes and their out-edges in it."""
+    data = Dataset(spark, data_dir)
+    return partitioning.write_parts(data.graph(), n_parts, data.output("partition_graph"))
+
+
+def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's connected component and its train members, to show what training can never reach."""
+    return node_components(Dataset(spark, data_dir).graph())
+
+
 def full_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every in-edge of the nodes that have the validation mask."""
     graph = Dataset(spark, data_dir).graph()
-    return neighborhoods.edges_into(graph, graph.nodes.where("val_mask"))
+    return graph.edges_at(DST, graph.nodes.where("val_mask"))
 
 
 def frontier_depth(spark: SparkSession, data_dir: str) -> DataFrame:

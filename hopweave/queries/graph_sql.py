@@ -58,6 +58,14 @@ WHERE src_node_id IS NOT NULL AND dst_node_id IS NOT NULL
 UNION ALL
 SELECT node_id, node_id, true FROM graph_nodes"""
 
+ADD_REVERSE_EDGES = """
+WITH given AS (SELECT * FROM graph_edges WHERE src_node_id IS NOT NULL AND dst_node_id IS NOT NULL),
+counted AS (SELECT src_node_id AS u, dst_node_id AS v, count(*) AS n FROM given GROUP BY ALL)
+SELECT src_node_id, dst_node_id, false AS added FROM given
+UNION ALL
+SELECT forth.v, forth.u, unnest(range(forth.n - coalesce(back.n, 0))) >= 0
+FROM counted forth LEFT JOIN counted back ON back.u = forth.v AND back.v = forth.u"""
+
 PREPARE_GRAPH = f"""
 WITH {GRAPH}
 SELECT *, (row_number() OVER (PARTITION BY src_node_id, dst_node_id) - 1)::INTEGER AS dup FROM edges"""

@@ -11,10 +11,9 @@ from hopweave.operators import attention
 from hopweave.operators.graph import build_graph
 from hopweave.operators.propagation import MESSAGES
 from hopweave.operators.skew import spread
-from hopweave.operators.topology import with_in_degree
 from hopweave.operators.updates import accepted_updates, apply_updates
 from hopweave.plans import inference, rescoring
-from hopweave.queries.dataset import N_CLASSES, N_FEATURES, Dataset
+from hopweave.queries.dataset import GRAPH_TABLES, N_CLASSES, N_FEATURES, Dataset
 from hopweave.session import in_parallel
 from hopweave.sources.storage import checkpoint
 
@@ -42,7 +41,7 @@ def edge_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
 def aggregate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's attention-weighted sum of its sources' projections, per first-layer head."""
     graph, network = Dataset(spark, data_dir).graph_and_network("base")
-    messages = with_in_degree(graph, inference.apply_network(graph, network.slice(0, 1), MESSAGES))
+    messages = inference.apply_with_degrees(graph, network.slice(0, 1), MESSAGES)
     by_head = messages.selectExpr("node_id", "in_degree", "posexplode(messages) AS (head, message)")
     return by_head.select("node_id", "head", "in_degree", "message")
 
@@ -76,7 +75,8 @@ def deep_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every node with the three layers of ``deep``. After a stop, a rerun skips finished layers."""
     data = Dataset(spark, data_dir)
     graph, network = data.graph_and_network("deep")
-    return inference.score_layer_by_layer(graph, network, data.output("deep_inference"), data.graph_version())
+    version = data.version(*GRAPH_TABLES)
+    return inference.score_layer_by_layer(graph, network, data.output("deep_inference"), version)
 
 
 def evaluate_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,19 +63,21 @@ def file_name(file_path: str) -> str:
     return _unescape(f"nvl({_unescape(folder)}, substring_index({file_path}, '/', -1))")
 
 
-def parse_node_lines(lines: DataFrame, n_features: int = DEFAULT_N_FEATURES) -> DataFrame:
+def parse_node_lines(lines: DataFrame, n_features: int | None = DEFAULT_N_FEATURES) -> DataFrame:
     """Add ``status`` and the typed node columns, which mean something only if it is ``ok``.
 
     The status is the first of ``blank``, ``field_count``, ``bad_id``, ``bad_feature``,
-    ``bad_label`` and ``bad_mask`` that applies.
+    ``bad_label`` and ``bad_mask`` that applies. ``None`` allows any positive number of features.
     """
-    label, *masks = (f"get(fields, {n_features + place})" for place in range(1, len(MASKS) + 2))
+    n_others = len(column_names(0))
+    width = n_features or f"greatest(size(fields) - {n_others}, 1)"
+    label, *masks = (f"get(fields, {width} + {place})" for place in range(1, len(MASKS) + 2))
     # Among strings of these characters, the cast to float accepts exactly the numbers.
     plain = r"array_join(feature_fields, ',') RLIKE r'^[-+,.0-9eE ]*+\z'"
     sound_masks = " AND ".join(_matches(mask, f"{_NUMBER}|{_BOOLEAN}|") for mask in masks)
     status = f"""CASE
         WHEN trim(raw_line) = '' THEN '{BLANK}'
-        WHEN size(fields) <> {len(column_names(n_features))} THEN 'field_count'
+        WHEN size(fields) <> {width} + {n_others} THEN 'field_count'
         WHEN node_id IS NULL THEN 'bad_id'
         WHEN NOT {all_finite("features")} THEN 'bad_feature'
         WHEN label IS NULL AND trim({label}) <> '' THEN 'bad_label'
@@ -83,7 +85,7 @@ def parse_node_lines(lines: DataFrame, n_features: int = DEFAULT_N_FEATURES) ->
         ELSE '{OK}' END"""
     return (
         lines.selectExpr("*", "split(raw_line, ',') AS fields")
-        .selectExpr("*", f"slice(fields, 2, {n_features}) AS feature_fields")
+        .selectExpr("*", f"slice(fields, 2, {width}) AS feature_fields")
         .selectExpr(
             "*",
             f"{_integer('fields[0]', 'bigint')} AS node_id",
@@ -110,6 +112,13 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_widths(lines: DataFrame) -> DataFrame:
+    """The ``label`` of each node line that is not blank and, if it is well-formed, its ``width``."""
+    # As a generator's output the status is worked out once, and not again in the filter.
+    entry = f"named_struct('status', status, 'width', if(status = '{OK}', size(features), NULL), 'label', label)"
+    return parse_node_lines(lines, None).selectExpr(f"inline(array({entry}))").where(f"status <> '{BLANK}'")
+
+
 def well_formed(parsed: DataFrame) -> DataFrame:
     return parsed.where(f"status = '{OK}'")
 
