@@ -17,7 +17,6 @@ from hopweave.plans.preparation import load_prepared_graph, prepare_graph
 from hopweave.plans.settings import TrainingSettings
 from hopweave.queries import batches, csv_files, graph, metrics, sampling, scoring, streams, training
 from hopweave.session import start_session
-from hopweave.sources.csv_export import DEFAULT_N_FEATURES
 from hopweave.sources.tables import read_table, write_table
 from hopweave.sources.weights import load_network
 
@@ -47,10 +46,7 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     chosen = {field.name: getattr(options, field.name) for field in fields(TrainingSettings)}
     settings, loaded = TrainingSettings(**chosen), _load_graph(spark, options)
-    state = f"{options.output}/state" if options.resumable else None
-    model = experiments.fit_and_save(loaded, settings, options.output, state)
-    write_table(model.history, f"{options.output}/history")
-    return inference.evaluate(loaded, model.network)
+    return experiments.train(loaded, settings, options.output, options.resumable)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -78,10 +74,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     tables = argparse.ArgumentParser(add_help=False)
-    tables.add_argument("--features", type=int, default=DEFAULT_N_FEATURES, help="features per node")
+    tables.add_argument("--features", type=int, help="features per node; default: the commonest number")
     tables.add_argument("--output", required=True, help="folder for the tables that are written")
     source = argparse.ArgumentParser(add_help=False, parents=[tables])
-    source.add_argument("--classes", type=int, required=True, help="labels from 0 to below this are classes")
+    source.add_argument("--classes", type=int, help="labels from 0 to below this are classes; default: all")
     forms = source.add_mutually_exclusive_group(required=True)
     forms.add_argument("--csv", nargs=2, metavar=("NODES", "EDGES"), help="headerless CSV files")
     forms.add_argument("--parquet", nargs=2, metavar=("NODES", "EDGES"), help="node and edge tables")

@@ -2,6 +2,7 @@
 
 In-edges are indexed once, as chunked adjacency lists. A draw picks positions in a node's list
 and joins only the chunks that hold them, so a hub that every batch reaches is never scanned.
+The index is stored in the layout of those joins, so a draw shuffles nothing but its requests.
 All randomness is hashed from the seed and the request: reruns and retried tasks agree.
 """
 
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from hopweave.columns import DST, SRC
 from hopweave.functions.randomness import random_subsets
 from hopweave.operators.graph import Graph
-from hopweave.operators.skew import ROW_OVERHEAD_BYTES, sized
+from hopweave.operators.skew import ROW_OVERHEAD_BYTES, stored_for_joins
 from hopweave.operators.topology import adjacency_lists
+from hopweave.session import in_parallel
 from hopweave.sources.storage import checkpoint
 
 ALL_NEIGHBORS = -1
@@ -79,18 +81,30 @@ class NeighborSampler:
         blocks, frontier = [], seeds
         for layer in reversed(range(len(fan_outs))):
             drawn = self._draw(frontier, fan_outs[layer], ["bigint(epoch)", "batch_id", str(layer)])
+            if layer:
+                # Both the result and the next frontier use this draw.
+                drawn = checkpoint(drawn)
             blocks.append(drawn.selectExpr(f"{layer} AS layer", "*"))
             reached = "explode(concat(sources, array(node_id))) AS node_id"
             frontier = drawn.selectExpr(*group, reached).distinct()
         return reduce(DataFrame.unionByName, blocks)
 
-    def _draw(self, requests: DataFrame, fan_out: int, keys: Sequence[str]) -> DataFrame:
+    @cached_property
+    def _index(self) -> list[DataFrame]:
+        """The in-degrees by node, and the lists by node and chunk."""
         profile = self.graph.profile
-        n_chunks = profile.max_nodes + profile.max_edges // _CHUNK_SIZE
-        chunks = sized(self.lists.drop("degree"), 8 * profile.max_edges + ROW_OVERHEAD_BYTES * n_chunks)
-        requests_with_degree = requests.join(profile.per_node(self.in_degrees(), 8), "node_id")
+        degree_bytes = profile.max_nodes * (ROW_OVERHEAD_BYTES + 8)
+        chunk_bytes = degree_bytes + 8 * profile.max_edges + ROW_OVERHEAD_BYTES * profile.max_edges // _CHUNK_SIZE
+        return in_parallel(
+            self.graph.spark,
+            partial(stored_for_joins, self.in_degrees(), ["node_id"], degree_bytes),
+            partial(stored_for_joins, self.lists.drop("degree"), ["node_id", "chunk_no"], chunk_bytes),
+        )
+
+    def _draw(self, requests: DataFrame, fan_out: int, keys: Sequence[str]) -> DataFrame:
+        in_degrees, chunks = self._index
         return (
-            self._with_positions(requests_with_degree, fan_out, keys)
+            self._with_positions(requests.join(in_degrees, "node_id"), fan_out, keys)
             .selectExpr("*", f"explode({_WANTED_CHUNKS}) AS chunk_no")
             .join(chunks, ["node_id", "chunk_no"])
             .selectExpr(*requests.columns, "chunk_no", f"{_PICKED} AS sources")
@@ -123,11 +137,13 @@ class NeighborSampler:
 def collect_blocks(drawn: DataFrame) -> DataFrame:
     """One row per batch and layer: ``n_dst``, and aligned ``src_ids`` and ``dst_ids``.
 
-    The edges are ordered by destination, then source. Batch size and fan-outs bound the row.
+    The edges are ordered by destination, then source. Batch size and fan-outs bound the row. A node
+    that drew in several parts of a batch drew alike, and counts once.
     """
     return (
         drawn.groupBy("batch_id", "layer")
         .agg(F.expr("sort_array(collect_list(struct(node_id, chunk_no, sources))) AS draws"))
+        .withColumn("draws", F.expr("filter(draws, (draw, i) -> draw IS DISTINCT FROM get(draws, i - 1))"))
         .selectExpr(
             "batch_id",
             "layer",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from hopweave.operators.parameters import SharedNetwork
 from hopweave.operators.parts import Part, map_parts
 from hopweave.operators.sampling import collect_blocks
 from hopweave.operators.shards import pack_batches
+from hopweave.sources.storage import checkpoint
 from hopweave.sources.tables import read_table, write_table
 
 # How many consecutive batches an export keeps together.
@@ -77,10 +78,15 @@ class SampledEpoch:
             "node_id bigint, batch_id bigint, sources array<bigint>, own_sources array<bigint>, "
             "hop_sources array<array<bigint>>, log_probs array<double>"
         )
-        return self._map_parts(network, seed_rows, schema)
+        turns, layout = self._division(network)
+        parts = self._batches.parts(self._batches.draws(turns, layout), turns, layout)
+        return map_parts(parts, self._graph.feature_width, seed_rows, schema)
 
     def gradients(self, network: Network) -> DataFrame:
-        """Per batch, the seeds' mean ``loss`` without dropout and its flat ``gradient``."""
+        """Per batch, the seeds' mean ``loss`` without dropout and its flat ``gradient``.
+
+        ``blocks`` has by layer the ``src_ids`` and ``dst_ids`` of the one draw that both rest on.
+        """
         shared = SharedNetwork(self._graph.spark, network.astype(np.float64))
 
         def part_sums(part: Part) -> pa.Table:
@@ -93,13 +99,17 @@ class SampledEpoch:
             array_repeat(0D, {len(network.values)}),
             (total, part) -> zip_with(total, part, (a, b) -> a + b))"""
         schema = "batch_id bigint, n bigint, loss double, sums array<double>"
+        turns, layout = self._division(network)
+        draws = checkpoint(self._batches.draws(turns, layout))
+        by_layer = F.expr("sort_array(collect_list(struct(layer, src_ids, dst_ids))) AS blocks")
         return (
-            self._map_parts(network, part_sums, schema)
+            map_parts(self._batches.parts(draws, turns, layout), self._graph.feature_width, part_sums, schema)
             .groupBy("batch_id")
             .agg(F.expr("sum(n) AS n"), F.expr("sum(loss) AS loss"), F.expr(f"{total} AS sums"))
             .selectExpr(
                 "batch_id", "int(n) AS n_seeds", "loss / n AS loss", "transform(sums, x -> x / n) AS gradient"
             )
+            .join(collect_blocks(draws).groupBy("batch_id").agg(by_layer).hint("merge"), "batch_id")
         )
 
     def export(self, output: str) -> DataFrame:
@@ -135,11 +145,10 @@ class SampledEpoch:
         )
         return write_table(arranged, path, ["batch_group"])
 
-    def _map_parts(self, network: Network, apply: Callable[[Part], pa.Table], schema: str) -> DataFrame:
+    def _division(self, network: Network) -> tuple[range, PartLayout]:
         batches = self._batches
         layout = PartLayout.of(self._graph, network.architecture, batches.batch_size, batches.fan_outs)
-        parts = batches.parts(batches.turns(self._epoch), layout)
-        return map_parts(parts, self._graph.feature_width, apply, schema)
+        return batches.turns(self._epoch), layout
 
 
 def read_exported_batch(spark: SparkSession, output: str, batch_id: int) -> tuple[DataFrame, DataFrame]:

@@ -49,12 +49,9 @@ def sampled_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_batch_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mini-batch's drawn edges, with the loss and gradient of the model ``slim`` on them."""
     graph, network = Dataset(spark, data_dir).graph_and_network("slim")
-    epoch = SampledEpoch(graph, BATCH_SIZE, FAN_OUTS, SEED)
-    pairs = "zip_with(src_ids, dst_ids, (source, destination) -> array(source, destination))"
-    layers = (F.expr(f"any_value(if(layer = {i}, {pairs}, NULL), true) AS edges_{i}") for i in (1, 0))
-    edges = epoch.blocks().groupBy("batch_id").agg(*layers)
-    batches = epoch.gradients(network).join(edges.hint("merge"), "batch_id")
-    return batches.select("batch_id", "n_seeds", "edges_1", "edges_0", "loss", "gradient")
+    batches = SampledEpoch(graph, BATCH_SIZE, FAN_OUTS, SEED).gradients(network)
+    edges = (f"zip_with(blocks[{i}].src_ids, blocks[{i}].dst_ids, (u, v) -> array(u, v)) AS edges_{i}" for i in (1, 0))
+    return batches.selectExpr("batch_id", "n_seeds", *edges, "loss", "gradient")
 
 
 def sampled_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@ import pytest
 
 from hopweave.cli import main
 from hopweave.sources.tables import read_table
+from hopweave.sources.weights import load_network
 from tests.brute_force import LocalGraph
 
 
@@ -20,6 +21,25 @@ def test_prepare_train_and_score(spark, small_dir, tmp_path, capsys):
     assert read_table(spark, f"{tmp_path}/predictions").count() == len(LocalGraph.read(small_dir).nodes)
 
 
+def test_sizes_come_from_the_data_and_a_wrong_width_writes_no_weights(spark, small_dir, tmp_path):
+    tables = [f"{small_dir}/graph_nodes.parquet", f"{small_dir}/graph_edges.parquet"]
+    command = ["train", "--parquet", *tables, "--epochs", "1", "--width", "4", "--output", str(tmp_path)]
+    with pytest.raises(ValueError, match="no usable node"):
+        main([*command, "--features", "602"])
+    assert not list(tmp_path.iterdir())
+    main(command)
+    assert load_network(read_table(spark, f"{tmp_path}/weights"), "trained").architecture.n_inputs == 32
+
+
+def test_sizes_come_from_csv_files_too(spark, tmp_path):
+    (tmp_path / "nodes.csv").write_text("1,0.5,1,0,1,0,0\n2,1,0.5,4,1,0,0\n3,9,9,1,0,0\n")
+    (tmp_path / "edges.csv").write_text("1,2\n")
+    files = [f"{tmp_path}/nodes.csv", f"{tmp_path}/edges.csv"]
+    main(["train", "--csv", *files, "--epochs", "1", "--width", "3", "--output", f"{tmp_path}/out"])
+    network = load_network(read_table(spark, f"{tmp_path}/out/weights"), "trained")
+    assert network.architecture.shapes == ((2, 4, 3), (12, 4, 5))
+
+
 def test_a_query_runs_by_name(spark, small_dir, tmp_path):
     main(["query", "graph_stats", small_dir, "--output", str(tmp_path)])
     assert read_table(spark, str(tmp_path)).first().feature_width == 32
