@@ -7,14 +7,16 @@ rounds the few that are left.
 
 from __future__ import annotations
 
+from collections import deque
+
 import numpy as np
 
 # The flight ends with at most so many open chances. The landing tries all their roundings.
 LANDING_SIZE = 12
 
-# The landing accepts being off by this share of the open documents' mean size like being off by
-# one document.
-_SIZE_TOLERANCE = 0.01
+# The landing minds one document too many or too few like an avoidable error in size of this share of
+# the unavoidable error and a tenth of an open document.
+_SIZE_TOLERANCE = 0.1
 
 
 def is_open(chances: np.ndarray) -> np.ndarray:
@@ -24,25 +26,32 @@ def is_open(chances: np.ndarray) -> np.ndarray:
 def fly(chances: np.ndarray, sizes: np.ndarray, generator: np.random.Generator) -> np.ndarray:
     """The chances after the flight.
 
-    With two constraints any three documents have a direction that keeps both, so all triples move at
-    once, each until one of its chances reaches 0 or 1. Neighbours form the triples: given in order of
-    size, the sample has the right mix of short and long documents too.
+    With two constraints any three documents have a direction that keeps both, so only three move at
+    a time (Chauvet and Tillé, 2006): the two longest open ones and the shortest. The long ones trade
+    words, the short one makes up the number of documents, and short ones are left for the landing.
     """
-    chances = chances.copy()
-    while len(undecided := np.flatnonzero(is_open(chances))) > LANDING_SIZE:
-        n_triples = min(len(undecided) // 3, len(undecided) - LANDING_SIZE)
-        triples = undecided[: 3 * n_triples].reshape(-1, 3)
-        directions = np.cross(np.ones(3), sizes[triples])
-        directions[~directions.any(axis=1)] = (1, -1, 0)
-
-        now = chances[triples]
-        with np.errstate(divide="ignore"):
-            forward = (np.where(directions > 0, 1 - now, now) / np.abs(directions)).min(axis=1)
-            backward = (np.where(directions > 0, now, 1 - now) / np.abs(directions)).min(axis=1)
-        steps = np.where(generator.random(n_triples) * (forward + backward) < backward, forward, -backward)
-        moved = now + steps[:, None] * directions
-        chances[triples] = np.where(np.abs(moved - moved.round()) < 1e-12, moved.round(), moved)
-    return chances
+    undecided = np.flatnonzero(is_open(chances))
+    queue = deque(undecided[np.argsort(sizes[undecided], kind="stable")].tolist())
+    chances, sizes = chances.tolist(), sizes.tolist()
+    while len(queue) > LANDING_SIZE:
+        moving = queue.popleft(), queue.pop(), queue.pop()
+        moved = _step([chances[i] for i in moving], [sizes[i] for i in moving], generator.random())
+        for document, chance, put_back in zip(moving, moved, (queue.appendleft, queue.append, queue.append)):
+            chances[document] = chance
+            if 0 < chance < 1:
+                put_back(document)
+    return np.array(chances, float)
+
+
+def _step(chances: list[float], sizes: list[int], draw: float) -> list[float]:
+    """Move three chances along the constraints' null space, one way or the other, until one is 0 or 1."""
+    a, b, c = sizes
+    direction = (1, -1, 0) if a == b == c else (c - b, a - c, b - a)
+    ends = [sorted((-chance / speed, (1 - chance) / speed)) for chance, speed in zip(chances, direction) if speed]
+    backward, forward = max(end[0] for end in ends), min(end[1] for end in ends)
+    step = backward if draw * (forward - backward) < forward else forward
+    moved = (chance + step * speed for chance, speed in zip(chances, direction))
+    return [round(chance) if abs(chance - round(chance)) < 1e-12 else chance for chance in moved]
 
 
 def land(chances: np.ndarray, sizes: np.ndarray, generator: np.random.Generator) -> np.ndarray:
@@ -55,8 +64,9 @@ def land(chances: np.ndarray, sizes: np.ndarray, generator: np.random.Generator)
         return chances
     now, weights = chances[undecided], sizes[undecided]
     roundings = np.arange(2 ** len(now))[:, None] >> np.arange(len(now)) & 1
-    size_errors = (roundings - now) @ weights / (_SIZE_TOLERANCE * max(weights.mean(), 1))
-    imbalance = size_errors**2 + (roundings - now).sum(axis=1) ** 2
+    size_errors = np.abs((roundings - now) @ weights)
+    tolerance = _SIZE_TOLERANCE * (size_errors.min() + max(weights.mean(), 1) / 10)
+    imbalance = ((size_errors - size_errors.min()) / tolerance) ** 2 + (roundings - now).sum(axis=1) ** 2
     log_chances = np.log(np.where(roundings, now, 1 - now)).sum(axis=1)
     landed = chances.copy()
     landed[undecided] = roundings[np.argmax(log_chances - imbalance + generator.gumbel(size=len(roundings)))]

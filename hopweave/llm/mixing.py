@@ -146,7 +146,7 @@ def _draw(units: DataFrame, max_cells: int, settings: MixSettings) -> DataFrame:
 
 
 def _balance(cell: pa.Table) -> pa.Table:
-    cell = cell.sort_by([("size", "descending"), ("draw", "ascending")])
+    cell = cell.sort_by("draw")
     generator = np.random.default_rng(cell["draw"].to_numpy().view(np.uint64).sum())
     sizes = cell["size"].to_numpy()
     chances = fly(cell["chance"].to_numpy(), sizes, generator)
