@@ -1,9 +1,10 @@
 """A battery of tests that tells random tokens from words, names and identifiers.
 
-A token's encoding is the smallest known alphabet that holds all its characters. Three statistics
+A token's encoding is the smallest known alphabet that holds all its characters. Four statistics
 measure how far it is from a uniform, independent draw from that alphabet:
 
-* chi-squared uniformity, which depends only on the number of pairs of equal characters,
+* chi-squared uniformity over the single characters,
+* chi-squared uniformity over two pooled cells, the characters common in text and the others,
 * the number of runs of digits, capitals, small letters and signs, or of vowels and consonants,
 * the correlation between each character's place in the alphabet and the next one's.
 
@@ -24,21 +25,29 @@ from hopweave.llm.arrays import offsets_of, ranges, run_sums
 # A random token fails a test with this normal score about once in a thousand times.
 _REJECTION_SCORE = 3.3
 
+# The letters and digits that ordinary text uses most.
+_COMMON = "adehilnorstADEHILNORST012"
+
 # Ordinary tokens keep like characters together, which correlates neighbours about this much.
 _ORDINARY_CORRELATION = 0.1
 
+# The tokens' normal scores if they are random, and the means of those scores if they are ordinary.
+type Scores = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Encoding:
     """An alphabet in classes of characters, and how ordinary tokens in it behave.
 
-    ``coincidence`` is the chance that two characters of an ordinary token are equal, and
-    ``switching`` the chance that two neighbours are of different classes.
+    ``coincidence`` is the chance that two characters of an ordinary token are equal, ``commonness``
+    the chance that one is a common character, and ``switching`` the chance that two neighbours are of
+    different classes. All three err towards random, which errs towards fewer discoveries.
     """
 
     name: str
     classes: tuple[str, ...]
     coincidence: float
+    commonness: float
     switching: float
 
     @property
@@ -50,18 +59,18 @@ _VOWELS, _CONSONANTS = "aeiou", "bcdfghjklmnpqrstvwxyz"
 
 # By growing alphabet. Ordinary numbers are as random as any, so decimal tokens never gain evidence.
 ENCODINGS = (
-    Encoding("decimal", ("01234", "56789"), 0.1, 0.5),
-    Encoding("hex", (digits, "abcdef"), 0.1, 0.25),
-    Encoding("upper hex", (digits, "ABCDEF"), 0.1, 0.25),
-    Encoding("lower letters", (_VOWELS, _CONSONANTS), 0.06, 0.55),
-    Encoding("upper letters", (_VOWELS.upper(), _CONSONANTS.upper()), 0.06, 0.55),
-    Encoding("base32", (ascii_uppercase, "234567"), 0.06, 0.1),
-    Encoding("lower base36", (digits, ascii_lowercase), 0.06, 0.15),
-    Encoding("upper base36", (digits, ascii_uppercase), 0.06, 0.15),
-    Encoding("letters", (ascii_uppercase, ascii_lowercase), 0.045, 0.35),
-    Encoding("base62", (digits, ascii_uppercase, ascii_lowercase), 0.045, 0.35),
-    Encoding("base64", (ascii_uppercase, ascii_lowercase, digits, "+/"), 0.045, 0.35),
-    Encoding("base64url", (ascii_uppercase, ascii_lowercase, digits, "-_"), 0.045, 0.35),
+    Encoding("decimal", ("01234", "56789"), 0.1, 0.3, 0.5),
+    Encoding("hex", (digits, "abcdef"), 0.1, 0.5, 0.25),
+    Encoding("upper hex", (digits, "ABCDEF"), 0.1, 0.5, 0.25),
+    Encoding("lower letters", (_VOWELS, _CONSONANTS), 0.06, 0.6, 0.5),
+    Encoding("upper letters", (_VOWELS.upper(), _CONSONANTS.upper()), 0.06, 0.6, 0.5),
+    Encoding("base32", (ascii_uppercase, "234567"), 0.06, 0.6, 0.1),
+    Encoding("lower base36", (digits, ascii_lowercase), 0.06, 0.6, 0.15),
+    Encoding("upper base36", (digits, ascii_uppercase), 0.06, 0.6, 0.15),
+    Encoding("letters", (ascii_uppercase, ascii_lowercase), 0.045, 0.65, 0.35),
+    Encoding("base62", (digits, ascii_uppercase, ascii_lowercase), 0.045, 0.65, 0.35),
+    Encoding("base64", (ascii_uppercase, ascii_lowercase, digits, "+/"), 0.045, 0.65, 0.35),
+    Encoding("base64url", (ascii_uppercase, ascii_lowercase, digits, "-_"), 0.045, 0.65, 0.35),
 )
 
 # For each byte, one bit per encoding whose alphabet has it.
@@ -90,17 +99,17 @@ def examine(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
     return encodings, evidence
 
 
-def battery(encoding: Encoding, characters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per test and token: its normal score if tokens are random, and that score's mean if ordinary."""
+def battery(encoding: Encoding, characters: np.ndarray, lengths: np.ndarray) -> Scores:
+    """The scores of tokens in one encoding, with a row for each test."""
     places = np.zeros(256, np.int64)
     places[list(encoding.alphabet.encode())] = np.arange(len(encoding.alphabet))
     values, bounds = places[characters], offsets_of(lengths)
-    results = [test(encoding, values, bounds) for test in (_uniformity, _runs, _serial_correlation)]
+    results = [test(encoding, values, bounds) for test in (_uniformity, _pooled_uniformity, _runs, _serial_correlation)]
     scores, shifts = np.array(results).swapaxes(0, 1)
     return scores, shifts
 
 
-def _uniformity(encoding: Encoding, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _uniformity(encoding: Encoding, values: np.ndarray, bounds: np.ndarray) -> Scores:
     """Pearson's chi-squared. Its usual distribution fails for so few characters per cell, but the
     number of equal pairs that it stands for is nearly Poisson, and its square root nearly normal."""
     size, lengths = len(encoding.alphabet), np.diff(bounds)
@@ -116,8 +125,15 @@ def _uniformity(encoding: Encoding, values: np.ndarray, bounds: np.ndarray) -> t
     return score(n_equal_pairs), score(n_pairs * encoding.coincidence)
 
 
-def _runs(encoding: Encoding, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The share of neighbours at which a new run begins, made normal by the arcsine transform."""
+def _pooled_uniformity(encoding: Encoding, values: np.ndarray, bounds: np.ndarray) -> Scores:
+    """The signed root of chi-squared with one degree of freedom, in its variance-stabilised form."""
+    is_common, lengths = np.array([character in _COMMON for character in encoding.alphabet]), np.diff(bounds)
+    shares = run_sums(is_common[values], bounds) / lengths
+    return _share_scores(shares, is_common.mean(), encoding.commonness, lengths)
+
+
+def _runs(encoding: Encoding, values: np.ndarray, bounds: np.ndarray) -> Scores:
+    """The number of runs of one class, as the share of neighbours at which a new run begins."""
     sizes = np.array([len(members) for members in encoding.classes])
     classes = np.repeat(np.arange(len(sizes)), sizes)[values]
     switches = np.diff(classes, prepend=0) != 0
@@ -128,17 +144,11 @@ def _runs(encoding: Encoding, values: np.ndarray, bounds: np.ndarray) -> tuple[n
     staying = (shares**2).sum()
     # Successive switches share a character, which adds to the variance if classes differ in size.
     inflation = 1 + 2 * ((shares**3).sum() - staying**2) / (staying * (1 - staying))
+    rates = run_sums(switches, bounds) / n_neighbours
+    return _share_scores(rates, 1 - staying, encoding.switching, n_neighbours / inflation)
 
-    def score(rate: np.ndarray | float) -> np.ndarray:
-        angle = np.arcsin(np.sqrt(rate)) - np.arcsin(np.sqrt(1 - staying))
-        return 2 * np.sqrt(n_neighbours / inflation) * angle
 
-    return score(run_sums(switches, bounds) / n_neighbours), score(encoding.switching)
-
-
-def _serial_correlation(
-    encoding: Encoding, values: np.ndarray, bounds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _serial_correlation(encoding: Encoding, values: np.ndarray, bounds: np.ndarray) -> Scores:
     """The mean product of neighbours, standardised by the alphabet's mean and variance."""
     size = len(encoding.alphabet)
     centred = 2 * values - (size - 1)
@@ -147,3 +157,9 @@ def _serial_correlation(
     root = np.sqrt(np.diff(bounds) - 1)
     distinctive = encoding.coincidence * size > 1
     return run_sums(products, bounds) * 3 / (size**2 - 1) / root, distinctive * _ORDINARY_CORRELATION * root
+
+
+def _share_scores(observed: np.ndarray, if_random: float, if_ordinary: float, n_trials: np.ndarray) -> Scores:
+    """The arcsine of a share's root is nearly normal, with a variance that depends on the trials alone."""
+    scale, origin = 2 * np.sqrt(n_trials), np.arcsin(np.sqrt(if_random))
+    return scale * (np.arcsin(np.sqrt(observed)) - origin), scale * (np.arcsin(np.sqrt(if_ordinary)) - origin)
