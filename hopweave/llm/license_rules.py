@@ -138,8 +138,8 @@ _VERSIONS = _rules(
     gpl-3.0             general         (gnu )?general public L as published by( [a-z]+){1,5} version 3
     gpl-2.0             general         version 2 of the gnu general public L
     gpl-3.0             general         version 3 of the gnu general public L
-    gpl-2.0             gpl,gpl2,gplv2  (gnu )?gpl ?V2( 0)?
-    gpl-3.0             gpl,gpl3,gplv3  (gnu )?gpl ?V3( 0)?
+    gpl-2.0             gpl,gpl2,gplv2  (gnu )?gpl( V|v?)2( 0)?
+    gpl-3.0             gpl,gpl3,gplv3  (gnu )?gpl( V|v?)3( 0)?
     lgpl-2.0            library         (gnu )?library general public L V2( 0)?
     lgpl-2.1            lesser          (gnu )?lesser general public L (lgpl )?V2 1
     lgpl-3.0            lesser          (gnu )?lesser general public L (lgpl )?V3( 0)?
@@ -152,7 +152,7 @@ _VERSIONS = _rules(
     agpl-1.0            affero          affero general public L V1( 0)?
     agpl-3.0            affero          (gnu )?affero general public L (agpl )?V3( 0)?
     agpl-3.0            affero          (gnu )?affero general public L as published by( [a-z]+){1,5} version 3
-    agpl-3.0            affero          (gnu )?affero gpl ?V3( 0)?
+    agpl-3.0            affero          (gnu )?affero gpl( V|v?)3( 0)?
     agpl-3.0            agpl,agplv3     (gnu )?agpl( V|v)3( 0)?
     gfdl-1.1            gfdl,gnu        (gnu free documentation L|gfdl) V1 1
     gfdl-1.2            gfdl,gnu        (gnu free documentation L|gfdl) V1 2
