@@ -229,11 +229,8 @@ def add_reverse_edges(edges: DataFrame) -> DataFrame:
     """The complete edges, and as many ``added`` ones as give any two ids equally many edges each way."""
     surplus = F.expr(f"sum(if({SRC} < {DST}, 1, -1)) AS upward")
     pairs = remove_self_loops(edges).groupBy(F.least(SRC, DST).alias("low"), F.greatest(SRC, DST).alias("high"))
-    missing = (
-        pairs.agg(surplus)
-        .where("upward <> 0")
-        .selectExpr(f"if(upward > 0, high, low) AS {SRC}", f"if(upward > 0, low, high) AS {DST}", "abs(upward) AS n_edges")
-    )
+    ends = f"if(upward > 0, high, low) AS {SRC}", f"if(upward > 0, low, high) AS {DST}"
+    missing = pairs.agg(surplus).where("upward <> 0").selectExpr(*ends, "abs(upward) AS n_edges")
     given = complete_edges(edges).selectExpr(SRC, DST, "false AS added")
     return given.union(number_parallel_edges(missing).selectExpr(SRC, DST, "true AS added"))
 

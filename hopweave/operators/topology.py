@@ -69,8 +69,8 @@ def renumber_edges(graph: Graph, indexes: DataFrame) -> DataFrame:
     """The edges between node indexes, numbered by destination and then source."""
     edges = graph.edges
     for end, name in ((SRC, "src_index"), (DST, "dst_index")):
-        edges = graph.profile.join(edges, indexes.toDF("node_id", name), end).drop(end)
-    numbered, _ = number_rows(edges, ["dst_index", "src_index"], "edge_index")
+        edges = graph.profile.join(edges, indexes.toDF("node_id", name), end)
+    numbered, _ = number_rows(edges.drop(SRC, DST), ["dst_index", "src_index"], "edge_index")
     return numbered.select("edge_index", "src_index", "dst_index")
 
 

@@ -13,13 +13,16 @@ from hopweave.sources.tables import finished_folders, write_folder
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# Readers drop a byte order mark that opens a file; a blank line in front keeps it in its line.
+_AS_TEXT = rf"if(startswith(raw_line, '{_BYTE_ORDER_MARK}'), concat('\n', raw_line), raw_line) AS raw_line"
+
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write archived ``raw_line`` values as text, in a folder of parts for each ``file_name``.
 
     Each task writes the lines it holds, so a very large file never passes through one task.
     """
-    _as_text(lines).write.partitionBy("file_name").text(folder)
+    lines.selectExpr("file_name", _AS_TEXT).write.partitionBy("file_name").text(folder)
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class Replay:
 
 def replay_lines(lines: DataFrame, folder: str, n_deliveries: int) -> Replay:
     """Archived lines as the text files they came from. Each delivery brings a part of every file."""
-    files = _as_text(lines).selectExpr("*", f"pmod(line_no, {n_deliveries}) AS delivery")
+    files = lines.selectExpr(f"pmod(line_no, {n_deliveries}) AS delivery", "file_name", _AS_TEXT)
     waiting, landed = _lay_out(files, folder, ["delivery", "file_name"], "text")
     return Replay(read_lines(lines.sparkSession.readStream, landed), waiting, landed, n_deliveries)
 
@@ -63,9 +66,3 @@ def _lay_out(rows: DataFrame, folder: str, partition_by: list[str], file_format:
     make_folder(spark, landed)
     waiting = finished_folders(spark, folder, "waiting").get(0)
     return waiting or write_folder(rows, folder, "waiting", 0, partition_by, file_format), landed
-
-
-def _as_text(lines: DataFrame) -> DataFrame:
-    # Readers drop a byte order mark that opens a file; a blank line in front keeps it in its line.
-    text = rf"if(startswith(raw_line, '{_BYTE_ORDER_MARK}'), concat('\n', raw_line), raw_line)"
-    return lines.selectExpr("file_name", f"{text} AS raw_line")
