@@ -39,11 +39,13 @@ def detect_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES) -> Da
     handled by itself, so repeated rows give repeated results and an empty table an empty one. Other
     columns pass through, null or not; the added columns replace those of the same name.
     """
-    words, detections = F.col("detections"), F.col("detections")
-    kept = F.filter(detections, lambda detection: detection["kept"])
+    # The column ``detections`` holds the words for one step, so that no other column of the input is touched.
+    words = F.col("detections")
+    found = {"n_words": F.size(words).cast("bigint"), "detections": bind(_matches(words, rules), _resolved)}
+    kept = F.filter("detections", lambda detection: detection["kept"])
     return (
         docs.withColumn("detections", alphanumeric_words("text"))
-        .withColumns({"n_words": F.size(words).cast("bigint"), "detections": bind(_matches(words, rules), _resolved)})
+        .withColumns(found)
         .withColumn("licenses", F.array_sort(F.array_distinct(kept["label"])))
         .withColumn("license_score", F.coalesce(F.array_max(kept["confidence"]), F.lit(0.0)))
     )
@@ -124,7 +126,9 @@ def _contest(matches: Column, rank: Callable[[Column], list[Column]], on_all_wor
         return F.sort_array(F.transform(ranked, outcome))
 
     def worst_of_each(ordered: Column) -> Column:
-        firsts = F.filter(ordered, lambda entry, place: ~F.get(ordered, place - 1)["number"].eqNullSafe(entry["number"]))
-        return firsts["match"]
+        def is_first(entry: Column, place: Column) -> Column:
+            return ~F.get(ordered, place - 1)["number"].eqNullSafe(entry["number"])
+
+        return F.filter(ordered, is_first)["match"]
 
     return bind(bind(F.sort_array(F.flatten(F.transform(matches, claims))), outcomes), worst_of_each)

@@ -123,7 +123,8 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFr
     level = 0.0
     while True:
         is_full = F.col("weight") * level >= most
-        filled, open_weight = sources.agg(F.sum(F.when(is_full, most)), F.sum(F.when(~is_full, F.col("weight")))).first()
+        totals = F.sum(F.when(is_full, most)), F.sum(F.when(~is_full, F.col("weight")))
+        filled, open_weight = sources.agg(*totals).first()
         raised = (budget - (filled or 0)) / open_weight if open_weight else level
         if raised <= level * (1 + 1e-12):
             return sources.withColumn("target", F.least(F.col("weight") * level, most)).drop("weight")

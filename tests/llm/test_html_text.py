@@ -14,7 +14,8 @@ MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News and more of the sam
 
 
 def test_without_any_hints_the_measures_and_the_neighbours_decide():
-    blocks = ["Log in", MENU, "<h1>The river</h1>", LONG, "It floods.", LONG, MIDDLING, "Print", KEYWORDS, MIDDLING, "© Us"]
+    blocks = ["Log in", MENU, "<h1>The river</h1>", LONG, "It floods.", LONG, MIDDLING]
+    blocks += ["Print", KEYWORDS, MIDDLING, "© Us"]
     page = "".join(f"<div>{block}</div>" for block in blocks)
     assert main_text(page).split("\n\n") == ["The river", LONG, "It floods.", LONG, MIDDLING]
 

@@ -56,8 +56,8 @@ def test_ablation_equals_switching_each_rule(ledger):
     rows = ledger.collect()
     report = {row.rule: row for row in quality_rules.rule_ablation(ledger, STANDARD).collect()}
     for rule in RULES:
-        bit = 1 << rule.bit
-        changed = [row for row in rows if bool(row.failures & STANDARD.mask) != bool(row.failures & (STANDARD.mask ^ bit))]
+        bit, switched = 1 << rule.bit, STANDARD.mask ^ 1 << rule.bit
+        changed = [row for row in rows if bool(row.failures & STANDARD.mask) != bool(row.failures & switched)]
         n_failed = sum(bool(row.failures & bit) for row in rows)
         expected = rule in STANDARD.rules, n_failed, len(changed), sum(row.measures.n_words for row in changed)
         assert report[rule.name][1:5] == expected

@@ -9,7 +9,7 @@ from hopweave.llm import queries
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
-ITEMS = [(10, prose("shared", 60)), (9, prose("shared", 25)), (9, prose("shared", 25)), (3, "ONE!"), (4, None), (5, "?")]
+ITEMS = [(10, prose("shared", 60)), *[(9, prose("shared", 25))] * 2, (3, "ONE!"), (4, None), (5, "?")]
 LABELS = [(7, 1, 0), (8, 0, 0), (9, 1, None), (10, None, 1), (None, 1, 0)]
 PAGES = [(1, None, None), (1, None, None), (None, "u", ""), (2, "v", "<article><p>é &amp;\n😀")]
 
