@@ -21,10 +21,17 @@ from pyspark.sql import functions as F
 
 from hopweave.llm.arrays import offsets_of, scrambled, structs
 from hopweave.llm.hash_arrays import HashTable
-from hopweave.llm.ngram_counts import VOCABULARY, Tokens, store_ngrams, store_vocabulary
+from hopweave.llm.ngram_counts import (
+    CONTEXT_WIDTH,
+    VOCABULARY,
+    VOCABULARY_WIDTH,
+    Tokens,
+    store_ngrams,
+    store_vocabulary,
+)
 from hopweave.llm.words import slices, window_hashes
 from hopweave.sources.storage import checkpoint
-from hopweave.sources.tables import read_table, write_table
+from hopweave.sources.tables import read_table, table_version, write_table
 
 # The discounts of the counts 0, 1, 2, and 3 or more, where a corpus is too small to estimate them.
 _DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -47,7 +54,7 @@ class StoredCounts:
     @classmethod
     def listed(cls, folder: str, files: Sequence[Row], width: int) -> StoredCounts:
         return cls(
-            {row.shard: f"{folder}/arrays/{row.file}" for row in files},
+            {row.shard: f"{folder}/{row.subfolder}/{row.file}" for row in files},
             max((row.n_shards for row in files), default=1),
             width,
             sum(row.total for row in files),
@@ -79,32 +86,6 @@ class LanguageModel:
     def n_training_tokens(self) -> int:
         return self.vocabulary.total
 
-    @classmethod
-    def train(cls, docs: DataFrame, folder: str, order: int = 3) -> LanguageModel:
-        """Count every n-gram of every ``text`` and store the model, replacing any that the folder held.
-
-        ``folder`` is an absolute path or URI that all executors reach. A null or empty text is an end
-        alone, and repeated rows each count. Without any rows, every token has probability 1.
-        """
-        if order < 1:
-            raise ValueError(f"the order must be positive, not {order}")
-        words = write_table(store_vocabulary(docs, f"{folder}/arrays"), f"{folder}/vocabulary")
-        vocabulary = StoredCounts.listed(folder, words.collect(), 2)
-        grams = store_ngrams(docs, f"{folder}/arrays", order, vocabulary.total, vocabulary.open)
-        write_table(words.unionByName(checkpoint(grams, free_shuffles=True)), f"{folder}/files")
-        return cls.load(docs.sparkSession, folder)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
-        files = read_table(spark, f"{folder}/files").collect()
-        highest = max((row.gram_order for row in files), default=0)
-
-        def stored(order: int, width: int) -> StoredCounts:
-            return StoredCounts.listed(folder, [row for row in files if row.gram_order == order], width)
-
-        orders = (stored(order, 1 if order == highest else 5) for order in range(1, highest + 1))
-        return cls(stored(VOCABULARY, 2), tuple(orders))
-
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``lm``, a struct of what the model makes of ``text``.
 
@@ -156,3 +137,37 @@ class LanguageModel:
             # The n-gram that ends just before a token is its context in the next order.
             followers = found.take(tokens.predicted - length, axis=0)[:, 1:]
         return probabilities
+
+
+def train_language_model(docs: DataFrame, folder: str, order: int = 3) -> LanguageModel:
+    """Count every n-gram of every ``text`` and store the model, replacing any that the folder held.
+
+    ``folder`` is an absolute path or URI that all executors reach. Its table ``files`` lists the
+    arrays and is written last, so a failed run leaves the earlier model whole. A null or empty text is
+    an end alone, and repeated rows each count. Without any rows, every token has probability 1.
+    """
+    if order < 1:
+        raise ValueError(f"the order must be positive, not {order}")
+    spark = docs.sparkSession
+    subfolder = f"arrays-{table_version(spark, f'{folder}/files') + 1:08d}"
+
+    def run(listing: DataFrame) -> DataFrame:
+        return checkpoint(listing, free_shuffles=True).withColumn("subfolder", F.lit(subfolder))
+
+    words = run(store_vocabulary(docs, f"{folder}/{subfolder}"))
+    vocabulary = StoredCounts.listed(folder, words.collect(), VOCABULARY_WIDTH)
+    grams = run(store_ngrams(docs, f"{folder}/{subfolder}", order, vocabulary.total, vocabulary.open))
+    write_table(words.unionByName(grams).coalesce(1), f"{folder}/files")
+    return load_language_model(spark, folder)
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that ``train_language_model`` stored last. This reads one row per file, and no array."""
+    files = read_table(spark, f"{folder}/files").collect()
+    highest = max((row.gram_order for row in files), default=0)
+
+    def stored(order: int, width: int) -> StoredCounts:
+        return StoredCounts.listed(folder, [row for row in files if row.gram_order == order], width)
+
+    orders = (stored(order, 1 if order == highest else CONTEXT_WIDTH) for order in range(1, highest + 1))
+    return LanguageModel(stored(VOCABULARY, VOCABULARY_WIDTH), tuple(orders))

@@ -29,7 +29,10 @@ from hopweave.operators.ordering import number_rows
 from hopweave.sources.storage import checkpoint
 
 # The vocabulary is stored like an order of its own. Its counts are a word's count and its number.
-VOCABULARY = 0
+VOCABULARY, VOCABULARY_WIDTH = 0, 2
+
+# The number of counts of an n-gram below the highest order, which is a context too.
+CONTEXT_WIDTH = 5
 
 # An unknown word has the number 0. The end of a text is a word whose hash is a constant.
 _START_NUMBER, _FIRST_WORD_NUMBER = 1, 2
@@ -154,7 +157,7 @@ class _Grams:
         """What these distinct n-grams add to their suffixes and to their prefixes."""
         seen = self.counts[0] > 0
         words, own = self.words.compress(seen, axis=1), self.counts[0][seen]
-        counts = np.zeros((5, 2 * len(own)), own.dtype)
+        counts = np.zeros((CONTEXT_WIDTH, 2 * len(own)), own.dtype)
         counts[0, : len(own)] = 1
         counts[1:, len(own) :] = own, own == 1, own == 2, own >= 3
         return _Grams(np.hstack([words[1:], words[:-1]]), counts)

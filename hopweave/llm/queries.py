@@ -15,7 +15,7 @@ from hopweave.llm.decontamination import find_contamination
 from hopweave.llm.html_text import extract_main_text
 from hopweave.llm.importance import fit_log_ratios, importance_sample
 from hopweave.llm.jaccard_join import jaccard_join
-from hopweave.llm.language_model import LanguageModel
+from hopweave.llm.language_model import train_language_model
 from hopweave.llm.license_rules import FAMILY_NAMES, RULES
 from hopweave.llm.licenses import detect_licenses
 from hopweave.llm.mixing import cyclic_weights, plan_mix
@@ -71,7 +71,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a trigram model on about six sevenths of the documents, store it, and score all of them."""
     docs = _texts(spark, data_dir).selectExpr("doc_id", "text", "crc32(string(doc_id)) % 7 <=> 2 AS held_out")
-    model = LanguageModel.train(docs.where("NOT held_out"), Dataset(spark, data_dir).output("language_model"))
+    model = train_language_model(docs.where("NOT held_out"), Dataset(spark, data_dir).output("language_model"))
     return model.score(docs).selectExpr(
         *("doc_id", "held_out", "lm.n_tokens", "lm.n_known"),
         f"{model.n_training_tokens}L AS train_tokens",

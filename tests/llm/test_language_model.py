@@ -5,7 +5,7 @@ import pytest
 from pyarrow import fs
 
 from hopweave.llm import hash_arrays, ngram_counts
-from hopweave.llm.language_model import LanguageModel
+from hopweave.llm.language_model import load_language_model, train_language_model
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, numbered
 
@@ -28,7 +28,7 @@ TRAINING, HELD_OUT = chain_texts(0, 300), chain_texts(1, 40)
 @pytest.mark.parametrize("order", [1, 2, 3, 5])
 def test_scores_are_those_of_the_textbook_model(spark, tmp_path, monkeypatch, order):
     monkeypatch.setattr(ngram_counts, "_SHARD_ENTRIES", 700)
-    model = LanguageModel.train(numbered(spark, TRAINING), str(tmp_path), order)
+    model = train_language_model(numbered(spark, TRAINING), str(tmp_path), order)
     texts = [*TRAINING[:20], *HELD_OUT, None, "", "never seen at all"]
     expected = brute_force.KneserNey(TRAINING, order)
     found = by_id(model.score(numbered(spark, texts)), "lm")
@@ -43,11 +43,11 @@ def test_the_textbook_model_is_a_distribution():
 
 
 def test_a_stored_model_prefers_held_out_text_to_the_same_words_shuffled(spark, tmp_path):
-    LanguageModel.train(numbered(spark, ["an older model"]), str(tmp_path), 2)
-    LanguageModel.train(numbered(spark, TRAINING), str(tmp_path))
+    train_language_model(numbered(spark, ["an older model"]), str(tmp_path), 2)
+    train_language_model(numbered(spark, TRAINING), str(tmp_path))
     words = " ".join(HELD_OUT).split()
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words)))]
-    fluent, shuffled = by_id(LanguageModel.load(spark, str(tmp_path)).score(numbered(spark, texts)), "lm")
+    fluent, shuffled = by_id(load_language_model(spark, str(tmp_path)).score(numbered(spark, texts)), "lm")
     assert fluent.unigram_score == pytest.approx(shuffled.unigram_score)
     assert fluent.score > fluent.unigram_score and 2 * fluent.perplexity < shuffled.perplexity
 
