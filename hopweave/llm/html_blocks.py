@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import count
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -22,6 +23,7 @@ _BLOCK_TAGS = _HEADINGS | frozenset(
     figure footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td
     tfoot th thead tr ul""".split()
 )
+_PARAGRAPH_TAGS = frozenset("blockquote li ol p pre ul".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Elements, roles and words in class names or ids that mark the furniture of a page.
@@ -35,6 +37,7 @@ _FURNITURE_NAMES = frozenset(
     reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)(?:[-_]*(?:body|content|text))?")
+_MAIN_NAME = re.compile(r"main|(?:main[-_]*)?content")
 
 # Class names such as "has-sidebar" describe the page around an element, not the element.
 _LAYOUT_NAME = re.compile(r"(?:has|no|with|layout|category|tag)[-_]")
@@ -50,6 +53,7 @@ class Block:
     link_chars: int
     heading: str  # the tag of the heading that it lies in, or empty
     article_depth: int  # 2 inside an article, 1 inside the page's main region, else 0
+    section: int | None  # for a paragraph, a number for the element around it and its siblings
 
 
 @dataclass(frozen=True)
@@ -62,6 +66,8 @@ class _Context:
     in_link: bool = False
     heading: str = ""
     article_depth: int = 0
+    section: int = 0
+    in_paragraph: bool = False
 
     @property
     def is_content(self) -> bool:
@@ -69,14 +75,17 @@ class _Context:
         title = self.heading and self.article_depth
         return not (self.furniture or self.in_form or (self.in_header and not title))
 
-    def inside(self, tag: str, attribute_text: str) -> _Context:
+    def inside(self, tag: str, attribute_text: str, number: int) -> _Context:
+        """The context within a child element, the page's element of the given number."""
         attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
         names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
         words = {word for name in names if not _LAYOUT_NAME.match(name) for word in re.findall("[a-z]+", name)}
         hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
         named = tag not in ("html", "body", "main") and not words.isdisjoint(_FURNITURE_NAMES)
         is_article = tag == "article" or (tag != "body" and any(map(_ARTICLE_NAME.fullmatch, names)))
-        depth = _ARTICLE if is_article else _MAIN if "main" in (tag, attributes.get("role")) else 0
+        is_main = tag == "main" or (tag != "body" and any(map(_MAIN_NAME.fullmatch, names)))
+        depth = _ARTICLE if is_article else _MAIN if is_main else 0
+        is_section = tag in _BLOCK_TAGS and tag not in _PARAGRAPH_TAGS
         return _Context(
             furniture=self.furniture or hidden or named or tag in _FURNITURE_TAGS,
             # Some sites wrap the whole page in a form, so an article ends what a form began.
@@ -85,6 +94,8 @@ class _Context:
             in_link=self.in_link or (tag == "a" and "href" in attributes),
             heading=tag if tag in _HEADINGS else self.heading,
             article_depth=max(self.article_depth, depth),
+            section=number if is_section else self.section,
+            in_paragraph=tag in _PARAGRAPH_TAGS or (self.in_paragraph and not is_section),
         )
 
 
@@ -94,6 +105,7 @@ class _OpenElements:
     def __init__(self) -> None:
         self._stack = [("", _Context())]
         self._n_open: Counter[str] = Counter()
+        self._numbers = count(1)
 
     @property
     def context(self) -> _Context:
@@ -105,7 +117,7 @@ class _OpenElements:
         if tag == "a" or (tag in ("li", "td", "th", "dd", "dt") and self._stack[-1][0] == tag):
             self.end(tag)
         if tag not in _VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
-            self._stack.append((tag, self.context.inside(tag, attributes)))
+            self._stack.append((tag, self.context.inside(tag, attributes, next(self._numbers))))
             self._n_open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -145,7 +157,7 @@ def _block(run: list[tuple[str, _Context]]) -> Block | None:
         return None
     link_chars = sum(len(" ".join(piece.split())) for piece, context in pieces if context.in_link)
     first = next(context for piece, context in pieces if piece.strip())
-    return Block(text, link_chars, first.heading, first.article_depth)
+    return Block(text, link_chars, first.heading, first.article_depth, first.section if first.in_paragraph else None)
 
 
 def _decoded(text: str) -> str:

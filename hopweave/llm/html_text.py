@@ -56,19 +56,21 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     if not in_article and GOOD not in labels:
         # A page without a long paragraph has only its middling ones to go by.
         labels = [GOOD if label == NEAR_GOOD else label for label in labels]
+    # The paragraphs beside a good one are trusted like those of a marked article.
+    trusted = {block.section for block, label in zip(blocks, labels) if label == GOOD} - {None}
+    for place, block in enumerate(blocks):
+        if block.section in trusted and labels[place] != GOOD and not _is_boilerplate(block, rules, in_article):
+            labels[place] = NEAR_GOOD
     kept = inherit_labels(labels, in_article)
     return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
 def classify(block: Block, rules: BlockRules, in_article: bool) -> str:
     """The first pass. Inside a marked article only links condemn a block; it may be a table or code."""
-    link_density = block.link_chars / len(block.text)
-    if link_density > (rules.max_article_link_density if in_article else rules.max_link_density):
+    if _is_boilerplate(block, rules, in_article):
         return BAD
     if block.heading:
         return NEAR_GOOD
-    if not in_article and "©" in block.text:
-        return BAD
     if len(block.text) < rules.short_length:
         return SHORT
     words = block.text.lower().split()
@@ -94,6 +96,13 @@ def inherit_labels(labels: list[str], in_article: bool) -> list[bool]:
     return [label == GOOD for label in labels]
 
 
+def _is_boilerplate(block: Block, rules: BlockRules, in_article: bool) -> bool:
+    link_density = block.link_chars / len(block.text)
+    if in_article:
+        return link_density > rules.max_article_link_density
+    return link_density > rules.max_link_density or "©" in block.text
+
+
 def _last_decided(labels: list[str], edge: str) -> list[str]:
     """For each block, the label of the nearest good or bad block before it."""
     found = [edge]

@@ -49,6 +49,12 @@ def test_an_article_keeps_its_title_short_blocks_and_tables_but_not_its_link_lis
     assert main_text(page).split("\n\n") == ["Title", "Hi.", KEYWORDS, "1", "2", LONG]
 
 
+def test_short_paragraphs_and_code_stay_beside_prose_but_not_in_another_box():
+    story = f"<p>Dateline.<p>{LONG}<pre>{KEYWORDS}</pre><ul><li>One<li>Two</ul><p>The end.<p>© Us"
+    page = f"<div><p>Welcome back!</div><div>{story}</div><div><p>Back to top</div>"
+    assert main_text(page).split("\n\n") == ["Dateline.", LONG, KEYWORDS, "One", "Two", "The end."]
+
+
 def test_a_teaser_marked_as_an_article_does_not_displace_the_text():
     assert main_text(f"<div>{LONG}</div>{MENU}<article>Read this too</article>") == LONG
 
