@@ -33,7 +33,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that have ten consecutive words of a benchmark item, or all of a shorter one."""
-    return drop_contaminated(spread(docs), Dataset(spark, data_dir).table("benchmark"), window_words=10)
+    return drop_contaminated(docs, Dataset(spark, data_dir).table("benchmark"), window_words=10)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -99,8 +99,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word window of a benchmark item, and of which items."""
-    benchmark = Dataset(spark, data_dir).table("benchmark")
-    return find_contamination(_texts(spark, data_dir), benchmark, window_words=10).selectExpr(
+    docs, benchmark = map(Dataset(spark, data_dir).table, ("documents", "benchmark"))
+    return find_contamination(docs, benchmark, window_words=10).selectExpr(
         *("doc_id", "n_words", "n_hit"),
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(array_sort(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
@@ -118,7 +118,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences, and where it names the MIT, Apache or GPL family, suppressed or not."""
     family_rules = ", ".join(str(RULES.index(rule)) for rule in FAMILY_NAMES)
-    found = detect_licenses(_texts(spark, data_dir).select("doc_id", "text"))
+    found = detect_licenses(Dataset(spark, data_dir).table("documents").select("doc_id", "text"))
     return found.selectExpr("*", f"filter(detections, d -> d.rule IN ({family_rules})) AS named").selectExpr(
         *("doc_id", "n_words"),
         "bigint(size(named)) AS n_base",
