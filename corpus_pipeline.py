@@ -1,9 +1,9 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact, mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of the documents. Null or empty texts go in the first stage and
-repeated rows in the second; null ids and sources, and extra columns of any name, pass through. Texts
-are handled whole, and no documents give no documents.
+but the last return the columns of the documents. In every stage, other columns pass through
+whatever their names and nulls, texts are handled whole however long, and an empty table gives an
+empty table.
 """
 
 from __future__ import annotations
@@ -22,28 +22,44 @@ from hopweave.sources.tables import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the standard policy of quality rules rejects."""
+    """Drop the documents that the standard policy of quality rules rejects.
+
+    Null and empty texts are among them. Repeated rows stay or go together.
+    """
     return passing_documents(spread(docs), STANDARD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 or more on five-word shingles, keep the smallest id."""
+    """Of documents linked by a similarity of 0.8 or more on five-word shingles, keep the smallest id.
+
+    A text without words links with nothing and stays. Repeated rows come out once, and a null id
+    yields to any other.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that have ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that have ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. A row goes for its own text only, even if its id is null or repeats.
+    """
     return drop_contaminated(docs, Dataset(spark, data_dir).table("benchmark"), window_words=10)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask every secret, and bring ``n_chars`` up to date where there was one. No document goes."""
+    """Mask every secret, and bring ``n_chars`` up to date where there was one.
+
+    No row goes, repeated or not, and a null or empty text stays as it is.
+    """
     length = F.when(F.contains("text", F.lit(MASK)), F.length("text")).otherwise(F.col("n_chars"))
     return redact_secrets(spread(docs)).withColumn("n_chars", length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Weigh the sources 1, 2, 3 in turn, and return a row for each ``copy`` that the mix takes."""
+    """Weigh the sources 1, 2, 3 in turn, and return a row for each ``copy`` that the mix takes.
+
+    The null source comes last. A null or empty text has size 0, and repeated rows are drawn one by one.
+    """
     return mix(docs, cyclic_weights(docs))
 
 
