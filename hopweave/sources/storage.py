@@ -112,6 +112,12 @@ def change_mark(spark: SparkSession, location: str) -> str:
     return f"{location} {modified} {stored_bytes(spark, location)}"
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location as Spark understands it, spelt out for programs that lack Spark's defaults."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def stored_bytes(spark: SparkSession, folder: str) -> int:
     file_system, path = _resolve(spark, folder)
     return file_system.getContentSummary(path).getLength()
