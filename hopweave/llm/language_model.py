@@ -30,7 +30,7 @@ from hopweave.llm.ngram_counts import (
     store_vocabulary,
 )
 from hopweave.llm.words import slices, window_hashes
-from hopweave.sources.storage import checkpoint
+from hopweave.sources.storage import checkpoint, full_uri
 from hopweave.sources.tables import read_table, table_version, write_table
 
 # The discounts of the counts 0, 1, 2, and 3 or more, where a corpus is too small to estimate them.
@@ -142,13 +142,13 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, folder: str, order: int = 3) -> LanguageModel:
     """Count every n-gram of every ``text`` and store the model, replacing any that the folder held.
 
-    ``folder`` is an absolute path or URI that all executors reach. Its table ``files`` lists the
-    arrays and is written last, so a failed run leaves the earlier model whole. A null or empty text is
-    an end alone, and repeated rows each count. Without any rows, every token has probability 1.
+    All executors must reach ``folder``. Its table ``files`` lists the arrays and is written last, so a
+    failed run leaves the earlier model whole. A null or empty text is an end alone, a long one counts
+    in full, and so does each of repeated rows. Without any rows, every token has probability 1.
     """
     if order < 1:
         raise ValueError(f"the order must be positive, not {order}")
-    spark = docs.sparkSession
+    spark, folder = docs.sparkSession, full_uri(docs.sparkSession, folder)
     subfolder = f"arrays-{table_version(spark, f'{folder}/files') + 1:08d}"
 
     def run(listing: DataFrame) -> DataFrame:
@@ -163,6 +163,7 @@ def train_language_model(docs: DataFrame, folder: str, order: int = 3) -> Langua
 
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     """The model that ``train_language_model`` stored last. This reads one row per file, and no array."""
+    folder = full_uri(spark, folder)
     files = read_table(spark, f"{folder}/files").collect()
     highest = max((row.gram_order for row in files), default=0)
 
