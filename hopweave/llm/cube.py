@@ -14,10 +14,6 @@ import numpy as np
 # The flight ends with at most so many open chances. The landing tries all their roundings.
 LANDING_SIZE = 12
 
-# The landing minds one document too many or too few like an avoidable error in size of this share of
-# the unavoidable error and a tenth of an open document.
-_SIZE_TOLERANCE = 0.1
-
 
 def is_open(chances: np.ndarray) -> np.ndarray:
     return (chances > 0) & (chances < 1)
@@ -65,7 +61,8 @@ def land(chances: np.ndarray, sizes: np.ndarray, generator: np.random.Generator)
     now, weights = chances[undecided], sizes[undecided]
     roundings = np.arange(2 ** len(now))[:, None] >> np.arange(len(now)) & 1
     size_errors = np.abs((roundings - now) @ weights)
-    tolerance = _SIZE_TOLERANCE * (size_errors.min() + max(weights.mean(), 1) / 10)
+    # So many words beyond the unavoidable error are as bad as one document too many or too few.
+    tolerance = size_errors.min() / 10 + max(weights.mean(), 1) / 100
     imbalance = ((size_errors - size_errors.min()) / tolerance) ** 2 + (roundings - now).sum(axis=1) ** 2
     log_chances = np.log(np.where(roundings, now, 1 - now)).sum(axis=1)
     landed = chances.copy()

@@ -87,7 +87,8 @@ class _Context:
         depth = _ARTICLE if is_article else _MAIN if is_main else 0
         is_section = tag in _BLOCK_TAGS and tag not in _PARAGRAPH_TAGS
         return _Context(
-            furniture=self.furniture or hidden or named or tag in _FURNITURE_TAGS,
+            # Whatever holds the main element is a wrapper, even if its name suggests furniture.
+            furniture=(self.furniture and tag != "main") or hidden or named or tag in _FURNITURE_TAGS,
             # Some sites wrap the whole page in a form, so an article ends what a form began.
             in_form=(self.in_form or tag == "form") and not depth,
             in_header=self.in_header or tag == "header" or (tag != "body" and "header" in words),

@@ -55,6 +55,10 @@ def test_short_paragraphs_and_code_stay_beside_prose_but_not_in_another_box():
     assert main_text(page).split("\n\n") == ["Dateline.", LONG, KEYWORDS, "One", "Two", "The end."]
 
 
+def test_a_wrapper_with_a_misleading_name_does_not_hide_the_main_element():
+    assert main_text(f"<div class=content-sidebar-wrap><main>{LONG}</main>{MIDDLING}</div>") == LONG
+
+
 def test_a_teaser_marked_as_an_article_does_not_displace_the_text():
     assert main_text(f"<div>{LONG}</div>{MENU}<article>Read this too</article>") == LONG
 
