@@ -7,12 +7,8 @@ The method is GroupJoin (Bouros, Ge and Mamoulis, 2012):
    only counted, so most documents, whose whole prefix is such, drop out here.
 2. Documents of equal size whose shared shingles are equal are interchangeable, and go on as one
    *profile*. That takes care of copies, however many. Profiles of equal size and prefix are a *group*.
-3. Each prefix shingle belongs to the *cell* of the smallest group that has it. A group goes once to
-   each of its cells, where pairs of groups are filtered on their prefixes alone.
-4. Groups with a pair left are expanded, and their members are verified on their whole sets.
-
-Pairs exist only inside tasks, which return link counts and a spanning forest. Crowded cells are cut
-into tiles, and each pair of tiles is a unit of work of bounded size.
+3. Pairs of groups are filtered on their prefixes, then expanded, and their members are verified
+   (``jaccard_links``).
 """
 
 from __future__ import annotations
@@ -28,25 +24,23 @@ from hopweave.functions.matrices import contiguous
 from hopweave.llm.arrays import lists, offsets_of, ranges
 from hopweave.llm.blocks import Answer, Blocks, Postings
 from hopweave.llm.documents import DOCUMENT_KEY_TYPE, document_key, with_verdicts
-from hopweave.llm.jaccard_cells import filter_groups, least_overlap, verify_members
+from hopweave.llm.jaccard_cells import least_overlap
+from hopweave.llm.jaccard_links import LOOKUP_ROW_BYTES, LinkSearch
 from hopweave.llm.words import Words, sequence_hashes, window_hashes
 from hopweave.operators.components import component_labels
-from hopweave.operators.skew import ROW_OVERHEAD_BYTES, lookup
-from hopweave.sources.storage import checkpoint, checkpoint_counted, checkpoint_measured
-
-# The shingles in one tile. Each member counts as some more, which also bounds the number of pairs.
-_TILE_SHINGLES = 1 << 19
-_MEMBER_SHINGLES = 1 << 10
+from hopweave.operators.skew import lookup
+from hopweave.sources.storage import checkpoint, checkpoint_measured
 
-_LOOKUP_ROW_BYTES = ROW_OVERHEAD_BYTES + 24
 
-
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose sets of shingles have at least the given Jaccard similarity.
 
     Returns per input row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links
     lead to, its own included), ``n_links`` to other rows, and its key ``document``. A to Z count as
-    lower case, and shingles and sets are compared through 64-bit hashes.
+    lower case, and shingles and sets are compared through 64-bit hashes. Without ``count_links`` there
+    is no ``n_links``, and a family of near copies costs in proportion to its size, not its square.
 
     A text of fewer words than a shingle is one shingle; a long one is used whole. A null or empty
     text links with nothing. A pair exactly at the threshold links, and repeated rows link like any
@@ -60,22 +54,22 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.
     profiles, sizes = checkpoint_measured(
         _profiles(sets), n_profiles="count(*)", n_postings="coalesce(sum(size(prefix)), 0)"
     )
-    candidates = _filtered_groups(profiles, sizes["n_postings"], threshold)
-    links = checkpoint(_verified_links(profiles, candidates, threshold))
-    max_bytes = sizes["n_profiles"] * _LOOKUP_ROW_BYTES
+    search = LinkSearch(profiles, sizes["n_postings"], threshold)
+    links = search.all_links() if count_links else search.connecting_links()
+    max_bytes = sizes["n_profiles"] * LOOKUP_ROW_BYTES
     classes = _classes(profiles, links, threshold, max_bytes)
     return lookup(sets.drop("prefix", "shared"), classes, "profile", max_bytes, "left").selectExpr(
         "document.doc_id",
         "n_shingles",
         "coalesce(component_id, document.doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
+        *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
         "document",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Of each component of ``jaccard_join``, the document with the smallest id, once and unchanged."""
-    firsts = jaccard_join(docs, shingle_words, similarity).where("doc_id <=> component_id")
+    firsts = jaccard_join(docs, shingle_words, similarity, count_links=False).where("doc_id <=> component_id")
     kept = checkpoint(firsts.select("document").distinct(), free_shuffles=True)
     return with_verdicts(docs, kept, document_key())
 
@@ -128,54 +122,6 @@ def _profiles(sets: DataFrame) -> DataFrame:
     )
 
 
-def _filtered_groups(profiles: DataFrame, n_postings: int, threshold: Fraction) -> DataFrame:
-    """The cells in which a group has a pair to verify, with the cell's ``own`` shingles of its prefix."""
-    alike = (F.first(name).alias(name) for name in ("n_shingles", "prefix"))
-    groups = profiles.groupBy("group_id").agg(*alike, F.expr("count(*) AS n_members"))
-    postings = groups.selectExpr("group_id", "n_members", "size(prefix) AS weight", "explode(prefix) AS shingle")
-    cells = (
-        postings.groupBy("shingle")
-        .agg(F.expr("min(group_id) AS cell"), F.expr("sum(n_members) AS n_holders"))
-        .where("n_holders > 1")
-    )
-    routes = (
-        lookup(postings, cells, "shingle", n_postings // 2 * _LOOKUP_ROW_BYTES)
-        .groupBy("cell", "group_id", "weight")
-        .agg(F.expr("collect_list(shingle) AS own"))
-    )
-    tile_pairs = _in_tile_pairs(routes, "group_id").join(groups.hint("merge"), "group_id")
-    return (
-        tile_pairs.groupBy("cell", "tiles")
-        .applyInArrow(lambda rows: filter_groups(rows, threshold), routes.select("cell", "group_id", "own").schema)
-        .dropDuplicates(["cell", "group_id"])
-    )
-
-
-def _verified_links(profiles: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per pair of tiles and linked profile: the documents it links with, and a ``partner`` in its component."""
-    candidates, size = checkpoint_measured(candidates, n_bytes=f"sum({_LOOKUP_ROW_BYTES} + 8L * size(own))")
-    members = profiles.selectExpr("group_id", "profile", "size(shared) AS weight")
-    routes = lookup(members, candidates, "group_id", size["n_bytes"] or 0).drop("group_id")
-    tile_pairs = _in_tile_pairs(routes, "profile").join(profiles.hint("merge"), "profile")
-    return tile_pairs.groupBy("cell", "tiles").applyInArrow(
-        lambda rows: verify_members(rows, threshold), "profile bigint, partner bigint, n_links bigint"
-    )
-
-
-def _in_tile_pairs(routes: DataFrame, member: str) -> DataFrame:
-    """Give each member of a cell its ``tile``, and a row for each pair of ``tiles`` that includes it."""
-    routes = checkpoint(routes)
-    n_tiles = F.expr(f"ceil(sum(weight + {_MEMBER_SHINGLES}) / {_TILE_SHINGLES}) AS n_tiles")
-    crowded, n_crowded = checkpoint_counted(routes.groupBy("cell").agg(n_tiles).where("n_tiles > 1"))
-    return (
-        lookup(routes, crowded, "cell", n_crowded * _LOOKUP_ROW_BYTES, "left")
-        .fillna(1, "n_tiles")
-        .selectExpr("*", f"pmod({member}, n_tiles) AS tile", "explode(sequence(0, n_tiles - 1)) AS other")
-        .selectExpr("*", "least(tile, other) * n_tiles + greatest(tile, other) AS tiles", "tile = other AS diagonal")
-        .drop("weight", "n_tiles", "other")
-    )
-
-
 def _classes(profiles: DataFrame, links: DataFrame, threshold: Fraction, max_bytes: int) -> DataFrame:
     """``component_id`` and ``n_links`` of the documents of each profile that has a link."""
     # Two documents of one profile have just its shared shingles in common.

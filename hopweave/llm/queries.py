@@ -94,7 +94,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes of documents whose four-word shingles have a Jaccard similarity of 0.85 or more."""
     docs = Dataset(spark, data_dir).table("documents")
-    return jaccard_join(docs, shingle_words=4, similarity=0.85).drop("document")
+    return jaccard_join(docs, shingle_words=4, similarity=0.85, count_links=False).drop("document")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

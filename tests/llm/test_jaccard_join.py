@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from hopweave.llm import blocks, jaccard_join
+from hopweave.llm import blocks, jaccard_join, jaccard_links
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, edited, numbered, prose, with_clashing_columns
 
@@ -31,11 +31,34 @@ def test_links_and_components_are_those_of_comparing_all_pairs(spark, shingle_wo
 
 def test_small_blocks_and_tiles_and_salted_joins_change_nothing(spark, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(blocks, "_BLOCK_BYTES", 10_000)
-    monkeypatch.setattr(jaccard_join, "_TILE_SHINGLES", 15_000)
+    monkeypatch.setattr(jaccard_links, "_TILE_SHINGLES", 15_000)
     found = jaccard_join.jaccard_join(documents(spark, families()))
     assert Counter(row[:4] for row in found.collect()) == Counter(brute_force.similarity_classes(families(), 5, 80))
 
 
+@pytest.mark.parametrize(("shingle_words", "percent"), [(4, 85), (5, 70)])
+def test_skipping_settled_pairs_changes_no_component(spark, monkeypatch, shingle_words, percent):
+    monkeypatch.setattr(jaccard_links, "_TILE_SHINGLES", 5_000)
+    found = jaccard_join.jaccard_join(documents(spark, families()), shingle_words, percent / 100, count_links=False)
+    expected = brute_force.similarity_classes(families(), shingle_words, percent)
+    assert Counter(row[:3] for row in found.collect()) == Counter(row[:3] for row in expected)
+
+
+def test_a_large_family_of_near_copies_is_connected_without_pairing_all_its_tiles(spark, monkeypatch):
+    n_rows, in_tile_pairs = [], jaccard_links._in_tile_pairs
+
+    def counted(routes, unit):
+        rows = in_tile_pairs(routes, unit)
+        n_rows.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(jaccard_links, "_TILE_SHINGLES", 30_000)
+    monkeypatch.setattr(jaccard_links, "_in_tile_pairs", counted)
+    texts = [edited(prose(0, 300), seed, 2) for seed in range(2000)]
+    assert set(by_id(jaccard_join.jaccard_join(numbered(spark, texts), count_links=False), "component_id")) == {0}
+    assert sum(n_rows) < 20 * len(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = [" ".join(f"{letter}{i}" for i in range(n)) for letter, n in (("a", 100), ("a", 85), ("b", 100), ("b", 84))]
     assert by_id(jaccard_join.jaccard_join(numbered(spark, texts), 1, 0.85), "component_id") == [0, 0, 2, 3]

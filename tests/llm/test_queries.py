@@ -89,7 +89,8 @@ def test_quality_verdicts(data):
 
 
 def test_near_duplicate_classes(data):
-    assert_begin_with(data.run(queries.near_duplicate_classes), brute_force.similarity_classes(data.rows, 4, 85))
+    expected = [row[:3] for row in brute_force.similarity_classes(data.rows, 4, 85)]
+    assert_begin_with(data.run(queries.near_duplicate_classes), expected)
 
 
 def test_benchmark_overlap(data):
