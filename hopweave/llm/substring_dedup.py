@@ -23,9 +23,8 @@ from hopweave.llm.arrays import changes, covered, lists, offsets_of, ranges, run
 from hopweave.llm.blocks import Answer, Blocks, Postings
 from hopweave.llm.words import Words, sequence_hashes, window_hashes
 
-_SCHEMA = (
-    "doc_id bigint, text string, n_words bigint, n_removed bigint, repeats array<struct<start: bigint, end: bigint>>"
-)
+_REPEAT_TYPE = "struct<start: bigint, end: bigint, first_id: bigint>"
+_SCHEMA = f"doc_id bigint, text string, n_words bigint, n_removed bigint, repeats array<{_REPEAT_TYPE}>"
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -33,9 +32,10 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int | Non
     """Remove each word in a window of ``min_words`` words that a smaller ``doc_id`` also has.
 
     Returns per input row ``doc_id``, the remaining ``text``, the original's ``n_words``,
-    ``n_removed``, and the ``repeats`` as ``start`` and exclusive ``end`` in words from 0. Words are
-    compared unchanged, through 64-bit fingerprints, and windows are judged on the input. A repeat
-    goes with the white space after it. ``anchor_words`` affects only the cost.
+    ``n_removed``, and the ``repeats``: ``start`` and exclusive ``end`` in words from 0, and
+    ``first_id``, the earliest document that has a window of it. Words are compared unchanged, through
+    64-bit fingerprints, and windows are judged on the input. A repeat goes with the white space after
+    it. ``anchor_words`` affects only the cost.
 
     A null text has no words and comes back empty; a long one is handled whole. A repeat inside one
     document stays, and so does one between rows with the same id, such as repeated rows. A null id
@@ -55,9 +55,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int | Non
 
     def cut(block: pa.Table, seeds: Answer, earliest: Answer) -> pa.Table:
         anchored = _AnchoredBlock.of(block, min_words, anchor_words)
-        matched = anchored.extend(seeds).matched(earliest)
-        removed = covered(matched, min_words, len(anchored.words.starts))
-        return pa.table({"doc_id": anchored.doc_ids, **_cut_out(anchored.words, removed)})
+        repeats = anchored.extend(seeds).maximal_repeats(earliest)
+        return pa.table({"doc_id": anchored.doc_ids, **_cut_out(anchored.words, *repeats)})
 
     blocks = Blocks.of(docs)
     seeds = blocks.tally(anchor_holders, np.add, short_keys=True)
@@ -80,7 +79,9 @@ def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
 class _Extensions:
     """The windows that a block's seeds extend to."""
 
+    length: int
     starts: np.ndarray
+    owners: np.ndarray
     doc_ids: np.ndarray
     keys: np.ndarray  # the distinct fingerprints
     places: np.ndarray  # each window's place in ``keys``
@@ -91,9 +92,14 @@ class _Extensions:
         np.minimum.at(smallest, self.places, self.doc_ids)
         return smallest
 
-    def matched(self, earliest: Answer) -> np.ndarray:
-        """The starts of the windows that a smaller id has, in any block."""
-        return self.starts[earliest.applied_to(self.earliest())[self.places] < self.doc_ids]
+    def maximal_repeats(self, earliest: Answer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Chain the windows that a smaller id has, in any block: each chain's start, end and earliest id."""
+        first_ids = earliest.applied_to(self.earliest())[self.places]
+        matched = first_ids < self.doc_ids
+        starts = self.starts[matched]
+        chains = np.flatnonzero(changes(self.owners[matched]) | (np.diff(starts, prepend=0) > self.length))
+        ends = np.maximum.reduceat(starts, chains) + self.length
+        return starts[chains], ends, np.minimum.reduceat(first_ids[matched], chains)
 
 
 @dataclass(frozen=True)
@@ -128,16 +134,14 @@ class _AnchoredBlock:
         is_seed = seeds.applied_to(postings.holders())[np.searchsorted(postings.keys, self.anchors)] > 1
         starts = ranges(self.first_windows[is_seed], self.n_windows[is_seed])
         fingerprints = sequence_hashes(self.hashes[starts + shift] for shift in range(self.min_words))
-        doc_ids = self.doc_ids.fill_null(_LAST_ID).to_numpy()[self.words.owners()[starts]]
-        return _Extensions(starts, doc_ids, *np.unique(fingerprints, return_inverse=True))
+        owners = self.words.owners()[starts]
+        doc_ids = self.doc_ids.fill_null(_LAST_ID).to_numpy()[owners]
+        return _Extensions(self.min_words, starts, owners, doc_ids, *np.unique(fingerprints, return_inverse=True))
 
 
-def _cut_out(words: Words, removed: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
-    """Chain the removed words of each text into maximal repeats, and cut those out."""
-    owners = words.owners()
-    firsts = np.flatnonzero(changes(removed) | changes(owners))
-    starts, ends = firsts[removed[firsts]], np.append(firsts, len(removed))[1:][removed[firsts]]
-    texts = owners[starts]
+def _cut_out(words: Words, starts: np.ndarray, ends: np.ndarray, first_ids: np.ndarray) -> dict[str, pa.Array]:
+    """The result's columns, given the repeats in the words of the whole block."""
+    texts = words.owners()[starts]
     bounds = np.searchsorted(starts, words.bounds)
 
     line_feeds = words.text_starts[1:] - 1
@@ -148,9 +152,10 @@ def _cut_out(words: Words, removed: np.ndarray) -> dict[str, pa.Array | np.ndarr
     stays = np.cumsum(steps, dtype=np.int8) == 0
     stays[line_feeds] = False
     offsets = offsets_of(np.diff(words.text_starts) - 1 - run_sums(n_bytes, bounds)).astype(np.int32)
+    repeats = structs(start=starts - words.bounds[texts], end=ends - words.bounds[texts], first_id=first_ids)
     return {
         "text": pa.StringArray.from_buffers(len(line_feeds), pa.py_buffer(offsets), pa.py_buffer(words.data[stays])),
         "n_words": words.counts,
         "n_removed": run_sums(ends - starts, bounds),
-        "repeats": lists(bounds, structs(start=starts - words.bounds[texts], end=ends - words.bounds[texts])),
+        "repeats": lists(bounds, repeats),
     }

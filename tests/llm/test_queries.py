@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from hopweave.llm import queries
+from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
@@ -117,3 +118,12 @@ def test_license_scan(data):
     for row in found:
         assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
         assert 0 <= row.score <= 1 and bool(row.score) == bool(row.labels)
+
+
+@pytest.mark.parametrize("query", [queries.source_mix, queries.benchmark_overlap, queries.repeated_passages])
+def test_results_survive_the_loss_of_all_shuffle_output(spark, small_dir, query):
+    result = query(spark, small_dir)
+    before = result.toArrow()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.toArrow(), before)

@@ -29,8 +29,8 @@ def test_repeats_are_the_maximal_runs_of_words_in_earlier_windows(spark, monkeyp
     found = {row.doc_id: row for row in remove_repeats(documents(spark, rows), min_words, anchor_words).collect()}
     for (doc_id, text), removed in zip(rows, brute_force.removed_words(rows, min_words)):
         row = found[doc_id]
-        assert [place for start, end in row.repeats for place in range(start, end)] == sorted(removed)
-        assert not {start for start, _ in row.repeats} & {end for _, end in row.repeats}
+        assert [place for start, end, _ in row.repeats for place in range(start, end)] == sorted(removed)
+        assert not {repeat.start for repeat in row.repeats} & {repeat.end for repeat in row.repeats}
         assert row.text.split() == [word for place, word in enumerate(text.split()) if place not in removed]
         assert (row.n_words, row.n_removed) == (len(text.split()), len(removed))
 
@@ -40,6 +40,11 @@ def test_the_layout_of_what_stays_is_kept(spark):
     assert by_id(remove_repeats(numbered(spark, texts), 3), "text") == [texts[0], " é\n\nx,  y ", "", "A b c", ""]
 
 
+def test_a_repeat_names_the_earliest_document_that_has_a_part_of_it(spark):
+    texts = ["d e f", "a b c", "x y z", "a b c d e f - x y z", "x y z"]
+    assert by_id(remove_repeats(numbered(spark, texts), 3), "repeats")[3:] == [[(0, 6, 0), (7, 10, 2)], [(0, 3, 2)]]
+
+
 def test_the_texts_are_shuffled_once(spark, small_dir):
     result = remove_repeats(spark.read.parquet(f"{small_dir}/documents.parquet"), 13)
     result.collect()
