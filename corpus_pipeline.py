@@ -8,6 +8,8 @@ empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from hopweave.llm.quality_rules import STANDARD, passing_documents
 from hopweave.llm.secret_scan import MASK, redact_secrets
 from hopweave.operators.skew import spread
 from hopweave.queries.dataset import Dataset
+from hopweave.session import start_session
+from hopweave.sources.storage import OUTPUT_SETTING
 from hopweave.sources.tables import write_table
 
 
@@ -79,3 +83,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{dataset.output('corpus_pipeline')}/{name}")
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline under spark-submit, and show how many rows each source has in the mix."""
+    parser = argparse.ArgumentParser(description="From raw documents to a training mix.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder for the tables of the stages")
+    options = parser.parse_args(arguments)
+    spark = start_session(settings={OUTPUT_SETTING: options.output})
+    run(spark, options.data_dir).groupBy("source").count().orderBy("source").show()
+
+
+if __name__ == "__main__":
+    main()
