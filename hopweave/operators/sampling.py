@@ -3,6 +3,7 @@
 In-edges are indexed once, as chunked adjacency lists. A draw picks positions in a node's list
 and joins only the chunks that hold them, so a hub that every batch reaches is never scanned.
 The index is stored in the layout of those joins, so a draw shuffles nothing but its requests.
+A node is requested once per part, among thousands of others, so even a hub is no hot key there.
 All randomness is hashed from the seed and the request: reruns and retried tasks agree.
 """
 
