@@ -163,11 +163,18 @@ class _Grams:
         return _Grams(np.hstack([words[1:], words[:-1]]), counts)
 
     def packed(self, n_shards: int) -> list[dict]:
-        """A row for each shard. Sorted by word and split by byte, an n-gram compresses to about five bytes."""
+        """A row for each shard.
+
+        With the first words as gaps in sorted order, and all columns split by byte, an n-gram and
+        its counts compress to about four bytes.
+        """
         shards = narrowed(hash_range_of(self.hashes(), n_shards))
         order = np.argsort(self.words[0].astype(np.uint64) << 32 | self.words[min(1, len(self.words) - 1)])
         order = order[np.argsort(shards[order], kind="stable")]
-        columns = [narrowed(column)[order] for column in (*self.words, *self.counts)]
+        starts, first_words = np.flatnonzero(changes(shards[order])), narrowed(self.words[0])[order]
+        gaps = np.diff(first_words, prepend=first_words[0])
+        gaps[starts] = first_words[starts]
+        columns = [gaps, *(narrowed(column)[order] for column in (*self.words[1:], *self.counts))]
         planes = np.vstack([column.view(np.uint8).reshape(-1, column.itemsize).T for column in columns])
         widths, codec = bytes(column.itemsize for column in columns), pa.Codec("zstd")
         return [
@@ -178,7 +185,7 @@ class _Grams:
                 "packed": codec.compress(planes[:, start:end].tobytes(), asbytes=True),
                 "n_by_count": [],
             }
-            for start, end in pairwise([*np.flatnonzero(changes(shards[order])), len(order)])
+            for start, end in pairwise([*starts, len(order)])
         ]
 
     @classmethod
@@ -187,13 +194,14 @@ class _Grams:
         width = max(max(part["widths"]) for part in parts)
         offsets = offsets_of(rows["n_grams"].to_numpy())
         cells = np.zeros((len(parts[0]["widths"]), offsets[-1], width), np.uint8)
+        columns = cells.view(f"<u{width}")[:, :, 0]
         for part, (start, end) in zip(parts, pairwise(offsets)):
             data = pa.decompress(part["packed"], part["n_grams"] * sum(part["widths"]), "zstd")
             planes = iter(np.frombuffer(data, np.uint8).reshape(-1, part["n_grams"]))
             for column, n_bytes in enumerate(part["widths"]):
                 for byte in range(n_bytes):
                     cells[column, start:end, byte] = next(planes)
-        columns = cells.view(f"<u{width}")[:, :, 0]
+            columns[0, start:end] = np.cumsum(columns[0, start:end])
         return cls(columns[:length], columns[length:])
 
 
