@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
 
-from hopweave.llm.arrays import changes, hash_range_of, narrowed, offsets_of, scrambled
+from hopweave.llm.arrays import changes, hash_range_of, narrowed, offsets_of
 from hopweave.llm.words import sequence_hashes
 
 _MAX_MEAN_RUN = 16
@@ -36,7 +36,7 @@ def write_shard(folder: str, hashes: np.ndarray, columns: np.ndarray, key_type:
     order = np.argsort(keys)
     order = order[np.argsort(narrowed(slots)[order], kind="stable")]
 
-    distinct, codes = np.unique(sequence_hashes(map(scrambled, columns)), return_inverse=True)
+    distinct, codes = np.unique(sequence_hashes(columns.astype(np.uint64)), return_inverse=True)
     examples = np.empty(len(distinct), np.int64)
     examples[codes] = np.arange(len(codes))
     arrays = {
@@ -91,10 +91,11 @@ class HashTable:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The row of counts of each hash; zeros for one that is not there."""
-        found = np.zeros((len(hashes), self._width), np.int64)
         numbers = narrowed(hash_range_of(hashes, self._n_shards))
         order = np.argsort(numbers, kind="stable")
         firsts = np.flatnonzero(changes(numbers[order]))
+        rows, n_rows = [np.zeros((1, self._width), np.uint8)], 1
+        places = np.zeros(len(hashes), np.int64)
         for number, asked in zip(numbers[order[firsts]].tolist(), np.split(order, firsts[1:])):
             if number not in self._locations:
                 continue
@@ -102,8 +103,9 @@ class HashTable:
                 self._shards[number] = _Shard.open(self._locations[number])
             shard = self._shards[number]
             present, codes = shard.find(hashes[asked])
-            found[asked[present]] = shard.rows.reshape(-1, self._width).take(codes, axis=0)
-        return found
+            rows.append(shard.rows.reshape(-1, self._width).take(codes, axis=0))
+            places[asked[present]] = np.arange(n_rows, n_rows := n_rows + len(codes))
+        return np.concatenate(rows).take(places, axis=0)
 
 
 def _slots(hashes: np.ndarray, n_slots: int) -> np.ndarray:

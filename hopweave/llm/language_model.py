@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.llm.arrays import offsets_of, scrambled, structs
+from hopweave.llm.arrays import offsets_of, structs
 from hopweave.llm.hash_arrays import HashTable
 from hopweave.llm.ngram_counts import (
     CONTEXT_WIDTH,
@@ -110,7 +110,7 @@ class LanguageModel:
         tokens = Tokens.of(texts, vocabulary, max(len(tables), 1))
         firsts = offsets_of(tokens.lengths)[:-1]
         n_outcomes = sum(self.vocabulary.n_by_count) + 1
-        unigram = (tokens.counts + 1) / (self.n_training_tokens + n_outcomes)
+        unigram = (tokens.counts + 1.0) / (self.n_training_tokens + n_outcomes)
         scores = np.add.reduceat(np.log10(self._probabilities(tokens, tables, n_outcomes)), firsts)
         return structs(
             n_tokens=tokens.lengths,
@@ -127,9 +127,8 @@ class LanguageModel:
             return probabilities
         n_once, n_twice, *n_more = self.orders[0].n_by_count
         followers = np.array([[self.orders[0].total, n_once, n_twice, sum(n_more)]])
-        hashes = scrambled(tokens.numbers)
         for length, (stored, table) in enumerate(zip(self.orders, tables), start=1):
-            found, discounts = table.find(window_hashes(hashes, length)), stored.discounts()
+            found, discounts = table.find(window_hashes(tokens.numbers, length)), stored.discounts()
             counts = found[tokens.predicted - length + 1, 0]
             passed_down = sum(followers[:, count] * discounts[count] for count in (1, 2, 3))
             mass = counts - discounts[np.minimum(counts, 3)] + passed_down * probabilities

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hopweave.llm.arrays import changes, hash_range_of, narrowed, offsets_of, ranges, scrambled
+from hopweave.llm.arrays import changes, hash_range_of, narrowed, offsets_of, ranges
 from hopweave.llm.blocks import piece_count
 from hopweave.llm.hash_arrays import HashTable, write_shard
 from hopweave.llm.words import Words, sequence_hashes, slices
@@ -76,7 +76,7 @@ class Tokens:
         counts, known_numbers = vocabulary.find(distinct).T
         offsets = offsets_of(lengths + order - 1)
         predicted = ranges(offsets[:-1] + order - 1, lengths)
-        numbers = np.full(offsets[-1], _START_NUMBER)
+        numbers = np.full(offsets[-1], _START_NUMBER, np.uint64)
         numbers[predicted] = known_numbers[places]
         return cls(numbers, counts[places], predicted, lengths)
 
@@ -122,7 +122,7 @@ def store_ngrams(
             if rows["route"][0].as_py() < 0:
                 return rows
             grams, hashes = _Grams.unpacked(rows, length).merged()
-            listing = _stored(folder, length, n_shards, hashes, grams.counts.astype(np.int64))
+            listing = _stored(folder, length, n_shards, hashes, grams.counts)
             lower = grams.next_lower().merged()[0].packed(n_shards) if length > 1 else []
             return pa.Table.from_pylist([listing, *lower], _ROWS)
 
@@ -142,16 +142,23 @@ class _Grams:
     counts: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        return sequence_hashes(scrambled(numbers.astype(np.int64)) for numbers in self.words)
+        return sequence_hashes(numbers.astype(np.uint64) for numbers in self.words)
 
     def merged(self) -> tuple[_Grams, np.ndarray]:
         """Each n-gram once with its counts added up, and their hashes."""
         hashes = self.hashes()
         order = np.argsort(hashes)
-        firsts = np.flatnonzero(changes(hashes[order]))
-        bounds = np.append(firsts, len(order))
-        counts = np.array([narrowed(np.diff(offsets_of(column[order])[bounds])) for column in self.counts])
-        return _Grams(self.words.take(order[firsts], axis=1), counts), hashes[order[firsts]]
+        hashes, counts = hashes[order], self.counts.take(order, axis=1)
+        is_first = changes(hashes)
+        firsts, repeats = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+        targets = repeats - np.arange(1, len(repeats) + 1)
+
+        def added_up(column: np.ndarray) -> np.ndarray:
+            totals = column[firsts].astype(np.int64)
+            np.add.at(totals, targets, column[repeats].astype(np.int64))
+            return narrowed(totals)
+
+        return _Grams(self.words.take(order[firsts], axis=1), np.array([*map(added_up, counts)])), hashes[firsts]
 
     def next_lower(self) -> _Grams:
         """What these distinct n-grams add to their suffixes and to their prefixes."""
@@ -175,7 +182,7 @@ class _Grams:
         gaps = np.diff(first_words, prepend=first_words[0])
         gaps[starts] = first_words[starts]
         columns = [gaps, *(narrowed(column)[order] for column in (*self.words[1:], *self.counts))]
-        planes = np.vstack([column.view(np.uint8).reshape(-1, column.itemsize).T for column in columns])
+        planes = np.array([plane for column in columns for plane in column.view(np.uint8).reshape(len(order), -1).T])
         widths, codec = bytes(column.itemsize for column in columns), pa.Codec("zstd")
         return [
             {
@@ -214,8 +221,8 @@ def _stored(folder: str, order: int, n_shards: int, hashes: np.ndarray, counts:
         "shard": shard,
         "n_shards": n_shards,
         "file": write_shard(folder, hashes, counts, np.uint64 if order == VOCABULARY else np.uint32),
-        "total": counts[0].sum(),
-        "n_by_count": np.bincount(np.minimum(counts[0], 5), minlength=6)[1:],
+        "total": int(counts[0].sum()),
+        "n_by_count": np.bincount(np.minimum(counts[0], 5).astype(np.uint8), minlength=6)[1:],
     }
 
 
