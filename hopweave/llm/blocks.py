@@ -16,24 +16,24 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.limits import ceil_div
+from hopweave.limits import TASK_BYTES, ceil_div
 from hopweave.llm.arrays import changes, flattened, hash_range_of, lists, ranges
 from hopweave.llm.documents import document_key
 
-_BLOCK_BYTES = 6 << 20
-_ROW_BYTES = 64
+# A task's arrays take up to so many times a block's text, in which a row counts as some more bytes.
+_BYTES_PER_TEXT_BYTE, _ROW_BYTES = 32, 64
 
 # Small inputs are cut into pieces of down to this share of the full size, so that more cores get one.
 _SMALLEST_SHARE = 64
 
 
-def piece_count(rows: DataFrame, size: int, piece_size: int) -> int:
-    """Into how many pieces of at most ``piece_size`` to cut work of the given size."""
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(ceil_div(size, piece_size), min(n_partitions, ceil_div(size * _SMALLEST_SHARE, piece_size)), 1)
+def piece_count(spark: SparkSession, working_bytes: int) -> int:
+    """Into how many pieces to cut work that takes so much memory in all, for each to fit a task."""
+    limit, n_partitions = TASK_BYTES.of(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(ceil_div(working_bytes, limit), min(n_partitions, ceil_div(working_bytes * _SMALLEST_SHARE, limit)), 1)
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ class Blocks:
     @classmethod
     def of(cls, docs: DataFrame) -> Blocks:
         n_bytes = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0]
-        n_blocks = piece_count(docs, n_bytes or 0, _BLOCK_BYTES)
+        n_blocks = piece_count(docs.sparkSession, (n_bytes or 0) * _BYTES_PER_TEXT_BYTE)
         rows = docs.select(document_key().alias("document"), "text")
         return cls(rows.selectExpr("*", f"pmod(xxhash64(document), {n_blocks}) AS block"), n_blocks)
 

@@ -104,7 +104,8 @@ class HashTable:
             shard = self._shards[number]
             present, codes = shard.find(hashes[asked])
             rows.append(shard.rows.reshape(-1, self._width).take(codes, axis=0))
-            places[asked[present]] = np.arange(n_rows, n_rows := n_rows + len(codes))
+            places[asked[present]] = np.arange(n_rows, n_rows + len(codes))
+            n_rows += len(codes)
         return np.concatenate(rows).take(places, axis=0)
 
 

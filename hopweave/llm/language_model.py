@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from hopweave.limits import TASK_BYTES, ceil_div
 from hopweave.llm.arrays import offsets_of, structs
 from hopweave.llm.hash_arrays import HashTable
 from hopweave.llm.ngram_counts import (
@@ -36,7 +37,8 @@ from hopweave.sources.tables import read_table, table_version, write_table
 # The discounts of the counts 0, 1, 2, and 3 or more, where a corpus is too small to estimate them.
 _DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-_SCORED_AT_ONCE_BYTES = 3 << 20
+# A task's working memory per byte of the text that it scores at once.
+_BYTES_PER_TEXT_BYTE = 64
 
 _SCORES = "struct<n_tokens: bigint, n_known: bigint, unigram_score: double, score: double, perplexity: double>"
 
@@ -97,12 +99,12 @@ class LanguageModel:
         itself, so repeated rows give repeated results and an empty table an empty one. Other
         columns pass through, null or not; a column ``lm`` is replaced.
         """
+        limit = ceil_div(TASK_BYTES.of(docs.sparkSession), _BYTES_PER_TEXT_BYTE)
 
         def score_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary, tables = self.vocabulary.open(), [order.open() for order in self.orders]
             for batch in batches:
-                parts = slices(batch, _SCORED_AT_ONCE_BYTES)
-                yield pa.concat_arrays([self._scores(texts, vocabulary, tables) for texts in parts])
+                yield pa.concat_arrays([self._scores(texts, vocabulary, tables) for texts in slices(batch, limit)])
 
         return docs.withColumn("lm", F.arrow_udf(score_batches, _SCORES)("text"))
 

@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
+from hopweave.limits import TASK_BYTES, ceil_div
 from hopweave.llm.arrays import changes, hash_range_of, narrowed, offsets_of, ranges
 from hopweave.llm.blocks import piece_count
 from hopweave.llm.hash_arrays import HashTable, write_shard
@@ -38,8 +40,8 @@ CONTEXT_WIDTH = 5
 _START_NUMBER, _FIRST_WORD_NUMBER = 1, 2
 _END_HASH = 0x5851F42D4C957F2D
 
-_COUNTED_AT_ONCE_BYTES = 8 << 20
-_SHARD_ENTRIES = 1 << 20
+# A task's working memory per byte of the text that it counts, and per entry of a shard that it adds up.
+_BYTES_PER_TEXT_BYTE, _BYTES_PER_ENTRY = 24, 192
 
 # A row either carries packed counts to a shard, or lists a finished file. Those of the second kind
 # travel with a negative ``route`` through the remaining orders, so that all orders are one job.
@@ -84,15 +86,15 @@ class Tokens:
 def store_vocabulary(docs: DataFrame, folder: str) -> DataFrame:
     """Count and rank all words. Running the result stores them, and it lists the files."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in _text_slices(batches):
+    def count(parts: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+        for texts in parts:
             hashes, counts = np.unique(_token_hashes(texts)[0], return_counts=True)
             yield pa.record_batch({"word": hashes.view(np.int64), "n": counts})
 
-    partial_counts = docs.select("text").mapInArrow(count, "word bigint, n bigint")
+    partial_counts = _map_texts(docs, count, "word bigint, n bigint")
     totals = checkpoint(partial_counts.groupBy("word").agg(F.expr("-sum(n) AS rarity")), free_shuffles=True)
     ranked, n_words = number_rows(totals, ["rarity", "word"], "rank")
-    n_shards = piece_count(docs, n_words, _SHARD_ENTRIES)
+    n_shards = piece_count(docs.sparkSession, n_words * _BYTES_PER_ENTRY)
 
     def store(words: pa.Table) -> pa.Table:
         columns = np.array([-words["rarity"].to_numpy(), words["rank"].to_numpy() + _FIRST_WORD_NUMBER])
@@ -107,11 +109,11 @@ def store_ngrams(
     docs: DataFrame, folder: str, order: int, n_tokens: int, open_vocabulary: Callable[[], HashTable]
 ) -> DataFrame:
     """Count the n-grams of all orders. Running the result stores them, and it lists the files."""
-    n_shards = piece_count(docs, n_tokens, _SHARD_ENTRIES)
+    n_shards = piece_count(docs.sparkSession, n_tokens * _BYTES_PER_ENTRY)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(parts: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
         vocabulary = open_vocabulary()
-        for texts in _text_slices(batches):
+        for texts in parts:
             tokens = Tokens.of(texts, vocabulary, order)
             words = narrowed(tokens.numbers)[tokens.predicted + np.arange(1 - order, 1)[:, None]]
             grams, _ = _Grams(words, np.ones((1, len(tokens.predicted)), np.uint8)).merged()
@@ -128,7 +130,7 @@ def store_ngrams(
 
         return shard_task
 
-    rows = docs.select("text").mapInArrow(count, from_arrow_schema(_ROWS))
+    rows = _map_texts(docs, count, from_arrow_schema(_ROWS))
     for length in range(order, 0, -1):
         rows = rows.groupBy("route").applyInArrow(add_up(length), rows.schema)
     return rows.select(_LISTING)
@@ -151,6 +153,7 @@ class _Grams:
         hashes, counts = hashes[order], self.counts.take(order, axis=1)
         is_first = changes(hashes)
         firsts, repeats = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+        # Most n-grams come once, so only the repeats are added, each to the entry of its first.
         targets = repeats - np.arange(1, len(repeats) + 1)
 
         def added_up(column: np.ndarray) -> np.ndarray:
@@ -232,5 +235,13 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.bounds[1:], _END_HASH), words.counts + 1
 
 
-def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
-    return (texts for batch in batches for texts in slices(batch["text"], _COUNTED_AT_ONCE_BYTES))
+def _map_texts(
+    docs: DataFrame, function: Callable[[Iterator[pa.Array]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """Give each task's texts to the function, in slices as large as its memory allows."""
+    limit = ceil_div(TASK_BYTES.of(docs.sparkSession), _BYTES_PER_TEXT_BYTE)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(texts for batch in batches for texts in slices(batch["text"], limit))
+
+    return docs.select("text").mapInArrow(apply, schema)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hopweave.functions.matrices import contiguous
-from hopweave.llm.arrays import changes, covered, lists, offsets_of, ranges, run_sums, structs
+from hopweave.llm.arrays import changes, lists, offsets_of, ranges, run_sums, structs
 from hopweave.llm.blocks import Answer, Blocks, Postings
 from hopweave.llm.words import Words, sequence_hashes, window_hashes
 

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from hopweave.llm import blocks, jaccard_join, jaccard_links
+from hopweave.llm import jaccard_join, jaccard_links
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, edited, numbered, prose, with_clashing_columns
 
@@ -30,7 +30,6 @@ def test_links_and_components_are_those_of_comparing_all_pairs(spark, shingle_wo
 
 
 def test_small_blocks_and_tiles_and_salted_joins_change_nothing(spark, as_on_a_cluster, monkeypatch):
-    monkeypatch.setattr(blocks, "_BLOCK_BYTES", 10_000)
     monkeypatch.setattr(jaccard_links, "_TILE_SHINGLES", 15_000)
     found = jaccard_join.jaccard_join(documents(spark, families()))
     assert Counter(row[:4] for row in found.collect()) == Counter(brute_force.similarity_classes(families(), 5, 80))

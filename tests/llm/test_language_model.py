@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyarrow import fs
 
-from hopweave.llm import hash_arrays, ngram_counts
+from hopweave.llm import hash_arrays
 from hopweave.llm.language_model import load_language_model, train_language_model
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, numbered
@@ -26,8 +26,7 @@ TRAINING, HELD_OUT = chain_texts(0, 300), chain_texts(1, 40)
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 5])
-def test_scores_are_those_of_the_textbook_model(spark, tmp_path, monkeypatch, order):
-    monkeypatch.setattr(ngram_counts, "_SHARD_ENTRIES", 700)
+def test_scores_are_those_of_the_textbook_model(spark, tmp_path, as_on_a_cluster, order):
     model = train_language_model(numbered(spark, TRAINING), str(tmp_path), order)
     texts = [*TRAINING[:20], *HELD_OUT, None, "", "never seen at all"]
     expected = brute_force.KneserNey(TRAINING, order)

@@ -3,7 +3,6 @@ import random
 import numpy as np
 import pytest
 
-from hopweave.llm import blocks
 from hopweave.llm.substring_dedup import remove_repeats, winnow
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, numbered, prose
@@ -23,8 +22,7 @@ def patchwork():
 
 
 @pytest.mark.parametrize(("min_words", "anchor_words"), [(13, None), (13, 1), (13, 13), (50, None), (1, None)])
-def test_repeats_are_the_maximal_runs_of_words_in_earlier_windows(spark, monkeypatch, min_words, anchor_words):
-    monkeypatch.setattr(blocks, "_BLOCK_BYTES", 5_000)
+def test_repeats_are_the_maximal_runs_of_words_in_earlier_windows(spark, as_on_a_cluster, min_words, anchor_words):
     rows = patchwork()
     found = {row.doc_id: row for row in remove_repeats(documents(spark, rows), min_words, anchor_words).collect()}
     for (doc_id, text), removed in zip(rows, brute_force.removed_words(rows, min_words)):
