@@ -6,7 +6,8 @@ shares with an item gives both the same fingerprint at the same word. The sides
 fingerprints, and each hit is extended word by word, to the left and to the right, which also rules
 out chance hits. A hit counts if it grows to a whole window.
 
-The documents are read once and are not shuffled while the benchmark's fingerprints can be broadcast.
+The documents are read once and never shuffled. A bitmap of the benchmark's hashes, whose size is
+bounded however large the benchmark is, stops nearly all their fingerprints before the join.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from hopweave.sources.storage import checkpoint, checkpoint_counted, checkpoint_
 # A fingerprint is one number: a 32-bit hash above the position, from 1, of its first word.
 _POSITION_BITS = 32
 
+# The bitmap has a row of 64 bits for each of at most so many slots: under 64 MiB when broadcast.
+_N_SLOTS = 1 << 20
+
 # What an array of strings takes per word beyond the word's own bytes, at most.
 _WORD_OVERHEAD_BYTES = 16
 
@@ -76,15 +80,13 @@ def find_contamination(
     schemes = schemes or [Winnowing(gram_words, window_words)]
 
     context = "concat(item_before, item_after)"
+    overhead = f"{3 * ROW_OVERHEAD_BYTES} + {_WORD_OVERHEAD_BYTES}L * size({context})"
     anchors, size = checkpoint_measured(
         _item_anchors(items, schemes, window_words),
-        n_rows="count(*)",
-        n_bytes=f"sum(octet_length(concat_ws('', item_id, {context})) + {_WORD_OVERHEAD_BYTES}L * size({context}))",
+        n_bytes=f"sum(octet_length(concat_ws('', item_id, {context})) + {overhead})",
     )
-    overhead = size["n_rows"] * ROW_OVERHEAD_BYTES
-    scan = checkpoint(_scan(docs, anchors, overhead, schemes, window_words))
-    seeds = scan.where("position > 0")
-    hits = _extended(lookup(seeds, anchors, "gram_hash", 3 * overhead + (size["n_bytes"] or 0)))
+    scan = checkpoint(_scan(docs, anchors, schemes, window_words))
+    hits = _extended(lookup(scan.where("position > 0"), anchors, "gram_hash", size["n_bytes"] or 0))
     return _per_document(scan.where("position = 0").select("document", "n_words"), hits)
 
 
@@ -105,16 +107,16 @@ def _item_anchors(items: DataFrame, schemes: list[Winnowing], window_words: int)
     )
 
 
-def _scan(
-    docs: DataFrame, anchors: DataFrame, max_bytes: int, schemes: list[Winnowing], window_words: int
-) -> DataFrame:
-    """The documents' fingerprints that an item has too, and for each document a row at position 0."""
+def _scan(docs: DataFrame, anchors: DataFrame, schemes: list[Winnowing], window_words: int) -> DataFrame:
+    """The documents' fingerprints that an item may have too, and for each document a row at position 0."""
     words = docs.select(document_key().alias("document"), alphanumeric_words("text").alias("words"))
-    marker = F.array(F.shiftleft(F.hash("document").cast("bigint"), _POSITION_BITS))
-    fingerprints = F.concat(marker, *(scheme.fingerprints(F.col("words")) for scheme in schemes))
+    fingerprints = F.concat(F.expr("array(0L)"), *(scheme.fingerprints(F.col("words")) for scheme in schemes))
     rows = _in_context(words.withColumns({"n_words": F.size("words"), "fingerprints": fingerprints}), window_words)
-    known = anchors.selectExpr("gram_hash", "true AS known").distinct()
-    return lookup(rows, known, "gram_hash", max_bytes, "left").where("known OR position = 0").drop("known")
+
+    slot, bit = F.expr(f"pmod(shiftright(gram_hash, 6), {_N_SLOTS}) AS slot"), "shiftleft(1L, int(gram_hash & 63))"
+    bitmap = anchors.groupBy(slot).agg(F.expr(f"bit_or({bit}) AS bits"))
+    probed = rows.select("*", slot).join(bitmap.hint("broadcast"), "slot", "left")
+    return probed.where(f"position = 0 OR bits & {bit} <> 0").drop("slot", "bits")
 
 
 def _in_context(rows: DataFrame, window_words: int) -> DataFrame:
