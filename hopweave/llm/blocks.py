@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from hopweave.limits import TASK_BYTES, ceil_div
 from hopweave.llm.arrays import changes, flattened, hash_range_of, lists, ranges
 from hopweave.llm.documents import document_key
+from hopweave.operators.skew import ROW_OVERHEAD_BYTES, lookup
+from hopweave.sources.storage import checkpoint, checkpoint_measured
 
 # A task's arrays take up to so many times a block's text, in which a row counts as some more bytes.
 _BYTES_PER_TEXT_BYTE, _ROW_BYTES = 32, 64
@@ -80,10 +82,19 @@ class Blocks:
 
     @classmethod
     def of(cls, docs: DataFrame) -> Blocks:
-        n_bytes = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0]
-        n_blocks = piece_count(docs.sparkSession, (n_bytes or 0) * _BYTES_PER_TEXT_BYTE)
-        rows = docs.select(document_key().alias("document"), "text")
-        return cls(rows.selectExpr("*", f"pmod(xxhash64(document), {n_blocks}) AS block"), n_blocks)
+        spark, rows = docs.sparkSession, docs.select(document_key().alias("document"), "text")
+        load = F.expr(f"sum(nvl(octet_length(text), 0) + {_ROW_BYTES}L) * {_BYTES_PER_TEXT_BYTE} AS load")
+        is_hot = f"n_rows > 1 AND load > {TASK_BYTES.of(spark)}"
+        loads, totals = checkpoint_measured(
+            rows.groupBy("document").agg(F.expr("count(*) AS n_rows"), load),
+            load="nvl(sum(load), 0)",
+            n_hot=f"count_if({is_hot})",
+        )
+        if totals["n_hot"]:
+            rows = _salted(rows, loads.where(is_hot).select("document"), totals["n_hot"])
+        n_blocks = piece_count(spark, totals["load"])
+        block = f"pmod(xxhash64(* EXCEPT (text)), {n_blocks}) AS block"
+        return cls(rows.selectExpr("document", "text", block), n_blocks)
 
     def visit(self, function: Callable[..., pa.Table], schema: str, *tallies: DataFrame) -> DataFrame:
         """Apply a function to each block and its ``Answer`` from each of the tallies."""
@@ -145,3 +156,10 @@ class Blocks:
         schema = f"bucket bigint, sender bigint, first_place bigint, keys array<{key_type}>, own_values array<bigint>"
         by_bucket = self.visit(ask, schema, *tallies).groupBy("bucket")
         return by_bucket.applyInArrow(answer, "block bigint, places array<int>, results array<bigint>")
+
+
+def _salted(rows: DataFrame, hot: DataFrame, n_hot: int) -> DataFrame:
+    """Tell apart the repeats of rows that would fill a block. Storing them fixes each one's ``salt``."""
+    marked = lookup(rows, hot.withColumn("is_hot", F.lit(True)), "document", n_hot * 2 * ROW_OVERHEAD_BYTES, "left")
+    repeats = checkpoint(marked.where("is_hot").withColumn("salt", F.monotonically_increasing_id()))
+    return repeats.unionByName(marked.where("is_hot IS NULL"), allowMissingColumns=True).drop("is_hot")

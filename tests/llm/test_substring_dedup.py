@@ -1,8 +1,10 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from hopweave.llm.blocks import Blocks
 from hopweave.llm.substring_dedup import remove_repeats, winnow
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, numbered, prose
@@ -43,6 +45,13 @@ def test_a_repeat_names_the_earliest_document_that_has_a_part_of_it(spark):
     assert by_id(remove_repeats(numbered(spark, texts), 3), "repeats")[3:] == [[(0, 6, 0), (7, 10, 2)], [(0, 3, 2)]]
 
 
+def test_a_row_that_repeats_very_often_is_spread_over_the_blocks(spark, as_on_a_cluster):
+    text = prose(0, 20)
+    docs = documents(spark, [(1, text)] * 600 + [(2, text), *((i, prose(i, 20)) for i in range(3, 300))])
+    assert max(row["count"] for row in Blocks.of(docs).rows.groupBy("block").count().collect()) < 100
+    assert Counter(row.n_removed for row in remove_repeats(docs, 13).collect()) == {0: 897, 20: 1}
+
+
 def test_the_texts_are_shuffled_once(spark, small_dir):
     result = remove_repeats(spark.read.parquet(f"{small_dir}/documents.parquet"), 13)
     result.collect()
