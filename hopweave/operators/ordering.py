@@ -130,7 +130,9 @@ def _range_starts(placed: DataFrame, amounts: Mapping[str, str]) -> tuple[DataFr
     The table is broadcast: it has a few numbers per partition, less than Spark keeps to schedule one.
     """
     ranges = placed.groupBy("_range").agg(*(F.expr(f"sum({amounts[name]}) AS _own_{name}") for name in amounts))
-    before = (f"sum(_own_{name}) OVER (ORDER BY _range) - _own_{name} AS _before_{name}" for name in amounts)
+    # All ranges form one small window. Saying so spares the log a warning about unpartitioned ones.
+    window = "PARTITION BY _range >= 0 ORDER BY _range"
+    before = (f"sum(_own_{name}) OVER ({window}) - _own_{name} AS _before_{name}" for name in amounts)
     totals = {name: f"nvl(sum(_own_{name}), 0)" for name in amounts}
     ranges, found = checkpoint_measured(ranges.coalesce(1).selectExpr("*", *before), **totals)
     return ranges.hint("broadcast"), found
