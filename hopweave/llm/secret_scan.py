@@ -17,6 +17,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import erfc, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from hopweave.llm.words import per_text, slices, text_bytes
 
 @dataclass(frozen=True)
 class Signature:
-    """A known shape of secret. The secret is the last group of the pattern, if it is long enough."""
+    """A known shape of secret. A match counts if its value, the pattern's last group, is long enough."""
 
     kind: str
     pattern: str
@@ -52,19 +53,28 @@ LENGTH_BANDS = (16, 20, 24, 32, 48, 64)
 _BIN_WIDTH, _N_BINS = 0.02, 500
 _N_STRATA = len(ENCODINGS) * len(LENGTH_BANDS)
 
-_SECRETS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+_SECRETS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()}))
+_SECRETS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, value_start: bigint>>"
 
 _ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
 _TOKEN = _ALPHANUMERIC | np.isin(np.arange(256), list(b"+/-_"))
 
-type Span = tuple[str, int, int]
+
+class Span(NamedTuple):
+    """A finding, in code points. Its value, the part to keep secret, reaches to its end."""
+
+    kind: str
+    start: int
+    end: int
+    value_start: int
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     """Add ``secrets``, a list of ``kind``, ``start`` and exclusive ``end`` in code points of ``text``.
 
-    They are ordered by start, then by kind as in ``SIGNATURES``. Signatures may overlap one another.
-    A token of kind ``random`` is listed unless another span contains it.
+    An assignment starts at its name, and ``value_start`` says where the secret itself does. Spans are
+    ordered by start, then by kind as in ``SIGNATURES``. Signatures may overlap one another. A token
+    of kind ``random`` is listed unless another span contains it.
     """
     thresholds = calibrate(docs, false_discovery_rate)
 
@@ -72,11 +82,11 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
         found = _spans(texts, thresholds)
         return pa.array([found.get(row, []) for row in range(len(texts))], _SECRETS)
 
-    return docs.withColumn("secrets", per_text(find, "array<struct<kind: string, start: bigint, end: bigint>>"))
+    return docs.withColumn("secrets", per_text(find, _SECRETS_TYPE))
 
 
 def redact_secrets(docs: DataFrame, mask: str = MASK, false_discovery_rate: float = 0.01) -> DataFrame:
-    """Replace every secret in ``text`` with the mask; secrets that overlap share one."""
+    """Replace the value of every secret in ``text`` with the mask; values that overlap share one."""
     thresholds = calibrate(docs, false_discovery_rate)
 
     def redact(texts: pa.Array) -> pa.Array:
@@ -129,9 +139,8 @@ def _signature_spans(texts: pa.Array) -> Iterator[tuple[int, Span]]:
         # Arrow's matcher gives no positions, but finds the few texts that match far faster.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, signature.pattern)).to_pylist():
             for match in pattern.finditer(_text_at(texts, row)):
-                start, end = match.span(pattern.groups)
-                if end - start >= signature.min_length:
-                    yield row, (signature.kind, start, end)
+                if len(match[pattern.groups]) >= signature.min_length:
+                    yield row, Span(signature.kind, *match.span(), match.start(pattern.groups))
 
 
 def _random_spans(texts: pa.Array, thresholds: np.ndarray) -> Iterator[tuple[int, Span]]:
@@ -145,7 +154,7 @@ def _random_spans(texts: pa.Array, thresholds: np.ndarray) -> Iterator[tuple[int
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
     places, origins = (at - np.searchsorted(continuations, at) for at in (starts, text_starts[rows]))
     for row, start, length in zip(rows.tolist(), (places - origins).tolist(), lengths.tolist()):
-        yield row, (RANDOM, start, start + length)
+        yield row, Span(RANDOM, start, start + length, start)
 
 
 def _tokens(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -169,16 +178,16 @@ def _ordered(spans: list[Span]) -> list[Span]:
     """The spans in their order, without the random tokens that lie inside another span."""
     kinds = [*(signature.kind for signature in SIGNATURES), RANDOM]
     kept, reach = [], 0
-    for kind, start, end in sorted(spans, key=lambda span: (span[1], kinds.index(span[0]), -span[2])):
-        if kind != RANDOM or end > reach:
-            kept.append((kind, start, end))
-        reach = max(reach, end)
+    for span in sorted(spans, key=lambda span: (span.start, kinds.index(span.kind), -span.end)):
+        if span.kind != RANDOM or span.end > reach:
+            kept.append(span)
+        reach = max(reach, span.end)
     return kept
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:
     pieces, position = [], 0
-    for _, start, end in spans:
+    for start, end in sorted((span.value_start, span.end) for span in spans):
         if start >= position:
             pieces += [text[position:start], mask]
         position = max(position, end)

@@ -46,7 +46,7 @@ def secrets(text):
         ("hex", "[0-9a-f]+", 0, 16),
     ]
     spans = sorted(
-        (match.start(group), place, kind, match.end(group))
+        (match.start(), place, kind, match.end())
         for place, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

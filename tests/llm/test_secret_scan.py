@@ -32,7 +32,8 @@ def test_signatures_match_leftmost_and_short_matches_hide_what_they_cover(spark)
         "toKen=aaaaaaaaaaaaaa",
     ]
     found = by_id(find_secrets(numbered(spark, texts)), "secrets")
-    assert found == [[("assign", 16, 29)], [], [], [("access", 0, 18)], [("assign", 7, 23), ("hex", 7, 23)], []]
+    overlapping = [("assign", 0, 23, 7), ("hex", 7, 23, 7)]
+    assert found == [[("assign", 3, 29, 16)], [], [], [("access", 0, 18, 0)], overlapping, []]
 
 
 def test_random_tokens_are_found_and_ordinary_ones_are_not(spark):
@@ -41,7 +42,7 @@ def test_random_tokens_are_found_and_ordinary_ones_are_not(spark):
     keys = [token(generator, *shape) for shape in shapes for _ in range(50)]
     texts = [f"{prose(i, 30)} {key} {ORDINARY_TOKENS}" for i, key in enumerate(keys)]
     found = by_id(find_secrets(numbered(spark, texts)), "secrets")
-    flagged = [[text[start:end] for _, start, end in spans] for text, spans in zip(texts, found)]
+    flagged = [[text[span.start : span.end] for span in spans] for text, spans in zip(texts, found)]
     assert all(own in ([], [key]) for own, key in zip(flagged, keys))
     assert sum(map(len, flagged)) > 0.95 * len(keys)
 
