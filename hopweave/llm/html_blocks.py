@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
-from itertools import count
+from itertools import chain, count
+from typing import NamedTuple
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -16,6 +18,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+_NAME_WORD = re.compile("[a-z]+")
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCK_TAGS = _HEADINGS | frozenset(
@@ -28,13 +33,22 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 
 # Elements, roles and words in class names or ids that mark the furniture of a page.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer header label menu nav object select svg template video".split()
 )
 _FURNITURE_NAMES = frozenset(
     """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs byline
     comment comments complementary consent contentinfo cookie cookies dialog disclaimer disqus foot footer gdpr
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
-    reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
+    replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+)
+
+# Those of them that also name the frame around a whole page, as in "content-sidebar-wrap".
+_FRAME_NAMES = frozenset("footer header menu nav navbar navigation sidebar".split())
+
+# All words of which the ids of a page's parts are commonly made.
+_NAMING_WORDS = _FURNITURE_NAMES | frozenset(
+    """area article articles bar block body bottom box container content entry left links list main page post
+    posts reader readers right section site slot story text thread title top user wrap wrapper""".split()
 )
 _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)(?:[-_]*(?:body|content|text))?")
 _MAIN_NAME = re.compile(r"main|(?:main[-_]*)?content")
@@ -44,6 +58,9 @@ _LAYOUT_NAME = re.compile(r"(?:has|no|with|layout|category|tag)[-_]")
 
 _MAIN, _ARTICLE = 1, 2
 
+# A box has by far the most text if it has so many times as much as the page outside all boxes.
+_DOMINANCE = 4
+
 
 @dataclass(frozen=True)
 class Block:
@@ -56,14 +73,22 @@ class Block:
     section: int | None  # for a paragraph, a number for the element around it and its siblings
 
 
+class _Box(NamedTuple):
+    """An element that the markup calls furniture."""
+
+    number: int
+    doubtful: bool  # whether a wrapper of the whole page might have the same name
+
+
 @dataclass(frozen=True)
 class _Context:
     """What an element hands down to its content."""
 
-    furniture: bool = False
+    box: _Box | None = None  # the innermost one
     in_form: bool = False
-    in_header: bool = False
+    in_article_header: bool = False
     in_link: bool = False
+    in_code: bool = False
     heading: str = ""
     article_depth: int = 0
     section: int = 0
@@ -72,33 +97,59 @@ class _Context:
     @property
     def is_content(self) -> bool:
         """Of an article's own header only the heading counts."""
-        title = self.heading and self.article_depth
-        return not (self.furniture or self.in_form or (self.in_header and not title))
+        return not (self.in_form or (self.in_article_header and not self.heading))
 
     def inside(self, tag: str, attribute_text: str, number: int) -> _Context:
         """The context within a child element, the page's element of the given number."""
-        attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
-        names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-        words = {word for name in names if not _LAYOUT_NAME.match(name) for word in re.findall("[a-z]+", name)}
-        hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-        named = tag not in ("html", "body", "main") and not words.isdisjoint(_FURNITURE_NAMES)
-        is_article = tag == "article" or (tag != "body" and any(map(_ARTICLE_NAME.fullmatch, names)))
-        is_main = tag == "main" or (tag != "body" and any(map(_MAIN_NAME.fullmatch, names)))
+        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
+        # In code, class names such as "comment" only choose a colour.
+        names = [] if self.in_code or tag in ("html", "body") else _names(tag, attributes)
+        words = {word for name in names if not _LAYOUT_NAME.match(name) for word in _NAME_WORD.findall(name)}
+        is_article = tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names))
+        is_main = tag == "main" or any(map(_MAIN_NAME.fullmatch, names))
         depth = _ARTICLE if is_article else _MAIN if is_main else 0
         is_section = tag in _BLOCK_TAGS and tag not in _PARAGRAPH_TAGS
+        is_header = tag == "header" or "header" in words
         return _Context(
-            # Whatever holds the main element is a wrapper, even if its name suggests furniture.
-            furniture=(self.furniture and tag != "main") or hidden or named or tag in _FURNITURE_TAGS,
+            box=self._box_inside(tag, words, _is_hidden(attributes), number),
             # Some sites wrap the whole page in a form, so an article ends what a form began.
             in_form=(self.in_form or tag == "form") and not depth,
-            in_header=self.in_header or tag == "header" or (tag != "body" and "header" in words),
+            in_article_header=(self.in_article_header or (is_header and self.article_depth > 0)) and not is_article,
             in_link=self.in_link or (tag == "a" and "href" in attributes),
+            in_code=self.in_code or tag in ("pre", "code"),
             heading=tag if tag in _HEADINGS else self.heading,
             article_depth=max(self.article_depth, depth),
             section=number if is_section else self.section,
             in_paragraph=tag in _PARAGRAPH_TAGS or (self.in_paragraph and not is_section),
         )
 
+    def _box_inside(self, tag: str, words: set[str], hidden: bool, number: int) -> _Box | None:
+        if tag == "main":
+            return None
+        allowed = {"header"} if self.article_depth else set()
+        if hidden or (tag in _FURNITURE_TAGS and tag not in allowed):
+            return _Box(number, doubtful=False)
+        if marks := (words & _FURNITURE_NAMES) - allowed:
+            return _Box(number, doubtful=marks <= _FRAME_NAMES and (self.box is None or self.box.doubtful))
+        return self.box
+
+
+def _names(tag: str, attributes: dict[str, str]) -> list[str]:
+    """An element's classes, roles and id in lower case, with camel case turned into hyphens."""
+    if not attributes:
+        return []
+    own_id, label, *others = (
+        _CAMEL_HUMP.sub("-", attributes.get(key, "")).lower() for key in ("id", "aria-label", "class", "role", "itemprop")
+    )
+    # The id of a heading or its section often spells the heading, as in "binary-search".
+    if (tag in _HEADINGS or tag == "section") and not _NAMING_WORDS.issuperset(_NAME_WORD.findall(own_id)):
+        own_id = ""
+    return " ".join([own_id, label if label in _FURNITURE_NAMES else "", *others]).split()
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
 
 class _OpenElements:
     """The elements around the current place. An end tag also ends whatever was left open inside."""
@@ -148,11 +199,40 @@ def split_blocks(html: str) -> list[Block]:
         elif tag:
             elements.start(tag, markup["attributes"])
     runs[-1].append((html[position:], elements.context))
-    return [block for block in map(_block, runs) if block]
+    wrapper = _wrapper(chain.from_iterable(runs))
+    return [block for run in runs if (block := _block(run, wrapper))]
+
+
+def _wrapper(pieces: Iterable[tuple[str, _Context]]) -> _Box | None:
+    """The box, if any, that holds the page's own text: it has a misleading name or was left open.
+
+    The signs are the title and a marked article. The rest of the page must have neither, and less
+    text. A box needs both, or one if it is doubtful and has by far the most text.
+    """
+    n_chars: Counter[_Box | None] = Counter()
+    signs: defaultdict[_Box | None, set[str]] = defaultdict(set)
+    for text, context in pieces:
+        if not context.is_content or not text.strip():
+            continue
+        if context.heading == "h1":
+            signs[context.box].add("title")
+        if context.article_depth:
+            signs[context.box].add("article")
+        if not (context.heading or context.in_link):
+            n_chars[context.box] += len(text.strip())
+    if None in signs:
+        return None
+
+    def convinces(box: _Box) -> bool:
+        if len(signs[box]) == 2:
+            return n_chars[box] > n_chars[None]
+        return box.doubtful and n_chars[box] > _DOMINANCE * n_chars[None]
+
+    return max(filter(convinces, signs), key=lambda box: (len(signs[box]), n_chars[box]), default=None)
 
 
-def _block(run: list[tuple[str, _Context]]) -> Block | None:
-    pieces = [(_decoded(text), context) for text, context in run if context.is_content]
+def _block(run: list[tuple[str, _Context]], wrapper: _Box | None) -> Block | None:
+    pieces = [(_decoded(text), context) for text, context in run if context.box == wrapper and context.is_content]
     text = " ".join("".join(piece for piece, _ in pieces).split())
     if not text:
         return None

@@ -7,6 +7,7 @@ pass lets them inherit the label of their nearest decided neighbours.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,6 +19,14 @@ from hopweave.llm.words import per_text
 
 GOOD, NEAR_GOOD, SHORT, BAD = "good", "near good", "short", "bad"
 
+# Headings above the comments of readers. The bare word may also head a part of an article.
+_COMMENTS = "(?:comments?|responses?|repl(?:y|ies)|kommentare?|commentaires?|comentarios?)"
+_COMMENTS_HEADING = re.compile(
+    rf"(?:\d+|leave a|add a|readers?'?|user) {_COMMENTS}:?|{_COMMENTS} ?\(\d+\)"
+    "|(?P<bare>comments|kommentare|commentaires|comentarios):?",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -51,7 +60,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    blocks, in_article = _content_region(split_blocks(html), rules)
+    blocks, in_article = _content_region(_before_comments(split_blocks(html), rules), rules)
     labels = [classify(block, rules, in_article) for block in blocks]
     if not in_article and GOOD not in labels:
         # A page without a long paragraph has only its middling ones to go by.
@@ -111,6 +120,18 @@ def _last_decided(labels: list[str], edge: str) -> list[str]:
     return found[:-1]
 
 
+def _before_comments(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks up to a heading that follows some prose and announces the comments of readers."""
+    after_prose = False
+    for place, block in enumerate(blocks):
+        if not block.heading:
+            after_prose = after_prose or classify(block, rules, in_article=False) in (GOOD, NEAR_GOOD)
+        elif after_prose and (match := _COMMENTS_HEADING.fullmatch(block.text)):
+            if not (match["bare"] and block.article_depth):
+                return blocks[:place]
+    return blocks
+
+
 def _content_region(blocks: list[Block], rules: BlockRules) -> tuple[list[Block], bool]:
     """The blocks of the marked article, if it holds the title or much of the text; else all blocks.
 

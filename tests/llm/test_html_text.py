@@ -32,6 +32,11 @@ def test_without_any_hints_the_measures_and_the_neighbours_decide():
         "<section id=comments><article><p>{}</p></article></section>",
         '<div role="complementary">{}</div>',
         '<p style="display: none">{}</p>',
+        '<p style="Visibility:hidden">{}</p>',
+        '<div aria-label="Advertisement">{}</div>',
+        "<div class=userComments>{}</div>",
+        "<section id=related-posts>{}</section>",
+        "<div class=sidebar><article><h1>Teaser</h1><p>{}</article></div>",
         '<SCRIPT>x = "</p><p>{}"</SCRIPT>',
         "<style>/* {} */</style>",
         "<!-- <p>{}</p> -->",
@@ -59,6 +64,43 @@ def test_a_wrapper_with_a_misleading_name_does_not_hide_the_main_element():
     assert main_text(f"<div class=content-sidebar-wrap><main>{LONG}</main>{MIDDLING}</div>") == LONG
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        '<article class="post comments-open">{}</article>',
+        '<div class="page sidebar-right"><article>{}</article></div>',
+        '<div class="site sticky-header"><main>{}</main></div>',
+        "<div id=content-sidebar-wrap>{}</div>",
+        "<nav><a href=/>Home</a><article>{}</article>",
+        "<header><a href=/>Home</a><main><article>{}</article></main>",
+    ],
+)
+def test_the_article_is_found_in_furniture_that_is_misnamed_or_left_open(frame):
+    story = f"<h1>Title</h1><p>{LONG}</p><div class=sidebar>{MIDDLING}</div><div id=comments>{LONG * 9}</div>"
+    assert main_text(frame.format(story)) == f"Title\n\n{LONG}"
+
+
+@pytest.mark.parametrize("furniture", ["<header><h1>Site</h1><p>{}</header>", "<div id=comments><article>{}</div>"])
+def test_furniture_does_not_stand_in_for_a_missing_article(furniture):
+    assert main_text(MENU + furniture.format(LONG)) == ""
+
+
+def test_anchors_of_headings_and_colours_of_code_mark_no_furniture():
+    code = '<pre>x = 1 <span class="token comment"># one</span></pre>'
+    page = f"<article><section id=binary-search><h2 id=social-life>Life</h2><p>{LONG}</p>{code}</section></article>"
+    assert main_text(page).split("\n\n") == ["Life", LONG, "x = 1 # one"]
+
+
+@pytest.mark.parametrize("heading", ["3 Comments", "Comments", "Leave a reply", "Kommentare (12)"])
+def test_comments_that_only_a_heading_announces_go(heading):
+    assert main_text(f"<div><p>{MIDDLING}</div><div><h3>{heading}</h3><p>{LONG}</div>") == MIDDLING
+
+
+def test_an_article_may_have_a_part_about_comments():
+    page = f"<article><p>{MIDDLING}<h2>Comments</h2><p>{LONG}</article>"
+    assert main_text(page).split("\n\n") == [MIDDLING, "Comments", LONG]
+
+
 def test_a_teaser_marked_as_an_article_does_not_displace_the_text():
     assert main_text(f"<div>{LONG}</div>{MENU}<article>Read this too</article>") == LONG
 
