@@ -50,9 +50,10 @@ _WORDINGS = _rules(
     isc                 fee             with or without fee is hereby granted provided that the above copyright
     0bsd                fee             with or without fee is hereby granted the software is provided
     bsd                 redistribution  redistribution and use in source and binary forms
-    bsd-3-clause        endorse         may be used to endorse or promote products derived from this software
+    bsd-2-clause        materials       other materials provided with the distribution this software is provided
+    bsd-3-clause        endorse         may (not )?be used to endorse or promote products derived from this software
     bsd-4-clause        mentioning      all advertising materials mentioning features or use of this software
-    apache-2.0          compliance      you may not use this file except in compliance with the L
+    apache-2.0          compliance      2 0 the L you may not use this file except in compliance with the L
     apache-2.0          asf             licensed to the apache software foundation asf under one or more
     apache-2.0          reproduction    terms and conditions for use reproduction and distribution
     gpl-2.0             gnu             gnu general public L version 2 june 1991
@@ -74,6 +75,7 @@ _WORDINGS = _rules(
     ncsa                deal            to deal with the software without restriction
     fsfap               royalty         are permitted in any medium without royalty provided the copyright notice
     artistic            perl            under the same terms as perl itself
+    artistic            artistic        maintains some (semblance of )?artistic control over the development
     python-2.0          psf             L agreement is between the python software foundation psf
     unicode             unicode         obtaining a copy of the unicode data files
     """,

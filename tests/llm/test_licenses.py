@@ -18,6 +18,9 @@ STATEMENTS = {
     "under the terms of the GNU Affero General\n * Public License v3.0": ["agpl-3.0"],
     "GNU General Public License as published by the Free Software Foundation; either version 2": ["gpl-2.0"],
     "SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
+    "and/or other materials provided with the distribution.\n\nTHIS SOFTWARE IS PROVIDED": ["bsd-2-clause"],
+    "The name may not be used to endorse or promote products derived from this software": ["bsd-3-clause"],
+    "MPL 1.1 (the License); you may not use this file except in compliance with the License": ["mpl-1.1"],
     "Dual: GPLv2 or MPL-2.0": ["gpl-2.0", "mpl-2.0"],
     "Licensed under CC BY-NC 4.0.": ["cc-by-nc-4.0"],
     "https://creativecommons.org/licenses/by-nc-sa/": ["cc-by-nc-sa"],
