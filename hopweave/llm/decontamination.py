@@ -91,8 +91,13 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 6) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, unchanged."""
-    found = find_contamination(docs, benchmark, window_words, gram_words)
+    """The rows in which ``find_contamination`` finds nothing, unchanged.
+
+    The items need no ids here. Without them, a passage that thousands of items share, such as the
+    instructions of a test, is looked up as one.
+    """
+    unnamed = benchmark.selectExpr("bigint(NULL) AS item_id", "text")
+    found = find_contamination(docs, unnamed, window_words, gram_words)
     dirty, n_dirty = checkpoint_counted(found.where("n_hit > 0").select("document"))
     keyed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
     return keyed.join(sized(dirty, n_dirty * 2 * ROW_OVERHEAD_BYTES), "document", "left_anti").select("row.*")

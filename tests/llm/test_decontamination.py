@@ -44,3 +44,10 @@ def test_only_contaminated_rows_go_even_where_ids_are_null_or_repeat(spark):
     docs = with_clashing_columns(documents(spark, rows))
     assert drop_contaminated(docs, benchmark(spark, [("q", item)])).collect() == docs.collect()[2:]
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(rows)
+
+
+def test_dropping_needs_no_item_ids_and_takes_a_passage_that_all_items_share(spark):
+    instructions = prose("instructions", 40)
+    items = spark.createDataFrame([(f"{instructions} {prose(i, 20)}",) for i in range(500, 1000)], "text string")
+    docs = numbered(spark, [f"{prose(i, 30)} {instructions * (i % 3 == 0)}" for i in range(300)])
+    assert sorted(row.doc_id for row in drop_contaminated(docs, items).collect()) == [i for i in range(300) if i % 3]
