@@ -24,6 +24,9 @@ from hopweave.llm.words import sequence_hashes
 
 _MAX_MEAN_RUN = 16
 
+# Linux gives a process about 65,000 mappings, which the tables of all orders share.
+_MAX_MAPPED_SHARDS = 8192
+
 
 def write_shard(folder: str, hashes: np.ndarray, columns: np.ndarray, key_type: type[np.integer]) -> str:
     """Store distinct hashes with their columns of non-negative counts, and return the file's name.
@@ -83,7 +86,11 @@ class _Shard:
 
 
 class HashTable:
-    """A table as one task sees it. A shard is mapped when it is first needed."""
+    """A table as one task sees it. A shard is mapped when it is first needed.
+
+    Only a bounded number stay mapped; the others are mapped for one search at a time. Their pages
+    remain in the machine's cache either way.
+    """
 
     def __init__(self, locations: Mapping[int, str], n_shards: int, width: int):
         self._locations, self._n_shards, self._width = locations, n_shards, width
@@ -99,9 +106,9 @@ class HashTable:
         for number, asked in zip(numbers[order[firsts]].tolist(), np.split(order, firsts[1:])):
             if number not in self._locations:
                 continue
-            if number not in self._shards:
-                self._shards[number] = _Shard.open(self._locations[number])
-            shard = self._shards[number]
+            shard = self._shards.get(number) or _Shard.open(self._locations[number])
+            if len(self._shards) < _MAX_MAPPED_SHARDS:
+                self._shards[number] = shard
             present, codes = shard.find(hashes[asked])
             rows.append(shard.rows.reshape(-1, self._width).take(codes, axis=0))
             places[asked[present]] = np.arange(n_rows, n_rows + len(codes))

@@ -1,10 +1,12 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyarrow import fs
 
 from hopweave.llm import hash_arrays
+from hopweave.llm.arrays import hash_range_of
 from hopweave.llm.language_model import load_language_model, train_language_model
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, numbered
@@ -62,6 +64,20 @@ def test_hash_arrays_return_what_was_stored_and_zeros_for_the_rest(tmp_path, n_e
     assert (found[:n_entries] == counts.T).all() and not found[n_entries:].any()
 
 
+@pytest.mark.skipif(not Path("/proc/self/maps").exists(), reason="needs the list of a process's mappings")
+def test_a_table_of_many_shards_keeps_few_of_them_mapped(tmp_path, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "_MAX_MAPPED_SHARDS", 3)
+    hashes, counts = np.random.default_rng(1).integers(0, 2**64, 2000, np.uint64), np.arange(2000)[None]
+    locations = {}
+    for shard in range(20):
+        own = hash_range_of(hashes, 20) == shard
+        locations[shard] = f"{tmp_path}/{hash_arrays.write_shard(str(tmp_path), hashes[own], counts[:, own], np.uint64)}"
+    table = hash_arrays.HashTable(locations, 20, 1)
+    for _ in range(2):
+        assert (table.find(hashes) == counts.T).all()
+        assert Path("/proc/self/maps").read_text().count(str(tmp_path)) == 3
+
+
 def test_a_shard_in_a_remote_store_is_fetched_to_be_mapped(tmp_path, monkeypatch):
     remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     monkeypatch.setattr(hash_arrays, "_resolve", lambda location: (remote, location.removeprefix("store://")))
