@@ -14,7 +14,8 @@ TOLERANCE = 1e-9
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
