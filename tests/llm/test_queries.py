@@ -1,18 +1,23 @@
-"""Every report against its brute-force version, on the sample data, on odd rows and on empty tables."""
+"""Every report against its brute-force version and SQL, on the sample data, on odd rows and on empty tables."""
 
 from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
-from hopweave.llm import queries
-from tests.comparison import assert_same_rows
+from hopweave.llm import queries, queries_sql
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
 ITEMS = [(10, prose("shared", 60)), *[(9, prose("shared", 25))] * 2, (3, "ONE!"), (4, None), (5, "?")]
 LABELS = [(7, 1, 0), (8, 0, 0), (9, 1, None), (10, None, 1), (None, 1, 0)]
 PAGES = [(1, None, None), (1, None, None), (None, "u", ""), (2, "v", "<article><p>é &amp;\n😀")]
+STATEMENTS = {
+    queries.near_duplicate_classes: queries_sql.NEAR_DUPLICATE_CLASSES,
+    queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP,
+    queries.repeated_passages: queries_sql.REPEATED_PASSAGES,
+}
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
@@ -33,6 +38,7 @@ def data(request, spark, small_dir, tmp_path_factory):
         return [tuple(row) for row in spark.read.parquet(f"{folder}/{name}.parquet").select(*columns).collect()]
 
     return SimpleNamespace(
+        folder=folder,
         run=lambda query: query(spark, folder).collect(),
         rows=read("documents", "doc_id", "text", "source"),
         items=read("benchmark", "item_id", "text"),
@@ -120,6 +126,16 @@ def test_license_scan(data):
         assert 0 <= row.score <= 1 and bool(row.score) == bool(row.labels)
 
 
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_reports_equal_their_sql(spark, data, query):
+    assert_same_rows(query(spark, data.folder).toArrow(), run_sql(STATEMENTS[query], data.folder))
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_reports_equal_their_sql_on_more_documents(spark, medium_dir, query):
+    assert_same_rows(query(spark, medium_dir).toArrow(), run_sql(STATEMENTS[query], medium_dir))
+
+
 @pytest.mark.parametrize("query", [queries.source_mix, queries.benchmark_overlap, queries.repeated_passages])
 def test_results_survive_the_loss_of_all_shuffle_output(spark, small_dir, query):
     result = query(spark, small_dir)
