@@ -22,9 +22,13 @@ from pyspark.sql import functions as F
 from hopweave.llm.quality_measures import MEASURES, measurements
 from hopweave.llm.stop_words import STOP_WORDS
 
-# Common insults, as a start for a list of one's own.
+# Common insults in English, German, French and Spanish, as a start for a list of one's own.
 BLOCKED_WORDS = frozenset(
-    "asshole bastard bitch disgusting dumb fuck idiot imbecile loser moron scum shit stupid worthless".split()
+    """asshole assholes bastard bastards bitch cretin disgusting dumb dumbass fuck fucking idiot idiotic idiots
+    imbecile imbeciles loser losers moron morons pathetic scum scumbag shit stupid worthless
+    abschaum arschloch dummkopf idioten scheiße trottel vollidiot
+    abruti connard connasse crétin imbécile merde salaud
+    cabrón estúpida estúpido gilipollas idiota imbécil mierda""".split()
 )
 
 
@@ -82,6 +86,7 @@ class Policy:
 
 MINIMAL = Policy("minimal-1", RULES[:2])
 STANDARD = Policy("standard-1", RULES[:14])
+CIVIL = Policy("civil-1", (*STANDARD.rules, RULES[17]))  # also rejects abusive texts, however well written
 STRICT = Policy("strict-1", RULES[:18])
 
 

@@ -19,7 +19,7 @@ from hopweave.llm.language_model import train_language_model
 from hopweave.llm.license_rules import FAMILY_NAMES, RULES
 from hopweave.llm.licenses import detect_licenses
 from hopweave.llm.mixing import cyclic_weights, plan_mix
-from hopweave.llm.quality_rules import MINIMAL, STANDARD, apply_policy, quality_ledger
+from hopweave.llm.quality_rules import CIVIL, MINIMAL, apply_policy, quality_ledger
 from hopweave.llm.secret_scan import RANDOM, find_secrets
 from hopweave.llm.substring_dedup import remove_repeats
 from hopweave.operators.skew import ROW_OVERHEAD_BYTES, sized, spread
@@ -80,9 +80,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main measurements, whether a document fails the minimal policy, and the standard policy's verdict."""
+    """The main measurements, whether a document fails the minimal policy, and the civil policy's verdict."""
     shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return apply_policy(quality_ledger(_texts(spark, data_dir)), STANDARD).select(
+    return apply_policy(quality_ledger(_texts(spark, data_dir)), CIVIL).select(
         "doc_id",
         *(f"measures.{name}" for name in shown),
         (MINIMAL.violations() != 0).alias("base_failed"),

@@ -1,7 +1,7 @@
 import pytest
 
 from hopweave.llm import quality_rules
-from hopweave.llm.quality_rules import MINIMAL, RULES, STANDARD, STRICT, Rule, apply_policy, quality_ledger
+from hopweave.llm.quality_rules import CIVIL, MINIMAL, RULES, STANDARD, STRICT, Rule, apply_policy, quality_ledger
 from tests.llm.corpora import by_id, numbered, prose, with_clashing_columns
 
 CLEAN = prose(0, 200)
@@ -45,7 +45,7 @@ def test_each_rule_catches_its_fault_and_none_objects_to_clean_prose(ledger):
 
 
 def test_policies_differ_only_in_their_bits(ledger):
-    for policy in (MINIMAL, STANDARD, STRICT):
+    for policy in (MINIMAL, STANDARD, CIVIL, STRICT):
         for row in apply_policy(ledger, policy).collect():
             assert (row.kept, row.policy) == (not row.failures & policy.mask, policy.version)
     moves = {row[:2]: row.n_documents for row in quality_rules.compare_policies(ledger, STANDARD, STRICT).collect()}
@@ -86,3 +86,9 @@ def test_the_standard_policy_agrees_with_the_sample_labels(spark, medium_dir):
     docs, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
     judged = apply_policy(quality_ledger(docs.join(labels, "doc_id"))).where(MINIMAL.violations() == 0)
     assert judged.selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.99
+
+
+def test_beyond_the_standard_policy_the_civil_one_rejects_only_toxic_documents(spark, medium_dir):
+    docs, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
+    judged = apply_policy(quality_ledger(docs.join(labels, "doc_id")), CIVIL).where(STANDARD.violations() == 0)
+    assert {row.toxic for row in judged.where("NOT kept").collect()} == {1}
