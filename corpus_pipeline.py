@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hopweave.llm.decontamination import drop_contaminated
 from hopweave.llm.jaccard_join import drop_near_duplicates
 from hopweave.llm.mixing import cyclic_weights, mix
-from hopweave.llm.quality_rules import STANDARD, passing_documents
+from hopweave.llm.quality_rules import CIVIL, passing_documents
 from hopweave.llm.secret_scan import MASK, redact_secrets
 from hopweave.operators.skew import spread
 from hopweave.queries.dataset import Dataset
@@ -26,11 +26,11 @@ from hopweave.sources.tables import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the standard policy of quality rules rejects.
+    """Drop the documents that the quality rules reject as junk or as abusive.
 
     Null and empty texts are among them. Repeated rows stay or go together.
     """
-    return passing_documents(spread(docs), STANDARD)
+    return passing_documents(spread(docs), CIVIL)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
