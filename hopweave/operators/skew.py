@@ -61,6 +61,24 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
+def repeat_rows(rows: DataFrame, column: str, max_count: int) -> DataFrame:
+    """Each row as often as its positive ``column`` says, which then numbers the repeats from 0.
+
+    A row with more repeats than one task should make is first dealt out in pieces.
+    """
+    spark = rows.sparkSession
+    limit = HOT_KEY_ROWS.of(spark)
+    if max_count <= limit:
+        return rows.withColumn(column, F.expr(f"explode(sequence(0L, {column} - 1))"))
+    piece = f"first -> named_struct('first', first, 'last', least(first + {limit}, {column}) - 1)"
+    return repeat_rows(rows.where(f"{column} <= {limit}"), column, limit).union(
+        rows.where(f"{column} > {limit}")
+        .withColumn(column, F.expr(f"explode(transform(sequence(0L, {column} - 1, {limit}), {piece}))"))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        .withColumn(column, F.expr(f"explode(sequence({column}.first, {column}.last))"))
+    )
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that hold too many rows for one task, and how many pieces each is cut into.
