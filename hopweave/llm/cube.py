@@ -7,8 +7,6 @@ rounds the few that are left.
 
 from __future__ import annotations
 
-from collections import deque
-
 import numpy as np
 
 # The flight ends with at most so many open chances. The landing tries all their roundings.
@@ -20,34 +18,42 @@ def is_open(chances: np.ndarray) -> np.ndarray:
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, generator: np.random.Generator) -> np.ndarray:
-    """The chances after the flight.
+    """The chances after the flight. Every step goes one way or the other until a chance is 0 or 1.
 
-    With two constraints any three documents have a direction that keeps both, so only three move at
-    a time (Chauvet and Tillé, 2006): the two longest open ones and the shortest. The long ones trade
-    words, the short one makes up the number of documents, and short ones are left for the landing.
+    The longest open document moves against all others together. So it is decided while they can
+    still make up for its words, and short ones are left for the landing.
     """
-    undecided = np.flatnonzero(is_open(chances))
-    queue = deque(undecided[np.argsort(sizes[undecided], kind="stable")].tolist())
-    chances, sizes = chances.tolist(), sizes.tolist()
-    while len(queue) > LANDING_SIZE:
-        moving = queue.popleft(), queue.pop(), queue.pop()
-        moved = _step([chances[i] for i in moving], [sizes[i] for i in moving], generator.random())
-        for document, chance, put_back in zip(moving, moved, (queue.appendleft, queue.append, queue.append)):
-            chances[document] = chance
-            if 0 < chance < 1:
-                put_back(document)
-    return np.array(chances, float)
+    chances, sizes = chances.astype(float), sizes.astype(float)
+    moving = np.argsort(-sizes, kind="stable")
+    moving = moving[is_open(chances[moving])]
+    while len(moving) > LANDING_SIZE:
+        now = chances[moving]
+        direction = _direction(now, sizes[moving])
+        to_one, to_zero = direction / (1 - now), direction / -now
+        forward, backward = 1 / max(to_one.max(), to_zero.max()), 1 / min(to_one.min(), to_zero.min())
+        now += direction * (backward if generator.random() * (forward - backward) < forward else forward)
+        decided = np.abs(now - 0.5) > 0.5 - 1e-12
+        now[decided] = now[decided] > 0.5
+        chances[moving] = now
+        moving = moving[~decided]
+    return chances
 
 
-def _step(chances: list[float], sizes: list[int], draw: float) -> list[float]:
-    """Move three chances along the constraints' null space, one way or the other, until one is 0 or 1."""
-    a, b, c = sizes
-    direction = (1, -1, 0) if a == b == c else (c - b, a - c, b - a)
-    ends = [sorted((-chance / speed, (1 - chance) / speed)) for chance, speed in zip(chances, direction) if speed]
-    backward, forward = max(end[0] for end in ends), min(end[1] for end in ends)
-    step = backward if draw * (forward - backward) < forward else forward
-    moved = (chance + step * speed for chance, speed in zip(chances, direction))
-    return [round(chance) if abs(chance - round(chance)) < 1e-12 else chance for chance in moved]
+def _direction(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A move of the first document that can move at all, projected on the constraints' null space.
+
+    Sizes descend. Each document gives way in proportion to the variance of its draw.
+    """
+    shares = chances * (1 - chances)
+    shares /= shares.sum()
+    excess = sizes - sizes[-1]
+    excess -= shares @ excess
+    slopes = shares * excess / (shares @ excess**2 or 1)
+    # Two constraints pin two documents at most.
+    first = np.argmax(shares[:3] + slopes[:3] * excess[:3] < 1 - 1e-6)
+    direction = -shares - slopes * excess[first]
+    direction[first] += 1
+    return direction
 
 
 def land(chances: np.ndarray, sizes: np.ndarray, generator: np.random.Generator) -> np.ndarray:
