@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.llm.documents import alphanumeric_words, bind, document_key
-from hopweave.operators.skew import ROW_OVERHEAD_BYTES, lookup, sized
+from hopweave.operators.skew import ROW_OVERHEAD_BYTES, lookup, repeat_rows, sized
 from hopweave.sources.storage import checkpoint, checkpoint_counted, checkpoint_measured
 
 # A fingerprint is one number: a 32-bit hash above the position, from 1, of its first word.
@@ -161,7 +161,7 @@ def _per_document(documents: DataFrame, hits: DataFrame) -> DataFrame:
     hit_words = "array_sort(array_distinct(flatten(transform(collect_set(span), s -> sequence(s.start, s.end - 1)))))"
     starts = "filter(hit_words, (word, i) -> get(hit_words, i - 1) IS DISTINCT FROM word - 1)"
     lasts = "filter(hit_words, (word, i) -> get(hit_words, i + 1) IS DISTINCT FROM word + 1)"
-    return (
+    distinct, most = checkpoint_measured(
         documents.unionByName(hits, allowMissingColumns=True)
         .groupBy("document")
         .agg(
@@ -169,16 +169,16 @@ def _per_document(documents: DataFrame, hits: DataFrame) -> DataFrame:
             F.expr("bigint(max(n_words)) AS n_words"),
             F.expr(f"{hit_words} AS hit_words"),
             F.expr("array_sort(collect_set(item_id)) AS item_ids"),
-        )
-        .selectExpr("*", "explode_outer(sequence(1, n_rows))")
-        .selectExpr(
-            "document.doc_id",
-            "n_words",
-            "bigint(size(hit_words)) AS n_hit",
-            f"zip_with({starts}, {lasts}, (start, last) -> named_struct('start', start, 'end', last + 1)) AS spans",
-            "item_ids",
-            "document",
-        )
+        ),
+        n_rows="nvl(max(n_rows), 0)",
+    )
+    return repeat_rows(distinct, "n_rows", most["n_rows"]).selectExpr(
+        "document.doc_id",
+        "n_words",
+        "bigint(size(hit_words)) AS n_hit",
+        f"zip_with({starts}, {lasts}, (start, last) -> named_struct('start', start, 'end', last + 1)) AS spans",
+        "item_ids",
+        "document",
     )
 
 

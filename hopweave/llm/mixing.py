@@ -25,7 +25,7 @@ from hopweave.llm.cube import LANDING_SIZE, fly, land
 from hopweave.llm.documents import document_key, with_verdicts
 from hopweave.llm.words import Words, per_text
 from hopweave.operators.ordering import number_rows
-from hopweave.operators.skew import ROW_OVERHEAD_BYTES, lookup
+from hopweave.operators.skew import ROW_OVERHEAD_BYTES, lookup, repeat_rows
 from hopweave.sources.storage import checkpoint, checkpoint_measured
 
 # Joins on this match the null source too.
@@ -61,7 +61,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     """
     size = per_text(lambda texts: pa.array(Words.of(texts).counts), "bigint")
     measured = docs.select(document_key("source").alias("document"), "source", size.alias("size"))
-    distinct = checkpoint(measured.groupBy(measured.columns).agg(F.expr("count(*) AS n_rows")))
+    counted = measured.groupBy(measured.columns).agg(F.expr("count(*) AS n_rows"))
+    distinct, most = checkpoint_measured(counted, n_rows="nvl(max(n_rows), 0)")
     sources, totals = checkpoint_measured(
         _source_sizes(distinct, weights, settings),
         n_words="sum(source_size)",
@@ -70,9 +71,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     )
     targets = _with_targets(sources, settings.share * (totals["n_words"] or 0), settings.max_repeats)
     rate = f"least(coalesce(try_divide(target, source_size), 0), {settings.max_repeats})"
+    rated = lookup(distinct.selectExpr("*", _SOURCE_KEY), targets, "source_key", totals["n_bytes"] or 0)
     units = (
-        lookup(distinct.selectExpr("*", _SOURCE_KEY), targets, "source_key", totals["n_bytes"] or 0)
-        .selectExpr("*", "explode(sequence(1, n_rows)) AS repeat", f"{rate} AS rate")
+        repeat_rows(rated.selectExpr("*", "n_rows AS repeat", f"{rate} AS rate"), "repeat", most["n_rows"])
         .selectExpr("*", f"xxhash64({settings.seed}, document, repeat) AS draw", "rate - floor(rate) AS chance")
         .drop("source_key", "n_rows", "repeat")
     )
@@ -91,8 +92,9 @@ def mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings
     All other columns pass through. Rows that agree in id, source and text are copies of one of them.
     """
     plan = plan_mix(docs, weights, settings).where("copies > 0")
-    taken = with_verdicts(docs, plan.groupBy("document").agg(F.expr("sum(copies) AS copy")), document_key("source"))
-    return taken.withColumn("copy", F.expr("explode(sequence(0, copy - 1))"))
+    counted = plan.groupBy("document").agg(F.expr("sum(copies) AS copy"))
+    counts, most = checkpoint_measured(counted, copies="nvl(max(copy), 0)")
+    return repeat_rows(with_verdicts(docs, counts, document_key("source")), "copy", most["copies"])
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:

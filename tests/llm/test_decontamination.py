@@ -51,3 +51,9 @@ def test_dropping_needs_no_item_ids_and_takes_a_passage_that_all_items_share(spa
     items = spark.createDataFrame([(f"{instructions} {prose(i, 20)}",) for i in range(500, 1000)], "text string")
     docs = numbered(spark, [f"{prose(i, 30)} {instructions * (i % 3 == 0)}" for i in range(300)])
     assert sorted(row.doc_id for row in drop_contaminated(docs, items).collect()) == [i for i in range(300) if i % 3]
+
+
+def test_each_repeat_of_a_very_frequent_row_gets_its_result(spark, as_on_a_cluster):
+    item = prose("item", 20)
+    found = find_contamination(documents(spark, [(None, item)] * 450 + [(1, "")]), benchmark(spark, [("q", item)]))
+    assert sorted(row.n_hit for row in found.collect()) == [0] + [20] * 450

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from hopweave.limits import HOT_KEY_ROWS
 from hopweave.llm.cube import LANDING_SIZE, fly, is_open, land
 from hopweave.llm.mixing import MixSettings, cyclic_weights, mix, plan_mix
 from tests.llm.corpora import documents, with_clashing_columns
@@ -32,6 +33,21 @@ def test_the_flight_keeps_both_totals_and_every_documents_chance():
     assert (samples @ sizes).std() < (independent @ sizes).std() / 20
 
 
+def test_a_very_long_document_is_decided_in_flight_and_keeps_its_chance():
+    generator = np.random.default_rng(1)
+    sizes = np.append(5000, generator.integers(0, 400, 400))
+    outcomes = np.array([fly(np.full(len(sizes), 0.3), sizes, generator)[0] for _ in range(150)])
+    assert not is_open(outcomes).any()
+    assert outcomes.mean() == pytest.approx(0.3, abs=0.12)
+
+
+@pytest.mark.parametrize("sizes", [[5] * 200, [0] * 50, [10**6] + [3] * 100, [10**6, 10**5] + [3] * 100])
+def test_the_flight_ends_with_equal_sizes_and_with_documents_that_nothing_offsets(sizes):
+    moves = fly(np.full(len(sizes), 0.3), np.array(sizes), np.random.default_rng(2)) - 0.3
+    assert (moves.sum(), moves @ sizes) == pytest.approx((0, 0), abs=1e-3)
+    assert np.isclose(np.abs(moves - 0.2), 0.5).sum() >= len(sizes) - LANDING_SIZE
+
+
 def test_sources_meet_their_targets_in_words_and_documents(docs):
     plan = plan_mix(docs, cyclic_weights(docs)).collect()
     for source in ("big", "middle", None):
@@ -71,3 +87,10 @@ def test_repeated_rows_are_drawn_one_by_one_and_the_mix_has_the_planned_copies(s
     rows = mixed.collect()
     assert Counter(row.source for row in rows) == {"x": 40, "y": 80}
     assert len(set(rows)) == len(rows)
+
+
+def test_a_row_with_more_repeats_than_a_task_makes_gives_the_same_mix(spark, configured):
+    docs = documents(spark, [(None, "a b", "x")] * 900 + [(i, "c d", "y") for i in range(300)])
+    expected = Counter(mix(docs, cyclic_weights(docs)).collect())
+    with configured({HOT_KEY_ROWS.setting: 50}):
+        assert Counter(mix(docs, cyclic_weights(docs)).collect()) == expected
