@@ -52,7 +52,7 @@ def attention_terms(graph: Graph, network: Network, layer: int) -> DataFrame:
     if layer:
         below = network.slice(0, layer)
         readout = Readout("terms array<double>", lambda done: {"terms": to_lists(done.states() @ matrix)})
-        return checkpoint(propagate(Tiles.of(graph, below), nodes, below, readout))
+        return propagate(Tiles.of(graph, below), nodes, below, readout)
 
     def from_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.functions.matrices import chunks
 from hopweave.functions.randomness import random_words
 from hopweave.limits import TASK_BYTES, ceil_div
 from hopweave.operators.skew import ROW_OVERHEAD_BYTES, lookup
@@ -72,22 +73,9 @@ def lowest_connected(one: np.ndarray, other: np.ndarray, n_nodes: int) -> np.nda
 
 
 def _contract(batches: Iterator[pa.RecordBatch], chunk_rows: int, seed: int) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches, chunk_rows):
+    for chunk in chunks(batches, chunk_rows):
         nodes, ends = np.unique([column.to_numpy() for column in chunk.columns], return_inverse=True)
         shuffled = np.argsort(random_words(nodes, np.array([seed])))
         places = np.argsort(shuffled)
         roots = shuffled[lowest_connected(*places[ends], len(nodes))[places]]
         yield pa.record_batch({"node_id": nodes, "root": nodes[roots]})
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.Table]:
-    """The batches, gathered until they hold ``chunk_rows`` rows."""
-    held, n_rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        n_rows += len(batch)
-        if n_rows >= chunk_rows:
-            yield pa.Table.from_batches(held)
-            held, n_rows = [], 0
-    if n_rows:
-        yield pa.Table.from_batches(held)
