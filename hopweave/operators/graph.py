@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from hopweave.columns import DST, MASKS, NO_LABEL, NODE_COLUMNS, SPLITS, SRC
 from hopweave.functions.vectors import all_finite, is_class, is_finite_vector, is_set
-from hopweave.limits import HOT_KEY_ROWS
+from hopweave.limits import HOT_KEY_ROWS, ceil_div
 from hopweave.operators.sizes import complete_sizes, vector_widths
 from hopweave.operators.skew import ROW_OVERHEAD_BYTES, HotKeys, fits_broadcast, sized
 from hopweave.session import in_parallel
+from hopweave.sources.storage import checkpoint_counted
 
 # Other names under which node tables hold their features and labels.
 ALIASES = {"feat": "features", "labels": "label"}
@@ -84,6 +85,31 @@ class GraphProfile:
         return self.max_nodes * (ROW_OVERHEAD_BYTES + value_bytes)
 
 
+class NodeSet:
+    """Some of a graph's nodes, by which edges are kept or dropped.
+
+    Ids too many to broadcast are packed as one bit each, in words of 64 neighbouring ids. Only if the
+    words prove too many as well do the edges have to be shuffled.
+    """
+
+    def __init__(self, profile: GraphProfile, nodes: DataFrame):
+        self._profile, self._ids, self._words = profile, nodes.select("node_id"), None
+        row_bytes = ROW_OVERHEAD_BYTES + 8
+        id_bytes, densest_bytes = profile.max_nodes * row_bytes, ceil_div(profile.max_nodes, 64) * row_bytes
+        if not fits_broadcast(nodes, id_bytes) and fits_broadcast(nodes, densest_bytes):
+            by_word = self._ids.groupBy(F.expr("shiftright(bigint(node_id), 6) AS _word"))
+            bits = F.expr("bit_or(shiftleft(1L, int(node_id & 63))) AS _bits")
+            words, n_words = checkpoint_counted(by_word.agg(bits))
+            self._words = words if fits_broadcast(nodes, n_words * row_bytes) else None
+
+    def sift(self, edges: DataFrame, end: str, how: str = "left_semi") -> DataFrame:
+        """The edges whose given end is in the set or, with ``left_anti``, is not."""
+        if self._words is None:
+            return self._profile.join(edges, self._ids, end, how)
+        is_member = F.expr(f"shiftright(bigint({end}), 6) = _word AND bit_get(_bits, int({end} & 63)) = 1")
+        return edges.join(self._words.hint("broadcast"), is_member, how)
+
+
 @dataclass(frozen=True)
 class Graph:
     """A directed multigraph that is ready for sampling, training and scoring.
@@ -116,7 +142,7 @@ class Graph:
         """The edges whose given end is one of the distinct ``node_id`` values. Only they get checked."""
         ids = chosen.select("node_id")
         if self.unchecked_edges is None:
-            return self.profile.join(self.edges, ids, end, "left_semi").select(SRC, DST)
+            return NodeSet(self.profile, ids).sift(self.edges, end).select(SRC, DST)
         ids = self.nodes.select("node_id").join(self.profile.per_node(ids, 0), "node_id", "left_semi")
         return _edges_between(self.profile, self.unchecked_edges, end, ids, self.nodes)
 
@@ -153,10 +179,10 @@ def _edges_between(
     profile: GraphProfile, edges: DataFrame, end: str, chosen: DataFrame, nodes: DataFrame
 ) -> DataFrame:
     """The edges with the given end among the chosen nodes and the other among all, with single loops."""
-    links = remove_self_loops(edges.select(SRC, DST))
-    for column, allowed in ((end, chosen), (DST if end == SRC else SRC, nodes)):
-        links = profile.join(links, allowed.select("node_id"), column, "left_semi")
-    return with_single_loops(links, chosen)
+    near = NodeSet(profile, chosen)
+    far = near if nodes is chosen else NodeSet(profile, nodes)
+    links = near.sift(remove_self_loops(edges.select(SRC, DST)), end)
+    return with_single_loops(far.sift(links, DST if end == SRC else SRC), chosen)
 
 
 def standard_nodes(nodes: DataFrame) -> DataFrame:

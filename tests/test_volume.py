@@ -8,7 +8,7 @@ import pytest
 
 from hopweave.limits import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_BYTES
 from hopweave.model.network import Architecture, Network
-from hopweave.operators.graph import build_graph
+from hopweave.operators.graph import GraphProfile, NodeSet, build_graph
 from hopweave.operators.node_files import NodeFiles, shard_of, shard_sql
 from hopweave.plans import inference
 from tests.comparison import assert_same_rows
@@ -77,3 +77,19 @@ def test_node_files_find_any_id_and_refuse_unknown_or_repeated_ones(spark, tmp_p
     for wrong in (7, 8):
         with pytest.raises(ValueError, match="node ids must be unique"):
             files.rows(np.array([0, wrong]))
+
+
+def test_edges_are_checked_without_being_shuffled(bytes_per_edge):
+    assert bytes_per_edge(lambda graph: graph.edges) < 2
+
+
+@pytest.mark.parametrize("gap", [3, 10**15])
+def test_a_node_set_is_exact_for_dense_and_scattered_ids(spark, configured, gap):
+    nodes = spark.range(-1000, 1000).selectExpr(f"id * {gap} AS node_id")
+    ends = f"nullif(id DIV 2 * {gap} + id % 2, 1) AS src_node_id", "id AS dst_node_id"
+    edges = spark.range(-2100, 2100).selectExpr(*ends)
+    with configured(OUTGROWN):
+        chosen = NodeSet(GraphProfile(nodes, edges), nodes)
+        for how in ("left_semi", "left_anti"):
+            expected = edges.join(nodes.toDF("src_node_id"), "src_node_id", how)
+            assert Counter(chosen.sift(edges, "src_node_id", how).collect()) == Counter(expected.collect())
