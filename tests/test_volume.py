@@ -11,6 +11,7 @@ from hopweave.model.network import Architecture, Network
 from hopweave.operators.graph import GraphProfile, NodeSet, build_graph
 from hopweave.operators.node_files import NodeFiles, shard_of, shard_sql
 from hopweave.plans import inference
+from hopweave.plans.full_batch import gradient_table
 from tests.comparison import assert_same_rows
 
 N_NODES, N_EDGES, N_FEATURES = 3000, 60_000, 32
@@ -93,3 +94,7 @@ def test_a_node_set_is_exact_for_dense_and_scattered_ids(spark, configured, gap)
         for how in ("left_semi", "left_anti"):
             expected = edges.join(nodes.toDF("src_node_id"), "src_node_id", how)
             assert Counter(chosen.sift(edges, "src_node_id", how).collect()) == Counter(expected.collect())
+
+
+def test_gradients_shuffle_no_vector_per_edge(bytes_per_edge):
+    assert bytes_per_edge(lambda graph: gradient_table(graph, NETWORK)) < 60
