@@ -16,7 +16,7 @@ from hopweave.operators.propagation import PREDICTIONS, STATES, Readout, propaga
 from hopweave.operators.sampling import ALL_NEIGHBORS, NeighborSampler
 from hopweave.operators.tiles import Tiles
 from hopweave.session import in_parallel
-from hopweave.sources.storage import checkpoint, checkpoint_counted
+from hopweave.sources.storage import checkpoint, checkpoint_counted, scratch_folder
 from hopweave.sources.tables import read_table, table_exists, table_version, write_table
 
 
@@ -85,12 +85,14 @@ def score_layer_by_layer(graph: Graph, network: Network, output: str, graph_vers
     states = read_table(spark, paths[n_done - 1]) if n_done else graph.nodes.select("node_id", "features")
     tiles = Tiles.of(graph, network)
 
-    def through(layer: int, inputs: DataFrame, readout: Readout) -> DataFrame:
-        return propagate(tiles, inputs.toDF("node_id", "features"), network.slice(layer, layer + 1), readout)
+    def write_layer(layer: int, inputs: DataFrame, readout: Readout, path: str) -> DataFrame:
+        with scratch_folder(spark, "vectors") as scratch:
+            nodes = inputs.toDF("node_id", "features")
+            return write_table(propagate(tiles, nodes, network.slice(layer, layer + 1), readout, scratch), path)
 
     for layer in range(n_done, last):
-        states = write_table(through(layer, states, STATES), paths[layer])
-    return write_table(through(last, states, PREDICTIONS), predictions)
+        states = write_layer(layer, states, STATES, paths[layer])
+    return write_layer(last, states, PREDICTIONS, predictions)
 
 
 def score_to_table(graph: Graph, network: Network, path: str) -> DataFrame:

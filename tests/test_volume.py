@@ -98,3 +98,12 @@ def test_a_node_set_is_exact_for_dense_and_scattered_ids(spark, configured, gap)
 
 def test_gradients_shuffle_no_vector_per_edge(bytes_per_edge):
     assert bytes_per_edge(lambda graph: gradient_table(graph, NETWORK)) < 60
+
+
+def test_scoring_layer_by_layer_keeps_only_its_tables(spark, configured, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    files, shuffled = set(shared.rglob("*.arrow")), shuffled_bytes(spark)
+    with configured(OUTGROWN):
+        assert inference.score_layer_by_layer(random_graph(spark), NETWORK, str(tmp_path)).count() == N_NODES
+    assert shuffled_bytes(spark) - shuffled < 80 * N_EDGES
+    assert set(shared.rglob("*.arrow")) == files
