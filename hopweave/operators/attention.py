@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.columns import DST, SRC
-from hopweave.functions.matrices import from_lists, to_lists
-from hopweave.functions.vectors import leaky_relu
+from hopweave.functions.matrices import from_lists, to_lists, to_packed
 from hopweave.model.network import Network
 from hopweave.model.node_pass import term_matrix
 from hopweave.operators.graph import Graph
+from hopweave.operators.node_files import NodeFiles
 from hopweave.operators.parameters import SharedNetwork
 from hopweave.operators.propagation import Readout, propagate
-from hopweave.operators.tiles import Tiles
-from hopweave.sources.storage import checkpoint
+from hopweave.operators.tiles import Tile, Tiles
+from hopweave.sources.storage import checkpoint, session_folder
 
 
 def project_heads(nodes: DataFrame, network: Network) -> DataFrame:
@@ -45,14 +45,14 @@ def project_heads(nodes: DataFrame, network: Network) -> DataFrame:
     return nodes.select("node_id", "features").mapInArrow(project, schema)
 
 
-def attention_terms(graph: Graph, network: Network, layer: int) -> DataFrame:
+def attention_terms(graph: Graph, network: Network, layer: int, tiles: Tiles | None = None) -> DataFrame:
     """Per node, ``terms``: its source term for each head of the layer, then its destination terms."""
     matrix = term_matrix(network.layers[layer]).astype(np.float64)
     nodes = graph.nodes.select("node_id", "features")
     if layer:
         below = network.slice(0, layer)
         readout = Readout("terms array<double>", lambda done: {"terms": to_lists(done.states() @ matrix)})
-        return propagate(Tiles.of(graph, below), nodes, below, readout)
+        return propagate(tiles or Tiles.of(graph, below), nodes, below, readout)
 
     def from_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -65,12 +65,20 @@ def attention_terms(graph: Graph, network: Network, layer: int) -> DataFrame:
 def attention_scores(graph: Graph, network: Network, layer: int = 0) -> DataFrame:
     """Per distinct pair of source and destination: ``n_edges``, and ``scores`` with one per head."""
     n_heads, slope = network.layers[layer].shape.n_heads, network.architecture.negative_slope
-    terms = attention_terms(graph, network, layer)
-    edges = graph.pairs
-    for end, name in ((SRC, "src_terms"), (DST, "dst_terms")):
-        edges = graph.profile.join(edges, terms.toDF("node_id", name), end, value_bytes=16 * n_heads)
-    scores = (leaky_relu(f"src_terms[{k}] + dst_terms[{n_heads + k}]", slope) for k in range(n_heads))
-    return edges.selectExpr(SRC, DST, "n_edges", f"array({', '.join(scores)}) AS scores")
+    tiles = Tiles.of(graph, network.slice(0, layer)) if layer else Tiles.of(graph)
+
+    def pack(rows: pa.Table) -> pa.Table:
+        return pa.table({"node_id": rows["node_id"], "terms": to_packed(from_lists(rows["terms"]))})
+
+    folder = session_folder(graph.spark, "terms")
+    stored = NodeFiles.write(attention_terms(graph, network, layer, tiles), tiles.n_tiles, folder, pack)
+
+    def score(strip: Tile) -> pa.Table:
+        src_terms, dst_terms = np.split(stored.vectors(strip.node_ids, "terms", np.float64), 2, axis=1)
+        raw = src_terms.take(strip.block.src, axis=0) + dst_terms.take(strip.block.dst, axis=0)
+        return strip.pairs().append_column("scores", to_lists(np.where(raw > 0, raw, raw * slope)))
+
+    return tiles.map(score, f"{SRC} bigint, {DST} bigint, n_edges bigint, scores array<double>", 32 * n_heads)
 
 
 def edge_softmax(graph: Graph, scores: DataFrame, n_heads: int) -> DataFrame:

@@ -50,6 +50,11 @@ class Tile:
     def destinations(self) -> np.ndarray:
         return self.node_ids[: len(self.block.degrees)]
 
+    def pairs(self) -> pa.Table:
+        """Source, destination and ``n_edges``, the number of parallel edges, by destination."""
+        block, ids = self.block, self.node_ids
+        return pa.table({SRC: ids[block.src], DST: ids[block.dst], "n_edges": block.copies.astype(np.int64)})
+
     def strips(self, max_edges: int, dtype: np.dtype) -> Iterator[Tile]:
         """Runs of whole destinations with about ``max_edges`` pairs, whose copies are counted in ``dtype``."""
         block = self.block
@@ -156,15 +161,18 @@ class Tiles:
         shares = self.edges.selectExpr("inline(arrays_zip(destinations, in_degrees)) AS (node_id, in_degree)")
         return shares.groupBy("node_id").agg(F.expr("sum(in_degree) AS in_degree"))
 
+    def map(self, apply: Callable[[Tile], pa.Table], schema: str, value_bytes: int = 0) -> DataFrame:
+        """The rows that ``apply`` makes of each strip, in which it handles so many bytes per pair."""
+        max_edges = self._strip_edges(value_bytes)
+        return _map_tiles(self.edges, lambda tile: map(apply, tile.strips(max_edges, np.dtype(np.int64))), schema)
+
     def exchange(self, over_edges: EdgeStep, at_nodes: NodeStep, folder: str) -> DataFrame:
         """Work on the edges, and bring the results to their destinations.
 
         What other tiles find for a hub is merged first, and waits in ``folder`` for its home tile.
         """
-        spark = self.edges.sparkSession
-        max_edges = max(1, TASK_BYTES.of(spark) // (EDGE_BYTES + over_edges.width * over_edges.dtype.itemsize))
-        run_edges = partial(_run_edges, over_edges, max_edges)
-        elsewhere = self._from_other_tiles(run_edges, over_edges, full_uri(spark, folder))
+        run_edges = partial(_run_edges, over_edges, self._strip_edges(over_edges.width * over_edges.dtype.itemsize))
+        elsewhere = self._from_other_tiles(run_edges, over_edges, full_uri(self.edges.sparkSession, folder))
 
         def at_home(tile: Tile) -> Iterator[pa.Table]:
             rows = run_edges(tile)
@@ -182,6 +190,9 @@ class Tiles:
         writing = NodeStep(SHARD_SCHEMA, lambda tile, nodes: write_shard(folder, tile, prepare(nodes)))
         return NodeFiles(folder, dict(self.exchange(over_edges, writing, folder).collect()), self.n_tiles)
 
+    def _strip_edges(self, value_bytes: int) -> int:
+        return max(1, TASK_BYTES.of(self.edges.sparkSession) // (EDGE_BYTES + value_bytes))
+
     def _from_other_tiles(self, run_edges: Callable[[Tile], pa.Table], step: EdgeStep, folder: str) -> NodeFiles:
         if not self.hubs:
             return NodeFiles(folder, {}, self.n_tiles)

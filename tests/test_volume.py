@@ -8,6 +8,7 @@ import pytest
 
 from hopweave.limits import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_BYTES
 from hopweave.model.network import Architecture, Network
+from hopweave.operators import attention
 from hopweave.operators.graph import GraphProfile, NodeSet, build_graph
 from hopweave.operators.node_files import NodeFiles, shard_of, shard_sql
 from hopweave.plans import inference
@@ -107,3 +108,7 @@ def test_scoring_layer_by_layer_keeps_only_its_tables(spark, configured, tmp_pat
         assert inference.score_layer_by_layer(random_graph(spark), NETWORK, str(tmp_path)).count() == N_NODES
     assert shuffled_bytes(spark) - shuffled < 80 * N_EDGES
     assert set(shared.rglob("*.arrow")) == files
+
+
+def test_edge_scores_shuffle_the_edges_once(bytes_per_edge):
+    assert bytes_per_edge(lambda graph: attention.attention_scores(graph, NETWORK).where("dst_node_id < 50")) < 25
