@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+_BATCH_BYTES = 8 << 20
+
 
 def contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     if not isinstance(column, pa.ChunkedArray):
@@ -59,3 +61,8 @@ def chunks(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.Ta
             held, n_rows = [], 0
     if n_rows:
         yield pa.Table.from_batches(held)
+
+
+def small_batches(rows: pa.Table) -> list[pa.RecordBatch]:
+    """A table in batches of a few megabytes, as it should go back to Spark."""
+    return rows.to_batches(max(1, len(rows) * _BATCH_BYTES // max(1, rows.nbytes)))

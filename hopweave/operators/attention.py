@@ -18,7 +18,7 @@ from hopweave.operators.node_files import NodeFiles
 from hopweave.operators.parameters import SharedNetwork
 from hopweave.operators.propagation import Readout, propagate
 from hopweave.operators.tiles import Tile, Tiles
-from hopweave.sources.storage import checkpoint, session_folder
+from hopweave.sources.storage import session_folder
 
 
 def project_heads(nodes: DataFrame, network: Network) -> DataFrame:
@@ -86,7 +86,8 @@ def edge_softmax(graph: Graph, scores: DataFrame, n_heads: int) -> DataFrame:
 
     Each destination's largest score and sum are aggregated and joined back, since a window
     would put all of a hub's edges into one task. The two are kept apart: added to a large score,
-    the sum's logarithm would be lost to rounding.
+    the sum's logarithm would be lost to rounding. The scores are read three times where they lie,
+    and must be the same each time.
     """
 
     def per_head(template: str) -> str:
@@ -95,9 +96,8 @@ def edge_softmax(graph: Graph, scores: DataFrame, n_heads: int) -> DataFrame:
     def with_totals(rows: DataFrame, **templates: str) -> DataFrame:
         totals = rows.groupBy(DST).agg(*(F.expr(per_head(template)) for template in templates.values()))
         value_bytes = 8 * n_heads * len(templates)
-        return graph.profile.join(scores, totals.toDF("node_id", *templates), DST, value_bytes=value_bytes)
+        return graph.profile.attach(scores, totals.toDF("node_id", *templates), DST, value_bytes)
 
-    scores = checkpoint(scores)
     shifted = with_totals(scores, peak="max(scores[{k}])")
     normalised = with_totals(shifted, peak="max(peak[{k}])", mass="sum(n_edges * exp(scores[{k}] - peak[{k}]))")
     attention = per_head("exp(scores[{k}] - peak[{k}]) / mass[{k}]")

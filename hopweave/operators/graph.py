@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hopweave.columns import DST, MASKS, NO_LABEL, NODE_COLUMNS, SPLITS, SRC
 from hopweave.functions.vectors import all_finite, is_class, is_finite_vector, is_set
 from hopweave.limits import HOT_KEY_ROWS, ceil_div
+from hopweave.operators.node_files import attach
 from hopweave.operators.sizes import complete_sizes, vector_widths
 from hopweave.operators.skew import ROW_OVERHEAD_BYTES, HotKeys, fits_broadcast, sized
 from hopweave.session import in_parallel
@@ -75,6 +76,12 @@ class GraphProfile:
             return edges.join(table.hint("broadcast"), end, how)
         return self.hubs.join(edges, table, end, how, salt_by)
 
+    def attach(self, rows: DataFrame, table: DataFrame, end: str, value_bytes: int) -> DataFrame:
+        """An inner ``join`` that never shuffles the rows. A large table reaches them through shared files."""
+        if fits_broadcast(table, self._table_bytes(value_bytes)):
+            return self.join(rows, table, end, value_bytes=value_bytes)
+        return attach(rows, table, end, self.max_nodes, value_bytes)
+
     def flag_ends(self, edges: DataFrame, nodes: DataFrame, flag: str = "true") -> DataFrame:
         """Add ``src_flag`` and ``dst_flag``: a SQL test on the end's node, null if there is none."""
         for end, name in ((SRC, "src_flag"), (DST, "dst_flag")):

@@ -14,17 +14,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from hopweave.columns import UNSOUND_GRAPH
-from hopweave.functions.matrices import from_packed
+from hopweave.functions.matrices import chunks, from_packed, small_batches
+from hopweave.limits import EDGE_BYTES, TASK_BYTES, count_tasks
 from hopweave.sources.shared_files import mappable, resolve
-from hopweave.sources.storage import full_uri
+from hopweave.sources.storage import full_uri, session_folder
 
 SHARD_SCHEMA = "shard int, file string"
 
 # A multiplicative hash that SQL and NumPy work out alike, without overflow.
 _PRIME, _MULTIPLIER = 2**31 - 1, 1_327_217_885
 
+# Joined rows are picked from their shards, put together and brought into order.
+_COPIES_IN_A_JOIN = 3
+
 
 def shard_sql(node: str, n_shards: int) -> str:
     """SQL for the hash range that a node id lies in."""
@@ -100,6 +105,17 @@ class NodeFiles:
         found = [(asked, shard.take(places)) for asked, shard, places in self._matches(node_ids, strict=True)]
         return _in_order(found)[1]
 
+    def joined(self, rows: pa.Table, key: str) -> pa.Table | None:
+        """The inner join of rows to the nodes that ``key`` names, in the rows' order; ``None`` if it is empty."""
+        rows = rows.filter(rows[key].is_valid()) if rows[key].null_count else rows
+        matches = self._matches(rows[key].to_numpy(), strict=False)
+        found = [(asked, shard.take(places)) for asked, shard, places in matches]
+        if not found:
+            return None
+        asked, nodes = _in_order(found)
+        rows, nodes = rows.take(asked), nodes.drop_columns("node_id")
+        return pa.table([*rows.columns, *nodes.columns], [*rows.column_names, *nodes.column_names])
+
     def _matches(self, node_ids: np.ndarray, strict: bool) -> Iterator[tuple[np.ndarray, pa.Table, np.ndarray]]:
         """Shard by shard: the places among the ids that have a match, and the places of those matches."""
         for number, asked in places_by_number(shard_of(node_ids, self.n_shards)):
@@ -116,6 +132,20 @@ class NodeFiles:
                 yield np.repeat(asked, counts), shard, np.repeat(firsts + counts - ends, counts) + np.arange(ends[-1])
 
 
+def attach(rows: DataFrame, table: DataFrame, key: str, max_nodes: int, value_bytes: int) -> DataFrame:
+    """Inner-join rows, which stay in their tasks, to a table by ``node_id`` that is too large to broadcast."""
+    spark, row_bytes = rows.sparkSession, EDGE_BYTES + value_bytes
+    files = NodeFiles.write(table, count_tasks(spark, max_nodes * row_bytes), session_folder(spark, "nodes"))
+    chunk_rows = max(1, TASK_BYTES.of(spark) // (_COPIES_IN_A_JOIN * row_bytes))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, chunk_rows):
+            if joined := files.joined(chunk, key):
+                yield from small_batches(joined)
+
+    return rows.mapInArrow(join, StructType([*rows.schema, *table.drop("node_id").schema]).toNullable())
+
+
 def _in_order(found: list[tuple[np.ndarray, pa.Table]]) -> tuple[np.ndarray, pa.Table]:
     """Rows from several shards with the places that asked for them, merged by those places."""
     if len(found) == 1:

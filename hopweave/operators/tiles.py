@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.columns import DST, SRC
-from hopweave.functions.matrices import chunks, from_packed, to_lists, to_packed
+from hopweave.functions.matrices import chunks, from_packed, small_batches, to_lists, to_packed
 from hopweave.limits import EDGE_BYTES, HOT_KEY_ROWS, TASK_BYTES, count_tasks
 from hopweave.model.block import Block, number_locally
 from hopweave.model.network import Network
@@ -33,9 +33,6 @@ _TILE_SCHEMA = (
 
 _PARTIAL_SCHEMA = "tile int, node_id bigint, result binary"
 
-# Rows go back to Spark in batches of about this size.
-_BATCH_BYTES = 8 << 20
-
 
 @dataclass(frozen=True)
 class Tile:
@@ -216,7 +213,7 @@ def _map_tiles(edges: DataFrame, apply: Callable[[Tile], Iterable[pa.Table]], sc
         for batch in batches:
             for row in range(len(batch)):
                 for rows in apply(_unpack(batch.slice(row, 1))):
-                    yield from rows.to_batches(max(1, len(rows) * _BATCH_BYTES // max(1, rows.nbytes)))
+                    yield from small_batches(rows)
 
     return edges.drop("in_degrees").mapInArrow(each, schema)
 

@@ -112,3 +112,7 @@ def test_scoring_layer_by_layer_keeps_only_its_tables(spark, configured, tmp_pat
 
 def test_edge_scores_shuffle_the_edges_once(bytes_per_edge):
     assert bytes_per_edge(lambda graph: attention.attention_scores(graph, NETWORK).where("dst_node_id < 50")) < 25
+
+
+def test_attention_weights_are_normalised_where_the_scores_lie(bytes_per_edge):
+    assert bytes_per_edge(lambda graph: attention.top_sources(graph, NETWORK, 3)) < 60
