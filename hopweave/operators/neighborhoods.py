@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.columns import DST, SRC
+from hopweave.limits import EDGE_BYTES, TASK_BYTES, count_tasks
 from hopweave.operators.graph import Graph
+from hopweave.operators.node_files import NodeFiles
 from hopweave.operators.ordering import running_totals
-from hopweave.sources.storage import checkpoint, checkpoint_measured
+from hopweave.operators.tiles import Tile, Tiles
+from hopweave.sources.storage import checkpoint, checkpoint_measured, session_folder
 
 # 2**11 registers give the distinct counts a standard error of 2.3% in about a kilobyte.
 _SKETCH_LOG_SIZE = 11
+_USUAL_SKETCH_BYTES, _LARGEST_SKETCH_BYTES = 160, 1100
 
 
 def batch_inputs(graph: Graph, batches: DataFrame) -> DataFrame:
@@ -43,22 +48,44 @@ def receptive_field(graph: Graph) -> DataFrame:
 
     Two-edge paths are never listed, since through a hub they are nearly all pairs of nodes. Each
     node's sources go into a HyperLogLog sketch, and the sketches are merged along the edges.
+    The estimate varies slightly with the order of those merges.
     """
-    pairs = checkpoint(graph.edges.distinct())
-    one_hop, measured = checkpoint_measured(
-        pairs.groupBy(DST).agg(F.hll_sketch_agg(SRC, _SKETCH_LOG_SIZE)).toDF("node_id", "sketch"),
-        n_nodes="count(*)",
-        mean_bytes="nvl(ceil(avg(length(sketch))), 0)",
-    )
-    estimate = f"least(hll_sketch_estimate(hll_union_agg(sketch)), {measured['n_nodes']}L)"
+    fits_a_task = graph.profile.max_edges * EDGE_BYTES <= TASK_BYTES.of(graph.spark)
+    n_nodes = graph.nodes.select("node_id").distinct().count()
+    estimate = f"least(hll_sketch_estimate(hll_union_agg(sketch)), {n_nodes}L)"
     return (
-        graph.profile.join(pairs, one_hop, SRC, value_bytes=measured["mean_bytes"] + 16)
+        (_sketches_by_join(graph) if fits_a_task else _sketches_by_tile(graph))
         .groupBy(DST)
         .agg(F.expr("count(*)"), F.expr(f"greatest(count(*), {estimate})"))
         .toDF("node_id", "n_one_hop", "n_two_hops")
     )
 
 
+def _one_hop_sketches(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(DST).agg(F.hll_sketch_agg(SRC, _SKETCH_LOG_SIZE)).toDF("node_id", "sketch")
+
+
+def _sketches_by_join(graph: Graph) -> DataFrame:
+    """The source's ``sketch`` for each distinct pair."""
+    pairs = checkpoint(graph.edges.distinct())
+    one_hop, measured = checkpoint_measured(_one_hop_sketches(pairs), mean_bytes="nvl(ceil(avg(length(sketch))), 0)")
+    return graph.profile.join(pairs, one_hop, SRC, value_bytes=measured["mean_bytes"] + 16)
+
+
+def _sketches_by_tile(graph: Graph) -> DataFrame:
+    """The same with a destination's sketches in one task, which can merge them before any is shuffled."""
+    n_tiles = count_tasks(graph.spark, graph.profile.max_edges * (EDGE_BYTES + _USUAL_SKETCH_BYTES))
+    tiles = Tiles.cut(graph.edges, n_tiles, graph.profile.hubs)
+    one_hop = _one_hop_sketches(tiles.map(Tile.pairs, f"{SRC} bigint, {DST} bigint, n_edges bigint"))
+    sketches = NodeFiles.write(one_hop, n_tiles, session_folder(graph.spark, "sketches"))
+
+    def source_sketches(strip: Tile) -> pa.Table:
+        sent = sketches.rows(strip.node_ids)["sketch"].take(strip.block.src)
+        return pa.table({DST: strip.node_ids[strip.block.dst], "sketch": sent})
+
+    return tiles.map(source_sketches, f"{DST} bigint, sketch binary", _LARGEST_SKETCH_BYTES)
+
+
 def _distinct_sources(edges: DataFrame) -> DataFrame:
     """A batch's own nodes are among its sources through their self-loops, and only they are."""
     sources = edges.groupBy("batch_id", SRC).agg(F.expr(f"bool_or({SRC} = {DST})"))

@@ -8,7 +8,7 @@ import pytest
 
 from hopweave.limits import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_BYTES
 from hopweave.model.network import Architecture, Network
-from hopweave.operators import attention
+from hopweave.operators import attention, neighborhoods
 from hopweave.operators.graph import GraphProfile, NodeSet, build_graph
 from hopweave.operators.node_files import NodeFiles, shard_of, shard_sql
 from hopweave.plans import inference
@@ -116,3 +116,16 @@ def test_edge_scores_shuffle_the_edges_once(bytes_per_edge):
 
 def test_attention_weights_are_normalised_where_the_scores_lie(bytes_per_edge):
     assert bytes_per_edge(lambda graph: attention.top_sources(graph, NETWORK, 3)) < 60
+
+
+def test_sketches_are_merged_before_they_are_shuffled(spark, configured):
+    graph = random_graph(spark)
+    cliques = spark.range(0, N_EDGES, 1, 2).selectExpr(
+        "id DIV 400 * 20 + id % 20 AS src_node_id", "id DIV 20 AS dst_node_id"
+    )
+    spread_out = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with configured(OUTGROWN | spread_out):
+        before = shuffled_bytes(spark)
+        found = neighborhoods.receptive_field(build_graph(graph.nodes, cliques, N_FEATURES, 12)).collect()
+    assert sorted(found) == [(node, 20, 20) for node in range(N_NODES)]
+    assert shuffled_bytes(spark) - before < 30 * N_EDGES
