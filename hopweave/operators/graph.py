@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from hopweave.columns import DST, MASKS, NO_LABEL, NODE_COLUMNS, SPLITS, SRC
 from hopweave.functions.vectors import all_finite, is_class, is_finite_vector, is_set
-from hopweave.limits import HOT_KEY_ROWS, ceil_div
+from hopweave.limits import EDGE_BYTES, HOT_KEY_ROWS, TASK_BYTES, ceil_div, count_tasks
 from hopweave.operators.node_files import attach
 from hopweave.operators.sizes import complete_sizes, vector_widths
-from hopweave.operators.skew import ROW_OVERHEAD_BYTES, HotKeys, fits_broadcast, sized
+from hopweave.operators.skew import ROW_OVERHEAD_BYTES, HotKeys, dealt, fits_broadcast, sized
 from hopweave.session import in_parallel
 from hopweave.sources.storage import checkpoint_counted
 
@@ -46,6 +46,12 @@ class GraphProfile:
         """The nodes that are an end of too many edges for one task."""
         return self._measured[1]
 
+    @property
+    def edge_tasks(self) -> int | None:
+        """How many tasks a table with a row per edge takes; ``None`` if even a single one can hold it."""
+        spark, n_bytes = self._edges.sparkSession, self.max_edges * EDGE_BYTES
+        return count_tasks(spark, n_bytes) if n_bytes > TASK_BYTES.of(spark) else None
+
     @cached_property
     def _measured(self) -> list:
         rows = self._nodes.selectExpr("true AS is_node").union(self._edges.selectExpr("false"))
@@ -74,7 +80,7 @@ class GraphProfile:
         table = table.withColumnRenamed("node_id", end)
         if fits_broadcast(table, self._table_bytes(value_bytes)):
             return edges.join(table.hint("broadcast"), end, how)
-        return self.hubs.join(edges, table, end, how, salt_by)
+        return self.hubs.join(edges, table, end, how, salt_by, self.edge_tasks)
 
     def attach(self, rows: DataFrame, table: DataFrame, end: str, value_bytes: int) -> DataFrame:
         """An inner ``join`` that never shuffles the rows. A large table reaches them through shared files."""
@@ -82,6 +88,20 @@ class GraphProfile:
             return self.join(rows, table, end, value_bytes=value_bytes)
         return attach(rows, table, end, self.max_nodes, value_bytes)
 
+    def by_source(self, edges: DataFrame, group: str, aggregate: str) -> DataFrame:
+        """A SQL aggregate per ``group`` and source, with a bounded number of these in each task.
+
+        Only the edges of hubs are combined before the shuffle; for all others that would gain little.
+        """
+
+        def total(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(group, SRC).agg(F.expr(aggregate))
+
+        if not (self.hubs and self.edge_tasks):
+            return total(dealt(edges, self.edge_tasks, group, SRC))
+        ordinary, hot = self.hubs.divide(edges, SRC)
+        return total(dealt(ordinary, self.edge_tasks, group, SRC)).union(total(hot))
+
     def flag_ends(self, edges: DataFrame, nodes: DataFrame, flag: str = "true") -> DataFrame:
         """Add ``src_flag`` and ``dst_flag``: a SQL test on the end's node, null if there is none."""
         for end, name in ((SRC, "src_flag"), (DST, "dst_flag")):

@@ -22,7 +22,7 @@ _USUAL_SKETCH_BYTES, _LARGEST_SKETCH_BYTES = 160, 1100
 def batch_inputs(graph: Graph, batches: DataFrame) -> DataFrame:
     """Per batch, its own nodes (``is_dst``) and the distinct sources of their in-edges."""
     edges = graph.profile.join(graph.edges, batches.select("node_id", "batch_id"), DST)
-    return _distinct_sources(edges)
+    return _distinct_sources(graph, edges)
 
 
 def gather_features(graph: Graph, inputs: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def index_blocks(graph: Graph, batches: DataFrame) -> DataFrame:
     """Each batch's in-edges in local ids: its own nodes first, then the rest, both by id."""
     places = batches.selectExpr("node_id", "batch_id", "bigint(pos) AS dst_local")
     pairs = checkpoint(graph.profile.join(graph.pairs, places, DST, value_bytes=16))
-    inputs = _distinct_sources(pairs).selectExpr("batch_id", "NOT is_dst AS is_outside", "node_id")
+    inputs = _distinct_sources(graph, pairs).selectExpr("batch_id", "NOT is_dst AS is_outside", "node_id")
     local_ids = running_totals(inputs, ["batch_id"], ["is_outside", "node_id"], {"place": "1"})
     local_ids = local_ids.selectExpr("batch_id", f"node_id AS {SRC}", "place - 1 AS src_local")
     indexed = pairs.join(local_ids.hint("merge"), ["batch_id", SRC])
@@ -86,7 +86,7 @@ def _sketches_by_tile(graph: Graph) -> DataFrame:
     return tiles.map(source_sketches, f"{DST} bigint, sketch binary", _LARGEST_SKETCH_BYTES)
 
 
-def _distinct_sources(edges: DataFrame) -> DataFrame:
+def _distinct_sources(graph: Graph, edges: DataFrame) -> DataFrame:
     """A batch's own nodes are among its sources through their self-loops, and only they are."""
-    sources = edges.groupBy("batch_id", SRC).agg(F.expr(f"bool_or({SRC} = {DST})"))
+    sources = graph.profile.by_source(edges, "batch_id", f"bool_or({SRC} = {DST})")
     return sources.toDF("batch_id", "node_id", "is_dst")

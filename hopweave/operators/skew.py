@@ -61,6 +61,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
+def dealt(rows: DataFrame, n_tasks: int | None, *keys: str) -> DataFrame:
+    """Fix the number of tasks of the next join or aggregate on the keys; ``None`` leaves it to the session."""
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows
+
+
 def repeat_rows(rows: DataFrame, column: str, max_count: int) -> DataFrame:
     """Each row as often as its positive ``column`` says, which then numbers the repeats from 0.
 
@@ -121,7 +126,13 @@ class HotKeys:
         return ordinary.drop("_n_pieces"), hot.drop("_n_pieces")
 
     def join(
-        self, rows: DataFrame, table: DataFrame, key: str, how: str, salt_by: Sequence[str] = ("*",)
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        key: str,
+        how: str,
+        salt_by: Sequence[str] = ("*",),
+        n_tasks: int | None = None,
     ) -> DataFrame:
         """Shuffle-join rows to a table with few rows per key, copied once per piece of a hot key.
 
@@ -135,6 +146,7 @@ class HotKeys:
         copies = self._with_piece_count(table, key).selectExpr(
             "*", "explode(sequence(0L, _n_pieces - 1)) AS _piece"
         )
+        salted, copies = (dealt(side, n_tasks, key, "_piece") for side in (salted, copies))
         return salted.join(copies.hint("merge"), [key, "_piece"], how).drop("_n_pieces", "_piece")
 
     def _with_piece_count(self, rows: DataFrame, key: str) -> DataFrame:

@@ -129,3 +129,19 @@ def test_sketches_are_merged_before_they_are_shuffled(spark, configured):
         found = neighborhoods.receptive_field(build_graph(graph.nodes, cliques, N_FEATURES, 12)).collect()
     assert sorted(found) == [(node, 20, 20) for node in range(N_NODES)]
     assert shuffled_bytes(spark) - before < 30 * N_EDGES
+
+
+def rows_of_the_fullest_task(spark, configured, job):
+    def run():
+        graph = random_graph(spark)
+        return job(graph, graph.nodes.selectExpr("node_id", "node_id DIV 100 AS batch_id", "node_id % 100 AS pos"))
+
+    expected = Counter(map(tuple, run().collect()))
+    with configured(OUTGROWN):
+        found = run().selectExpr("*", "spark_partition_id()").collect()
+    assert Counter(row[:-1] for row in found) == expected
+    return max(Counter(row[-1] for row in found).values())
+
+
+def test_batch_inputs_are_dealt_out_by_the_number_of_edges(spark, configured):
+    assert rows_of_the_fullest_task(spark, configured, neighborhoods.batch_inputs) < N_EDGES / 8
