@@ -11,6 +11,7 @@ from hopweave.limits import EDGE_BYTES, TASK_BYTES, count_tasks
 from hopweave.operators.graph import Graph
 from hopweave.operators.node_files import NodeFiles
 from hopweave.operators.ordering import running_totals
+from hopweave.operators.skew import dealt
 from hopweave.operators.tiles import Tile, Tiles
 from hopweave.sources.storage import checkpoint, checkpoint_measured, session_folder
 
@@ -35,10 +36,12 @@ def gather_features(graph: Graph, inputs: DataFrame) -> DataFrame:
 def index_blocks(graph: Graph, batches: DataFrame) -> DataFrame:
     """Each batch's in-edges in local ids: its own nodes first, then the rest, both by id."""
     places = batches.selectExpr("node_id", "batch_id", "bigint(pos) AS dst_local")
-    pairs = checkpoint(graph.profile.join(graph.pairs, places, DST, value_bytes=16))
+    pairs = checkpoint(graph.profile.attach(Tiles.of(graph).pairs(), places, DST, 16))
+    n_tasks = graph.profile.edge_tasks
     inputs = _distinct_sources(graph, pairs).selectExpr("batch_id", "NOT is_dst AS is_outside", "node_id")
-    local_ids = running_totals(inputs, ["batch_id"], ["is_outside", "node_id"], {"place": "1"})
+    local_ids = running_totals(inputs, ["batch_id"], ["is_outside", "node_id"], {"place": "1"}, n_tasks)
     local_ids = local_ids.selectExpr("batch_id", f"node_id AS {SRC}", "place - 1 AS src_local")
+    pairs, local_ids = (dealt(side, n_tasks, "batch_id", SRC) for side in (pairs, local_ids))
     indexed = pairs.join(local_ids.hint("merge"), ["batch_id", SRC])
     return indexed.select(SRC, DST, "batch_id", "src_local", "dst_local", "n_edges")
 
@@ -76,7 +79,7 @@ def _sketches_by_tile(graph: Graph) -> DataFrame:
     """The same with a destination's sketches in one task, which can merge them before any is shuffled."""
     n_tiles = count_tasks(graph.spark, graph.profile.max_edges * (EDGE_BYTES + _USUAL_SKETCH_BYTES))
     tiles = Tiles.cut(graph.edges, n_tiles, graph.profile.hubs)
-    one_hop = _one_hop_sketches(tiles.map(Tile.pairs, f"{SRC} bigint, {DST} bigint, n_edges bigint"))
+    one_hop = _one_hop_sketches(tiles.pairs())
     sketches = NodeFiles.write(one_hop, n_tiles, session_folder(graph.spark, "sketches"))
 
     def source_sketches(strip: Tile) -> pa.Table:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.operators.skew import dealt
 from hopweave.sources.storage import checkpoint, checkpoint_measured
 
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
@@ -73,13 +74,14 @@ def prefix_sums(rows: DataFrame, order: Sequence[str], amounts: Mapping[str, str
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Mapping[str, str]
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Mapping[str, str], n_tasks: int | None = None
 ) -> DataFrame:
     """For each name and non-null SQL amount, add its sum within the group up to and with the row.
 
     ``<name>_total`` holds the sum over the whole group. A large group spans many ranges.
+    Without ``n_tasks``, the session decides how many there are.
     """
-    placed = _place(rows, [*by, *order])
+    placed = _place(rows, [*by, *order], n_tasks)
     group = f"PARTITION BY {', '.join(by)}"
     earlier = f"{group} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     spans = (
@@ -93,6 +95,7 @@ def running_totals(
         )
     )
     within = f"{group}, _range ORDER BY _place ROWS UNBOUNDED PRECEDING"
+    placed, spans = (dealt(side, n_tasks, *by, "_range") for side in (placed, spans))
     return placed.join(spans.hint("merge"), [*by, "_range"]).selectExpr(
         *rows.columns,
         *(f"_before_{name} + sum({sql}) OVER ({within}) AS {name}" for name, sql in amounts.items()),
@@ -100,12 +103,12 @@ def running_totals(
     )
 
 
-def _place(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _place(rows: DataFrame, order: Sequence[str], n_tasks: int | None = None) -> DataFrame:
     if order:
         # Ties are divided by the partition they come from, so equal rows can span ranges too.
         rows = (
             rows.selectExpr("*", "spark_partition_id() AS _origin")
-            .repartitionByRange(*order, "_origin")
+            .repartitionByRange(*([n_tasks] if n_tasks else []), *order, "_origin")
             .sortWithinPartitions(*order)
             .drop("_origin")
         )

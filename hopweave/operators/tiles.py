@@ -158,6 +158,10 @@ class Tiles:
         shares = self.edges.selectExpr("inline(arrays_zip(destinations, in_degrees)) AS (node_id, in_degree)")
         return shares.groupBy("node_id").agg(F.expr("sum(in_degree) AS in_degree"))
 
+    def pairs(self) -> DataFrame:
+        """One row per distinct source and destination, with ``n_edges`` parallel edges."""
+        return self.map(Tile.pairs, f"{SRC} bigint, {DST} bigint, n_edges bigint")
+
     def map(self, apply: Callable[[Tile], pa.Table], schema: str, value_bytes: int = 0) -> DataFrame:
         """The rows that ``apply`` makes of each strip, in which it handles so many bytes per pair."""
         max_edges = self._strip_edges(value_bytes)

@@ -145,3 +145,7 @@ def rows_of_the_fullest_task(spark, configured, job):
 
 def test_batch_inputs_are_dealt_out_by_the_number_of_edges(spark, configured):
     assert rows_of_the_fullest_task(spark, configured, neighborhoods.batch_inputs) < N_EDGES / 8
+
+
+def test_indexed_blocks_are_dealt_out_by_the_number_of_edges(spark, configured):
+    assert rows_of_the_fullest_task(spark, configured, neighborhoods.index_blocks) < N_EDGES / 8
