@@ -27,9 +27,9 @@ def batch_inputs(graph: Graph, batches: DataFrame) -> DataFrame:
 
 
 def gather_features(graph: Graph, inputs: DataFrame) -> DataFrame:
-    """Add each input's ``features``. A hub, which is an input of every batch, is salted by batch."""
+    """Add each input's ``features``. The inputs stay in their tasks, so a hub among them is no hot key."""
     features = graph.nodes.select("node_id", "features")
-    joined = graph.profile.join(inputs, features, "node_id", "inner", 4 * graph.feature_width + 24, ["batch_id"])
+    joined = graph.profile.attach(inputs, features, "node_id", 4 * graph.feature_width + 24)
     return joined.select(*inputs.columns, "features")
 
 

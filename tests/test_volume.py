@@ -149,3 +149,13 @@ def test_batch_inputs_are_dealt_out_by_the_number_of_edges(spark, configured):
 
 def test_indexed_blocks_are_dealt_out_by_the_number_of_edges(spark, configured):
     assert rows_of_the_fullest_task(spark, configured, neighborhoods.index_blocks) < N_EDGES / 8
+
+
+def test_features_come_to_the_inputs_and_unknown_ones_are_dropped(spark, bytes_per_edge):
+    ids = f"nullif(id * 7 % {N_NODES + 500}, 14) AS node_id"
+    inputs = spark.range(0, 1500, 1, 3).selectExpr("id DIV 500 AS batch_id", ids)
+
+    def job(graph):
+        return neighborhoods.gather_features(graph, inputs).selectExpr("*", "spark_partition_id() AS task")
+
+    assert bytes_per_edge(job) < 10
