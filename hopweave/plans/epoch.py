@@ -121,9 +121,9 @@ class SampledEpoch:
         """
         labels = pack_batches(self._batches.seeds, ["batch_id"], {"labels": "label"}).drop("n_rows")
         batches = self._batches.indexed(self._epoch).join(labels.hint("merge"), "batch_id")
-        batches = self._write_by_batch(batches, f"{output}/batches")
-        inputs = batches.selectExpr("batch_id", "posexplode(node_ids) AS (local_id, node_id)")
-        self._write_by_batch(gather_features(self._graph, inputs), f"{output}/inputs", "local_id")
+        batches = _write_by_batch(self._in_runs(batches), f"{output}/batches")
+        inputs = self._in_runs(batches).selectExpr("batch_id", "posexplode(node_ids) AS (local_id, node_id)")
+        _write_by_batch(gather_features(self._graph, inputs), f"{output}/inputs", "local_id")
         layers = range(len(self._batches.fan_outs))
         return batches.selectExpr(
             "batch_id",
@@ -134,16 +134,11 @@ class SampledEpoch:
             "size(node_ids) AS n_inputs",
         )
 
-    def _write_by_batch(self, rows: DataFrame, path: str, *order: str) -> DataFrame:
+    def _in_runs(self, rows: DataFrame) -> DataFrame:
         """Each file gets a run of consecutive batches, so a reader can skip all the other files."""
         n_batches, cores = max(1, self._batches.n_batches), rows.sparkSession.sparkContext.defaultParallelism
         run = min(_MAX_BATCHES_PER_FILE, ceil_div(n_batches, cores))
-        arranged = (
-            rows.selectExpr("*", f"batch_id DIV {_BATCHES_PER_FOLDER} AS batch_group")
-            .repartitionById(ceil_div(n_batches, run), F.expr(f"int(batch_id DIV {run})"))
-            .sortWithinPartitions("batch_group", "batch_id", *order)
-        )
-        return write_table(arranged, path, ["batch_group"])
+        return rows.repartitionById(ceil_div(n_batches, run), F.expr(f"int(batch_id DIV {run})"))
 
     def _division(self, network: Network) -> tuple[range, PartLayout]:
         batches = self._batches
@@ -156,3 +151,8 @@ def read_exported_batch(spark: SparkSession, output: str, batch_id: int) -> tupl
     chosen = f"batch_group = {batch_id // _BATCHES_PER_FOLDER} AND batch_id = {batch_id}"
     batch, inputs = (read_table(spark, f"{output}/{name}").where(chosen) for name in ("batches", "inputs"))
     return batch.drop("batch_group"), inputs.drop("batch_group")
+
+
+def _write_by_batch(rows: DataFrame, path: str, *order: str) -> DataFrame:
+    grouped = rows.selectExpr("*", f"batch_id DIV {_BATCHES_PER_FOLDER} AS batch_group")
+    return write_table(grouped.sortWithinPartitions("batch_group", "batch_id", *order), path, ["batch_group"])

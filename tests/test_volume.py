@@ -12,6 +12,7 @@ from hopweave.operators import attention, neighborhoods
 from hopweave.operators.graph import GraphProfile, NodeSet, build_graph
 from hopweave.operators.node_files import NodeFiles, shard_of, shard_sql
 from hopweave.plans import inference
+from hopweave.plans.epoch import SampledEpoch, read_exported_batch
 from hopweave.plans.full_batch import gradient_table
 from tests.comparison import assert_same_rows
 
@@ -159,3 +160,11 @@ def test_features_come_to_the_inputs_and_unknown_ones_are_dropped(spark, bytes_p
         return neighborhoods.gather_features(graph, inputs).selectExpr("*", "spark_partition_id() AS task")
 
     assert bytes_per_edge(job) < 10
+
+
+def test_an_export_shuffles_no_features_per_input(spark, bytes_per_edge, tmp_path):
+    def job(graph):
+        SampledEpoch(graph, batch_size=100).export(str(tmp_path))
+        return read_exported_batch(spark, str(tmp_path), 3)[1]
+
+    assert bytes_per_edge(job) < 100
