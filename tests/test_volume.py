@@ -168,3 +168,10 @@ def test_an_export_shuffles_no_features_per_input(spark, bytes_per_edge, tmp_pat
         return read_exported_batch(spark, str(tmp_path), 3)[1]
 
     assert bytes_per_edge(job) < 100
+
+
+def test_sampled_batches_shuffle_no_features_per_input(bytes_per_edge):
+    def job(graph):
+        return SampledEpoch(graph, 100, (5, 5)).forward(NETWORK).select("node_id", "log_probs")
+
+    assert bytes_per_edge(job) < 50
