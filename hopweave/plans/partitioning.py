@@ -7,15 +7,22 @@ part, into runs of equal length makes the balance exact. Only the edges have a s
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.columns import DST, SRC
 from hopweave.functions.vectors import uniform
+from hopweave.limits import EDGE_BYTES, count_tasks
 from hopweave.operators.graph import Graph
+from hopweave.operators.node_files import NodeFiles
 from hopweave.operators.ordering import number_rows
 from hopweave.operators.skew import ROW_OVERHEAD_BYTES, sized
-from hopweave.sources.storage import checkpoint
+from hopweave.operators.tiles import Tile, Tiles
+from hopweave.sources.storage import checkpoint, scratch_folder
 from hopweave.sources.tables import read_table, write_table
 
 # The share of nodes that may move in a round. If all did, neighbours would swap places for ever.
@@ -31,19 +38,24 @@ def assign_owners(graph: Graph, n_parts: int, n_rounds: int = 8, seed: int = 42)
         raise ValueError(f"the number of parts must be positive, not {n_parts}")
     both_ways = graph.edges.selectExpr(f"stack(2, {SRC}, {DST}, {DST}, {SRC}) AS ({SRC}, {DST})")
     places = graph.nodes.selectExpr("node_id", f"pmod(xxhash64({seed}, node_id), {n_parts}) AS part", "0L AS ties")
+    n_tiles = count_tasks(graph.spark, 2 * graph.profile.max_edges * EDGE_BYTES)
+    tiles = Tiles.cut(both_ways, n_tiles, graph.profile.hubs)
+    n_shards = count_tasks(graph.spark, graph.profile.max_nodes * EDGE_BYTES)
     for number in range(n_rounds):
         sizes = sized(places.groupBy("part").agg(F.expr("count(*) AS n_nodes")), n_parts * ROW_OVERHEAD_BYTES)
-        # Its self-loop shows a node the part that it is in.
-        pulls = (
-            graph.profile.join(both_ways, places.select("node_id", "part"), SRC)
-            .groupBy(F.col(DST).alias("node_id"), "part")
-            .agg(F.expr("count(*) AS ties"), F.expr(f"bool_or({SRC} = {DST}) AS is_own"))
-            .join(sizes, "part")
-        )
         must_stay = f"is_own AND {uniform([seed, number, 'node_id'])} >= {_MOVING_SHARE}"
         choice = f"max(struct({must_stay}, ties / pow(n_nodes, {_CROWDING}), part, ties)) AS best"
-        best = pulls.groupBy("node_id").agg(F.expr(choice))
-        places = checkpoint(best.select("node_id", "best.part", "best.ties"), free_shuffles=True)
+        with scratch_folder(graph.spark, "places") as folder:
+            parts = NodeFiles.write(places.select("node_id", "part"), n_shards, folder)
+            pulls = (
+                tiles.map(partial(_ties, parts, n_parts), "node_id bigint, part bigint, ties bigint, is_own boolean")
+                .repartition(n_shards, "node_id")
+                .groupBy("node_id", "part")
+                .agg(F.expr("sum(ties) AS ties"), F.expr("bool_or(is_own) AS is_own"))
+                .join(sizes, "part")
+            )
+            best = pulls.groupBy("node_id").agg(F.expr(choice))
+            places = checkpoint(best.select("node_id", "best.part", "best.ties"), free_shuffles=True)
     ordered = places.selectExpr("node_id", "part", "-ties AS looseness")
     numbered, n_nodes = number_rows(ordered, ["part", "looseness", "node_id"], "number")
     return numbered.selectExpr("node_id", f"int(number * {n_parts} DIV {max(n_nodes, 1)}) AS owner_id")
@@ -55,12 +67,11 @@ def write_parts(graph: Graph, n_parts: int, output: str) -> DataFrame:
     A part has the in-edges of the nodes it owns, and every source of those edges with its features,
     label, masks and ``owner_id``. The result has per part and node the part's ``n_edges`` from it.
     """
-    graph = graph.with_edges(checkpoint(graph.edges))
     profile, owners = graph.profile, assign_owners(graph, n_parts)
     edges = profile.join(graph.edges, owners.withColumnRenamed("owner_id", "part_id"), DST)
     edges = write_table(edges.select(SRC, DST, "part_id"), f"{output}/edges", ["part_id"])
 
-    held = edges.groupBy("part_id", F.col(SRC).alias("node_id")).agg(F.expr("count(*) AS n_edges"))
+    held = profile.by_source(edges, "part_id", "count(*)").toDF("part_id", "node_id", "n_edges")
     records = graph.nodes.join(profile.per_node(owners, 8), "node_id")
     nodes = held.join(profile.per_node(records, 4 * graph.feature_width + 64), "node_id")
     return write_table(nodes, f"{output}/nodes", ["part_id"]).select("part_id", "node_id", "owner_id", "n_edges")
@@ -70,3 +81,12 @@ def read_part(spark: SparkSession, output: str, part_id: int) -> tuple[DataFrame
     """The nodes and edges of one part. Only its own folders are read."""
     nodes, edges = (read_table(spark, f"{output}/{name}").where(f"part_id = {part_id}") for name in ("nodes", "edges"))
     return nodes.drop("part_id"), edges.drop("part_id")
+
+
+def _ties(parts: NodeFiles, n_parts: int, strip: Tile) -> pa.Table:
+    """The number of edges from each part to each destination. Its self-loop shows a node the part that it is in."""
+    block, places = strip.block, parts.rows(strip.node_ids)["part"].to_numpy()
+    groups, group = np.unique(block.dst * n_parts + places[block.src], return_inverse=True)
+    dst, part = np.divmod(groups, n_parts)
+    ties, is_own = np.bincount(group, block.copies).astype(np.int64), np.bincount(group, block.src == block.dst) > 0
+    return pa.table({"node_id": strip.node_ids[dst], "part": part, "ties": ties, "is_own": is_own})

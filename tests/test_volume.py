@@ -14,6 +14,7 @@ from hopweave.operators.node_files import NodeFiles, shard_of, shard_sql
 from hopweave.plans import inference
 from hopweave.plans.epoch import SampledEpoch, read_exported_batch
 from hopweave.plans.full_batch import gradient_table
+from hopweave.plans.partitioning import assign_owners
 from tests.comparison import assert_same_rows
 
 N_NODES, N_EDGES, N_FEATURES = 3000, 60_000, 32
@@ -175,3 +176,7 @@ def test_sampled_batches_shuffle_no_features_per_input(bytes_per_edge):
         return SampledEpoch(graph, 100, (5, 5)).forward(NETWORK).select("node_id", "log_probs")
 
     assert bytes_per_edge(job) < 50
+
+
+def test_owners_are_found_with_one_shuffle_of_the_edges(bytes_per_edge):
+    assert bytes_per_edge(lambda graph: assign_owners(graph, 3, n_rounds=3)) < 35
