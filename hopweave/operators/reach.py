@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hopweave.columns import DST, NO_LABEL, SRC
 from hopweave.operators.components import component_labels
-from hopweave.operators.graph import Graph, remove_self_loops, training_label
+from hopweave.operators.graph import Graph, NodeSet, remove_self_loops, training_label
 from hopweave.operators.skew import ROW_OVERHEAD_BYTES, fits_broadcast, join_many_to_many, lookup
 from hopweave.sources.storage import checkpoint, checkpoint_counted, checkpoint_measured
 
@@ -40,7 +40,7 @@ def hops_to(graph: Graph, targets: DataFrame) -> DataFrame:
     settled = [frontier]
     # Every row of ``paths`` is a walk of ``stride`` edges from an unsettled node, and the
     # frontier holds the settled nodes of the last ``stride`` distances.
-    paths = profile.join(remove_self_loops(graph.edges), frontier.select("node_id"), SRC, "left_anti")
+    paths = NodeSet(profile, frontier).sift(remove_self_loops(graph.edges), SRC, "left_anti")
     paths, stride = checkpoint(paths), 1
     while True:
         starts, found = checkpoint_measured(
@@ -58,7 +58,7 @@ def hops_to(graph: Graph, targets: DataFrame) -> DataFrame:
         if len(settled) == _MAX_UNION_WIDTH:
             settled = [checkpoint(reduce(DataFrame.union, settled).repartition("node_id"))]
 
-        still_open = profile.join(paths, reached.select("node_id"), SRC, "left_anti")
+        still_open = NodeSet(profile, reached).sift(paths, SRC, "left_anti")
         n_joined = found["n_open_paths"] * found["most_paths"]
         if n_joined > profile.max_edges and found["n_reached"] < found["n_open_paths"]:
             continuations = profile.join(still_open, starts.drop("hops"), DST)

@@ -11,6 +11,7 @@ from hopweave.model.network import Architecture, Network
 from hopweave.operators import attention, neighborhoods
 from hopweave.operators.graph import GraphProfile, NodeSet, build_graph
 from hopweave.operators.node_files import NodeFiles, shard_of, shard_sql
+from hopweave.operators.reach import hops_to
 from hopweave.plans import inference
 from hopweave.plans.epoch import SampledEpoch, read_exported_batch
 from hopweave.plans.full_batch import gradient_table
@@ -180,3 +181,7 @@ def test_sampled_batches_shuffle_no_features_per_input(bytes_per_edge):
 
 def test_owners_are_found_with_one_shuffle_of_the_edges(bytes_per_edge):
     assert bytes_per_edge(lambda graph: assign_owners(graph, 3, n_rounds=3)) < 35
+
+
+def test_settled_nodes_are_dropped_without_a_shuffle(bytes_per_edge):
+    assert bytes_per_edge(lambda graph: hops_to(graph, graph.nodes.where("val_mask"))) < 22
