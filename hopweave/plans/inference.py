@@ -28,8 +28,10 @@ def apply_network(graph: Graph, network: Network, readout: Readout) -> DataFrame
 def apply_with_degrees(graph: Graph, network: Network, readout: Readout) -> DataFrame:
     """``apply_network`` with each node's ``in_degree``, from the same pass over the edges."""
     tiles = Tiles.of(graph, network)
-    in_degrees = graph.profile.per_node(tiles.in_degrees(), 8)
-    return propagate(tiles, graph.nodes, network, readout).join(in_degrees, "node_id")
+    # The degrees join the inputs, because the readout can be far too wide to shuffle.
+    nodes = graph.nodes.join(graph.profile.per_node(tiles.in_degrees(), 8), "node_id")
+    applied = propagate(tiles, nodes, network, readout)
+    return applied.select(*applied.drop("in_degree").columns, "in_degree")
 
 
 def predict(graph: Graph, network: Network) -> DataFrame:

@@ -11,6 +11,7 @@ from hopweave.model.network import Architecture, Network
 from hopweave.operators import attention, neighborhoods
 from hopweave.operators.graph import GraphProfile, NodeSet, build_graph
 from hopweave.operators.node_files import NodeFiles, shard_of, shard_sql
+from hopweave.operators.propagation import MESSAGES
 from hopweave.operators.reach import hops_to
 from hopweave.plans import inference
 from hopweave.plans.epoch import SampledEpoch, read_exported_batch
@@ -185,3 +186,13 @@ def test_owners_are_found_with_one_shuffle_of_the_edges(bytes_per_edge):
 
 def test_settled_nodes_are_dropped_without_a_shuffle(bytes_per_edge):
     assert bytes_per_edge(lambda graph: hops_to(graph, graph.nodes.where("val_mask"))) < 22
+
+
+def test_wide_messages_are_not_shuffled_to_meet_their_degrees(bytes_per_edge):
+    wide = Network.random(Architecture.stack(N_FEATURES, 4, [128]), 1).astype(np.float64)
+
+    def job(graph):
+        messages = inference.apply_with_degrees(graph, wide, MESSAGES)
+        return messages.selectExpr("node_id", "in_degree", "messages[int(in_degree % 4)][0] AS value")
+
+    assert bytes_per_edge(job) < 50
