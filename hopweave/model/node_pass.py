@@ -28,14 +28,15 @@ class ForwardPass:
         self.inputs: list[np.ndarray] = []
         self.masks: list[Mask | None] = []
         self.pooled: list[Pooled] = []
-        self._enter(features.astype(network.values.dtype))
+        self._enter(features.astype(network.values.dtype, copy=dropout is not None))
 
     def signal(self, index: int) -> np.ndarray:
         layer, inputs = self.network.layers[index], self.inputs[index]
         projected = inputs @ signal_matrix(layer)
         return np.hstack([projected, inputs]) if layer.shape.pools_inputs else projected
 
-    def receive(self, pooled: Pooled) -> None:
+    def receive(self, pooled: Pooled, residual: np.ndarray | None = None) -> None:
+        """A layer that pools projections needs no inputs if it is given their ``residual``."""
         layer, own = self.network.layers[len(self.pooled)], self.inputs[-1][: len(pooled.values)]
         self.pooled.append(pooled)
         if layer.shape.pools_inputs:
@@ -43,7 +44,7 @@ class ForwardPass:
             matrix = np.vstack([layer.w_src, layer.w_res, layer.bias.ravel()])
             outputs = _per_head(_with_own(pooled, own), _split(layer, matrix)).reshape(len(own), -1)
         else:
-            outputs = own @ layer.w_res
+            outputs = own @ layer.w_res if residual is None else residual.copy()
             outputs += pooled.values.reshape(len(own), -1)
             outputs += layer.bias.ravel()
         if len(self.pooled) < len(self.network.layers):

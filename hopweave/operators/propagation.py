@@ -3,6 +3,7 @@
 Each layer is one exchange over the graph's tiles, and the gradient takes two more per layer: one
 over the in-edges and one over the out-edges. Each stores what it adds to a node, once. Tasks
 recompute the hidden states from that, which is much cheaper than storing the far wider states.
+Scoring has no way back to go, so it keeps a layer's vectors only until the next layer's are written.
 """
 
 from __future__ import annotations
@@ -64,6 +65,38 @@ class LossGradient:
     gradient: Network
 
 
+@dataclass(frozen=True)
+class _ScoringLayer:
+    """One layer inside a task. What it stores about a node is all that it needs to finish it."""
+
+    shared: SharedNetwork
+    index: int
+
+    def begun(self, nodes: pa.Table, inputs: np.ndarray) -> pa.Table:
+        """The nodes with their signals, and with their residuals unless the signals hold the inputs."""
+        forward = ForwardPass(self._network(), inputs)
+        (layer,) = forward.network.layers
+        nodes = nodes.append_column("signal", to_packed(forward.signal(0)))
+        if layer.shape.pools_inputs:
+            return nodes
+        return nodes.append_column("_residual", to_packed(forward.inputs[0] @ layer.w_res))
+
+    def finished(self, stored: NodeFiles, results: pa.Table) -> tuple[pa.Table, ForwardPass]:
+        """The stored rows of the nodes that an exchange has results for, and their finished pass."""
+        rows, dtype = stored.rows(results["node_id"].to_numpy()), self.shared.dtype
+        n_heads, residual = self.shared.architecture.shapes[self.index].n_heads, None
+        if "_residual" in rows.column_names:
+            inputs, residual = np.empty((len(rows), 0)), from_packed(rows["_residual"], dtype)
+        else:
+            inputs = from_packed(rows["signal"], dtype)[:, 2 * n_heads :]
+        forward = ForwardPass(self._network(), inputs)
+        forward.receive(Pooled.from_rows(from_packed(results[f"pooled_{self.index}"], dtype), n_heads), residual)
+        return rows, forward
+
+    def _network(self) -> Network:
+        return self.shared.get().slice(self.index, self.index + 1)
+
+
 @dataclass(frozen=True)
 class _Replay:
     """Rebuilds, inside a task, the passes of some nodes as far as the exchanges so far allow."""
@@ -80,6 +113,10 @@ class _Replay:
     def after(self, files: NodeFiles) -> _Replay:
         return replace(self, stored=(*self.stored, files))
 
+    def forward_step(self) -> EdgeStep:
+        """Pool the signals that were stored last."""
+        return _forward_step(self.shared, len(self.stored) - 1, self.stored[-1])
+
     def completed(self, rows: pa.Table) -> pa.Table:
         """The rows with all that was stored about their nodes."""
         tables = [*(files.rows(rows["node_id"].to_numpy()) for files in self.stored), rows]
@@ -118,7 +155,7 @@ def propagate(
 
     All other columns pass through. With a sequence of tiles each layer has its own edges, whose
     ends must be destinations of the layer before; the last layer's destinations come out.
-    A ``folder`` given for the layers' vectors must last for as long as the result is used.
+    A ``folder`` given for the last layer's vectors must last for as long as the result is used.
     """
     spark = nodes.sparkSession
     if folder is None and not readout.wide:
@@ -126,14 +163,15 @@ def propagate(
             return checkpoint(propagate(tiles, nodes, network, readout, scratch))
     folder = folder or session_folder(spark, "vectors")
     tilings = [tiles] * len(network.layers) if isinstance(tiles, Tiles) else tiles
-    replay = _up_to_last_layer(tilings, nodes, _Replay.of(nodes, network), folder)
-    kept = nodes.drop("features").schema.toNullable()
+    last = _ScoringLayer(SharedNetwork(spark, network), len(network.layers) - 1)
+    stored, kept = _begin_layer(tilings, nodes, last, folder), nodes.drop("features").schema.toNullable()
 
-    def read_out(_: int, pooled: pa.Table) -> pa.Table:
-        rows = replay.completed(pooled)
-        return pa.table({name: rows[name] for name in kept.names} | readout.columns(replay.forward(rows)))
+    def read_out(_: int, results: pa.Table) -> pa.Table:
+        rows, done = last.finished(stored, results)
+        return pa.table({name: rows[name] for name in kept.names} | readout.columns(done))
 
-    return tilings[-1].exchange(_forward_step(replay), NodeStep(f"{kept.toDDL()}, {readout.schema}", read_out), folder)
+    step = _forward_step(last.shared, last.index, stored)
+    return tilings[-1].exchange(step, NodeStep(f"{kept.toDDL()}, {readout.schema}", read_out), folder)
 
 
 def loss_gradient(tiles: Tiles, nodes: DataFrame, network: Network) -> LossGradient | None:
@@ -142,7 +180,7 @@ def loss_gradient(tiles: Tiles, nodes: DataFrame, network: Network) -> LossGradi
     rows, replay = nodes.selectExpr("node_id", "features", label), _Replay.of(nodes, network)
     with replay.shared, scratch_folder(nodes.sparkSession, "vectors") as folder:
         replay = _up_to_last_layer([tiles] * len(network.layers), rows, replay, folder)
-        edges, step = tiles, _forward_step(replay)
+        edges, step = tiles, replay.forward_step()
         for index in reversed(range(len(network.layers))):
             replay = replay.after(edges.exchange_to_files(step, replay.with_reply, folder))
             by_dst_terms = tiles.exchange_to_files(_destination_step(replay, index), lambda found: found, folder)
@@ -156,6 +194,27 @@ def loss_gradient(tiles: Tiles, nodes: DataFrame, network: Network) -> LossGradi
     return LossGradient(int(n_nodes), int(n_correct), loss_sum / n_nodes, gradient)
 
 
+def _begin_layer(tilings: Sequence[Tiles], nodes: DataFrame, layer: _ScoringLayer, folder: str) -> NodeFiles:
+    """Store what a layer starts from. The layers below it are run for that, and leave nothing behind."""
+    kept = nodes.drop("features").columns
+
+    def from_features(rows: pa.Table) -> pa.Table:
+        return layer.begun(rows.select(kept), from_lists(rows["features"]))
+
+    if not layer.index:
+        return NodeFiles.write(nodes, tilings[0].n_tiles, folder, from_features)
+    below = replace(layer, index=layer.index - 1)
+    with scratch_folder(nodes.sparkSession, "vectors") as scratch:
+        stored = _begin_layer(tilings, nodes, below, scratch)
+
+        def from_states(results: pa.Table) -> pa.Table:
+            rows, done = below.finished(stored, results)
+            return layer.begun(rows.select(kept), done.states())
+
+        step = _forward_step(below.shared, below.index, stored)
+        return tilings[below.index].exchange_to_files(step, from_states, folder)
+
+
 def _up_to_last_layer(tilings: Sequence[Tiles], nodes: DataFrame, replay: _Replay, folder: str) -> _Replay:
     """Store every layer's signals, which takes the exchanges of all layers but the last."""
     with_signal = replay.with_signal
@@ -166,17 +225,17 @@ def _up_to_last_layer(tilings: Sequence[Tiles], nodes: DataFrame, replay: _Repla
 
     replay = replay.after(NodeFiles.write(nodes, tilings[0].n_tiles, folder, first_signals))
     for tiles in tilings[:-1]:
-        replay = replay.after(tiles.exchange_to_files(_forward_step(replay), replay.with_signal, folder))
+        replay = replay.after(tiles.exchange_to_files(replay.forward_step(), replay.with_signal, folder))
     return replay
 
 
-def _forward_step(replay: _Replay) -> EdgeStep:
-    """Pool the signals that were stored last."""
-    index, architecture, dtype = len(replay.stored) - 1, replay.shared.architecture, replay.shared.dtype
+def _forward_step(shared: SharedNetwork, index: int, stored: NodeFiles) -> EdgeStep:
+    """Pool a layer's stored signals."""
+    architecture, dtype = shared.architecture, shared.dtype
     shape = architecture.shapes[index]
 
     def attend(strip: Tile) -> np.ndarray:
-        signals = replay.stored[index].vectors(strip.node_ids, "signal", dtype)
+        signals = stored.vectors(strip.node_ids, "signal", dtype)
         return strip.block.attend(shape, architecture.negative_slope, signals).to_rows()
 
     def merge(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
