@@ -20,7 +20,7 @@ from hopweave.columns import UNSOUND_GRAPH
 from hopweave.functions.matrices import chunks, from_packed, small_batches
 from hopweave.limits import EDGE_BYTES, TASK_BYTES, count_tasks
 from hopweave.sources.shared_files import mappable, resolve
-from hopweave.sources.storage import full_uri, session_folder
+from hopweave.sources.storage import collect_and_free, full_uri, session_folder
 
 SHARD_SCHEMA = "shard int, file string"
 
@@ -83,7 +83,7 @@ class NodeFiles:
 
         dealt = nodes.where("node_id IS NOT NULL").selectExpr("*", f"{shard_sql('node_id', n_shards)} AS _shard")
         written = dealt.repartitionById(n_shards, "_shard").groupBy("_shard").applyInArrow(write, SHARD_SCHEMA)
-        return cls(folder, dict(written.collect()), n_shards)
+        return cls(folder, dict(collect_and_free(written)), n_shards)
 
     def shard(self, number: int) -> pa.Table:
         """The nodes of one hash range by ascending id. Only the pages that are touched get read."""

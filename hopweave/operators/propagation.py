@@ -73,12 +73,14 @@ class _ScoringLayer:
     index: int
 
     def begun(self, nodes: pa.Table, inputs: np.ndarray) -> pa.Table:
-        """The nodes with their signals, and with their residuals unless the signals hold the inputs."""
+        """The nodes with their signals, and unless those hold the inputs, with inputs or residuals if smaller."""
         forward = ForwardPass(self._network(), inputs)
         (layer,) = forward.network.layers
         nodes = nodes.append_column("signal", to_packed(forward.signal(0)))
         if layer.shape.pools_inputs:
             return nodes
+        if inputs.dtype == np.float32 and inputs[0].nbytes < layer.w_res[0].nbytes:
+            return nodes.append_column("features", to_packed(inputs))
         return nodes.append_column("_residual", to_packed(forward.inputs[0] @ layer.w_res))
 
     def finished(self, stored: NodeFiles, results: pa.Table) -> tuple[pa.Table, ForwardPass]:
@@ -87,6 +89,8 @@ class _ScoringLayer:
         n_heads, residual = self.shared.architecture.shapes[self.index].n_heads, None
         if "_residual" in rows.column_names:
             inputs, residual = np.empty((len(rows), 0)), from_packed(rows["_residual"], dtype)
+        elif "features" in rows.column_names:
+            inputs = from_packed(rows["features"], np.float32)
         else:
             inputs = from_packed(rows["signal"], dtype)[:, 2 * n_heads :]
         forward = ForwardPass(self._network(), inputs)

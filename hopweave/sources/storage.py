@@ -14,13 +14,26 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from hopweave.session import changed_settings
 
 OUTPUT_SETTING = "spark.hopweave.outputDir"
 
-_PLANNING = threading.Lock()
+
+class _DriverLock:
+    """A lock that code which is sent to the tasks by value may refer to. They get one of their own."""
+
+    def __init__(self) -> None:
+        self.held = threading.Lock()
+
+    def __reduce__(self) -> tuple:
+        return _DriverLock, ()
+
+
+_PLANNING = _DriverLock()
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,10 +85,15 @@ def checkpoint(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     if free_shuffles:
-        rows = _planned_with(rows, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
+        rows = _planned_with(rows, _FREE_SHUFFLES)
     return rows.checkpoint()
 
 
+def collect_and_free(rows: DataFrame) -> list[Row]:
+    """Collect a few rows, and drop the shuffle files behind them at once."""
+    return _planned_with(rows, _FREE_SHUFFLES).collect()
+
+
 def checkpoint_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A checkpoint that is hash-partitioned and sorted by the keys, so that no join on them moves it."""
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -146,7 +164,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 def _planned_with(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
     """The same rows with their plan made under other settings, which are restored before it runs."""
-    with _PLANNING, changed_settings(rows.sparkSession, settings):
+    with _PLANNING.held, changed_settings(rows.sparkSession, settings):
         rows = rows.select("*")
         rows._jdf.queryExecution().executedPlan()
     return rows

@@ -1,9 +1,12 @@
 """How much whole-graph jobs hold at once, on disk and in a task, and what they leave behind."""
 
+import time
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hopweave.model.network import Architecture, Network
 from hopweave.operators.tiles import Tiles
@@ -39,3 +42,23 @@ def vector_bytes(spark, monkeypatch):
 def test_comparing_models_holds_two_layers_of_vectors_at_most(spark, vector_bytes):
     assert inference.compare(random_graph(spark), {"deep": network_of(16, 16, 12)}).count() == 3
     assert max(vector_bytes) < 2100
+
+
+@pytest.fixture
+def shuffle_bytes_left(spark):
+    (folder,) = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    left = new_bytes(folder, "*/shuffle_*.data")
+
+    def once_removals_are_done():
+        time.sleep(1)
+        return left()
+
+    return once_removals_are_done
+
+
+def test_wide_features_are_held_once_and_their_shuffle_is_dropped(spark, vector_bytes, shuffle_bytes_left):
+    graph, features = random_graph(spark), F.expr("transform(sequence(1, 602), k -> float(hash(node_id, k) / 2e9))")
+    wide = replace(graph, nodes=graph.nodes.withColumn("features", features), feature_width=602)
+    assert inference.predict(wide, network_of(128, 41, n_features=602)).count() == N_NODES
+    assert max(vector_bytes) < 9500
+    assert shuffle_bytes_left() / N_NODES < 500
