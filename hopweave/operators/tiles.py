@@ -134,7 +134,7 @@ class Tiles:
         bundles = dealt.mapInArrow(partial(_bundle, n_tiles=n_tiles, chunk_rows=chunk_rows), "tile int, pairs binary")
         by_tile = bundles.repartitionById(n_tiles, "tile").groupBy("tile")
         packed = by_tile.applyInArrow(lambda rows: _pack(rows, n_tiles), _TILE_SCHEMA)
-        return cls(checkpoint(packed), n_tiles, hubs, edges)
+        return cls(checkpoint(packed, free_shuffles=True), n_tiles, hubs, edges)
 
     @cached_property
     def reversed(self) -> Tiles:

@@ -104,7 +104,7 @@ def score_to_table(graph: Graph, network: Network, path: str) -> DataFrame:
 
 def evaluate(graph: Graph, network: Network) -> DataFrame:
     """Accuracy and loss on the train, validation and test members, from one pass over the graph."""
-    return split_metrics(predict(graph, network), graph.n_classes)
+    return _evaluate_on(Tiles.of(graph, network), graph, network)
 
 
 def compare(graph: Graph, networks: Mapping[str, Network]) -> DataFrame:
@@ -114,9 +114,7 @@ def compare(graph: Graph, networks: Mapping[str, Network]) -> DataFrame:
     """
     tiles = Tiles.of(graph, *networks.values())
     reports = (
-        split_metrics(propagate(tiles, graph.nodes, network, PREDICTIONS), graph.n_classes)
-        .drop("num_samples")
-        .selectExpr(f"{name!r} AS model", "*")
+        _evaluate_on(tiles, graph, network).drop("num_samples").selectExpr(f"{name!r} AS model", "*")
         for name, network in networks.items()
     )
     report = checkpoint(reduce(DataFrame.union, reports))
@@ -129,3 +127,9 @@ def accuracy_by_degree(graph: Graph, network: Network, split: str = "test") -> D
     members = split_members(apply_with_degrees(graph, network, PREDICTIONS), split, graph.n_classes)
     banded = members.selectExpr("*", "shiftleft(1L, length(bin(in_degree)) - 1) AS degree_from")
     return accuracy(banded, ["degree_from"])
+
+
+def _evaluate_on(tiles: Tiles, graph: Graph, network: Network) -> DataFrame:
+    """The predictions are counted as they are made, so only the report is stored."""
+    with scratch_folder(graph.spark, "vectors") as scratch:
+        return checkpoint(split_metrics(propagate(tiles, graph.nodes, network, PREDICTIONS, scratch), graph.n_classes))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hopweave.model.network import Architecture, Network
 from hopweave.operators.tiles import Tiles
 from hopweave.plans import inference
-from tests.test_volume import N_FEATURES, N_NODES, random_graph
+from tests.test_volume import N_EDGES, N_FEATURES, N_NODES, random_graph
 
 
 def network_of(*widths, n_features=N_FEATURES):
@@ -62,3 +62,27 @@ def test_wide_features_are_held_once_and_their_shuffle_is_dropped(spark, vector_
     assert inference.predict(wide, network_of(128, 41, n_features=602)).count() == N_NODES
     assert max(vector_bytes) < 9500
     assert shuffle_bytes_left() / N_NODES < 500
+
+
+@pytest.fixture
+def checkpoint_bytes(spark, monkeypatch):
+    """The size of each checkpoint that is taken."""
+    frame, seen = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def measured(rows):
+        written = new_bytes(spark.conf.get("spark.checkpoint.dir"), "*/rdd-*/part-*")
+        stored = checkpoint(rows)
+        seen.append(written())
+        return stored
+
+    monkeypatch.setattr(frame, "checkpoint", measured)
+    return seen
+
+
+def test_evaluating_keeps_no_predictions_and_no_shuffled_edges(spark, checkpoint_bytes, shuffle_bytes_left):
+    graph = random_graph(spark)
+    checkpoint_bytes.clear()
+    assert sum(row.n for row in inference.evaluate(graph, network_of(12)).collect()) == N_NODES
+    assert shuffle_bytes_left() / N_EDGES < 1
+    assert sum(checkpoint_bytes) / N_NODES < 130
