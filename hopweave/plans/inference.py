@@ -20,9 +20,12 @@ from hopweave.sources.storage import checkpoint, checkpoint_counted, scratch_fol
 from hopweave.sources.tables import read_table, table_exists, table_version, write_table
 
 
-def apply_network(graph: Graph, network: Network, readout: Readout) -> DataFrame:
-    """Every node's id, label and masks with the readout's columns, from all in-edges."""
-    return propagate(Tiles.of(graph, network), graph.nodes, network, readout)
+def apply_network(graph: Graph, network: Network, readout: Readout, folder: str | None = None) -> DataFrame:
+    """Every node's id, label and masks with the readout's columns, from all in-edges.
+
+    With a ``folder`` the result is not stored, but computed at each use from vectors that lie there.
+    """
+    return propagate(Tiles.of(graph, network), graph.nodes, network, readout, folder)
 
 
 def apply_with_degrees(graph: Graph, network: Network, readout: Readout) -> DataFrame:
@@ -34,9 +37,9 @@ def apply_with_degrees(graph: Graph, network: Network, readout: Readout) -> Data
     return applied.select(*applied.drop("in_degree").columns, "in_degree")
 
 
-def predict(graph: Graph, network: Network) -> DataFrame:
+def predict(graph: Graph, network: Network, folder: str | None = None) -> DataFrame:
     """Every node with its ``log_probs`` and ``pred``, the most probable class."""
-    return apply_network(graph, network, PREDICTIONS)
+    return apply_network(graph, network, PREDICTIONS, folder)
 
 
 def hidden_states(graph: Graph, network: Network, layer: int = 0) -> DataFrame:
@@ -99,7 +102,8 @@ def score_layer_by_layer(graph: Graph, network: Network, output: str, graph_vers
 
 def score_to_table(graph: Graph, network: Network, path: str) -> DataFrame:
     """Replace the predictions table at ``path``, and return it as read back."""
-    return write_table(predict(graph, network).select("node_id", "log_probs", "pred"), path)
+    with scratch_folder(graph.spark, "vectors") as scratch:
+        return write_table(predict(graph, network, scratch).select("node_id", "log_probs", "pred"), path)
 
 
 def evaluate(graph: Graph, network: Network) -> DataFrame:

@@ -86,3 +86,10 @@ def test_evaluating_keeps_no_predictions_and_no_shuffled_edges(spark, checkpoint
     assert sum(row.n for row in inference.evaluate(graph, network_of(12)).collect()) == N_NODES
     assert shuffle_bytes_left() / N_EDGES < 1
     assert sum(checkpoint_bytes) / N_NODES < 130
+
+
+def test_predictions_go_straight_into_their_table(spark, checkpoint_bytes, tmp_path):
+    graph = random_graph(spark)
+    checkpoint_bytes.clear()
+    assert inference.score_to_table(graph, network_of(12), str(tmp_path)).count() == N_NODES
+    assert sum(checkpoint_bytes) / N_NODES < 130
