@@ -124,9 +124,7 @@ class NodeSet:
         row_bytes = ROW_OVERHEAD_BYTES + 8
         id_bytes, densest_bytes = profile.max_nodes * row_bytes, ceil_div(profile.max_nodes, 64) * row_bytes
         if not fits_broadcast(nodes, id_bytes) and fits_broadcast(nodes, densest_bytes):
-            by_word = self._ids.groupBy(F.expr("shiftright(bigint(node_id), 6) AS _word"))
-            bits = F.expr("bit_or(shiftleft(1L, int(node_id & 63))) AS _bits")
-            words, n_words = checkpoint_counted(by_word.agg(bits))
+            words, n_words = checkpoint_counted(_id_words(self._ids, "node_id"))
             self._words = words if fits_broadcast(nodes, n_words * row_bytes) else None
 
     def sift(self, edges: DataFrame, end: str, how: str = "left_semi") -> DataFrame:
@@ -137,6 +135,17 @@ class NodeSet:
         return edges.join(self._words.hint("broadcast"), is_member, how)
 
 
+def distinct_nodes(rows: DataFrame, column: str) -> DataFrame:
+    """Each id of a column once, as ``node_id``. Neighbouring ids share a row on their way through the shuffle."""
+    bits = _id_words(rows, column).selectExpr("*", "explode(sequence(0, 63)) AS _bit")
+    return bits.where("bit_get(_bits, _bit) = 1").selectExpr("shiftleft(_word, 6) + _bit AS node_id")
+
+
+def _id_words(rows: DataFrame, column: str) -> DataFrame:
+    by_word = rows.groupBy(F.expr(f"shiftright(bigint({column}), 6) AS _word"))
+    return by_word.agg(F.expr(f"bit_or(shiftleft(1L, int({column} & 63))) AS _bits"))
+
+
 @dataclass(frozen=True)
 class Graph:
     """A directed multigraph that is ready for sampling, training and scoring.

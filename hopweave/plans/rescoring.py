@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hopweave.columns import DST, SRC
 from hopweave.model.network import Network
-from hopweave.operators.graph import Graph
+from hopweave.operators.graph import Graph, distinct_nodes
 from hopweave.operators.updates import upsert
 from hopweave.plans.inference import predict_targets
 from hopweave.sources.storage import checkpoint
@@ -20,8 +20,8 @@ def rescore(graph: Graph, network: Network, changed: DataFrame) -> DataFrame:
     """
     affected = changed.select("node_id").distinct()
     for _ in network.layers:
-        affected = checkpoint(graph.edges_at(SRC, affected).selectExpr(f"{DST} AS node_id").distinct())
-    return checkpoint(predict_targets(graph, network, affected).select("node_id", "log_probs", "pred"))
+        affected = checkpoint(distinct_nodes(graph.edges_at(SRC, affected), DST), free_shuffles=True)
+    return predict_targets(graph, network, affected).select("node_id", "log_probs", "pred")
 
 
 def merge_predictions(fresh: DataFrame, path: str) -> DataFrame:

@@ -101,14 +101,9 @@ def rescore_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     network, updates = data.network("base"), data.table("node_updates")
     path = f"{data.output('rescore_after_updates')}/predictions"
-
-    def score_before() -> None:
-        inference.score_to_table(data.graph(), network, path)
-
-    def score_changes() -> DataFrame:
-        nodes = checkpoint(apply_updates(data.table("graph_nodes"), updates, N_FEATURES))
-        graph = build_graph(nodes, data.table("graph_edges"), N_FEATURES, N_CLASSES)
-        return rescoring.rescore(graph, network, accepted_updates(updates, N_FEATURES))
-
-    _, fresh = in_parallel(spark, score_before, score_changes)
+    # One scoring after the other, so that the disk never holds the vectors of both.
+    inference.score_to_table(data.graph(), network, path)
+    nodes = checkpoint(apply_updates(data.table("graph_nodes"), updates, N_FEATURES), free_shuffles=True)
+    graph = build_graph(nodes, data.table("graph_edges"), N_FEATURES, N_CLASSES)
+    fresh = rescoring.rescore(graph, network, accepted_updates(updates, N_FEATURES))
     return rescoring.merge_predictions(fresh, path)

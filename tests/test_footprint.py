@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopweave.model.network import Architecture, Network
+from hopweave.operators.graph import distinct_nodes
 from hopweave.operators.tiles import Tiles
-from hopweave.plans import inference
+from hopweave.plans import inference, rescoring
 from tests.test_volume import N_EDGES, N_FEATURES, N_NODES, random_graph
 
 
@@ -93,3 +94,15 @@ def test_predictions_go_straight_into_their_table(spark, checkpoint_bytes, tmp_p
     checkpoint_bytes.clear()
     assert inference.score_to_table(graph, network_of(12), str(tmp_path)).count() == N_NODES
     assert sum(checkpoint_bytes) / N_NODES < 130
+
+
+def test_fresh_predictions_are_stored_once(spark, checkpoint_bytes):
+    graph, n_classes = random_graph(spark), 200
+    assert rescoring.rescore(graph, network_of(n_classes), graph.nodes).count() == N_NODES
+    assert sum(size > 8 * n_classes * N_NODES for size in checkpoint_bytes) == 1
+
+
+def test_distinct_nodes_are_exact_for_any_id(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 5_000_000_000, 2**63 - 1]
+    rows = spark.createDataFrame([(each,) for each in (*ids, None, *ids)], "src_node_id bigint")
+    assert sorted(row.node_id for row in distinct_nodes(rows, "src_node_id").collect()) == ids
