@@ -12,7 +12,8 @@ from hopweave.model.network import Architecture, Network
 from hopweave.operators.graph import distinct_nodes
 from hopweave.operators.tiles import Tiles
 from hopweave.plans import inference, rescoring
-from tests.test_volume import N_EDGES, N_FEATURES, N_NODES, random_graph
+from hopweave.plans.full_batch import FullBatchTrainer
+from tests.test_volume import N_EDGES, N_FEATURES, N_NODES, random_graph, shuffled_bytes
 
 
 def network_of(*widths, n_features=N_FEATURES):
@@ -106,3 +107,12 @@ def test_distinct_nodes_are_exact_for_any_id(spark):
     ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 5_000_000_000, 2**63 - 1]
     rows = spark.createDataFrame([(each,) for each in (*ids, None, *ids)], "src_node_id bigint")
     assert sorted(row.node_id for row in distinct_nodes(rows, "src_node_id").collect()) == ids
+
+
+def test_a_further_full_batch_update_shuffles_no_features(spark):
+    trainer = FullBatchTrainer.start(random_graph(spark), network_of(12))
+    trainer.advance_to(1)
+    before, weights = shuffled_bytes(spark), trainer.network.values
+    trainer.advance_to(2)
+    assert (shuffled_bytes(spark) - before) / N_NODES < 1
+    assert (trainer.network.values != weights).any()
