@@ -115,7 +115,6 @@ class Block:
         signal: np.ndarray,
         dst_terms: np.ndarray,
         reply: np.ndarray,
-        terms_only: bool = False,
     ) -> np.ndarray:
         """``attend_backward`` for a block of reversed edges: what its own nodes get as sources.
 
@@ -132,8 +131,6 @@ class Block:
         by_score = attention * (_edge_dots(self.degrees, self.src, own, pooled_gradient) - centre)
         terms = np.add.reduceat(by_score * slopes, self.starts, axis=1).T
         gradient = np.hstack([terms, np.zeros_like(terms)])
-        if terms_only:
-            return gradient
         values = _weighted_sums(self.degrees, self.src, attention, pooled_gradient)
         values = values.sum(axis=1) if shape.pools_inputs else values.reshape(len(signal), -1)
         return np.hstack([gradient, values])

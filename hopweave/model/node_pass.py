@@ -155,6 +155,18 @@ def signal_matrix(layer: Layer) -> np.ndarray:
     return terms if layer.shape.pools_inputs else np.hstack([terms, layer.w_src])
 
 
+def first_signal_gradient(network: Network, by_matrix: np.ndarray) -> Network:
+    """What the gradient of the first layer's ``signal_matrix`` adds to that of the weights."""
+    total = network.with_values(np.zeros_like(network.values))
+    layer, gradient = network.layers[0], total.layers[0]
+    by_src, by_dst, by_values = np.split(by_matrix, [layer.shape.n_heads, 2 * layer.shape.n_heads], axis=1)
+    gradient.w_src[:], gradient.a_src[:] = _term_gradients(layer.w_src, layer.a_src, by_src)
+    gradient.w_dst[:], gradient.a_dst[:] = _term_gradients(layer.w_dst, layer.a_dst, by_dst)
+    if not layer.shape.pools_inputs:
+        gradient.w_src[:] += by_values
+    return total
+
+
 def _term_gradients(
     w: np.ndarray, a: np.ndarray, by_term_matrix: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

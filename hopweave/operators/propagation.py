@@ -1,14 +1,14 @@
 """A network applied to a whole graph with all in-edges: its outputs, and its loss gradient.
 
-Each layer is one exchange over the graph's tiles, and the gradient takes two more per layer: one
-over the in-edges and one over the out-edges. Each stores what it adds to a node, once. Tasks
-recompute the hidden states from that, which is much cheaper than storing the far wider states.
+Each layer is one exchange over the graph's tiles. The gradient takes one more pass over the in-edges
+per layer and, above the first layer, one over the out-edges. Each stores what it adds to a node, once.
+Tasks recompute the hidden states from that, which is much cheaper than storing the far wider states.
 Scoring has no way back to go, so it keeps a layer's vectors only until the next layer's are written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from hopweave.functions.matrices import from_lists, from_packed, to_lists, to_packed
 from hopweave.model.block import Pooled, sum_runs
 from hopweave.model.network import Network
-from hopweave.model.node_pass import BackwardPass, ForwardPass, needs_terms_only
+from hopweave.model.node_pass import BackwardPass, ForwardPass, first_signal_gradient, needs_terms_only
 from hopweave.operators.graph import training_label
 from hopweave.operators.node_files import NodeFiles
 from hopweave.operators.parameters import VECTOR_SCHEMA, SharedNetwork, sum_vectors, vector_row
@@ -196,12 +196,12 @@ def loss_gradient(tiles: Tiles, inputs: TrainingInputs, network: Network) -> Los
     with SharedNetwork(spark, network) as shared, scratch_folder(spark, "vectors") as folder:
         replay = _up_to_last_layer(tiles, _Replay(shared, inputs), folder)
         edges, step = tiles, replay.forward_step()
-        for index in reversed(range(len(network.layers))):
+        for index in reversed(range(1, len(network.layers))):
             replay = replay.after(edges.exchange_to_files(step, replay.with_reply, folder))
             by_dst_terms = tiles.exchange_to_files(_destination_step(replay, index), lambda found: found, folder)
             edges, step = tiles.reversed, _source_step(replay, index, by_dst_terms)
-        vectors = edges.exchange(step, _adding_up(replay), folder)
-        sums = sum_vectors(vectors, tiles.n_tiles, len(network.values) + 3, np.float64)
+        replay = replay.after(edges.exchange_to_files(step, lambda found: found, folder))
+        sums = sum_vectors(_tile_sums(tiles, replay), 2 * tiles.n_tiles, len(network.values) + 3, np.float64)
     n_nodes, n_correct, loss_sum = sums[-3:].tolist()
     if not n_nodes:
         return None
@@ -276,12 +276,12 @@ def _source_step(replay: _Replay, index: int, by_dst_terms: NodeFiles) -> EdgeSt
     """The whole gradient of the nodes' signals, from the replies that come back over their out-edges."""
     architecture, dtype = replay.shared.architecture, replay.shared.dtype
     shape, slope = architecture.shapes[index], architecture.negative_slope
-    n_heads, terms_only = shape.n_heads, needs_terms_only(architecture, index)
+    n_heads = shape.n_heads
 
     def by_signal(strip: Tile) -> np.ndarray:
         block, signals = strip.block, replay.stored[index].vectors(strip.destinations, "signal", dtype)
         dst_terms, replies = np.split(replay.stored[-1].vectors(strip.node_ids, "reply", dtype), [n_heads], axis=1)
-        gradient = block.source_gradient(shape, slope, signals, dst_terms, replies, terms_only)
+        gradient = block.source_gradient(shape, slope, signals, dst_terms, replies)
         if strip.is_home:
             gradient[:, n_heads : 2 * n_heads] = by_dst_terms.vectors(strip.destinations, "by_dst_terms", dtype)
         return gradient
@@ -290,10 +290,30 @@ def _source_step(replay: _Replay, index: int, by_dst_terms: NodeFiles) -> EdgeSt
     return EdgeStep(f"gradient_{index}", dtype, reply_width, by_signal, sum_runs)
 
 
-def _adding_up(replay: _Replay) -> NodeStep:
-    def add_up(tile: int, rows: pa.Table) -> pa.Table:
-        back = replay.backward(replay.completed(rows))
-        counts = [back.n_labelled, back.n_correct, back.loss_sum]
-        return vector_row(tile, np.append(back.gradient.values, counts))
+def _tile_sums(tiles: Tiles, replay: _Replay) -> DataFrame:
+    """Each tile's share of the weights' gradient, followed by its training nodes, their hits and their loss.
 
-    return NodeStep(VECTOR_SCHEMA, add_up)
+    Nothing lies below the first layer, so what an edge adds to the gradient of its ends' signals
+    goes straight into that of the weights, and never has to reach those nodes.
+    """
+    architecture, dtype, inputs = replay.shared.architecture, replay.shared.dtype, replay.inputs
+    shape, slope, terms_only = architecture.shapes[0], architecture.negative_slope, needs_terms_only(architecture, 0)
+
+    def add_up(tile: Tile, strips: Iterator[Tile]) -> pa.Table:
+        back = replay.backward(replay.completed(pa.table({"node_id": tile.destinations})))
+        replies, by_matrix = back.reply(), 0.0
+        for strip in strips:
+            own, replies = np.split(replies, [len(strip.destinations)])
+            signals = replay.stored[0].vectors(strip.node_ids, "signal", dtype)
+            if shape.pools_inputs:
+                features = signals[:, 2 * shape.n_heads :]
+            else:
+                features = inputs.files.vectors(strip.node_ids, "features", inputs.feature_type)
+            by_matrix += features.T @ strip.block.attend_backward(shape, slope, signals, own, terms_only=terms_only)
+        sums = np.append(first_signal_gradient(back.forward.network, by_matrix).values, np.zeros(3))
+        if tile.is_home:
+            back.receive(np.zeros((len(tile.destinations), by_matrix.shape[1]), dtype))
+            sums += np.append(back.gradient.values, [back.n_labelled, back.n_correct, back.loss_sum])
+        return vector_row(2 * tile.number + tile.is_home, sums)
+
+    return tiles.reduce(add_up, VECTOR_SCHEMA, dtype, shape.signal_width + shape.n_inputs)

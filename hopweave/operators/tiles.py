@@ -167,6 +167,13 @@ class Tiles:
         max_edges = self._strip_edges(value_bytes)
         return _map_tiles(self.edges, lambda tile: map(apply, tile.strips(max_edges, np.dtype(np.int64))), schema)
 
+    def reduce(
+        self, apply: Callable[[Tile, Iterator[Tile]], pa.Table], schema: str, dtype: np.dtype, width: int
+    ) -> DataFrame:
+        """The rows that ``apply`` makes of each whole tile and its strips, reading ``width`` numbers per source."""
+        max_edges = self._strip_edges(width * dtype.itemsize)
+        return _map_tiles(self.edges, lambda tile: [apply(tile, tile.strips(max_edges, dtype))], schema)
+
     def exchange(self, over_edges: EdgeStep, at_nodes: NodeStep, folder: str) -> DataFrame:
         """Work on the edges, and bring the results to their destinations.
 

@@ -12,7 +12,7 @@ from hopweave.model.network import Architecture, Network
 from hopweave.operators.graph import distinct_nodes
 from hopweave.operators.tiles import Tiles
 from hopweave.plans import inference, rescoring
-from hopweave.plans.full_batch import FullBatchTrainer
+from hopweave.plans.full_batch import FullBatchTrainer, gradient_table
 from tests.test_volume import N_EDGES, N_FEATURES, N_NODES, random_graph, shuffled_bytes
 
 
@@ -116,3 +116,9 @@ def test_a_further_full_batch_update_shuffles_no_features(spark):
     trainer.advance_to(2)
     assert (shuffled_bytes(spark) - before) / N_NODES < 1
     assert (trainer.network.values != weights).any()
+
+
+def test_gradients_store_no_replies_for_the_first_layer(spark, vector_bytes):
+    network = network_of(128, 12)
+    assert gradient_table(random_graph(spark), network).count() == len(network.values)
+    assert max(vector_bytes) < 3700
