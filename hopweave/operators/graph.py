@@ -134,6 +134,12 @@ class NodeSet:
         is_member = F.expr(f"shiftright(bigint({end}), 6) = _word AND bit_get(_bits, int({end} & 63)) = 1")
         return edges.join(self._words.hint("broadcast"), is_member, how)
 
+    def among(self, nodes: DataFrame) -> DataFrame:
+        """The rows of a table by ``node_id`` that are in the set."""
+        if self._words is None:
+            return nodes.join(self._profile.per_node(self._ids, 0), "node_id", "left_semi")
+        return self.sift(nodes, "node_id")
+
 
 def distinct_nodes(rows: DataFrame, column: str) -> DataFrame:
     """Each id of a column once, as ``node_id``. Neighbouring ids share a row on their way through the shuffle."""

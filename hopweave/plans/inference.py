@@ -8,15 +8,15 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from hopweave.columns import DST, SRC
+from hopweave.columns import DST
 from hopweave.model.network import Network
-from hopweave.operators.graph import Graph, split_members
+from hopweave.operators.graph import Graph, NodeSet, distinct_nodes, split_members
 from hopweave.operators.metrics import accuracy, split_metrics
 from hopweave.operators.propagation import PREDICTIONS, STATES, Readout, propagate
 from hopweave.operators.sampling import ALL_NEIGHBORS, NeighborSampler
 from hopweave.operators.tiles import Tiles
 from hopweave.session import in_parallel
-from hopweave.sources.storage import checkpoint, checkpoint_counted, scratch_folder
+from hopweave.sources.storage import checkpoint, scratch_folder
 from hopweave.sources.tables import read_table, table_exists, table_version, write_table
 
 
@@ -51,11 +51,9 @@ def predict_targets(graph: Graph, network: Network, targets: DataFrame) -> DataF
     """``predict`` for some distinct nodes only. Vectors travel just along the edges they depend on."""
     tilings: list[Tiles] = []
     for _ in network.layers:
-        edges, n_edges = checkpoint_counted(graph.edges_at(DST, targets))
-        tilings.insert(0, Tiles.of(graph.with_edges(edges), network, max_edges=n_edges))
-        targets = edges.selectExpr(f"{SRC} AS node_id").distinct()
-    inputs = graph.nodes.join(graph.profile.per_node(targets, 0), "node_id", "left_semi")
-    return propagate(tilings, inputs, network, PREDICTIONS)
+        tilings.insert(0, Tiles.of(graph.with_edges(graph.edges_at(DST, targets)), network))
+        targets = checkpoint(distinct_nodes(tilings[0].routes, "node_id"), free_shuffles=True)
+    return propagate(tilings, NodeSet(graph.profile, targets).among(graph.nodes), network, PREDICTIONS)
 
 
 def predict_sampled(graph: Graph, network: Network, fan_outs: Sequence[int], seed: int = 42) -> DataFrame:

@@ -122,3 +122,10 @@ def test_gradients_store_no_replies_for_the_first_layer(spark, vector_bytes):
     network = network_of(128, 12)
     assert gradient_table(random_graph(spark), network).count() == len(network.values)
     assert max(vector_bytes) < 3700
+
+
+def test_scoring_some_nodes_stores_their_edges_only_as_tiles(spark, checkpoint_bytes):
+    graph = random_graph(spark)
+    checkpoint_bytes.clear()
+    assert inference.predict_targets(graph, network_of(16, 12), graph.nodes.where("val_mask")).count() == N_NODES / 3
+    assert sum(checkpoint_bytes) / N_EDGES < 12
