@@ -47,10 +47,11 @@ def adjacency_lists(
     """
     rows = ", ".join(f"'{direction}', {', '.join(_ENDS[direction])}" for direction in directions)
     entries = graph.edges.selectExpr(f"stack({len(directions)}, {rows}) AS (direction, node_id, neighbor)")
+    n_tasks = graph.profile.edge_tasks and graph.profile.edge_tasks * len(directions)
     if not graph.profile.hubs:
-        return _chunk_short_lists(entries, chunk_size)
+        return _chunk_short_lists(entries, chunk_size, n_tasks)
     ordinary, hot = graph.profile.hubs.divide(entries, "node_id")
-    return _chunk_short_lists(ordinary, chunk_size).unionByName(_chunk_long_lists(hot, chunk_size))
+    return _chunk_short_lists(ordinary, chunk_size, n_tasks).unionByName(_chunk_long_lists(hot, chunk_size))
 
 
 def sparse_offsets(graph: Graph) -> DataFrame:
@@ -74,9 +75,10 @@ def renumber_edges(graph: Graph, indexes: DataFrame) -> DataFrame:
     return numbered.select("edge_index", "src_index", "dst_index")
 
 
-def _chunk_short_lists(entries: DataFrame, size: int) -> DataFrame:
+def _chunk_short_lists(entries: DataFrame, size: int, n_tasks: int | None) -> DataFrame:
     # Collecting before the shuffle would not make the data smaller, only sort it twice.
-    lists = entries.repartition("node_id").groupBy("node_id", "direction")
+    by_node = entries.repartition(n_tasks, "node_id") if n_tasks else entries.repartition("node_id")
+    lists = by_node.groupBy("node_id", "direction")
     return (
         lists.agg(F.expr("sort_array(collect_list(neighbor)) AS whole"))
         .selectExpr("*", f"posexplode(sequence(1, size(whole), {size})) AS (chunk_no, first)")

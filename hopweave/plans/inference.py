@@ -71,7 +71,7 @@ def predict_sampled(graph: Graph, network: Network, fan_outs: Sequence[int], see
 
     tilings = in_parallel(graph.spark, *(partial(tile, layer) for layer in range(len(fan_outs))))
     scored = propagate(tilings, graph.nodes, network, PREDICTIONS)
-    return scored.join(graph.profile.per_node(sampler.in_degrees(), 8), "node_id")
+    return graph.profile.attach(scored, sampler.in_degrees(), "node_id", 8)
 
 
 def score_layer_by_layer(graph: Graph, network: Network, output: str, graph_version: str = "") -> DataFrame:

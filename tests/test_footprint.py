@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from hopweave.model.network import Architecture, Network
 from hopweave.operators.graph import distinct_nodes
 from hopweave.operators.tiles import Tiles
+from hopweave.operators.topology import adjacency_lists
 from hopweave.plans import inference, rescoring
 from hopweave.plans.full_batch import FullBatchTrainer, gradient_table
-from tests.test_volume import N_EDGES, N_FEATURES, N_NODES, random_graph, shuffled_bytes
+from tests.test_volume import N_EDGES, N_FEATURES, N_NODES, OUTGROWN, random_graph, shuffled_bytes
 
 
 def network_of(*widths, n_features=N_FEATURES):
@@ -129,3 +130,18 @@ def test_scoring_some_nodes_stores_their_edges_only_as_tiles(spark, checkpoint_b
     checkpoint_bytes.clear()
     assert inference.predict_targets(graph, network_of(16, 12), graph.nodes.where("val_mask")).count() == N_NODES / 3
     assert sum(checkpoint_bytes) / N_EDGES < 12
+
+
+def test_neighbour_lists_are_collected_in_tasks_of_bounded_size(spark, configured):
+    with configured(OUTGROWN):
+        lists = adjacency_lists(random_graph(spark), ["in"])
+        by_task = lists.groupBy(F.spark_partition_id()).agg(F.expr("sum(size(neighbors)) AS n")).collect()
+    assert max(row.n for row in by_task) < N_EDGES / 8
+
+
+def test_sampled_predictions_are_not_shuffled_to_meet_their_degrees(spark, configured):
+    with configured(OUTGROWN):
+        graph, before = random_graph(spark), shuffled_bytes(spark)
+        scored = inference.predict_sampled(graph, network_of(200), [5]).toArrow()
+        assert (shuffled_bytes(spark) - before) / N_NODES < 1000
+        assert (len(scored), scored["in_degree"].to_numpy().sum()) == (N_NODES, graph.edges.count())
