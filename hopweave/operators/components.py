@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.matrices import chunks
+from hopweave.functions.matrices import chunks, small_batches
 from hopweave.functions.randomness import random_words
 from hopweave.limits import TASK_BYTES, ceil_div
 from hopweave.operators.skew import ROW_OVERHEAD_BYTES, lookup
@@ -74,8 +74,19 @@ def lowest_connected(one: np.ndarray, other: np.ndarray, n_nodes: int) -> np.nda
 
 def _contract(batches: Iterator[pa.RecordBatch], chunk_rows: int, seed: int) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, chunk_rows):
-        nodes, ends = np.unique([column.to_numpy() for column in chunk.columns], return_inverse=True)
-        shuffled = np.argsort(random_words(nodes, np.array([seed])))
-        places = np.argsort(shuffled)
-        roots = shuffled[lowest_connected(*places[ends], len(nodes))[places]]
-        yield pa.record_batch({"node_id": nodes, "root": nodes[roots]})
+        yield from small_batches(_roots(*_randomly_numbered(chunk, seed)))
+
+
+def _roots(nodes: np.ndarray, ends: np.ndarray) -> pa.Table:
+    return pa.table({"node_id": nodes, "root": nodes[lowest_connected(*ends, len(nodes))]})
+
+
+def _randomly_numbered(edges: pa.Table, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct nodes in a random order that all tasks agree on, and both ends as places among them."""
+    ids = np.concatenate([piece.to_numpy() for column in edges.columns for piece in column.chunks])
+    order = np.argsort(random_words(ids, np.array([seed])))
+    ids = ids[order]
+    is_first = np.append(True, ids[1:] != ids[:-1])
+    places = np.empty(len(ids), np.int32)
+    places[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ids[is_first], places.reshape(2, -1)

@@ -1,14 +1,17 @@
 """How much whole-graph jobs hold at once, on disk and in a task, and what they leave behind."""
 
 import time
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hopweave.model.network import Architecture, Network
+from hopweave.operators import components
 from hopweave.operators.graph import distinct_nodes
 from hopweave.operators.tiles import Tiles
 from hopweave.operators.topology import adjacency_lists
@@ -145,3 +148,18 @@ def test_sampled_predictions_are_not_shuffled_to_meet_their_degrees(spark, confi
         scored = inference.predict_sampled(graph, network_of(200), [5]).toArrow()
         assert (shuffled_bytes(spark) - before) / N_NODES < 1000
         assert (len(scored), scored["in_degree"].to_numpy().sum()) == (N_NODES, graph.edges.count())
+
+
+@pytest.mark.parametrize("n_chunks", [2, 20])
+def test_contraction_stays_within_its_memory_however_many_edges_a_task_has(n_chunks):
+    chunk_rows = 50_000
+    ends = np.random.default_rng(0).integers(0, 2**62, (2, n_chunks * chunk_rows))
+    batches = pa.table({"one": ends[0], "other": ends[1]}).to_batches(10_000)
+    tracemalloc.start()
+    try:
+        n_nodes = sum(map(len, components._contract(iter(batches), chunk_rows, 0)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_nodes == ends.size
+    assert peak / chunk_rows < components._EDGE_BYTES
