@@ -42,6 +42,37 @@ def changes(values: np.ndarray) -> np.ndarray:
     return flags
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of non-negative integers that takes little longer than sorting them.
+
+    Each value's leading bits are sorted in one word with its place. The few values that only
+    their other bits tell apart are put right afterwards, by a sort that gains from existing order.
+    """
+    place_bits = len(values).bit_length()
+    cut_bits = max(int(values.max(initial=0)).bit_length() + place_bits - 64, 0)
+    words = values.astype(np.uint64)
+    words >>= cut_bits
+    words <<= place_bits
+    words |= np.arange(len(values), dtype=np.uint64)
+    words.sort()
+    order = words.view(np.int64) & ((1 << place_bits) - 1)
+    if cut_bits:
+        words >>= place_bits
+        is_tied = ~changes(words)
+        is_tied[:-1] |= is_tied[1:]
+        tied = order[is_tied]
+        whole = values[tied]
+        if (whole[1:] < whole[:-1]).any():
+            order[is_tied] = tied[np.argsort(whole, kind="stable")]
+    return order
+
+
+def distinct_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values as they first occur, and each value's place among them. Nothing is sorted."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+
+
 def covered(starts: np.ndarray, length: int, n_words: int) -> np.ndarray:
     """Flags the words that lie in a window of ``length`` words at any of the distinct starts."""
     steps = np.zeros(n_words + 1, np.int32)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
 
-from hopweave.llm.arrays import changes, hash_range_of, narrowed, offsets_of
+from hopweave.llm.arrays import changes, distinct_places, hash_range_of, narrowed, offsets_of, sort_order
 from hopweave.llm.words import sequence_hashes
 
 _MAX_MEAN_RUN = 16
@@ -36,10 +36,10 @@ def write_shard(folder: str, hashes: np.ndarray, columns: np.ndarray, key_type:
     """
     n_slots = 1 << (len(hashes) // _MAX_MEAN_RUN).bit_length()
     slots, keys = _slots(hashes, n_slots), hashes.astype(key_type)
-    order = np.argsort(keys)
-    order = order[np.argsort(narrowed(slots)[order], kind="stable")]
+    order = sort_order(keys)
+    order = order[sort_order(narrowed(slots)[order])]
 
-    distinct, codes = np.unique(sequence_hashes(columns.astype(np.uint64)), return_inverse=True)
+    distinct, codes = distinct_places(sequence_hashes(columns.astype(np.uint64)))
     examples = np.empty(len(distinct), np.int64)
     examples[codes] = np.arange(len(codes))
     arrays = {

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from hopweave.limits import TASK_BYTES, ceil_div
-from hopweave.llm.arrays import changes, hash_range_of, narrowed, offsets_of, ranges
+from hopweave.llm.arrays import changes, distinct_places, hash_range_of, narrowed, offsets_of, ranges, sort_order
 from hopweave.llm.blocks import piece_count
 from hopweave.llm.hash_arrays import HashTable, write_shard
 from hopweave.llm.words import Words, sequence_hashes, slices
@@ -74,7 +74,7 @@ class Tokens:
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: HashTable, order: int) -> Tokens:
         hashes, lengths = _token_hashes(texts)
-        distinct, places = np.unique(hashes, return_inverse=True)
+        distinct, places = distinct_places(hashes)
         counts, known_numbers = vocabulary.find(distinct).T
         offsets = offsets_of(lengths + order - 1)
         predicted = ranges(offsets[:-1] + order - 1, lengths)
@@ -149,7 +149,7 @@ class _Grams:
     def merged(self) -> tuple[_Grams, np.ndarray]:
         """Each n-gram once with its counts added up, and their hashes."""
         hashes = self.hashes()
-        order = np.argsort(hashes)
+        order = sort_order(hashes)
         hashes, counts = hashes[order], self.counts.take(order, axis=1)
         is_first = changes(hashes)
         firsts, repeats = np.flatnonzero(is_first), np.flatnonzero(~is_first)
@@ -179,7 +179,8 @@ class _Grams:
         its counts compress to about four bytes.
         """
         shards = narrowed(hash_range_of(self.hashes(), n_shards))
-        order = np.argsort(self.words[0].astype(np.uint64) << 32 | self.words[min(1, len(self.words) - 1)])
+        second_words = self.words[min(1, len(self.words) - 1)]
+        order = sort_order(self.words[0].astype(np.uint64) << int(second_words.max()).bit_length() | second_words)
         order = order[np.argsort(shards[order], kind="stable")]
         starts, first_words = np.flatnonzero(changes(shards[order])), narrowed(self.words[0])[order]
         gaps = np.diff(first_words, prepend=first_words[0])
@@ -192,7 +193,7 @@ class _Grams:
                 "route": shards[order[start]],
                 "n_grams": end - start,
                 "widths": widths,
-                "packed": codec.compress(planes[:, start:end].tobytes(), asbytes=True),
+                "packed": codec.compress(planes[:, start:end].copy().tobytes(), asbytes=True),
                 "n_by_count": [],
             }
             for start, end in pairwise([*starts, len(order)])
