@@ -100,7 +100,8 @@ class SampledEpoch:
             (total, part) -> zip_with(total, part, (a, b) -> a + b))"""
         schema = "batch_id bigint, n bigint, loss double, sums array<double>"
         turns, layout = self._division(network)
-        draws = checkpoint(self._batches.draws(turns, layout))
+        draws = checkpoint(self._batches.draws(turns, layout), free_shuffles=True)
+        blocks = collect_blocks(self._batches.by_batch(draws))
         by_layer = F.expr("sort_array(collect_list(struct(layer, src_ids, dst_ids))) AS blocks")
         return (
             map_parts(self._batches.parts(draws, turns, layout), self._graph.feature_width, part_sums, schema)
@@ -109,7 +110,7 @@ class SampledEpoch:
             .selectExpr(
                 "batch_id", "int(n) AS n_seeds", "loss / n AS loss", "transform(sums, x -> x / n) AS gradient"
             )
-            .join(collect_blocks(draws).groupBy("batch_id").agg(by_layer).hint("merge"), "batch_id")
+            .join(blocks.groupBy("batch_id").agg(by_layer).hint("merge"), "batch_id")
         )
 
     def export(self, output: str) -> DataFrame:

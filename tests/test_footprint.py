@@ -16,6 +16,7 @@ from hopweave.operators.graph import distinct_nodes
 from hopweave.operators.tiles import Tiles
 from hopweave.operators.topology import adjacency_lists
 from hopweave.plans import inference, rescoring
+from hopweave.plans.epoch import SampledEpoch
 from hopweave.plans.full_batch import FullBatchTrainer, gradient_table
 from tests.test_volume import N_EDGES, N_FEATURES, N_NODES, OUTGROWN, random_graph, shuffled_bytes
 
@@ -150,6 +151,14 @@ def test_sampled_predictions_are_not_shuffled_to_meet_their_degrees(spark, confi
         assert (len(scored), scored["in_degree"].to_numpy().sum()) == (N_NODES, graph.edges.count())
 
 
+def test_drawn_edges_meet_their_gradients_in_tasks_of_bounded_size(spark, configured):
+    with configured(OUTGROWN):
+        batches = SampledEpoch(random_graph(spark), 100).gradients(network_of(2, 12))
+        tasks = [row.task for row in batches.selectExpr("*", "spark_partition_id() AS task").collect()]
+    assert len(tasks) == 10
+    assert max(map(tasks.count, tasks)) < 5
+
+
 @pytest.mark.parametrize("n_chunks", [2, 20])
 def test_contraction_stays_within_its_memory_however_many_edges_a_task_has(n_chunks):
     chunk_rows = 50_000
