@@ -201,7 +201,7 @@ def loss_gradient(tiles: Tiles, inputs: TrainingInputs, network: Network) -> Los
             by_dst_terms = tiles.exchange_to_files(_destination_step(replay, index), lambda found: found, folder)
             edges, step = tiles.reversed, _source_step(replay, index, by_dst_terms)
         replay = replay.after(edges.exchange_to_files(step, lambda found: found, folder))
-        sums = sum_vectors(_tile_sums(tiles, replay), 2 * tiles.n_tiles, len(network.values) + 3, np.float64)
+        sums = sum_vectors(_tile_sums(tiles, replay), tiles.n_tiles, len(network.values) + 3, np.float64)
     n_nodes, n_correct, loss_sum = sums[-3:].tolist()
     if not n_nodes:
         return None
@@ -314,6 +314,12 @@ def _tile_sums(tiles: Tiles, replay: _Replay) -> DataFrame:
         if tile.is_home:
             back.receive(np.zeros((len(tile.destinations), by_matrix.shape[1]), dtype))
             sums += np.append(back.gradient.values, [back.n_labelled, back.n_correct, back.loss_sum])
-        return vector_row(2 * tile.number + tile.is_home, sums)
+        return vector_row(tile.number, sums)
 
-    return tiles.reduce(add_up, VECTOR_SCHEMA, dtype, shape.signal_width + shape.n_inputs)
+    def one_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(filter(len, batches)):
+            total = sum(from_packed(batch["vector"], np.float64).sum(axis=0) for batch in held)
+            yield from vector_row(held[0]["number"][0].as_py(), total).to_batches()
+
+    shares = tiles.reduce(add_up, VECTOR_SCHEMA, dtype, shape.signal_width + shape.n_inputs)
+    return shares.mapInArrow(one_per_task, VECTOR_SCHEMA)
