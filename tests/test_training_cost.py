@@ -1,21 +1,51 @@
 """What mini-batch training stores, sends and computes for each update."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from hopweave.functions.matrices import to_packed
 from hopweave.functions.randomness import extend_hash
 from hopweave.limits import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_BYTES
+from hopweave.model.dropout import DropoutRates
+from hopweave.model.network import Architecture, LayerShape, Network
 from hopweave.operators.minibatches import BatchSampler, PartLayout
+from hopweave.operators.parts import Part, pack_blocks, record_type
+from hopweave.plans import training
 from hopweave.plans.loader import BatchLoader
 from hopweave.plans.settings import TrainingSettings
-from hopweave.plans.training import fit
+from hopweave.plans.training import fit, fit_many
 from hopweave.sources.storage import list_paths, shared_folder, stored_bytes
 from tests.test_volume import N_FEATURES, random_graph
 
 SETTINGS = TrainingSettings(epochs=2, batch_size=300, width=4, n_heads=2, workers=2)
 
 
+def branching_part(n_features, n_layers):
+    """Four seeds, where every node draws eight sources and most of them are new."""
+    generator, blocks, n_nodes = np.random.default_rng(0), [], 4
+    for _ in range(n_layers):
+        sources = np.append(np.arange(n_nodes, 7 * n_nodes), generator.integers(0, 7 * n_nodes, 2 * n_nodes))
+        blocks.insert(0, (np.full(n_nodes, 8), generator.permutation(sources)))
+        n_nodes *= 7
+    fields = [np.arange(n_nodes), generator.normal(size=(n_nodes, n_features)), np.arange(n_nodes) % 3]
+    records = to_packed(np.rec.fromarrays(fields, dtype=record_type(n_features))[None])
+    row = {"epoch": [1], "batch_id": [0], "part": [0], "blocks": pack_blocks(blocks), "records": records}
+    return Part(pa.record_batch(row), n_features)
+
+
+def pooled_widths(n_features, widths, monkeypatch):
+    """How wide the vectors are that each layer pools. Its gradient must be that of the usual order."""
+    network = Network.random(Architecture.stack(n_features, 2, widths), 0).astype(np.float64)
+    part, rates = branching_part(n_features, len(widths)), DropoutRates(0.5, 0.1, 0.1)
+    back = part.backward(network, rates, 1)
+    monkeypatch.setattr(LayerShape, "for_block", lambda shape, *_: shape)
+    np.testing.assert_allclose(back.gradient.values, part.backward(network, rates, 1).gradient.values, atol=1e-11)
+    return [pooled.values.shape[2] for pooled in back.forward.pooled]
+
+
 def test_a_hash_is_extended_as_in_sql(spark):
     ids = np.array([0, 1, -1, 2**63 - 1, -(2**63), 5_000_000_000])
     rows = spark.createDataFrame(pa.table({"id": ids}))
@@ -43,3 +73,27 @@ def test_drawn_batches_are_stored_without_their_features(spark):
         (folder,) = list_paths(spark, shared_folder(spark), "hopweave/batches-*")
         record_bytes = step.parts(spark).selectExpr("sum(length(records))").first()[0]
         assert stored_bytes(spark, folder) < record_bytes / 3
+
+
+def test_networks_that_train_side_by_side_share_one_job_per_step(spark, monkeypatch):
+    jobs, sum_vectors = [], training.sum_vectors
+    monkeypatch.setattr(training, "sum_vectors", lambda *arguments: jobs.append(1) or sum_vectors(*arguments))
+    models = fit_many(random_graph(spark), [replace(SETTINGS, n_heads=heads) for heads in (1, 2, 3)])
+    assert [model.history.select("epoch", "step").distinct().count() for model in models] == [len(jobs)] * 3
+
+
+def test_a_batch_without_neighbours_takes_a_single_task(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    graph, n_tasks = random_graph(spark), []
+    for variant in (graph, graph.loops_only()):
+        with BatchLoader(variant, SETTINGS, SETTINGS.architecture(N_FEATURES, 12)).draw(range(1)) as (step,):
+            n_tasks.append(step.parts(spark).rdd.getNumPartitions())
+    assert n_tasks == [8, SETTINGS.workers]
+
+
+def test_wide_features_are_pooled_before_they_are_projected(monkeypatch):
+    assert pooled_widths(150, [64, 3], monkeypatch) == [150, 3]
+
+
+def test_wide_hidden_states_are_pooled_before_they_are_projected(monkeypatch):
+    assert pooled_widths(5, [64, 64, 3], monkeypatch) == [5, 128, 3]
