@@ -1,5 +1,6 @@
 """What mini-batch training stores, sends and computes for each update."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -97,3 +98,14 @@ def test_wide_features_are_pooled_before_they_are_projected(monkeypatch):
 
 def test_wide_hidden_states_are_pooled_before_they_are_projected(monkeypatch):
     assert pooled_widths(5, [64, 64, 3], monkeypatch) == [5, 128, 3]
+
+
+def test_wide_hidden_states_are_not_copied_once_per_head():
+    network, part = Network.random(Architecture.stack(2, 16, [32, 32, 4, 3]), 0), branching_part(2, 4)
+    tracemalloc.start()
+    try:
+        states = part.backward(network, DropoutRates(), 1).forward.inputs[1]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes / states.nbytes < 11.5
