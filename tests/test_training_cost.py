@@ -13,6 +13,7 @@ from hopweave.limits import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_BYTES
 from hopweave.model.dropout import DropoutRates
 from hopweave.model.network import Architecture, LayerShape, Network
 from hopweave.operators.minibatches import BatchSampler, PartLayout
+from hopweave.operators.parameters import SharedFunction, sum_vectors
 from hopweave.operators.parts import Part, pack_blocks, record_type
 from hopweave.plans import training
 from hopweave.plans.loader import BatchLoader
@@ -109,3 +110,30 @@ def test_wide_hidden_states_are_not_copied_once_per_head():
     finally:
         tracemalloc.stop()
     assert peak_bytes / states.nbytes < 11.5
+
+
+def test_further_updates_plan_no_further_queries(spark, monkeypatch):
+    frame_type, counts = type(spark.range(0)), []
+    map_in_arrow = frame_type.mapInArrow
+
+    def counted(*arguments):
+        counts[-1] += 1
+        return map_in_arrow(*arguments)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", counted)
+    for epochs in (1, 3):
+        counts.append(0)
+        fit(random_graph(spark).loops_only(), replace(SETTINGS, epochs=epochs))
+    assert counts[0] == counts[1]
+
+
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES.setting: 0}])
+@pytest.mark.parametrize("length", [3, 200_000])
+def test_vectors_of_any_size_go_out_to_tasks_and_come_back_summed(spark, configured, limits, length):
+    def multiples(vector, numbers):
+        return ((number, number * vector) for number in numbers)
+
+    vector = np.arange(length, dtype=np.float64)
+    with configured(limits), SharedFunction(spark, multiples) as shared, shared.given(vector) as task:
+        pairs = spark.sparkContext.parallelize(range(20), 5).mapPartitions(task)
+        np.testing.assert_array_equal(sum_vectors(pairs, 20, length, vector.dtype, spark), 190 * vector)
