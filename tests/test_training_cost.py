@@ -1,5 +1,6 @@
 """What mini-batch training stores, sends and computes for each update."""
 
+import resource
 import tracemalloc
 from dataclasses import replace
 
@@ -137,3 +138,15 @@ def test_vectors_of_any_size_go_out_to_tasks_and_come_back_summed(spark, configu
     with configured(limits), SharedFunction(spark, multiples) as shared, shared.given(vector) as task:
         pairs = spark.sparkContext.parallelize(range(20), 5).mapPartitions(task)
         np.testing.assert_array_equal(sum_vectors(pairs, 20, length, vector.dtype, spark), 190 * vector)
+
+
+def test_a_worker_that_trains_reuses_the_memory_it_frees(spark):
+    network = Network.random(SETTINGS.architecture(N_FEATURES, 12), 0)
+    with BatchLoader(random_graph(spark), SETTINGS, network.architecture).draw(range(1)) as steps:
+        list(training._part_sums(steps, [SETTINGS], [network.architecture], 0, [network.values], iter([0])))
+    page_faults = []
+    for _ in range(3):
+        arrays = [np.ones(1 << 20, np.uint8) for _ in range(90)]
+        arrays.clear()
+        page_faults.append(resource.getrusage(resource.RUSAGE_SELF).ru_minflt)
+    assert page_faults[-1] - page_faults[-2] < 1000
