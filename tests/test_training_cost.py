@@ -16,12 +16,13 @@ from hopweave.model.network import Architecture, LayerShape, Network
 from hopweave.operators.minibatches import BatchSampler, PartLayout
 from hopweave.operators.parameters import SharedFunction, sum_vectors
 from hopweave.operators.parts import Part, pack_blocks, record_type
+from hopweave.operators.sampling import NeighborSampler
 from hopweave.plans import training
 from hopweave.plans.loader import BatchLoader
 from hopweave.plans.settings import TrainingSettings
 from hopweave.plans.training import fit, fit_many
 from hopweave.sources.storage import list_paths, shared_folder, stored_bytes
-from tests.test_volume import N_FEATURES, random_graph
+from tests.test_volume import N_FEATURES, N_NODES, random_graph
 
 SETTINGS = TrainingSettings(epochs=2, batch_size=300, width=4, n_heads=2, workers=2)
 
@@ -150,3 +151,11 @@ def test_a_worker_that_trains_reuses_the_memory_it_frees(spark):
         arrays.clear()
         page_faults.append(resource.getrusage(resource.RUSAGE_SELF).ru_minflt)
     assert page_faults[-1] - page_faults[-2] < 1000
+
+
+def test_a_draw_looks_up_each_chunk_and_not_each_edge(spark, monkeypatch):
+    lists, search, lookups = NeighborSampler.of(random_graph(spark)).shared_lists, np.searchsorted, []
+    monkeypatch.setattr(np, "searchsorted", lambda stored, ids: lookups.append(len(ids)) or search(stored, ids))
+    _, sources = lists.draw(np.arange(N_NODES), 10, 7)
+    assert len(sources) > 9 * N_NODES
+    assert sum(lookups) < 3 * N_NODES
