@@ -23,7 +23,7 @@ from hopweave.limits import TASK_BYTES, ceil_div
 from hopweave.llm.arrays import changes, flattened, hash_range_of, lists, ranges
 from hopweave.llm.documents import document_key
 from hopweave.operators.skew import ROW_OVERHEAD_BYTES, lookup
-from hopweave.sources.storage import checkpoint, checkpoint_measured
+from hopweave.sources.storage import checkpoint
 
 # A task's arrays take up to so many times a block's text, in which a row counts as some more bytes.
 _BYTES_PER_TEXT_BYTE, _ROW_BYTES = 32, 64
@@ -31,10 +31,18 @@ _BYTES_PER_TEXT_BYTE, _ROW_BYTES = 32, 64
 # Small inputs are cut into pieces of down to this share of the full size, so that more cores get one.
 _SMALLEST_SHARE = 64
 
+# Every block sends a row to every other and ends up as a file, so only their size justifies more than so many.
+_BLOCKS_PER_CORE = 2
 
-def piece_count(spark: SparkSession, working_bytes: int) -> int:
-    """Into how many pieces to cut work that takes so much memory in all, for each to fit a task."""
+
+def piece_count(spark: SparkSession, working_bytes: int, per_core: int | None = None) -> int:
+    """Into how many pieces to cut work that takes so much memory in all, for each to fit a task.
+
+    Smaller work gets up to a piece per shuffle partition, but no more than ``per_core`` for each core.
+    """
     limit, n_partitions = TASK_BYTES.of(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if per_core:
+        n_partitions = min(n_partitions, per_core * spark.sparkContext.defaultParallelism)
     return max(ceil_div(working_bytes, limit), min(n_partitions, ceil_div(working_bytes * _SMALLEST_SHARE, limit)), 1)
 
 
@@ -85,14 +93,11 @@ class Blocks:
         spark, rows = docs.sparkSession, docs.select(document_key().alias("document"), "text")
         load = F.expr(f"sum(nvl(octet_length(text), 0) + {_ROW_BYTES}L) * {_BYTES_PER_TEXT_BYTE} AS load")
         is_hot = f"n_rows > 1 AND load > {TASK_BYTES.of(spark)}"
-        loads, totals = checkpoint_measured(
-            rows.groupBy("document").agg(F.expr("count(*) AS n_rows"), load),
-            load="nvl(sum(load), 0)",
-            n_hot=f"count_if({is_hot})",
-        )
-        if totals["n_hot"]:
-            rows = _salted(rows, loads.where(is_hot).select("document"), totals["n_hot"])
-        n_blocks = piece_count(spark, totals["load"])
+        loads = rows.groupBy("document").agg(F.expr("count(*) AS n_rows"), load)
+        ((total_load, n_hot),) = loads.selectExpr("nvl(sum(load), 0)", f"count_if({is_hot})").collect()
+        if n_hot:
+            rows = _salted(rows, checkpoint(loads.where(is_hot).select("document")), n_hot)
+        n_blocks = piece_count(spark, total_load, _BLOCKS_PER_CORE)
         block = f"pmod(xxhash64(* EXCEPT (text)), {n_blocks}) AS block"
         return cls(rows.selectExpr("document", "text", block), n_blocks)
 

@@ -4,8 +4,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from hopweave.limits import TASK_BYTES
 from hopweave.llm.blocks import Blocks
 from hopweave.llm.substring_dedup import remove_repeats, winnow
+from hopweave.sources.storage import list_paths, shared_folder
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, numbered, prose
 
@@ -52,6 +54,17 @@ def test_a_row_that_repeats_very_often_is_spread_over_the_blocks(spark, as_on_a_
     assert Counter(row.n_removed for row in remove_repeats(docs, 13).collect()) == {0: 897, 20: 1}
 
 
+def test_many_shuffle_partitions_multiply_neither_blocks_nor_files(spark, configured, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    docs = numbered(spark, [prose(i, 20) for i in range(200)])
+    stored_before = set(list_paths(spark, shared_folder(spark), "*/rdd-*"))
+    with configured({"spark.sql.shuffle.partitions": 200, TASK_BYTES.setting: 1 << 20}):
+        assert Blocks.of(docs).n_blocks == 4
+    assert set(list_paths(spark, shared_folder(spark), "*/rdd-*")) <= stored_before
+    with configured({TASK_BYTES.setting: 1 << 16}):
+        assert Blocks.of(docs).n_blocks > 10
+
+
 def test_the_texts_are_shuffled_once(spark, small_dir):
     result = remove_repeats(spark.read.parquet(f"{small_dir}/documents.parquet"), 13)
     result.collect()
