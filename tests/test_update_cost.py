@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 
+from hopweave.model import node_pass
 from hopweave.model.dropout import DropoutRates
 from hopweave.model.network import Architecture, Network
 from hopweave.model.optimizer import AdamState
@@ -35,3 +36,12 @@ def test_the_optimizer_allocates_little_besides_its_new_state():
     state, peak_bytes = with_peak_bytes(start.update, gradient, 0.01)
     np.testing.assert_allclose(state.network.values, start.network.values - 0.01 * np.sign(gradient), atol=1e-6)
     assert peak_bytes < 1.1 * (state.network.values.nbytes + state.mean.nbytes + state.variance.nbytes)
+
+
+def test_the_activation_reuses_one_buffer_for_all_rows(monkeypatch):
+    outputs = np.random.default_rng(0).normal(size=(200, 512))
+    expected, given, exp = np.where(outputs > 0, outputs, np.exp(outputs) - 1), [], np.exp
+    monkeypatch.setattr(np, "exp", lambda values, **options: given.append(values) or exp(values, **options))
+    np.testing.assert_array_equal(node_pass._elu(outputs), expected)
+    assert len(given) > 1
+    assert all(np.shares_memory(given[0], values) for values in given)
