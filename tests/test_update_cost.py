@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 
 from hopweave.model import node_pass
+from hopweave.model.block import Block
 from hopweave.model.dropout import DropoutRates
 from hopweave.model.network import Architecture, Network
 from hopweave.model.optimizer import AdamState
@@ -45,3 +46,10 @@ def test_the_activation_reuses_one_buffer_for_all_rows(monkeypatch):
     np.testing.assert_array_equal(node_pass._elu(outputs), expected)
     assert len(given) > 1
     assert all(np.shares_memory(given[0], values) for values in given)
+
+
+def test_an_update_scores_each_edge_once(monkeypatch):
+    part, scored, scores = branching_part(5, 2), [], Block._scores
+    monkeypatch.setattr(Block, "_scores", lambda block, *rest: scored.append(block) or scores(block, *rest))
+    part.backward(Network.random(Architecture.stack(5, 2, [8, 3]), 0), DropoutRates(0.5, 0.1, 0.1), 1)
+    assert scored == part.blocks
