@@ -3,13 +3,21 @@
 import tracemalloc
 
 import numpy as np
+import pytest
 
 from hopweave.model import node_pass
 from hopweave.model.block import Block
 from hopweave.model.dropout import DropoutRates
 from hopweave.model.network import Architecture, Network
 from hopweave.model.optimizer import AdamState
+from hopweave.operators.sampling import NeighborSampler
+from hopweave.plans.loader import BatchLoader, batch_sampler
+from hopweave.plans.settings import TrainingSettings
+from hopweave.queries.training import resume_training
 from tests.test_training_cost import branching_part
+from tests.test_volume import N_FEATURES, random_graph
+
+SETTINGS = TrainingSettings(epochs=2, width=2, n_heads=1)
 
 
 def with_peak_bytes(function, *arguments):
@@ -53,3 +61,18 @@ def test_an_update_scores_each_edge_once(monkeypatch):
     monkeypatch.setattr(Block, "_scores", lambda block, *rest: scored.append(block) or scores(block, *rest))
     part.backward(Network.random(Architecture.stack(5, 2, [8, 3]), 0), DropoutRates(0.5, 0.1, 0.1), 1)
     assert scored == part.blocks
+
+
+def test_both_halves_of_a_resumed_run_share_one_index(spark, small_dir, monkeypatch):
+    indexed, index = [], NeighborSampler.of
+    monkeypatch.setattr(NeighborSampler, "of", lambda *arguments: indexed.append(1) or index(*arguments))
+    assert resume_training(spark, small_dir, SETTINGS).where("loss > 0").count() == 2
+    assert len(indexed) == 1
+
+
+def test_batches_of_another_graph_or_seed_are_refused(spark):
+    graph = random_graph(spark)
+    batches, architecture = batch_sampler(graph, SETTINGS), SETTINGS.architecture(N_FEATURES, 12)
+    for other in ((graph.loops_only(), SETTINGS), (graph, TrainingSettings(seed=1))):
+        with pytest.raises(ValueError, match="another graph or of other settings"):
+            BatchLoader(*other, architecture, batches)
