@@ -1,5 +1,6 @@
 """Work that a training update must not repeat, and memory that it must not touch."""
 
+import gc
 import tracemalloc
 
 import numpy as np
@@ -11,6 +12,7 @@ from hopweave.model.dropout import DropoutRates
 from hopweave.model.network import Architecture, Network
 from hopweave.model.optimizer import AdamState
 from hopweave.operators.sampling import NeighborSampler
+from hopweave.plans import training
 from hopweave.plans.loader import BatchLoader, batch_sampler
 from hopweave.plans.settings import TrainingSettings
 from hopweave.queries.training import resume_training
@@ -76,3 +78,14 @@ def test_batches_of_another_graph_or_seed_are_refused(spark):
     for other in ((graph.loops_only(), SETTINGS), (graph, TrainingSettings(seed=1))):
         with pytest.raises(ValueError, match="another graph or of other settings"):
             BatchLoader(*other, architecture, batches)
+
+
+def test_a_worker_that_trains_leaves_its_libraries_out_of_garbage_collection(spark):
+    network = Network.random(SETTINGS.architecture(N_FEATURES, 12), 0)
+    gc.unfreeze()
+    try:
+        with BatchLoader(random_graph(spark), SETTINGS, network.architecture).draw(range(1)) as steps:
+            list(training._part_sums(steps, [SETTINGS], [network.architecture], 0, [network.values], iter([0])))
+        assert len(gc.get_objects()) < 10_000
+    finally:
+        gc.unfreeze()
